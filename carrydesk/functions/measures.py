@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carrydesk.functions.exact import rounded_quotient
+from carrydesk.functions.robust import clipped
 from carrydesk.sources.catalog import PERCENT, RATE
 
 NO_FEE = Decimal(0)
@@ -32,6 +33,11 @@ def daily_rate(rate: Column, interval_hours: Column) -> Column:
     return rate * F.call_function("div", F.lit(24), interval_hours).cast("decimal(2,0)")
 
 
+def clipped_daily_pct(rate: Column, interval_hours: Column) -> Column:
+    """A rate as percent per day for a model to learn from: a double, with spikes cut to 1%."""
+    return clipped(rate.cast("double") * 2400 / interval_hours, 1.0)
+
+
 class Profit:
     """A pair's expected profit in percent: `100 * funding spread - |price spread| - fee`.
 

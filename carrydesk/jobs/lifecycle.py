@@ -37,11 +37,8 @@ def import_tables(store: Store, export: Export, strict: bool = False) -> DataFra
         SchemaMismatch: A table lacks a column or has one of the wrong type.
         RuleViolation: There are violations and `strict` is set.
     """
-
-    def checked(table: Table) -> DataFrame:
-        return table.require_columns(export.as_delivered(table)).select(*table.columns)
-
-    contents = run_together(store.spark, [partial(checked, table) for table in STORED_TABLES])
+    checks = [partial(export.checked, table) for table in STORED_TABLES]
+    contents = run_together(store.spark, checks)
     with store.transaction() as draft:
         draft.drop_all()
         copies = [partial(draft.replace, *pair) for pair in zip(STORED_TABLES, contents)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carrydesk.functions.clock import HOUR, micros, micros_between, period_number, period_start
 from carrydesk.functions.exact import rounded_quotient, whole_units
 from carrydesk.functions.measures import change_pct
+from carrydesk.functions.robust import median_of_sorted
 from carrydesk.operators.grid import Grid
 from carrydesk.operators.pairs import pairs_within
 from carrydesk.operators.timeline import Timeline, last_known, previous
@@ -122,7 +123,7 @@ def off_market_ticks(
         .join(markets, "market_id")
         .withColumn("closes", F.sort_array(closes))
         .withColumn("market_count", F.size("closes").cast("long"))
-        .withColumn("consensus_price", _middle(F.col("closes")).cast("decimal(21,9)"))
+        .withColumn("consensus_price", median_of_sorted(F.col("closes")).cast("decimal(21,9)"))
         .where((F.col("market_count") >= min_markets) & (is_off("low_price") | is_off("high_price")))
         .select("market_id", "hour", "consensus_price", "market_count")
     )
@@ -135,11 +136,6 @@ def off_market_ticks(
     )
 
 
-def _middle(ordered: Column) -> Column:
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
-
-
 def wide_spreads(ticks: DataFrame, max_apart: timedelta, min_spread_pct: Decimal) -> DataFrame:
     """Every two ticks of one token on different markets that are close in time but not in price.
 

@@ -6,3 +6,18 @@ of its own in the cluster's shared folder. Keyword arguments default to `queries
 
 Beside each module, `<module>_sql` states the same results in DuckDB's SQL, for the tests.
 """
+
+TOPICS = (
+    "reports",
+    "upkeep",
+    "loads",
+    "audits",
+    "snapshots",
+    "archive",
+    "screening",
+    "history",
+    "spreads",
+    "venues",
+    "streams",
+    "models",
+)

@@ -36,7 +36,7 @@ from (
 ) where silent_micros > {HOUR_US}
 """
 
-BUSIEST_MARKETS = f"""
+APPROX_BUSIEST_MARKETS = f"""
 select market_id, exchange, (sum(count(*)) over (partition by exchange))::bigint as exchange_ticks,
     count(*) as estimated_ticks
 from market_prices join {LABELS} using (market_id) group by market_id, exchange

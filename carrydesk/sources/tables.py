@@ -75,6 +75,10 @@ class Export(Tables):
         """The rows with whichever columns their files have, for callers that check them."""
         return self.spark.read.parquet(self.path(table))
 
+    def checked(self, table: Table) -> DataFrame:
+        """Like `read`, but a missing column is refused instead of being read as nulls."""
+        return table.require_columns(self.as_delivered(table)).select(*table.columns)
+
 
 def on_days(table: Table, days: Collection[int]) -> Column:
     """Whether a row falls on one of `days`. The plain range lets Parquet skip row groups."""
