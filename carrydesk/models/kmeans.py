@@ -34,6 +34,8 @@ def learn_centres(rows: DataFrame, features: Sequence[str], count: int) -> list[
         .orderBy("mean")
         .select(array_to_vector(F.col("mean")).alias("features"), "weight")
     )
+    if len(few := cells.take(count + 1)) <= count:
+        return sorted(tuple(cell.features.tolist()) for cell in few)
     starts = [KMeans(k=count, seed=seed, weightCol="weight", tol=width) for seed in range(RESTARTS)]
     fits = run_together(rows.sparkSession, [partial(start.fit, cells) for start in starts])
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -59,3 +59,8 @@ select coalesce(l1.exchange, '(all exchanges)') as long_exchange,
 from arbitrage_opportunities {LEG_LABELS}
 group by cube (l1.exchange, l2.exchange) having count(*) > 0
 """
+
+EXACT_PROFITS = """
+select calculated_at, list(expected_profit_pct order by expected_profit_pct) as profits
+from arbitrage_opportunities group by calculated_at
+"""
