@@ -70,6 +70,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def end_micros(end: Column | str) -> Column:
+    """The end of a period in microseconds, where a missing end lies after every instant."""
+    return F.coalesce(F.unix_micros(end), F.lit(2**63 - 1))
+
+
 def minus_millis(time: Column | str, millis: Column | str) -> Column:
     """`time` less `millis` milliseconds, or null if that lies outside the years 1 to 9999."""
     moment = F.try_subtract(F.unix_micros(time), F.try_multiply(millis, F.lit(1000)))

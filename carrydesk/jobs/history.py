@@ -11,8 +11,8 @@ from carrydesk.jobs.ids import extent_of, ids_by_line
 from carrydesk.plans import price_history, rate_history
 from carrydesk.plans.feeds import market_directory, rate_observations, usable_ticks
 from carrydesk.plans.markets import newest_prices
-from carrydesk.session import checkpoint
-from carrydesk.sources.catalog import NEWEST_PRICES, PRICES, RATE_CHANGES, RATES
+from carrydesk.session import checkpoint, run_together
+from carrydesk.sources.catalog import CHAINED_MARKETS, NEWEST_PRICES, PRICES, RATE_CHANGES, RATES
 from carrydesk.sources.store import Draft, Store
 
 
@@ -28,9 +28,12 @@ def merge_observations(draft: Draft, observations: DataFrame) -> None:
     Only versions that change are written. The outcome does not depend on how the observations
     are split over calls, nor on the order of the calls.
     """
-    history = draft.read_traced(RATES)
+    chained = draft.read(CHAINED_MARKETS)
+    history = checkpoint(
+        rate_history.versions_in_reach(draft.read_traced(RATES), observations, chained)
+    )
     winners = checkpoint(rate_history.winning_observations(observations, history))
-    extent = extent_of(winners, RATES)
+    extent = extent_of(winners)
     if extent.line_count == 0:
         return
     is_new = F.isnull(RATES.id_column)
@@ -38,7 +41,14 @@ def merge_observations(draft: Draft, observations: DataFrame) -> None:
     versions = rate_history.versions_beside(history, winners).unionByName(
         new.unionByName(winners.where(~is_new)), allowMissingColumns=True
     )
-    draft.upsert(RATES, rate_history.rechained_versions(checkpoint(versions)))
+    newly_chained = winners.select("market_id").distinct().join(chained, "market_id", "left_anti")
+    run_together(
+        draft.spark,
+        [
+            lambda: draft.upsert(RATES, rate_history.rechained_versions(checkpoint(versions))),
+            lambda: draft.append(CHAINED_MARKETS, newly_chained),
+        ],
+    )
 
 
 def build_newest_prices(store: Store) -> None:
@@ -56,8 +66,9 @@ def merge_price_feed(store: Store, price_feed: DataFrame) -> None:
 def merge_newest_prices(draft: Draft, ticks: DataFrame) -> None:
     """Let fed `ticks` replace older prices in the table of newest prices."""
     _ensure_newest_prices(draft)
-    newer = price_history.displacing_ticks(ticks, draft.read_traced(NEWEST_PRICES))
-    draft.upsert(NEWEST_PRICES, newer)
+    held = draft.read_traced(NEWEST_PRICES)
+    contenders = held.unionByName(ticks.select(*held.columns))
+    draft.replace(NEWEST_PRICES, price_history.newest_ticks(contenders, ["market_id"]))
 
 
 def _ensure_newest_prices(draft: Draft) -> None:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrydesk.errors import SchemaMismatch
-from carrydesk.functions.clock import DAY, period_number
 from carrydesk.operators.numbering import LARGEST_ID, Numbered, number_rows
 from carrydesk.sources.schema import Table
 from carrydesk.sources.store import Draft
@@ -19,19 +18,17 @@ MAX_IDS_PER_LINE = 1000
 
 
 class Extent(NamedTuple):
-    """What some feed lines cover. `days` is None for a table that is not partitioned by day."""
+    """How many feed lines there are, and the range of their ids."""
 
     line_count: int
     first_line: int
     last_line: int
-    days: list[int] | None
 
 
-def extent_of(lines: DataFrame, table: Table) -> Extent:
-    """Measure `lines` that are meant for `table`. The calendar bounds the list of days."""
-    days = F.collect_set(period_number(table.day_of, DAY)) if table.day_of else F.lit(None)
+def extent_of(lines: DataFrame) -> Extent:
+    """Measure `lines`."""
     first, last = F.zeroifnull(F.min("line_id")), F.zeroifnull(F.max("line_id"))
-    return Extent(*lines.agg(F.count("*"), first, last, days).first())
+    return Extent(*lines.agg(F.count("*"), first, last).first())
 
 
 def refuse_supplied_ids(rows: DataFrame, table: Table) -> DataFrame:

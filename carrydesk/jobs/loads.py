@@ -16,16 +16,26 @@ from carrydesk.errors import RuleViolation
 from carrydesk.functions.rules import row_faults
 from carrydesk.jobs.history import merge_newest_prices
 from carrydesk.jobs.ids import extent_of, ids_by_line, ids_in_order, last_id, refuse_supplied_ids
+from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.audits import findings
 from carrydesk.plans.feeds import fitted_lines, resolved_lines, with_omitted_columns
 from carrydesk.plans.loading import (
-    faulty_lines,
     inserted_lines,
     listing_candidates,
     not_yet_stored,
+    refusing_lines,
+    stored_rivals,
 )
 from carrydesk.session import run_together
-from carrydesk.sources.catalog import FEED_TARGETS, MARKETS, NEWEST_PRICES, PRICES, REFUSED_LINES
+from carrydesk.sources.catalog import (
+    CHAINED_MARKETS,
+    FEED_TARGETS,
+    MARKETS,
+    NEWEST_PRICES,
+    PRICES,
+    RATES,
+    REFUSED_LINES,
+)
 from carrydesk.sources.schema import Table
 from carrydesk.sources.store import Draft, Store
 
@@ -54,31 +64,35 @@ def load_feed(store: Store, feed: Table, delivery: DataFrame) -> Load:
     fitted = fitted_lines(feed.require_columns(complete).select(*feed.columns), table)
 
     with store.transaction() as draft:
-        lines = resolved_lines(fitted, table, draft).select("line_id", "batch_id", *table.columns[1:])
-        faults = faulty_lines(lines, table).withColumn("table_name", F.lit(table.name))
-        refused, extent, _ = run_together(
+        faults = refusing_lines(fitted, table, draft).withColumn("table_name", F.lit(table.name))
+        refused, stored, extent, _ = run_together(
             store.spark,
             [
                 lambda: draft.upsert(REFUSED_LINES, faults),
-                lambda: extent_of(fitted, table),
+                lambda: stored_rivals(draft, table, fitted),
+                lambda: extent_of(fitted),
                 lambda: last_id(draft, table),
             ],
         )
-        batches = refused.select("batch_id").distinct()
-        if batch_count := batches.count():
-            log.warning("%s: %d batches refused, see %s", feed.name, batch_count, REFUSED_LINES.name)
+        batches = Lookup.of(refused.select("batch_id").distinct(), "batch_id")
+        if batches.row_count:
+            log.warning("%s: %d batches refused, see refused_lines", feed.name, batches.row_count)
 
-        valid = lines.join(batches, "batch_id", "left_anti").drop("batch_id")
-        new = inserted_lines(valid, draft.read(table, extent.days), table)
+        accepted = resolved_lines(batches.join(fitted, "left_anti"), table, draft)
+        valid = accepted.select("line_id", *table.columns[1:])
+        new = inserted_lines(valid, stored, table)
         inserted = append_lines(draft, table, ids_by_line(draft, table, new, extent))
     return Load(inserted, refused)
 
 
 def append_lines(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Append fed rows, and keep the table of newest prices in step if the store has one."""
+    """Append fed rows, and keep what the store has derived from their table true."""
     appended = draft.append(table, rows)
     if table is PRICES and draft.has(NEWEST_PRICES):
         merge_newest_prices(draft, appended)
+    if table is RATES and draft.has(CHAINED_MARKETS):
+        intact = draft.read(CHAINED_MARKETS).subtract(appended.select("market_id").distinct())
+        draft.replace(CHAINED_MARKETS, intact)
     return appended
 
 
@@ -92,7 +106,7 @@ def generate_markets(
     with store.transaction() as draft:
         candidates = listing_candidates(draft.exchanges, draft.tokens, codes, quote, interval)
         refuse_if_any(findings(candidates, ["symbol"], row_faults(MARKETS, candidates.columns)))
-        new = not_yet_stored(candidates, draft.markets, MARKETS)
+        new = not_yet_stored(candidates, draft.markets, *MARKETS.unique_keys)
         numbered = ids_in_order(draft, MARKETS, new, ["exchange_id", "token_id"])
         return draft.append(MARKETS, numbered.rows).select(*MARKETS.columns)
 

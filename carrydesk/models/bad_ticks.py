@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import HOUR, period_number
 from carrydesk.functions.robust import median_of_sorted, median_of_three
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.timeline import Timeline, following, previous
 from carrydesk.plans.price_history import hourly_closes, log_return
-from carrydesk.session import broadcast_if_small, checkpoint
+from carrydesk.session import checkpoint
 
 # The share of a market's ticks that stray no further than what counts as normal for it.
 NORMAL_QUANTILE = 0.8
@@ -34,7 +35,7 @@ def score_ticks(markets: DataFrame, prices: DataFrame, threshold: float) -> Data
     # The cheapest tokens move by a large fraction whenever their last digit changes.
     allowance = F.greatest("normal_move", _PRICE_STEP / F.col("expected_price") / threshold * 2)
     score = F.col("miss") / allowance
-    return judged.join(_normal_moves(judged), "market_id").select(
+    return _normal_moves(judged).join(judged).select(
         *prices.columns,
         "expected_price",
         "normal_move",
@@ -79,7 +80,7 @@ def _prices_elsewhere(markets: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _normal_moves(judged: DataFrame) -> DataFrame:
+def _normal_moves(judged: DataFrame) -> Lookup:
     """Each market's `normal_move`, drawn towards that of the typical market if it has few ticks."""
     usual = F.percentile_approx("miss", NORMAL_QUANTILE, _SKETCH_ACCURACY)
     learned = checkpoint(
@@ -91,4 +92,4 @@ def _normal_moves(judged: DataFrame) -> DataFrame:
     typical, market_count = learned.agg(F.zeroifnull(F.avg("log_move")), F.count("*")).first()
     trust = F.col("ticks") / (F.col("ticks") + PRIOR_TICKS)
     blended = F.exp(trust * F.col("log_move") + (1 - trust) * typical)
-    return broadcast_if_small(learned.select("market_id", blended.alias("normal_move")), market_count)
+    return Lookup(learned.withColumn("normal_move", blended), ["market_id"], market_count)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.measures import clipped_daily_pct
 from carrydesk.models.kmeans import learn_centres, nearest_centre
+from carrydesk.plans.markets import by_market
 from carrydesk.session import checkpoint
 
 MIN_VERSIONS = 3
@@ -17,7 +18,8 @@ def funding_groups(markets: DataFrame, rates: DataFrame, count: int) -> DataFram
     """Each market's mean and deviation of daily funding, and which of `count` groups it is in."""
     daily = clipped_daily_pct(F.col("rate_value"), F.col("funding_interval"))
     profiles = checkpoint(
-        rates.join(markets, "market_id")
+        by_market(markets, "funding_interval")
+        .join(rates)
         .groupBy("market_id")
         .agg(
             F.avg(daily).alias("mean_pct"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from carrydesk.functions.clock import micros, period_number
 from carrydesk.functions.measures import clipped_daily_pct
 from carrydesk.models.kmeans import learn_centres
+from carrydesk.plans.markets import by_market
 from carrydesk.session import checkpoint
 
 REGIME_COUNT = 3
@@ -44,7 +45,8 @@ def funding_regimes(markets: DataFrame, rates: DataFrame, period: timedelta) ->
     daily = clipped_daily_pct(F.col("rate_value"), F.col("funding_interval"))
     # A token has one point per period however many versions it has, which bounds its series.
     series = checkpoint(
-        rates.join(markets, "market_id")
+        by_market(markets, "token_id", "funding_interval")
+        .join(rates)
         .groupBy("token_id", period_number("effective_from", period).alias("period"))
         .agg(F.percentile_approx(daily, 0.5).alias("daily_pct"))
         .groupBy("token_id")

@@ -20,9 +20,9 @@ def survival_odds(opportunities: DataFrame, held_out_runs: int) -> DataFrame:
 
     If the earlier runs show only one outcome, or none, every row gets their smoothed base rate.
     """
-    runs, run_count = numbered_runs(opportunities)
-    run = F.col("run")
-    appearances = Timeline.of(opportunities.join(runs, "calculated_at"), PAIR, "run").add(
+    runs = numbered_runs(opportunities)
+    run, run_count = F.col("run"), runs.row_count
+    appearances = Timeline.of(runs.join(opportunities), PAIR, "run").add(
         run_before=previous(run), run_after=following(run), seen=running_sum(F.lit(1))
     )
     examples = checkpoint(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.numbering import number_rows
 from carrydesk.session import checkpoint, task_rows
 
@@ -67,8 +68,8 @@ def _certain_winners(pending: DataFrame, claims: Sequence[str], limit: int) -> D
     # Ranks are consecutive within a scope, so the head is a block of at most `limit` of them.
     blocks = pending.withColumn("_block", F.call_function("div", "_rank", F.lit(limit)))
     first_blocks = blocks.groupBy("_scope").agg(F.min("_block").alias("_block"))
-    head = _walk(blocks.join(first_blocks, ["_scope", "_block"], "left_semi"), claims, ["_rank"])
-    ranks = first_in_line.select("_rank").union(head.select("_rank"))
+    heads = Lookup.computed(first_blocks, "_scope", "_block").join(blocks)
+    ranks = first_in_line.select("_rank").union(_walk(heads, claims, ["_rank"]).select("_rank"))
     return pending.join(ranks, "_rank", "left_semi")
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.timeline import Timeline, running_sum
-from carrydesk.session import broadcast_if_small, checkpoint
 
 
 def exact_median(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -18,11 +18,11 @@ def exact_median(histogram: DataFrame, keys: Sequence[str], value: str) -> DataF
     running count finds the one or two middle values, which are then averaged. `histogram` is
     read several times, so checkpoint it if it is costly to compute.
     """
-    totals = checkpoint(histogram.groupBy(*keys).agg(F.sum("count").alias("total")))
+    totals = Lookup.computed(histogram.groupBy(*keys).agg(F.sum("count").alias("total")), *keys)
     counted = Timeline.of(histogram, keys, value).add(up_to=running_sum("count")).rows
     below = F.col("up_to") - F.col("count")
     return (
-        counted.join(broadcast_if_small(totals, totals.count()), list(keys))
+        totals.join(counted, like=histogram)
         .where(F.col("total").between(2 * below, 2 * F.col("up_to")))
         .groupBy(*keys)
         .agg(F.avg(value).alias("median"))

@@ -15,16 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carrydesk.functions.clock import floor_divide
-from carrydesk.session import shuffle_partitions, task_rows
-
-# Slices grow with the table so that there are about this many per shuffle partition at most.
-# That bounds the two broadcasts below, cut points and summaries, by the shuffle width.
-SLICES_PER_PARTITION = 4
-PROBES_PER_SLICE = 64
+from carrydesk.operators.latest import latest_per_key
+from carrydesk.operators.skew import probe
 
 _SLICE = "_slice"
+_IS_HOT = "_is_hot"
 
 
 @dataclass(frozen=True)
@@ -125,7 +123,7 @@ class Timeline:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _IS_HOT)
 
     def add(self, **columns: Running) -> Timeline:
         """Add columns. Later calls can use them, and all calls share one shuffle and sort."""
@@ -143,6 +141,36 @@ class Timeline:
         }
         return replace(self, _rows=rows.withColumns(added).drop(*map(_carried_name, columns)))
 
+    def walk(self, step: Callable[[pa.Table], pa.Table], schema: StructType, per: str) -> DataFrame:
+        """Apply `step` to each slice, for state that is the latest row of each value of `per`.
+
+        A slice arrives unordered. The rows that make up the state at its start are repeated in
+        it, with `is_repeat` true.
+        """
+        rows, group = self._rows.withColumn("is_repeat", F.lit(False)), list(self._keys)
+        if self._is_sliced:
+            group.append(_SLICE)
+            rows = rows.unionByName(self._repeats(per).withColumn("is_repeat", F.lit(True)))
+        return rows.groupBy(*group).applyInArrow(step, schema)
+
+    def _repeats(self, per: str) -> DataFrame:
+        """Each slice's latest row per `per`, in the later slices up to that of its successor."""
+        successor = F.lead(_SLICE).over(Window.partitionBy(*self._keys, per).orderBy(_SLICE))
+        last = F.max(_SLICE).over(Window.partitionBy(*self._keys))
+        return (
+            latest_per_key(self._hot_rows, [*self._keys, _SLICE, per], self._position)
+            .withColumn("_until", F.coalesce(successor, last))
+            .where(F.col("_until") > F.col(_SLICE))
+            .withColumn(_SLICE, F.explode(F.sequence(F.col(_SLICE) + 1, "_until")))
+            .drop("_until")
+        )
+
+    @property
+    def _hot_rows(self) -> DataFrame:
+        # A filter on the slice itself would be pushed through each step of the binary search,
+        # and double in size every time.
+        return self._rows.where(_IS_HOT)
+
     def _carried(self, columns: Mapping[str, Running]) -> DataFrame:
         """For each slice of a hot key, a summary of all slices before it, or after it."""
         group = [*self._keys, _SLICE]
@@ -158,8 +186,7 @@ class Timeline:
             .alias(_carried_name(name))
             for name, column in columns.items()
         ]
-        hot_rows = self._rows.where(F.col(_SLICE).isNotNull())
-        return hot_rows.groupBy(*group).agg(*own).select(*group, *others)
+        return self._hot_rows.groupBy(*group).agg(*own).select(*group, *others)
 
 
 def _carried_name(name: str) -> str:
@@ -171,21 +198,12 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], position: str) -> pa.Table | None:
-    """The sorted positions at which to cut each hot key, or None if no key is hot.
-
-    As in a range partitioning, they are estimated from a sample. They only balance the work.
-    """
-    spark = rows.sparkSession
-    total = rows.count()
-    slice_rows = max(task_rows(spark), total // (SLICES_PER_PARTITION * shuffle_partitions(spark)))
-    if total <= slice_rows:
+    """The sorted positions at which to cut each hot key, or None if no key is hot."""
+    if (probes := probe(rows.select(*keys, position))) is None:
         return None
-    probes = min(PROBES_PER_SLICE, slice_rows)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(position))
     cuts = (
-        rows.select(*keys, position)
-        .sample(fraction=probes / slice_rows, seed=0)
-        .withColumn(_SLICE, floor_divide(place - 1, probes))
+        probes.rows.withColumn(_SLICE, floor_divide(place - 1, probes.per_slice))
         .where(F.col(_SLICE) > 0)
         .groupBy(*keys, _SLICE)
         .agg(F.min(position).alias("_cut"))
@@ -197,10 +215,10 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], position: str) -> pa.Table
 
 
 def _with_slice(rows: DataFrame, keys: Sequence[str], position: str, cuts: pa.Table) -> DataFrame:
-    """Number each row's slice by binary search in its key's cuts; null for keys without any."""
+    """Number each row's slice by binary search in its key's cuts, if it has any."""
     longest = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
     rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
-    rows = rows.withColumn(_SLICE, F.array_size("_cuts") * 0)
+    rows = rows.withColumns({_SLICE: F.lit(0), _IS_HOT: F.isnotnull("_cuts")})
     for stride in (1 << bit for bit in reversed(range(longest.bit_length()))):
         passed = F.get("_cuts", F.col(_SLICE) + (stride - 1)) <= F.col(position)
         rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, stride).otherwise(0))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrydesk.operators.claims import first_come
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.median import exact_median
-from carrydesk.operators.numbering import Numbered, number_rows
+from carrydesk.operators.numbering import number_rows
 from carrydesk.operators.timeline import Timeline, running_sum
 from carrydesk.plans.reports import with_leg_labels
-from carrydesk.session import broadcast_if_small, checkpoint
+from carrydesk.session import checkpoint
 
 PAIR = ["market1_id", "market2_id"]
 ALL_EXCHANGES = "(all exchanges)"
@@ -20,11 +21,11 @@ QUANTILE_LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 1000
 
 
-def numbered_runs(opportunities: DataFrame) -> Numbered:
-    """Every `calculated_at` with its place in time, `run`, from 1, ready to be joined."""
+def numbered_runs(opportunities: DataFrame) -> Lookup:
+    """Every `calculated_at` with its place in time, `run`, counted from 1."""
     instants = opportunities.select("calculated_at").distinct()
     runs, run_count = number_rows(instants, ["calculated_at"], "run")
-    return Numbered(broadcast_if_small(runs, run_count), run_count)
+    return Lookup(runs, ["calculated_at"], run_count)
 
 
 def changes_between_runs(opportunities: DataFrame) -> DataFrame:
@@ -32,40 +33,41 @@ def changes_between_runs(opportunities: DataFrame) -> DataFrame:
 
     Each row is counted in its own run and in the next, so one aggregation lines the two up.
     """
-    runs = numbered_runs(opportunities).rows
-    predecessors = runs.select(
+    runs = numbered_runs(opportunities)
+    predecessors = runs.rows.select(
         F.col("calculated_at").alias("previous_at"), (F.col("run") + 1).alias("run")
     )
+    later_runs = Lookup(runs.rows.join(predecessors, "run"), ["run"], runs.row_count)
     is_before, profit = F.col("ahead") == 1, F.col("expected_profit_pct")
     status = (
         F.when(F.isnull("profit_before"), "opened")
         .when(F.isnull("profit_after"), "closed")
         .otherwise("kept")
     )
-    return (
-        opportunities.join(runs, "calculated_at")
+    lined_up = (
+        runs.join(opportunities)
         .withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy(*PAIR, (F.col("run") + F.col("ahead")).alias("run"))
         .agg(
             F.max(F.when(is_before, profit)).alias("profit_before"),
             F.max(F.when(~is_before, profit)).alias("profit_after"),
         )
-        .join(runs, "run")
-        .join(predecessors, "run")
         .withColumn("status", status)
-        .select("calculated_at", *PAIR, "previous_at", "status", "profit_before", "profit_after")
+    )
+    return later_runs.join(lined_up).select(
+        "calculated_at", *PAIR, "previous_at", "status", "profit_before", "profit_after"
     )
 
 
 def episodes(opportunities: DataFrame) -> DataFrame:
     """One row per longest sequence of consecutive runs that hold the same pair."""
-    runs, run_count = numbered_runs(opportunities)
+    runs = numbered_runs(opportunities)
     rows = opportunities.select(*PAIR, "calculated_at", "expected_profit_pct")
     counted = Timeline.of(rows, PAIR, "calculated_at").add(seen=running_sum(F.lit(1))).rows
     missed_runs = F.col("run") - F.col("seen")
     earliest_peak = F.struct(-F.col("expected_profit_pct"), "calculated_at")
     return (
-        counted.join(runs, "calculated_at")
+        runs.join(counted, like=opportunities)
         .groupBy(*PAIR, missed_runs.alias("episode"))
         .agg(
             F.min("calculated_at").alias("first_at"),
@@ -73,7 +75,7 @@ def episodes(opportunities: DataFrame) -> DataFrame:
             F.count("*").alias("run_count"),
             F.max("expected_profit_pct").alias("peak_profit_pct"),
             F.min(earliest_peak)["calculated_at"].alias("peak_at"),
-            (F.max("run") == run_count).alias("is_open"),
+            (F.max("run") == runs.row_count).alias("is_open"),
         )
         .drop("episode")
     )

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrydesk.functions.clock import instant
+from carrydesk.functions.clock import end_micros, instant
 from carrydesk.functions.measures import change_pct
 from carrydesk.operators.grid import Grid, carry_forward
 from carrydesk.operators.latest import latest_per_key
@@ -49,16 +49,19 @@ def ticks_with_rate(prices: DataFrame, rates: DataFrame) -> DataFrame:
     starts = rates.select(
         "market_id",
         F.col("effective_from").alias("last_update"),
-        F.struct("funding_rate_id", "rate_value", "effective_to").alias("starting"),
+        "funding_rate_id",
+        "rate_value",
+        end_micros("effective_to").alias("end"),
     )
     events = prices.unionByName(starts, allowMissingColumns=True)
-    in_force = F.when(_outlasts("version.effective_to", F.col("last_update")), F.col("version"))
+    version = {name: last_known(name) for name in ("funding_rate_id", "rate_value", "end")}
+    in_force = F.col("end") > F.unix_micros("last_update")
     return (
         Timeline.of(events, ["market_id"], "last_update")
-        .add(version=last_known("starting"))
-        .rows.where(F.isnull("starting"))
-        .withColumn("version", in_force)
-        .select(*prices.columns, "version.funding_rate_id", "version.rate_value")
+        .add(**version)
+        .rows.dropna(subset="price_id")
+        .withColumns({name: F.when(in_force, F.col(name)) for name in version})
+        .select(*prices.columns, "funding_rate_id", "rate_value")
     )
 
 

@@ -8,16 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrydesk.functions.clock import end_micros
 from carrydesk.functions.rules import column_faults, failed_checks, row_faults
-from carrydesk.operators.numbering import LARGEST_ID
 from carrydesk.operators.timeline import Timeline, highest_before
 from carrydesk.plans.feeds import MARKET_NAME, any_of, fitted_lines, with_parent_ids
 from carrydesk.sources.catalog import STORED_TABLES
 from carrydesk.sources.schema import Table, UniqueKey
 from carrydesk.sources.tables import Tables
 
-_NEVER = LARGEST_ID
-
 
 def findings(
     rows: DataFrame, identity: Sequence[Column | str], conditions: Mapping[str, Column]
@@ -134,10 +132,9 @@ def declared_rule_violations(tables: Tables) -> DataFrame:
 
 def inconsistent_versions(rates: DataFrame) -> DataFrame:
     """Rate versions whose flag disagrees with their end, or that begin inside an earlier one."""
-    end = F.coalesce(F.unix_micros("effective_to"), F.lit(_NEVER))
     versions = Timeline.of(rates, ["market_id"], "effective_from")
     return findings(
-        versions.add(covered_until=highest_before(end)).rows,
+        versions.add(covered_until=highest_before(end_micros("effective_to"))).rows,
         [F.col("funding_rate_id").alias("row_id")],
         {
             "flag_mismatch": F.col("is_current") != F.isnull("effective_to"),

@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.feeds import with_parent_ids
-from carrydesk.session import broadcast_if_small, checkpoint
 from carrydesk.sources.catalog import EXCHANGES, MARKETS, TOKENS
 from carrydesk.sources.schema import Table
 from carrydesk.sources.tables import Tables
@@ -31,18 +31,17 @@ def cascade(
     A row goes if a request names it or if any of its parents goes. Nothing cascades upwards.
     """
     requested = _requested_ids(tables, requests)
-    gone: dict[Table, DataFrame] = {}
+    gone: dict[Table, Lookup] = {}
     splits = {}
     for table, rows in contents.items():
-        causes = [gone[parent].toDF(column) for column, parent in table.parents.items()]
+        causes = [_as_column(gone[parent], column) for column, parent in table.parents.items()]
+        hits = [cause.join(rows).select(table.id_column) for cause in causes]
         if table in requested:
-            removed = checkpoint(_removed_ids(rows, table, [*causes, requested[table]]))
-            gone[table] = broadcast_if_small(removed, removed.count())
-            causes = [gone[table].toDF(table.id_column)]
-        else:
-            removed = _removed_ids(rows, table, causes)
-        kept = reduce(lambda left, ids: left.join(ids, ids.columns, "left_anti"), causes, rows)
-        splits[table] = Split(kept, removed)
+            gone[table] = Lookup.computed(_each_once([*hits, requested[table]]), "row_id")
+            causes, hits = [_as_column(gone[table], table.id_column)], [gone[table].rows]
+        for cause in causes:
+            rows = cause.join(rows, "left_anti")
+        splits[table] = Split(rows, _each_once(hits))
     return splits
 
 
@@ -54,13 +53,16 @@ def _requested_ids(tables: Tables, requests: DataFrame) -> dict[Table, DataFrame
 
     markets = tables.markets.join(of("market"), ["exchange_id", "token_id"], "left_semi")
     return {
-        EXCHANGES: of("exchange").select("exchange_id"),
-        TOKENS: of("token").select("token_id"),
+        EXCHANGES: of("exchange").select("exchange_id").dropna().distinct(),
+        TOKENS: of("token").select("token_id").dropna().distinct(),
         MARKETS: markets.select("market_id"),
     }
 
 
-def _removed_ids(rows: DataFrame, table: Table, causes: Sequence[DataFrame]) -> DataFrame:
-    hits = [rows.join(ids, ids.columns, "left_semi").select(table.id_column) for ids in causes]
-    ids = reduce(DataFrame.union, hits).toDF("row_id")
-    return ids.distinct() if len(hits) > 1 else ids
+def _as_column(ids: Lookup, column: str) -> Lookup:
+    return Lookup(ids.rows.toDF(column), [column], ids.row_count)
+
+
+def _each_once(id_lists: Sequence[DataFrame]) -> DataFrame:
+    ids = reduce(DataFrame.union, id_lists).toDF("row_id")
+    return ids.distinct() if len(id_lists) > 1 else ids

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import minus_millis
 from carrydesk.functions.rules import fitted, row_faults
+from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.markets import exchange_codes, market_labels, token_symbols
 from carrydesk.sources.catalog import PRICE, PRICES, RATE, RATES
 from carrydesk.sources.schema import Table
@@ -56,10 +57,11 @@ def dated_lines(price_feed: DataFrame) -> DataFrame:
     return price_feed.withColumn("last_update", minus_millis("loaded_at", "delay_ms"))
 
 
-def market_directory(tables: Tables) -> DataFrame:
+def market_directory(tables: Tables) -> Lookup:
     """The ids behind every exchange code and token symbol that together name a market."""
     named = market_labels(tables).withColumnsRenamed(_FEED_LABELS)
-    return named.select(*MARKET_NAME, "market_id", "token_id")
+    ids = named.select(*MARKET_NAME, "market_id", "token_id")
+    return Lookup(ids, MARKET_NAME, tables.markets.count())
 
 
 def with_parent_ids(lines: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -72,7 +74,7 @@ def with_parent_ids(lines: DataFrame, tables: Tables, how: str = "inner") -> Dat
 def resolved_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
     """The lines whose names lead to the parents that a row of `table` needs, with their ids."""
     if "market_id" in table.parents:
-        return lines.join(market_directory(tables), MARKET_NAME)
+        return market_directory(tables).join(lines)
     return with_parent_ids(lines, tables) if table.parents else lines
 
 
@@ -81,9 +83,9 @@ def any_of(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(reduce(or_, conditions.values()), F.lit(False))
 
 
-def judged_price_lines(price_feed: DataFrame, directory: DataFrame) -> DataFrame:
+def judged_price_lines(price_feed: DataFrame, directory: Lookup) -> DataFrame:
     """Every price line with its market and tick, and the `reason` if it is unusable."""
-    lines = fitted_lines(price_feed, PRICES).join(directory, MARKET_NAME, "left")
+    lines = directory.join(fitted_lines(price_feed, PRICES), "left")
     faults = {"unknown_market": F.isnull("market_id")} | row_faults(PRICES, ["price", "last_update"])
     reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     return lines.withColumn("reason", reason)
@@ -96,17 +98,16 @@ def valid_price_lines(price_feed: DataFrame) -> DataFrame:
     return valid.withColumn("price", F.col("price").try_cast(PRICE))
 
 
-def usable_ticks(price_feed: DataFrame, directory: DataFrame) -> DataFrame:
+def usable_ticks(price_feed: DataFrame, directory: Lookup) -> DataFrame:
     """The tick of every valid line that names a market."""
-    named = valid_price_lines(price_feed).join(directory, MARKET_NAME)
+    named = directory.join(valid_price_lines(price_feed))
     return named.select("market_id", "token_id", "price", "last_update", "line_id")
 
 
-def rate_observations(rate_feed: DataFrame, directory: DataFrame) -> DataFrame:
+def rate_observations(rate_feed: DataFrame, directory: Lookup) -> DataFrame:
     """What each usable line says a market's rate became, and when. Ends and flags are ignored."""
     lines = fitted_lines(rate_feed, RATES)
-    return (
-        lines.where(F.expr(RATES.checks["rate_range"]) & F.isnotnull("effective_from"))
-        .join(directory, MARKET_NAME)
-        .select("market_id", F.col("rate_value").try_cast(RATE), "effective_from", "line_id")
+    valid = lines.where(F.expr(RATES.checks["rate_range"]) & F.isnotnull("effective_from"))
+    return directory.join(valid).select(
+        "market_id", F.col("rate_value").try_cast(RATE), "effective_from", "line_id"
     )

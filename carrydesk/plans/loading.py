@@ -9,40 +9,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrydesk.functions.rules import row_faults
 from carrydesk.operators.claims import first_come
 from carrydesk.operators.latest import first_per_key
+from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.audits import findings
+from carrydesk.plans.feeds import MARKET_NAME, resolved_lines
+from carrydesk.session import checkpoint
 from carrydesk.sources.catalog import PRICES
 from carrydesk.sources.schema import Table, UniqueKey
+from carrydesk.sources.tables import Tables, days_of
 
 
-def faulty_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Each fitted line that breaks a rule of `table`, with its batch and the rule."""
-    delivered = [name for name in lines.columns if name not in table.parents]
-    return findings(lines, ["batch_id", "line_id"], row_faults(table, delivered)).distinct()
+def refusing_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
+    """Each fitted line that refuses its batch, with the rule of `table` that it breaks.
+
+    A line that names an unknown parent is dropped before it can refuse anything.
+    """
+    names = [name for name in MARKET_NAME if name in lines.columns]
+    faulty = findings(lines, ["batch_id", "line_id", *names], row_faults(table, lines.columns))
+    resolved = resolved_lines(faulty, table, tables)
+    return resolved.select("batch_id", "line_id", "violation").distinct()
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The `rows` that collide with no `stored` row on any unique key."""
-    for key in table.unique_keys:
-        rows = rows.join(key.holders(stored), key.match_columns, "left_anti")
+def stored_rivals(tables: Tables, table: Table, lines: DataFrame) -> DataFrame:
+    """The stored rows of `table` that `lines` might collide with, and possibly more.
+
+    An anti-join shuffles all of its right side, so a long history is cut down first: to the days
+    of the lines and, if few of them reach back into it, to their very instants.
+    """
+    time = table.day_of
+    if time is None:
+        return tables.read(table)
+    stored = tables.read(table, days_of(lines, table))
+    newest = stored.agg(F.unix_micros(F.max(time))).first()[0]
+    late = lines.where(F.unix_micros(time) <= F.lit(newest)).select(time)
+    instants = Lookup(late.distinct(), [time], late.count())
+    return instants.join(stored) if instants.is_small else stored
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, *keys: UniqueKey) -> DataFrame:
+    """The `rows` that collide with no `stored` row on any of `keys`."""
+    for key in keys:
+        rows = rows.join(key.holders(stored), list(key.columns), "left_anti")
     return rows
 
 
 def inserted_lines(lines: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """The valid `lines` that enter `table`, once each."""
     keys = table.unique_keys
+    if keys[-1].among:
+        return _with_one_flagged(lines, stored, *keys)
     # Of lines that agree on every key only the first can enter. That also removes repeats.
-    key_columns = list(dict.fromkeys(name for key in keys for name in key.match_columns))
-    lines = not_yet_stored(first_per_key(lines, key_columns, "line_id"), stored, table)
+    key_columns = list(dict.fromkeys(name for key in keys for name in key.columns))
+    lines = not_yet_stored(first_per_key(lines, key_columns, "line_id"), stored, *keys)
     if len(keys) == 1:
         return lines
-    if keys[-1].among:
-        return _first_with_one_flagged(lines, *keys)
     shared = [name for name in key_columns if all(name in key.columns for key in keys)]
     scope = F.xxhash64(F.lit(table.name), *shared)
     return first_come(lines, scope, [_claim(key) for key in keys], [F.col("line_id")])
@@ -52,7 +77,9 @@ def _claim(key: UniqueKey) -> Column:
     return F.concat(F.lit(key.name), F.to_json(F.struct(*key.columns)))
 
 
-def _first_with_one_flagged(lines: DataFrame, key: UniqueKey, flagged_key: UniqueKey) -> DataFrame:
+def _with_one_flagged(
+    lines: DataFrame, stored: DataFrame, key: UniqueKey, flagged_key: UniqueKey
+) -> DataFrame:
     """Settle `key` together with a coarser key that binds only flagged rows, without iterating.
 
     Until a flagged line enters, every unflagged line that is first for its `key` does. So the
@@ -60,10 +87,14 @@ def _first_with_one_flagged(lines: DataFrame, key: UniqueKey, flagged_key: Uniqu
     only line that can keep an unflagged one out.
     """
     flag = F.col(flagged_key.among)
-    leaders = first_per_key(lines, key.columns, "line_id")
-    flagged = first_per_key(leaders.where(flag), flagged_key.columns, "line_id")
+    firsts = first_per_key(lines, [*key.columns, flagged_key.among], "line_id")
+    # A value of `key` now has at most two lines, one flagged and one not.
+    leads = F.col("line_id") == F.min("line_id").over(Window.partitionBy(*key.columns))
+    lines = checkpoint(not_yet_stored(firsts.withColumn("leads", leads), stored, key))
+    earliest = first_per_key(lines.where(flag & F.col("leads")), flagged_key.columns, "line_id")
+    flagged = not_yet_stored(earliest, stored, flagged_key)
     unflagged = lines.where(~flag).join(flagged, list(key.columns), "left_anti")
-    return unflagged.unionByName(flagged)
+    return unflagged.unionByName(flagged).drop("leads")
 
 
 def listing_candidates(
@@ -98,11 +129,10 @@ def price_ledger(judged: DataFrame, prices: DataFrame) -> DataFrame:
         F.count_if(~unmatched & ~usable).alias("invalid_count"),
         F.count_if(usable).alias("usable_count"),
     )
-    offered = (
-        judged.where(usable)
-        .select("batch_id", "line_id", *PRICES.row_key)
-        .join(judged.where(~unmatched & ~usable), "batch_id", "left_anti")
-    )
+    invalid = judged.where(~unmatched & ~usable)
+    refused = Lookup.computed(invalid.select("batch_id").distinct(), "batch_id")
+    ticks = judged.where(usable).select("batch_id", "line_id", *PRICES.row_key)
+    offered = refused.join(ticks, "left_anti")
     inserted = inserted_lines(offered, prices, PRICES).groupBy("batch_id").count()
     refused_count = F.when(is_refused, F.col("usable_count")).otherwise(0)
     inserted_count = F.zeroifnull("count")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import instant
 from carrydesk.operators.latest import latest_per_key
+from carrydesk.operators.lookup import Lookup
 from carrydesk.sources.tables import Tables
 
 
@@ -37,6 +38,11 @@ def market_labels(tables: Tables) -> DataFrame:
     return labelled.withColumnRenamed("symbol", "market_symbol")
 
 
+def by_market(markets: DataFrame, *columns: str) -> Lookup:
+    """The given columns of `markets`, to be joined to a history in which one market may be hot."""
+    return Lookup.of(markets.select("market_id", *columns), "market_id")
+
+
 def current_rates(rates: DataFrame) -> DataFrame:
     """Each market's current rate. The flag alone decides, whatever the version's times say."""
     return rates.where("is_current").select("market_id", "rate_value", "effective_from")

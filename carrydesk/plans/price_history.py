@@ -73,29 +73,14 @@ def thinned(prices: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def newest_ticks(ticks: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the fed tick with the latest time, and of those the lowest `line_id`."""
-    precedence = F.struct("last_update", F.bitwise_not("line_id"), "line_id", "price")
-    newest = ticks.groupBy(*keys).agg(F.max(precedence).alias("tick"))
-    return newest.select(*keys, "tick.price", "tick.last_update", "tick.line_id")
-
+    """Each key's tick with the latest time.
 
-def displacing_ticks(ticks: DataFrame, board: DataFrame) -> DataFrame:
-    """The fed ticks that take their market's place on a `board` of newest prices.
-
-    At equal times the lower `line_id` wins, and a price that came from no line beats them all.
+    At equal times the lowest `line_id` wins, and a tick that came from no line beats them all.
     """
-    held = board.select("market_id", "last_update", "line_id").toDF("market_id", "time", "line")
-    is_tied = F.col("last_update") == F.col("time")
-    return (
-        newest_ticks(ticks, ["market_id"])
-        .join(held, "market_id", "left")
-        .where(
-            F.isnull("time")
-            | (F.col("last_update") > F.col("time"))
-            | (is_tied & (F.col("line_id") < F.col("line")))
-        )
-        .drop("time", "line")
-    )
+    line = F.col("line_id")
+    precedence = F.struct("last_update", line.isNull(), F.bitwise_not(line), line, "price")
+    newest = ticks.groupBy(*keys).agg(F.max(precedence).alias("tick"))
+    return newest.select(*keys, "tick.price", "tick.last_update", "tick.line_id")
 
 
 def board_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carrydesk.functions.clock import DAY, HOUR, floor_divide, instant, micros
 from carrydesk.functions.exact import rounded_quotient, whole_units
 from carrydesk.operators.latest import first_per_key
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.timeline import Timeline, following, last_known, previous, running_sum
 
 VERSION_KEY = ["market_id", "effective_from"]
@@ -23,6 +24,22 @@ def versions_in_order(rates: DataFrame) -> Timeline:
     return Timeline.of(rates, ["market_id"], "effective_from")
 
 
+def versions_in_reach(history: DataFrame, observations: DataFrame, chained: DataFrame) -> DataFrame:
+    """The versions that `observations` could change.
+
+    In a market that is `chained` already, those are the ones that last beyond its earliest
+    observation. In any other observed market they are all, since all may need repair.
+    """
+    reach = (
+        observations.groupBy("market_id")
+        .agg(F.min("effective_from").alias("earliest"))
+        .join(chained.withColumn("is_chained", F.lit(True)), "market_id", "left")
+    )
+    is_settled = F.col("is_chained") & (F.col("effective_to") <= F.col("earliest"))
+    observed = Lookup.computed(reach, "market_id").join(history)
+    return observed.where(~F.coalesce(is_settled, F.lit(False))).select(*history.columns)
+
+
 def winning_observations(observations: DataFrame, history: DataFrame) -> DataFrame:
     """The observations that add a version to `history`, or correct one.
 
@@ -41,8 +58,8 @@ def winning_observations(observations: DataFrame, history: DataFrame) -> DataFra
 
 def versions_beside(history: DataFrame, winners: DataFrame) -> DataFrame:
     """The versions that stay in the markets of `winners`."""
-    markets = winners.select("market_id").distinct()
-    return history.join(markets, "market_id", "left_semi").join(winners, VERSION_KEY, "left_anti")
+    markets = Lookup.of(winners.select("market_id").distinct(), "market_id")
+    return markets.join(history).join(winners, VERSION_KEY, "left_anti")
 
 
 def rechained_versions(versions: DataFrame) -> DataFrame:

@@ -3,23 +3,40 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from carrydesk.functions.clock import HOUR, micros, micros_between, period_number, period_start
+from carrydesk.functions.clock import HOUR, micros, micros_between, period_number
 from carrydesk.functions.exact import rounded_quotient, whole_units
 from carrydesk.functions.measures import change_pct
 from carrydesk.functions.robust import median_of_sorted
 from carrydesk.operators.grid import Grid
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.pairs import pairs_within
-from carrydesk.operators.timeline import Timeline, last_known, previous
+from carrydesk.operators.timeline import Timeline
 from carrydesk.plans.as_of import rates_on_grid
-from carrydesk.plans.price_history import bars
+from carrydesk.plans.markets import by_market
 from carrydesk.plans.rate_history import MEAN_RATE, RATE_PLACES
 from carrydesk.session import checkpoint, shuffle_partitions
+from carrydesk.sources.catalog import PRICE, TIME, WHOLE
+
+_RANGE = (
+    StructType()
+    .add("token_id", WHOLE)
+    .add("quote_time", TIME)
+    .add("market_count", WHOLE)
+    .add("low_price", PRICE)
+    .add("high_price", PRICE)
+)
 
 
 def funding_stability(markets: DataFrame, rates: DataFrame, grid: Grid) -> DataFrame:
@@ -67,82 +84,98 @@ def funding_stability(markets: DataFrame, rates: DataFrame, grid: Grid) -> DataF
 
 
 def range_history(markets: DataFrame, prices: DataFrame, max_age: timedelta) -> DataFrame:
-    """A token's cheapest and dearest live quote at each instant at which any of them changes.
+    """A token's cheapest and dearest live quote at each instant at which any of them ticks."""
+    tokens = by_market(markets, "token_id")
+    ticks = tokens.join(prices.drop("price_id"))
+    timeline = Timeline.of(ticks if tokens.is_small else checkpoint(ticks), ["token_id"], "last_update")
+    ranges = timeline.walk(_live_ranges(micros(max_age)), _RANGE, per="market_id")
+    return ranges.withColumn("range_pct", change_pct(F.col("low_price"), F.col("high_price")))
+
 
-    A token has at most one market per exchange, so each market gets a column of its own in which
-    its last tick is carried along the token's timeline.
+def _live_ranges(max_age_micros: int) -> Callable[[pa.Table], pa.Table]:
+    """From some ticks of one token to its ranges, by carrying each market's last tick forward.
+
+    A window would need a column for every exchange, in every token. Prices are compared by their
+    ranks, which unlike the prices themselves fit a machine word.
     """
-    slot = F.row_number().over(Window.partitionBy("token_id").orderBy("market_id"))
-    slots = markets.select("market_id", "token_id", slot.alias("slot"))
-    width = max(slots.agg(F.max("slot")).first()[0] or 0, 2)
-    ticks = checkpoint(
-        prices.join(slots, "market_id").select("token_id", "slot", "price", "last_update")
-    )
+    schema = to_arrow_schema(_RANGE)
 
-    tick = F.struct("last_update", "price")
-    quotes = {f"quote{n}": last_known(F.when(F.col("slot") == n, tick)) for n in range(1, width + 1)}
-    live = [
-        F.when(
-            micros_between(f"{name}.last_update", "last_update") <= micros(max_age),
-            F.col(f"{name}.price"),
-        )
-        for name in quotes
-    ]
-    return (
-        Timeline.of(ticks, ["token_id"], "last_update")
-        .add(time_before=previous("last_update"), **quotes)
-        .rows.where(~F.equal_null("time_before", "last_update"))
-        .select(
-            "token_id",
-            F.col("last_update").alias("quote_time"),
-            sum(F.isnotnull(price).cast("long") for price in live).alias("market_count"),
-            F.least(*live).alias("low_price"),
-            F.greatest(*live).alias("high_price"),
-        )
-        .where(F.col("market_count") >= 2)
-        .withColumn("range_pct", change_pct(F.col("low_price"), F.col("high_price")))
-    )
+    def ranges(ticks: pa.Table) -> pa.Table:
+        ticks = ticks.sort_by("last_update")
+        time, market = ticks["last_update"].cast(pa.int64()).to_numpy(), ticks["market_id"].to_numpy()
+        by_price = pc.sort_indices(ticks["price"]).to_numpy()
+        rank, place = np.argsort(by_price), np.arange(len(time))
+
+        count, low, high = (np.full(len(time), start) for start in (0, len(time), -1))
+        for market_id in np.unique(market):
+            last = np.maximum.accumulate(np.where(market == market_id, place, -1))
+            is_live = (last >= 0) & (time - time[last] <= max_age_micros)
+            count += is_live
+            np.minimum(low, rank[last], out=low, where=is_live)
+            np.maximum(high, rank[last], out=high, where=is_live)
+
+        ends_instant = np.append(time[:-1] < time[1:], True)
+        rows = np.flatnonzero(ends_instant & (count >= 2) & ~ticks["is_repeat"].to_numpy())
+        instants = ticks.select(["token_id", "last_update"]).take(rows)
+        extremes = [ticks["price"].take(by_price[ranks[rows]]) for ranks in (low, high)]
+        return pa.table([*instants.columns, count[rows], *extremes], schema=schema)
+
+    return ranges
 
 
 def off_market_ticks(
     markets: DataFrame, prices: DataFrame, min_markets: int, tolerance_pct: Decimal
 ) -> DataFrame:
-    """The ticks more than `tolerance_pct` from the median of their token's closes in that hour.
-
-    Hourly highs and lows show which market-hours hold such a tick. Only those few are joined
-    back to the ticks.
-    """
+    """The ticks more than `tolerance_pct` from the median of their token's closes in that hour."""
+    ticks = prices.withColumn("hour", period_number("last_update", HOUR))
+    ticks = checkpoint(_unsteady_hours(markets, ticks, tolerance_pct).join(ticks))
+    closes = F.col("closes")
+    judged_hours = (
+        ticks.groupBy("token_id", "hour", "market_id")
+        .agg(F.max_by("price", "last_update").alias("close"))
+        .groupBy("token_id", "hour")
+        .agg(F.sort_array(F.collect_list("close")).alias("closes"), F.count("*").alias("market_count"))
+        .where(F.col("market_count") >= min_markets)
+        .withColumn("consensus_price", median_of_sorted(closes).cast("decimal(21,9)"))
+        .drop("closes")
+    )
     consensus = F.col("consensus_price")
+    excess = (F.col("price") - consensus) * 100
+    return (
+        Lookup.computed(judged_hours, "token_id", "hour")
+        .join(ticks)
+        .where(F.abs(excess) > consensus * tolerance_pct)
+        .select(*prices.columns, consensus, "market_count")
+        .withColumn("deviation_pct", excess.cast("double") / consensus)
+    )
 
-    def is_off(price: str) -> Column:
-        return F.abs(F.col(price) - consensus) * 100 > consensus * tolerance_pct
 
-    closes = F.collect_list("close_price").over(Window.partitionBy("token_id", "hour"))
-    suspects = (
-        bars(prices, HOUR, "hour")
-        .join(markets, "market_id")
-        .withColumn("closes", F.sort_array(closes))
-        .withColumn("market_count", F.size("closes").cast("long"))
-        .withColumn("consensus_price", median_of_sorted(F.col("closes")).cast("decimal(21,9)"))
-        .where((F.col("market_count") >= min_markets) & (is_off("low_price") | is_off("high_price")))
-        .select("market_id", "hour", "consensus_price", "market_count")
-    )
-    deviation = (F.col("price") - consensus).cast("double") * 100 / consensus
-    return (
-        prices.withColumn("hour", period_start("last_update", HOUR))
-        .join(suspects, ["market_id", "hour"])
-        .where(is_off("price"))
-        .select(*prices.columns, consensus, "market_count", deviation.alias("deviation_pct"))
+def _unsteady_hours(markets: DataFrame, ticks: DataFrame, tolerance_pct: Decimal) -> Lookup:
+    """The markets and hours in which their token's prices span more than `tolerance_pct`.
+
+    A median lies within that span, so no other hour can hold a tick that is off the market.
+    """
+    low, high = F.min("price"), F.max("price")
+    unsteady = (
+        by_market(markets, "token_id")
+        .join(ticks)
+        .groupBy("token_id", "hour")
+        .agg(((high - low) * 100 > low * tolerance_pct).alias("is_unsteady"))
+        .where("is_unsteady")
+        .join(markets, "token_id")
     )
+    return Lookup.computed(unsteady.select("market_id", "hour", "token_id"), "market_id", "hour")
 
 
-def wide_spreads(ticks: DataFrame, max_apart: timedelta, min_spread_pct: Decimal) -> DataFrame:
+def wide_spreads(
+    new: DataFrame, earlier: DataFrame, max_apart: timedelta, min_spread_pct: Decimal
+) -> DataFrame:
     """Every two ticks of one token on different markets that are close in time but not in price.
 
-    `ticks` carry `token_id` and `is_new`; a pair needs at least one new tick. They are sorted
-    into cells by market, period and price band, and cells are compared by their extremes first.
-    Ticks are matched only between cells that can hold an alert, so a busy market is never
-    compared with itself, nor with markets that agree with it.
+    At least one of the two must be `new`. Ticks are sorted into cells by market, period and price
+    band, and cells are compared by their extremes first. Ticks are matched only between cells
+    that can hold such a pair, so a busy market is never compared with itself, nor with markets
+    that agree with it.
     """
     if min_spread_pct <= 0:
         raise ValueError("min_spread_pct must be above 0")
@@ -152,7 +185,12 @@ def wide_spreads(ticks: DataFrame, max_apart: timedelta, min_spread_pct: Decimal
 
     cell = ["market_id", "period", "band"]
     band = F.floor(F.log("price") / math.log1p(float(min_spread_pct) / 200))
-    ticks = ticks.withColumns({"period": period_number("last_update", max_apart), "band": band})
+    ticks = checkpoint(
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .withColumns({"period": period_number("last_update", max_apart), "band": band})
+        .select("token_id", *cell, "price", "last_update", "is_new")
+    )
     cells = ticks.groupBy("token_id", *cell).agg(
         F.min("price").alias("low"), F.max("price").alias("high"), F.bool_or("is_new").alias("new")
     )

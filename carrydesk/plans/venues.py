@@ -11,6 +11,7 @@ from carrydesk.functions.clock import HOUR, micros, micros_between, period_numbe
 from carrydesk.operators.pairs import pairs_within
 from carrydesk.operators.timeline import Timeline, previous
 from carrydesk.plans.archive import QUANTILE_ACCURACY, QUANTILE_LEVELS
+from carrydesk.plans.markets import by_market
 from carrydesk.plans.price_history import hourly_closes
 
 # 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 kB.
@@ -120,7 +121,7 @@ def quote_gap_quantiles(prices: DataFrame, venues: DataFrame) -> DataFrame:
         F.least(F.greatest(sketch[index], F.min("gap")), F.max("gap")).alias(f"{name}_micros")
         for index, name in enumerate(QUANTILE_LEVELS)
     ]
-    by_exchange = gaps.join(venues, "market_id").groupBy("exchange")
+    by_exchange = by_market(venues, "exchange").join(gaps, like=prices).groupBy("exchange")
     return by_exchange.agg(F.count("*").alias("gap_count"), *quantiles)
 
 

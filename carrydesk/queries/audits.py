@@ -7,9 +7,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrydesk.jobs.ids import extent_of
 from carrydesk.plans import audits
 from carrydesk.plans.feeds import dated_lines, fitted_lines, resolved_lines
+from carrydesk.plans.loading import stored_rivals
 from carrydesk.plans.markets import coverage, market_labels
 from carrydesk.queries import defaults
 from carrydesk.sources.catalog import (
@@ -50,11 +50,9 @@ def audit_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     collisions = []
     for feed, target in FEED_TARGETS.items():
-        lines, days = export.read(feed), None
-        if target is PRICES:
-            lines = dated_lines(lines)
-            days = extent_of(lines, PRICES).days
-        lines, stored = resolved_lines(lines, target, export), export.read(target, days)
+        lines = dated_lines(export.read(feed)) if target is PRICES else export.read(feed)
+        stored = stored_rivals(export, target, lines)
+        lines = resolved_lines(lines, target, export)
         keys = (key for key in target.unique_keys if key.among is None)
         collisions += [audits.key_collisions(lines, stored, key) for key in keys]
     return reduce(DataFrame.union, collisions)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrydesk.jobs import loads
-from carrydesk.jobs.ids import extent_of, highest_id, refuse_supplied_ids
+from carrydesk.jobs.ids import highest_id, refuse_supplied_ids
 from carrydesk.operators.numbering import number_rows
 from carrydesk.plans.feeds import judged_price_lines, market_directory
-from carrydesk.plans.loading import price_ledger
+from carrydesk.plans.loading import price_ledger, stored_rivals
 from carrydesk.queries import defaults
 from carrydesk.queries.workspace import DIMENSIONS, working_store
 from carrydesk.session import checkpoint
@@ -78,7 +78,7 @@ def price_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     judged = judged_price_lines(export.read(PRICE_FEED), market_directory(export))
     line = ["line_id", "batch_id", "market_id", "last_update", "reason"]
     lines = checkpoint(judged.groupBy(*line).agg(F.count("*").alias("copies")))
-    return price_ledger(lines, export.read(PRICES, extent_of(lines, PRICES).days))
+    return price_ledger(lines, stored_rivals(export, PRICES, lines))
 
 
 def assign_price_ids(spark: SparkSession, folder: str) -> DataFrame:

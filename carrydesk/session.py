@@ -29,7 +29,6 @@ RECOMMENDED_SETTINGS = {
 
 TASK_ROWS_SETTING = "spark.carrydesk.taskRows"
 DEFAULT_TASK_ROWS = 50_000
-BROADCAST_ROWS = 200_000
 
 
 def build_session(
@@ -52,6 +51,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which this session broadcasts a side of a join; negative if it never does."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower().removesuffix("b")
+    power = "kmgt".find(limit[-1]) + 1
+    return int(limit.rstrip("kmgt")) * 1024**power
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -79,11 +85,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast narrow, fixed-width rows if they are few; otherwise leave the join to shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
-
-
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor() as pool:

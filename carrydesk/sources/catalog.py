@@ -160,8 +160,15 @@ RATE_CHANGES = Table(
     parents={"market_id": MARKETS},
 )
 
+CHAINED_MARKETS = Table(
+    "chained_markets",
+    description="Markets whose rate versions are known to follow each other without gap or overlap.",
+    fields=(Field("market_id", WHOLE),),
+    parents={"market_id": MARKETS},
+)
+
 # Tables that a store has only once a job has derived them from the stored ones.
-DERIVED_TABLES = (NEWEST_PRICES, RATE_CHANGES)
+DERIVED_TABLES = (NEWEST_PRICES, RATE_CHANGES, CHAINED_MARKETS)
 
 REFUSED_LINES = Table(
     "refused_lines",

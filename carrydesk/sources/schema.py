@@ -31,11 +31,6 @@ class UniqueKey:
     columns: tuple[str, ...]
     among: str | None = None
 
-    @property
-    def match_columns(self) -> list[str]:
-        """The columns on which a row is compared with the holders of this key."""
-        return [*self.columns, self.among] if self.among else list(self.columns)
-
     def holders(self, rows: DataFrame) -> DataFrame:
         """The rows that occupy a value of this key. A key with a null part occupies nothing."""
         competing = rows.where(self.among) if self.among else rows

@@ -80,6 +80,11 @@ class Export(Tables):
         return table.require_columns(self.as_delivered(table)).select(*table.columns)
 
 
+def days_of(rows: DataFrame, table: Table) -> list[int]:
+    """The days of `table` on which `rows` fall. The calendar bounds their number."""
+    return rows.agg(F.collect_set(period_number(table.day_of, DAY))).first()[0]
+
+
 def on_days(table: Table, days: Collection[int]) -> Column:
     """Whether a row falls on one of `days`. The plain range lets Parquet skip row groups."""
     if not days:

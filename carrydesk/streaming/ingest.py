@@ -14,12 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carrydesk.functions.clock import EPOCH, MICROSECOND, day_number, instant, now, utc
 from carrydesk.jobs.history import merge_observations
-from carrydesk.jobs.ids import extent_of, ids_in_order
+from carrydesk.jobs.ids import ids_in_order
 from carrydesk.jobs.loads import append_lines
 from carrydesk.jobs.refresh import append_snapshot, take_in
-from carrydesk.plans.feeds import judged_price_lines, market_directory, rate_observations
-from carrydesk.plans.loading import inserted_lines
-from carrydesk.session import checkpoint, run_together
+from carrydesk.plans.feeds import (
+    dated_lines,
+    judged_price_lines,
+    market_directory,
+    rate_observations,
+    usable_ticks,
+)
+from carrydesk.plans.loading import inserted_lines, stored_rivals
+from carrydesk.session import run_together
 from carrydesk.sources.catalog import OPPORTUNITIES, PRICE_FEED, PRICES, TEXT
 from carrydesk.sources.schema import Field, Table
 from carrydesk.sources.store import Draft, Store
@@ -44,12 +50,13 @@ def ingest_prices(lines: DataFrame, store: Store, every: timedelta | None = None
 
 
 def _append_ticks(draft: Draft, lines: DataFrame) -> None:
-    judged = checkpoint(judged_price_lines(lines, market_directory(draft)))
-    unusable = judged.where(F.isnotnull("reason")).select(*UNUSABLE_PRICE_LINES.columns).distinct()
-    ticks = judged.where(F.isnull("reason")).select("line_id", *PRICES.columns[1:])
+    directory = market_directory(draft)
+    judged = judged_price_lines(lines, directory)
+    unusable = judged.dropna(subset="reason").select(*UNUSABLE_PRICE_LINES.columns).distinct()
 
     def append_new() -> None:
-        new = inserted_lines(ticks, draft.read(PRICES, extent_of(ticks, PRICES).days), PRICES)
+        stored = stored_rivals(draft, PRICES, dated_lines(lines))
+        new = inserted_lines(usable_ticks(lines, directory).drop("token_id"), stored, PRICES)
         append_lines(draft, PRICES, ids_in_order(draft, PRICES, new, ["line_id"]).rows)
 
     run_together(draft.spark, [append_new, lambda: draft.upsert(UNUSABLE_PRICE_LINES, unusable)])

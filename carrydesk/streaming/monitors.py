@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.feeds import MARKET_NAME, market_directory, valid_price_lines
-from carrydesk.plans.markets import exchange_codes
 from carrydesk.plans.price_history import newest_ticks
 from carrydesk.sources.catalog import EXCHANGES, PRICE, TEXT, TIME, TOKENS, WHOLE
 from carrydesk.sources.schema import Field, Table
@@ -67,7 +67,7 @@ def keep_price_board(
     newest = newest_ticks(valid_price_lines(lines).where(could_be_stored), MARKET_NAME)
 
     def publish(draft: Draft, changed: DataFrame) -> None:
-        listed = changed.join(market_directory(tables.catch_up()), MARKET_NAME, "left_semi")
+        listed = changed.join(market_directory(tables.catch_up()).rows, MARKET_NAME, "left_semi")
         draft.upsert(PRICE_BOARD, listed.toDF(*PRICE_BOARD.columns))
 
     return start(output, PRICE_BOARD.name, newest, publish, every)
@@ -81,10 +81,10 @@ def watch_feed_health(
     Every delivered row counts, repeats too. The exchanges are those of `tables` at the start.
     """
     delay = F.col("delay_ms")
+    known = tables.exchanges.select("code", "code").toDF("exchange_code", "exchange")
     figures = (
-        lines.join(
-            exchange_codes(tables.exchanges), F.col("exchange_code") == F.col("exchange"), "left"
-        )
+        Lookup.of(known, "exchange_code")
+        .join(lines, "left")
         .fillna(UNKNOWN_EXCHANGE, "exchange")
         .groupBy("exchange", F.window("loaded_at", "1 hour", "15 minutes"))
         .agg(

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carrydesk.functions.clock import DAY, MINUTE, period_number, period_start
-from carrydesk.jobs.ids import extent_of
 from carrydesk.operators.latest import first_per_key
+from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.feeds import market_directory, usable_ticks
+from carrydesk.plans.loading import stored_rivals
 from carrydesk.plans.price_history import TICK_KEY, bars, with_session_start
 from carrydesk.plans.spreads import wide_spreads
 from carrydesk.session import checkpoint
 from carrydesk.sources.catalog import PERCENT, PRICE, TIME, WHOLE
 from carrydesk.sources.schema import Field, Table
 from carrydesk.sources.store import Draft, Store
-from carrydesk.sources.tables import Tables
+from carrydesk.sources.tables import Tables, days_of
 from carrydesk.streaming.triggers import start
 
 PRICE_BARS = Table(
@@ -95,15 +96,14 @@ def build_bars(
     """Keep `price_bars` in `output`. A bar is rebuilt from its ticks whenever a line touches it."""
     if DAY % length:
         raise ValueError("the length of a bar must divide a day")
-    bar = ["market_id", "window_start"]
 
     def in_bars(ticks: DataFrame) -> DataFrame:
         return ticks.withColumn("window_start", period_start("last_update", length))
 
     def rebuild_touched(draft: Draft, arrived: DataFrame) -> None:
         new = draft.append(_BAR_TICKS, _distinct_ticks(arrived, tables))
-        seen = in_bars(draft.read(_BAR_TICKS, extent_of(new, _BAR_TICKS).days))
-        touched = seen.join(in_bars(new).select(*bar).distinct(), bar, "left_semi")
+        seen = in_bars(draft.read(_BAR_TICKS, days_of(new, _BAR_TICKS)))
+        touched = _sharing(seen, in_bars(new), "market_id", "window_start")
         ticks = first_per_key(touched, TICK_KEY, "line_id")
         draft.upsert(PRICE_BARS, bars(ticks, length, "window_start"))
 
@@ -123,11 +123,9 @@ def track_sessions(
     """
 
     def extend(draft: Draft, arrived: DataFrame) -> None:
-        new, _ = _record_unseen(draft, _SESSION_TICKS, _distinct_ticks(arrived, tables))
+        new = _record_unseen(draft, _SESSION_TICKS, _distinct_ticks(arrived, tables))
         instants = new.withColumns({"first_update": F.col("last_update"), "tick_count": F.lit(1)})
-        known = draft.read(QUOTE_SESSIONS).join(
-            new.select("market_id").distinct(), "market_id", "left_semi"
-        )
+        known = _sharing(draft.read(QUOTE_SESSIONS), new, "market_id")
         stretches = known.withColumn("is_known", F.lit(True)).unionByName(
             instants.select(*QUOTE_SESSIONS.columns, F.lit(False).alias("is_known"))
         )
@@ -164,31 +162,31 @@ def raise_alerts(
     period = period_number("last_update", max_apart)
 
     def alert(draft: Draft, arrived: DataFrame) -> None:
-        ticks = _distinct_ticks(arrived, tables)
-        new, earlier = _record_unseen(draft, _ALERT_TICKS, ticks, adjacent_days=1)
+        new = _record_unseen(draft, _ALERT_TICKS, _distinct_ticks(arrived, tables))
+        days = {day + offset for day in days_of(new, _ALERT_TICKS) for offset in (-1, 0, 1)}
+        # The committed store does not show this trigger's ticks yet.
+        earlier = output.read(_ALERT_TICKS, days).withColumn("period", period)
         reach = new.select("token_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        nearby = earlier.withColumn("period", period).join(
-            reach.distinct(), ["token_id", "period"], "left_semi"
-        )
-        candidates = new.withColumn("is_new", F.lit(True)).unionByName(
-            nearby.select(*new.columns, F.lit(False).alias("is_new"))
-        )
-        alerts = wide_spreads(checkpoint(candidates.drop("line_id")), max_apart, min_spread_pct)
+        nearby = _sharing(earlier, reach, "token_id", "period").drop("period")
+        alerts = wide_spreads(new, nearby, max_apart, min_spread_pct)
         draft.append(SPREAD_ALERTS, alerts)
 
     return start(output, SPREAD_ALERTS.name, lines, alert, every)
 
 
+def _sharing(rows: DataFrame, new: DataFrame, *on: str) -> DataFrame:
+    """The `rows` that agree with some `new` row on the columns `on`."""
+    return rows if rows.isEmpty() else Lookup.computed(new.select(*on).distinct(), *on).join(rows)
+
+
 def _distinct_ticks(lines: DataFrame, tables: Tables) -> DataFrame:
     ticks = usable_ticks(lines, market_directory(tables.catch_up()))
     return first_per_key(ticks, TICK_KEY, "line_id")
 
 
-def _record_unseen(
-    draft: Draft, log: Table, ticks: DataFrame, adjacent_days: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """Append the `ticks` that `log` lacks. Returns them, and its earlier ticks around their days."""
-    ticks = checkpoint(ticks)
-    offsets = range(-adjacent_days, adjacent_days + 1)
-    earlier = draft.read(log, {day + by for day in extent_of(ticks, log).days for by in offsets})
-    return draft.append(log, ticks.join(earlier, TICK_KEY, "left_anti")), earlier
+def _record_unseen(draft: Draft, seen: Table, ticks: DataFrame) -> DataFrame:
+    """Append the `ticks` that the table `seen` lacks, and return them."""
+    if draft.has(seen):
+        ticks = checkpoint(ticks)
+        ticks = ticks.join(stored_rivals(draft, seen, ticks), TICK_KEY, "left_anti")
+    return draft.append(seen, ticks)

@@ -14,6 +14,7 @@ from carrydesk.functions.clock import HOUR, MICROSECOND, utc
 from carrydesk.operators import timeline
 from carrydesk.operators.claims import first_come
 from carrydesk.operators.grid import Grid, carry_forward
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.median import exact_median
 from carrydesk.operators.numbering import LARGEST_ID, number_rows
 from carrydesk.operators.pairs import pairs_within
@@ -72,6 +73,34 @@ def test_timeline_spreads_a_hot_key_over_tasks(skewed, configure):
     assert max(hot_rows.values()) < hot_rows.total() / 2
 
 
+def test_timeline_copes_with_thousands_of_slices_of_one_key(spark, configure):
+    configure({TASK_ROWS_SETTING: 1, "spark.sql.shuffle.partitions": 10_000})
+    rows = spark.range(0, 80_000, numPartitions=2).withColumn("key", F.col("id") < 0)
+    counted = Timeline.of(rows, ["key"], "id").add(seen=timeline.running_sum(F.lit(1)))
+    stepped = counted.add(before=timeline.previous("seen")).rows
+    assert stepped.where(F.col("before") == F.col("id")).count() == 79_999
+
+
+@pytest.mark.parametrize("limit", ["-1", "1k", "10MB"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_lookup_equals_a_plain_join(spark, skewed, configure, how, limit):
+    configure({TASK_ROWS_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": limit})
+    facts = skewed.withColumn("key", F.when(F.isnotnull("value"), F.col("key")))
+    names = spark.range(0, 40, 2).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    lookup = Lookup.of(names, "key")
+    assert lookup.is_small == (limit == "10MB")
+    assert_same_rows(lookup.join(facts, how), facts.join(names, "key", how))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    joined = Lookup.of(spark.range(40).toDF("key"), "key").join(skewed.repartition(8))
+    placed = tuples(joined.withColumn("task", F.spark_partition_id()), "key", "task")
+    hot_rows = Counter(task for key, task in placed if key == 0)
+    assert max(hot_rows.values()) < hot_rows.total() / 2
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_rows_at_one_position_count_together(spark):
     rows = literal_table(spark, [(1, time // 3) for time in range(300)], "key long, time long")
