@@ -1,6 +1,6 @@
 """Decimal division that is rounded once, or not at all.
 
-Spark rounds a quotient to a scale that it derives from the operand types. Rounding that value
+In Spark a quotient is rounded to a scale that follows from the operand types. Rounding it
 again can land on the wrong side of a half: 0.00000049999999999997 becomes 0.0000005 and then
 0.000001. The functions here choose operand types for which no second rounding happens.
 """
@@ -12,8 +12,9 @@ from decimal import Decimal
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Two operands of this type leave room for exactly six places in their quotient.
-_OPERAND = "decimal(38,14)"
+# Operands of these types leave room for exactly six places in their quotient.
+_NUMERATOR = "decimal(38,14)"
+_DENOMINATOR = "decimal(38,8)"
 _QUOTIENT_PLACES = 6
 _PRECISION_SETTING = "spark.sql.decimalOperations.allowPrecisionLoss"
 
@@ -23,15 +24,15 @@ _DIGIT_GROUP = 10**14
 def rounded_quotient(numerator: Column, denominator: Column, places: int = 6) -> Column:
     """The exact quotient, rounded once to `places` (6 to 12) with halves away from zero.
 
-    The operands may have 14 places. Their whole digits may number 24, less one in the numerator
-    for each place beyond six.
+    The denominator may have 8 places. The numerator may have 14, and 24 whole digits less one for
+    each wanted place beyond six.
     """
     if SparkSession.active().conf.get(_PRECISION_SETTING).lower() != "true":
         raise RuntimeError(f"exact division needs {_PRECISION_SETTING} at its default, true")
     extra = places - _QUOTIENT_PLACES
     if extra == 0:
-        return numerator.cast(_OPERAND) / denominator.cast(_OPERAND)
-    shifted = rounded_quotient(numerator.cast(_OPERAND) * F.lit(Decimal(10**extra)), denominator)
+        return numerator.cast(_NUMERATOR) / denominator.cast(_DENOMINATOR)
+    shifted = rounded_quotient(numerator.cast(_NUMERATOR) * F.lit(Decimal(10**extra)), denominator)
     return shifted.cast("decimal(30,6)") * F.lit(Decimal(1).scaleb(-extra))
 
 
@@ -41,7 +42,8 @@ def quotient_digits(numerator: Column, denominator: Column) -> list[Column]:
     This is long division: the whole part, then 42 places in three groups. Two different
     quotients of 20-digit numbers differ within their first 40 places.
     """
-    dividend, divisor = (whole_units(value, 8, "decimal(20,0)") for value in (numerator, denominator))
+    dividend = whole_units(numerator, 8, "decimal(20,0)")
+    divisor = whole_units(denominator, 8, "decimal(20,0)")
     rest = dividend % divisor
     digits = [(dividend - rest) / divisor]
     for _ in range(3):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +30,20 @@ def merge_observations(draft: Draft, observations: DataFrame) -> None:
     are split over calls, nor on the order of the calls.
     """
     chained = draft.read(CHAINED_MARKETS)
-    history = checkpoint(
-        rate_history.versions_in_reach(draft.read_traced(RATES), observations, chained)
-    )
-    winners = checkpoint(rate_history.winning_observations(observations, history))
-    extent = extent_of(winners)
-    if extent.line_count == 0:
+    history = rate_history.versions_in_reach(draft.read_traced(RATES), observations, chained)
+    versions = checkpoint(rate_history.with_observations(history, observations))
+    fresh = versions.where("is_fresh")
+    if (extent := extent_of(fresh)).line_count == 0:
         return
     is_new = F.isnull(RATES.id_column)
-    new = ids_by_line(draft, RATES, winners.where(is_new).drop(RATES.id_column), extent)
-    versions = rate_history.versions_beside(history, winners).unionByName(
-        new.unionByName(winners.where(~is_new)), allowMissingColumns=True
-    )
-    newly_chained = winners.select("market_id").distinct().join(chained, "market_id", "left_anti")
+    new = ids_by_line(draft, RATES, versions.where(is_new).drop(RATES.id_column), extent)
+    changes = rate_history.rechained_versions(versions.where(~is_new).unionByName(new))
+    newly_chained = fresh.select("market_id").distinct().subtract(chained)
     run_together(
         draft.spark,
         [
-            lambda: draft.upsert(RATES, rate_history.rechained_versions(checkpoint(versions))),
-            lambda: draft.append(CHAINED_MARKETS, newly_chained),
+            partial(draft.upsert, RATES, changes),
+            partial(draft.append, CHAINED_MARKETS, newly_chained),
         ],
     )
 

@@ -35,7 +35,7 @@ def publish_reports(tables: Tables, output: str) -> dict[str, DataFrame]:
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The latest edition of a report that was published to `output`."""
     editions = Store(spark, output)
-    return editions.read(_report_table(name, StructType.fromJson(editions.listings[name].schema)))
+    return editions.read(_report_table(name, editions.recorded_schema(name)))
 
 
 def _report_table(name: str, schema: StructType) -> Table:

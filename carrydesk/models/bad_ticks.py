@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrydesk.functions.clock import HOUR, period_number
+from carrydesk.functions.clock import HOUR, MINUTE, micros, micros_between, period_number
 from carrydesk.functions.robust import median_of_sorted, median_of_three
 from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.timeline import Timeline, following, previous
@@ -24,6 +24,8 @@ NORMAL_QUANTILE = 0.8
 PRIOR_TICKS = 20
 # Even a market that never moves is allowed this much, as a fraction of its price.
 SMALLEST_NORMAL_MOVE = 0.001
+# The time in which a price wanders about as far as the noise of a single tick.
+WANDER_TIME = 30 * MINUTE
 _PRICE_STEP = 1e-8
 _SKETCH_ACCURACY = 200
 
@@ -31,10 +33,7 @@ _SKETCH_ACCURACY = 200
 def score_ticks(markets: DataFrame, prices: DataFrame, threshold: float) -> DataFrame:
     """Every tick with its `expected_price`, its `score`, and whether that exceeds `threshold`."""
     judged = checkpoint(_with_expected_price(markets, prices))
-    judged = judged.withColumn("miss", F.abs(log_return(F.col("expected_price"), F.col("price"))))
-    # The cheapest tokens move by a large fraction whenever their last digit changes.
-    allowance = F.greatest("normal_move", _PRICE_STEP / F.col("expected_price") / threshold * 2)
-    score = F.col("miss") / allowance
+    score = F.col("miss") / F.col("normal_move")
     return _normal_moves(judged).join(judged).select(
         *prices.columns,
         "expected_price",
@@ -45,10 +44,16 @@ def score_ticks(markets: DataFrame, prices: DataFrame, threshold: float) -> Data
 
 
 def _with_expected_price(markets: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add `expected_price`, and `miss`: the relative distance from it that is not explained."""
     own = F.col("price").cast("double")
     neighbours = (
         Timeline.of(prices, ["market_id"], "last_update")
-        .add(before=previous(own), after=following(own))
+        .add(
+            before=previous(own),
+            after=following(own),
+            time_before=previous("last_update"),
+            time_after=following("last_update"),
+        )
         .add(second_before=previous("before"), second_after=following("after"))
     )
     # At either end of a history the next tick inwards stands in. Failing that, and where no
@@ -58,10 +63,17 @@ def _with_expected_price(markets: DataFrame, prices: DataFrame) -> DataFrame:
         F.coalesce("after", "second_before", own),
         F.coalesce("elsewhere", own),
     )
+    # Prices wander with the square root of time, so a tick far from its neighbours may stray more.
+    silence = F.least(
+        micros_between("time_before", "last_update"), micros_between("last_update", "time_after")
+    )
+    wander = F.sqrt(1 + F.zeroifnull(silence) / micros(WANDER_TIME))
+    last_digit = _PRICE_STEP / F.least(own, expected)
+    miss = F.greatest(F.abs(log_return(expected, own)) - F.log1p(last_digit), F.lit(0.0)) / wander
     return (
         neighbours.rows.withColumn("hour", period_number("last_update", HOUR))
         .join(_prices_elsewhere(markets, prices), ["market_id", "hour"], "left")
-        .select(*prices.columns, expected.alias("expected_price"))
+        .select(*prices.columns, expected.alias("expected_price"), miss.alias("miss"))
     )
 
 

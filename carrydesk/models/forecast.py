@@ -63,13 +63,14 @@ def _examples(markets: DataFrame, rates: DataFrame) -> DataFrame:
     history = lags.add(
         steady_before=previous(steady), steady_sum=running_sum(steady), seen=running_sum(F.lit(1))
     )
+    earlier_sum = (F.col("steady_sum") - steady).cast("double")
     levels = {
         "daily": own,
         "steady": steady,
         "last": F.col("previous_rate"),
         "second_last": F.col("second"),
         "recent_median": F.col("steady_before"),
-        "long_run_mean": F.try_divide((F.col("steady_sum") - steady).cast("double"), F.col("seen") - 1),
+        "long_run_mean": F.try_divide(earlier_sum, F.col("seen") - 1),
     }
     interval = F.col("funding_interval")
     versions = checkpoint(

@@ -44,7 +44,9 @@ def survival_odds(opportunities: DataFrame, held_out_runs: int) -> DataFrame:
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((survivors + 1) / (total + 2))
-    return scored.select("arbitrage_id", "calculated_at", "survived", probability.alias("probability"))
+    return scored.select(
+        "arbitrage_id", "calculated_at", "survived", probability.alias("probability")
+    )
 
 
 def _features() -> Column:

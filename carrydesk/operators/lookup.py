@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrydesk.operators.skew import probe
@@ -20,6 +20,11 @@ from carrydesk.session import broadcast_bytes, checkpoint, shuffle_partitions
 ROW_BYTES = 100
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """How many narrow rows fit the session's limit for a broadcast; negative if it allows none."""
+    return broadcast_bytes(spark) // ROW_BYTES
+
+
 @dataclass(frozen=True)
 class Lookup:
     """At most `row_count` narrow `rows` that are unique on the columns `on`."""
@@ -41,9 +46,11 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the rows are within the session's limit for a broadcast."""
-        return self.row_count * ROW_BYTES <= broadcast_bytes(self.rows.sparkSession)
+        return self.row_count <= broadcast_rows(self.rows.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None
+    ) -> DataFrame:
         """`facts.join(rows, on, how)` for an inner or any left join.
 
         Small rows are broadcast. Otherwise the facts of each hot key are salted over all shuffle
@@ -56,19 +63,23 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(self.rows), on, how)
         salts = F.lit(shuffle_partitions(facts.sparkSession))
+        sides = [facts, self.rows]
         if facts.isStreaming:
             # A stream cannot be sampled, so every key counts as hot.
-            sides = [side.withColumn("_salts", salts) for side in (facts, self.rows)]
+            sides = [side.withColumn("_salts", salts) for side in sides]
         elif (hot := _hot_keys((facts if like is None else like).select(*on))) is not None:
             hot = F.broadcast(hot.withColumn("_salts", salts))
-            sides = [_with_key_hash(side, on).join(hot, "_key", "left") for side in (facts, self.rows)]
+            sides = [_with_key_hash(side, on).join(hot, "_key", "left") for side in sides]
         else:
             return facts.join(self.rows, on, how)
+        return _salted_join(*(side.fillna(1, "_salts") for side in sides), on, how)
+
 
-        facts, rows = (side.fillna(1, "_salts") for side in sides)
-        facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
-        rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        return facts.join(rows, [*on, "_salt"], how).drop("_key", "_salt", "_salts")
+def _salted_join(facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join with each key spread over its `_salts`. Even identical facts can get different ones."""
+    facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
+    rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return facts.join(rows, [*on, "_salt"], how).drop("_key", "_salt", "_salts")
 
 
 def _with_key_hash(rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -25,6 +25,10 @@ _SLICE = "_slice"
 _IS_HOT = "_is_hot"
 
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 @dataclass(frozen=True)
 class Running:
     """A window function that can resume from a summary of the rows that it has not seen.
@@ -32,13 +36,13 @@ class Running:
     Attributes:
         summarize: Aggregates values, given their positions. It also aggregates its own results.
         resume: Computes the function of a value over a slice's window, given that summary.
-        looks_ahead: Whether the summary is of the later rows rather than the earlier ones.
+        unseen: Narrows a window over a key's slices to those that the summary must cover.
     """
 
     value: Column | str
     summarize: Callable[[Column | str, str], Column]
     resume: Callable[[Column | str, WindowSpec, Column], Column]
-    looks_ahead: bool = False
+    unseen: Callable[[WindowSpec], WindowSpec] = lambda slices: _earlier(slices.orderBy(_SLICE))
 
 
 def previous(value: Column | str) -> Running:
@@ -56,7 +60,7 @@ def following(value: Column | str) -> Running:
         value,
         F.min_by,
         lambda own, window, carried: F.call_function("lead", own, F.lit(1), carried).over(window),
-        looks_ahead=True,
+        lambda slices: _earlier(slices.orderBy(F.desc(_SLICE))),
     )
 
 
@@ -96,6 +100,17 @@ def lowest_before(value: Column | str) -> Running:
     )
 
 
+def highest_of_key(value: Column | str) -> Running:
+    """The greatest `value` in any row of the key."""
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Running(
+        value,
+        lambda own, _: F.max(own),
+        lambda own, window, rest: F.greatest(F.max(own).over(window.rowsBetween(*whole)), rest),
+        lambda slices: slices,
+    )
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows ordered by a position within each key.
@@ -179,11 +194,8 @@ class Timeline:
             for name, column in columns.items()
         ]
         by_key = Window.partitionBy(*self._keys)
-        before, after = (_earlier(by_key.orderBy(order)) for order in (_SLICE, F.desc(_SLICE)))
         others = [
-            column.summarize(name, _SLICE)
-            .over(after if column.looks_ahead else before)
-            .alias(_carried_name(name))
+            column.summarize(name, _SLICE).over(column.unseen(by_key)).alias(_carried_name(name))
             for name, column in columns.items()
         ]
         return self._hot_rows.groupBy(*group).agg(*own).select(*group, *others)
@@ -193,10 +205,6 @@ def _carried_name(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _cut_points(rows: DataFrame, keys: Sequence[str], position: str) -> pa.Table | None:
     """The sorted positions at which to cut each hot key, or None if no key is hot."""
     if (probes := probe(rows.select(*keys, position))) is None:

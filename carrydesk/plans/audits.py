@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import end_micros
 from carrydesk.functions.rules import column_faults, failed_checks, row_faults
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.timeline import Timeline, highest_before
-from carrydesk.plans.feeds import MARKET_NAME, any_of, fitted_lines, with_parent_ids
+from carrydesk.plans.feeds import (
+    MARKET_NAME,
+    any_of,
+    fitted_lines,
+    market_directory,
+    with_parent_ids,
+)
 from carrydesk.sources.catalog import STORED_TABLES
 from carrydesk.sources.schema import Table, UniqueKey
 from carrydesk.sources.tables import Tables
@@ -20,7 +27,7 @@ from carrydesk.sources.tables import Tables
 def findings(
     rows: DataFrame, identity: Sequence[Column | str], conditions: Mapping[str, Column]
 ) -> DataFrame:
-    """The `identity` of each row with the name, as `violation`, of every condition that it meets."""
+    """A row's `identity` once for each condition that it meets, named in `violation`."""
     met = F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
     return rows.where(any_of(conditions)).select(*identity, F.explode(met).alias("violation"))
 
@@ -90,17 +97,38 @@ def orphans(tables: Tables, table: Table, column: str) -> DataFrame:
     """The stored rows of `table` whose `column` points to no parent row."""
     parent = table.parents[column]
     known = tables.read(parent).select(F.col(parent.id_column).alias(column))
-    return _named(tables.read(table).join(known, column, "left_anti"), table, column)
+    lost = tables.read(table).join(known, column, "left_anti")
+    return lost.select(F.col(table.id_column).alias("row_id"), F.lit(column).alias("violation"))
 
 
 def unresolved_lines(feed: DataFrame, tables: Tables, needs_market: bool) -> DataFrame:
     """The lines that name an unknown exchange or token or, if one is needed, no market."""
-    lines = with_parent_ids(feed.select("line_id", *MARKET_NAME), tables, "left")
+    lines = feed.select(F.col("line_id").alias("row_id"), *MARKET_NAME)
     faults = {"exchange_code": F.isnull("exchange_id"), "token_symbol": F.isnull("token_id")}
     if needs_market:
-        lines = lines.join(tables.markets, ["exchange_id", "token_id"], "left")
-        faults["market"] = ~any_of(faults) & F.isnull("market_id")
-    return findings(lines, [F.col("line_id").alias("row_id")], faults).distinct()
+        # One join clears most lines; only the rest are looked at part by part.
+        lines = market_directory(tables).join(lines, "left_anti")
+        faults["market"] = ~any_of(faults)
+    return findings(with_parent_ids(lines, tables, "left"), ["row_id"], faults).distinct()
+
+
+def misspelt_names(lines: DataFrame, directory: Lookup) -> DataFrame:
+    """The unknown names in `lines` that fit exactly one market if case and padding are ignored."""
+    loosely = {f"loose_{name}": F.upper(F.trim(name)) for name in MARKET_NAME}
+    unmistakable = (
+        directory.rows.withColumns(loosely)
+        .groupBy(*loosely)
+        .agg(F.min("market_id").alias("market_id"), F.count("*").alias("markets"))
+        .where(F.col("markets") == 1)
+    )
+    return (
+        directory.join(lines, "left_anti")
+        .groupBy(*MARKET_NAME)
+        .agg(F.count_distinct("line_id").alias("line_count"))
+        .withColumns(loosely)
+        .join(unmistakable, list(loosely))
+        .select(*MARKET_NAME, "market_id", "line_count")
+    )
 
 
 def duplicate_rows(rows: DataFrame, table: Table, key: UniqueKey) -> DataFrame:
@@ -153,7 +181,3 @@ def mixed_token_pairs(opportunities: DataFrame, markets: DataFrame) -> DataFrame
         [F.col("arbitrage_id").alias("row_id")],
         {"token_mismatch": F.col("token1") != F.col("token2")},
     )
-
-
-def _named(rows: DataFrame, table: Table, violation: str) -> DataFrame:
-    return rows.select(F.col(table.id_column).alias("row_id"), F.lit(violation).alias("violation"))

@@ -86,7 +86,8 @@ def any_of(conditions: Mapping[str, Column]) -> Column:
 def judged_price_lines(price_feed: DataFrame, directory: Lookup) -> DataFrame:
     """Every price line with its market and tick, and the `reason` if it is unusable."""
     lines = directory.join(fitted_lines(price_feed, PRICES), "left")
-    faults = {"unknown_market": F.isnull("market_id")} | row_faults(PRICES, ["price", "last_update"])
+    faults = {"unknown_market": F.isnull("market_id")}
+    faults |= row_faults(PRICES, ["price", "last_update"])
     reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     return lines.withColumn("reason", reason)
 

@@ -9,26 +9,27 @@ from carrydesk.plans.audits import by_table
 from carrydesk.sources.catalog import OPPORTUNITIES, PRICES, RATES, STORED_TABLES
 from carrydesk.sources.literals import literal_table
 from carrydesk.sources.schema import Table
+from carrydesk.sources.store import Snapshot
 from carrydesk.sources.tables import Tables
 
 _TOTALLED_COLUMNS = {RATES: "rate_value", PRICES: "price", OPPORTUNITIES: "expected_profit_pct"}
 
 
-def column_inventory(tables: Tables) -> DataFrame:
-    """Every column of the stored tables as it reads back, with its table's number of rows."""
-    contents = {table: tables.read(table) for table in STORED_TABLES}
+def column_inventory(store: Snapshot) -> DataFrame:
+    """Every column that the store has on record for its six tables, and each table's size."""
     columns = literal_table(
-        tables.spark,
+        store.spark,
         [
-            (table.name, found.name, place, found.dataType.simpleString(), declared.required)
-            for table, rows in contents.items()
-            for place, (found, declared) in enumerate(zip(rows.schema, table.fields), 1)
+            (table.name, column.name, place, column.dataType.simpleString(), not column.nullable)
+            for table in STORED_TABLES
+            for place, column in enumerate(store.recorded_schema(table.name), 1)
         ],
         "table_name string, column_name string, column_position int, data_type string,"
         " is_required boolean",
     )
-    sizes = ((table, rows.agg(F.count("*").alias("row_count"))) for table, rows in contents.items())
-    return columns.join(by_table(sizes), "table_name")
+    row_count = F.count("*").alias("row_count")
+    sizes = by_table((table, store.read(table).agg(row_count)) for table in STORED_TABLES)
+    return columns.join(sizes, "table_name")
 
 
 def control_totals(tables: Tables) -> DataFrame:

@@ -12,16 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carrydesk.functions.clock import DAY, period_number
 from carrydesk.functions.rules import row_faults
 from carrydesk.operators.claims import first_come
 from carrydesk.operators.latest import first_per_key
-from carrydesk.operators.lookup import Lookup
+from carrydesk.operators.lookup import Lookup, broadcast_rows
 from carrydesk.plans.audits import findings
-from carrydesk.plans.feeds import MARKET_NAME, resolved_lines
+from carrydesk.plans.feeds import (
+    MARKET_NAME,
+    any_of,
+    fitted_lines,
+    market_directory,
+    resolved_lines,
+)
 from carrydesk.session import checkpoint
-from carrydesk.sources.catalog import PRICES
 from carrydesk.sources.schema import Table, UniqueKey
-from carrydesk.sources.tables import Tables, days_of
+from carrydesk.sources.tables import Tables, on_days
 
 
 def refusing_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
@@ -38,17 +44,20 @@ def refusing_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
 def stored_rivals(tables: Tables, table: Table, lines: DataFrame) -> DataFrame:
     """The stored rows of `table` that `lines` might collide with, and possibly more.
 
-    An anti-join shuffles all of its right side, so a long history is cut down first: to the days
-    of the lines and, if few of them reach back into it, to their very instants.
+    An anti-join shuffles all of its right side, so a long history is cut down first. Days without
+    lines are not read. From days with a few late lines only the rows at their instants are taken.
     """
     time = table.day_of
     if time is None:
         return tables.read(table)
-    stored = tables.read(table, days_of(lines, table))
-    newest = stored.agg(F.unix_micros(F.max(time))).first()[0]
-    late = lines.where(F.unix_micros(time) <= F.lit(newest)).select(time)
-    instants = Lookup(late.distinct(), [time], late.count())
-    return instants.join(stored) if instants.is_small else stored
+    by_day = lines.groupBy(period_number(time, DAY)).count().dropna().collect()
+    sparse, dense, room = [], [], broadcast_rows(tables.spark)
+    for day, line_count in sorted(by_day, key=lambda row: row["count"]):
+        room -= line_count
+        (sparse if room >= 0 else dense).append(day)
+    instants = F.broadcast(lines.where(on_days(table, sparse)).select(time))
+    at_instants = tables.read(table, sparse).join(instants, time, "left_semi")
+    return tables.read(table, dense).unionByName(at_instants)
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, *keys: UniqueKey) -> DataFrame:
@@ -114,29 +123,33 @@ def listing_candidates(
     )
 
 
-def price_ledger(judged: DataFrame, prices: DataFrame) -> DataFrame:
-    """What a price load does with the lines of each batch.
-
-    `judged` has one row per line, with the number of `copies` delivered and the `reason`, if
-    any, why the line is unusable.
-    """
-    unmatched, usable = F.isnull("market_id"), F.isnull("reason")
-    is_refused = F.col("invalid_count") > 0
-    batches = judged.groupBy("batch_id").agg(
+def load_ledger(feed: DataFrame, table: Table, tables: Tables) -> DataFrame:
+    """What loading the rate or price `feed` into `table` would do with the lines of each batch."""
+    fitted = fitted_lines(feed, table)
+    key_parts = {name for key in table.unique_keys for name in (*key.columns, key.among) if name}
+    lines = checkpoint(
+        market_directory(tables)
+        .join(fitted, "left")
+        .withColumn("is_faulty", any_of(row_faults(table, fitted.columns)))
+        .groupBy("line_id", "batch_id", "is_faulty", *sorted(key_parts))
+        .agg(F.count("*").alias("copies"))
+    )
+    is_matched, is_faulty = F.isnotnull("market_id"), F.col("is_faulty")
+    batches = lines.groupBy("batch_id").agg(
         F.sum("copies").alias("delivered_count"),
         F.count("*").alias("line_count"),
-        F.count_if(unmatched).alias("unmatched_count"),
-        F.count_if(~unmatched & ~usable).alias("invalid_count"),
-        F.count_if(usable).alias("usable_count"),
+        F.count_if(~is_matched).alias("unmatched_count"),
+        F.count_if(is_matched & is_faulty).alias("invalid_count"),
+        F.count_if(is_matched & ~is_faulty).alias("valid_count"),
     )
-    invalid = judged.where(~unmatched & ~usable)
-    refused = Lookup.computed(invalid.select("batch_id").distinct(), "batch_id")
-    ticks = judged.where(usable).select("batch_id", "line_id", *PRICES.row_key)
-    offered = refused.join(ticks, "left_anti")
-    inserted = inserted_lines(offered, prices, PRICES).groupBy("batch_id").count()
-    refused_count = F.when(is_refused, F.col("usable_count")).otherwise(0)
+    refused = lines.where(is_matched & is_faulty).select("batch_id").distinct()
+    offered = Lookup.of(refused, "batch_id").join(lines.where(is_matched), "left_anti")
+    inserted = inserted_lines(offered, stored_rivals(tables, table, lines), table)
+
+    is_refused = F.col("invalid_count") > 0
+    refused_count = F.when(is_refused, F.col("valid_count")).otherwise(0)
     inserted_count = F.zeroifnull("count")
-    return batches.join(inserted, "batch_id", "left").select(
+    return batches.join(inserted.groupBy("batch_id").count(), "batch_id", "left").select(
         "batch_id",
         "delivered_count",
         "line_count",
@@ -144,6 +157,6 @@ def price_ledger(judged: DataFrame, prices: DataFrame) -> DataFrame:
         "invalid_count",
         refused_count.alias("refused_count"),
         inserted_count.alias("inserted_count"),
-        (F.col("usable_count") - refused_count - inserted_count).alias("skipped_count"),
+        (F.col("valid_count") - refused_count - inserted_count).alias("skipped_count"),
         is_refused.alias("is_refused"),
     )

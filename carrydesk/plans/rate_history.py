@@ -8,11 +8,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrydesk.functions.clock import DAY, HOUR, floor_divide, instant, micros
+from carrydesk.functions.clock import DAY, HOUR, floor_divide, instant, micros, micros_between
 from carrydesk.functions.exact import rounded_quotient, whole_units
 from carrydesk.operators.latest import first_per_key
 from carrydesk.operators.lookup import Lookup
-from carrydesk.operators.timeline import Timeline, following, last_known, previous, running_sum
+from carrydesk.operators.timeline import (
+    Timeline,
+    following,
+    highest_of_key,
+    last_known,
+    previous,
+    running_sum,
+)
 
 VERSION_KEY = ["market_id", "effective_from"]
 RATE_PLACES = 6
@@ -40,44 +47,38 @@ def versions_in_reach(history: DataFrame, observations: DataFrame, chained: Data
     return observed.where(~F.coalesce(is_settled, F.lit(False))).select(*history.columns)
 
 
-def winning_observations(observations: DataFrame, history: DataFrame) -> DataFrame:
-    """The observations that add a version to `history`, or correct one.
+def with_observations(history: DataFrame, observations: DataFrame) -> DataFrame:
+    """`history` with the versions that `observations` add or correct, which are `is_fresh`.
 
     For each market and start the lowest `line_id` wins, in whatever order lines arrive, and a
-    version that came from no line beats them all. A correction has the `funding_rate_id` of the
-    version that it replaces, and a new version has none.
+    version that came from no line beats them all. An added version has no id, end or flag yet.
     """
-    known = history.select(*VERSION_KEY, "funding_rate_id", F.col("line_id").alias("known_line"))
-    return (
-        first_per_key(observations, VERSION_KEY, "line_id")
-        .join(known, VERSION_KEY, "left")
-        .where(F.isnull("funding_rate_id") | (F.col("line_id") < F.col("known_line")))
-        .drop("known_line")
+    offers = first_per_key(observations, VERSION_KEY, "line_id").withColumnsRenamed(
+        {"rate_value": "offered_rate", "line_id": "offered_line"}
     )
-
-
-def versions_beside(history: DataFrame, winners: DataFrame) -> DataFrame:
-    """The versions that stay in the markets of `winners`."""
-    markets = Lookup.of(winners.select("market_id").distinct(), "market_id")
-    return markets.join(history).join(winners, VERSION_KEY, "left_anti")
+    wins = F.isnull("funding_rate_id") | (F.col("offered_line") < F.col("line_id"))
+    outcome = {
+        "rate_value": F.when(wins, F.col("offered_rate")).otherwise(F.col("rate_value")),
+        "line_id": F.when(wins, F.col("offered_line")).otherwise(F.col("line_id")),
+        "is_fresh": F.coalesce(wins, F.lit(False)),
+    }
+    merged = history.join(offers, VERSION_KEY, "full").withColumns(outcome)
+    return merged.drop("offered_rate", "offered_line")
 
 
 def rechained_versions(versions: DataFrame) -> DataFrame:
-    """The versions that change when each is made to end where the next of its market begins.
+    """The versions that change when the markets with a fresh one are chained.
 
-    Only a market's last version stays open, and it alone is current. A version that has no flag
-    yet always counts as changed.
+    Each version then ends where the next begins. Only the last stays open, and it is current.
     """
-    next_start = F.col("next_start")
-    unchanged = F.equal_null("effective_to", next_start) & F.equal_null(
-        "is_current", next_start.isNull()
-    )
+    chained = {"effective_to": F.col("next_start"), "is_current": F.isnull("next_start")}
+    is_intact = F.equal_null(F.struct(*chained), F.struct(*chained.values())) & ~F.col("is_fresh")
     return (
         versions_in_order(versions)
-        .add(next_start=following("effective_from"))
-        .rows.where(~unchanged)
-        .withColumns({"effective_to": next_start, "is_current": next_start.isNull()})
-        .drop("next_start")
+        .add(next_start=following("effective_from"), has_fresh=highest_of_key("is_fresh"))
+        .rows.where(F.col("has_fresh") & ~is_intact)
+        .withColumns(chained)
+        .drop("next_start", "has_fresh", "is_fresh")
     )
 
 
@@ -102,6 +103,17 @@ def compacted(rates: DataFrame) -> DataFrame:
     )
 
 
+def gaps(rates: DataFrame) -> DataFrame:
+    """The stretches between the end of a version and the start of its market's next."""
+    return (
+        versions_in_order(rates)
+        .add(gap_to=following("effective_from"))
+        .rows.select("market_id", F.col("effective_to").alias("gap_from"), "gap_to")
+        .withColumn("gap_micros", micros_between("gap_from", "gap_to"))
+        .where(F.col("gap_micros") > 0)
+    )
+
+
 def daily_accrual(rates: DataFrame, markets: DataFrame, until: datetime) -> DataFrame:
     """Per market and UTC day: the time covered by a rate, its mean, and the funding accrued.
 

@@ -71,7 +71,9 @@ def daily_carry(state: DataFrame) -> DataFrame:
     )
 
 
-def scenario_outcomes(state: DataFrame, scenarios: Sequence[Scenario], as_of: datetime) -> DataFrame:
+def scenario_outcomes(
+    state: DataFrame, scenarios: Sequence[Scenario], as_of: datetime
+) -> DataFrame:
     """Per scenario and token: the pairs that still earn after the fee, and the best of them.
 
     Pairs are built once, and each is then tried under every row of the scenario table.

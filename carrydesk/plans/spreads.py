@@ -87,7 +87,9 @@ def range_history(markets: DataFrame, prices: DataFrame, max_age: timedelta) ->
     """A token's cheapest and dearest live quote at each instant at which any of them ticks."""
     tokens = by_market(markets, "token_id")
     ticks = tokens.join(prices.drop("price_id"))
-    timeline = Timeline.of(ticks if tokens.is_small else checkpoint(ticks), ["token_id"], "last_update")
+    if not tokens.is_small:
+        ticks = checkpoint(ticks)
+    timeline = Timeline.of(ticks, ["token_id"], "last_update")
     ranges = timeline.walk(_live_ranges(micros(max_age)), _RANGE, per="market_id")
     return ranges.withColumn("range_pct", change_pct(F.col("low_price"), F.col("high_price")))
 
@@ -102,7 +104,8 @@ def _live_ranges(max_age_micros: int) -> Callable[[pa.Table], pa.Table]:
 
     def ranges(ticks: pa.Table) -> pa.Table:
         ticks = ticks.sort_by("last_update")
-        time, market = ticks["last_update"].cast(pa.int64()).to_numpy(), ticks["market_id"].to_numpy()
+        time = ticks["last_update"].cast(pa.int64()).to_numpy()
+        market = ticks["market_id"].to_numpy()
         by_price = pc.sort_indices(ticks["price"]).to_numpy()
         rank, place = np.argsort(by_price), np.arange(len(time))
 
@@ -129,15 +132,13 @@ def off_market_ticks(
     """The ticks more than `tolerance_pct` from the median of their token's closes in that hour."""
     ticks = prices.withColumn("hour", period_number("last_update", HOUR))
     ticks = checkpoint(_unsteady_hours(markets, ticks, tolerance_pct).join(ticks))
-    closes = F.col("closes")
+    median = median_of_sorted(F.sort_array(F.collect_list("close"))).cast("decimal(21,9)")
     judged_hours = (
         ticks.groupBy("token_id", "hour", "market_id")
         .agg(F.max_by("price", "last_update").alias("close"))
         .groupBy("token_id", "hour")
-        .agg(F.sort_array(F.collect_list("close")).alias("closes"), F.count("*").alias("market_count"))
+        .agg(median.alias("consensus_price"), F.count("*").alias("market_count"))
         .where(F.col("market_count") >= min_markets)
-        .withColumn("consensus_price", median_of_sorted(closes).cast("decimal(21,9)"))
-        .drop("closes")
     )
     consensus = F.col("consensus_price")
     excess = (F.col("price") - consensus) * 100

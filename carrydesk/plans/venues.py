@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import HOUR, micros, micros_between, period_number
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.pairs import pairs_within
 from carrydesk.operators.timeline import Timeline, previous
 from carrydesk.plans.archive import QUANTILE_ACCURACY, QUANTILE_LEVELS
 from carrydesk.plans.markets import by_market
 from carrydesk.plans.price_history import hourly_closes
+from carrydesk.session import checkpoint
 
 # 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 kB.
 SKETCH_BITS = 14
@@ -156,10 +158,12 @@ def busiest_markets(prices: DataFrame, venues: DataFrame, min_percent: int) -> D
     Ticks name only their market, so the exchange totals need a count per market anyway. That
     count is exact, and a frequency sketch would save nothing.
     """
-    counts = prices.groupBy("market_id").count().join(venues, "market_id")
+    by_market_id = prices.groupBy("market_id").count()
+    counts = checkpoint(by_market_id.join(venues.select("market_id", "exchange"), "market_id"))
     totals = counts.groupBy("exchange").agg(F.sum("count").alias("exchange_ticks"))
     return (
-        counts.join(totals, "exchange")
+        Lookup.of(totals, "exchange")
+        .join(counts)
         .where(F.col("count") * 100 >= F.col("exchange_ticks") * min_percent)
         .select("market_id", "exchange", "exchange_ticks", F.col("count").alias("estimated_ticks"))
     )

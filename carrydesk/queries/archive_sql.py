@@ -30,8 +30,9 @@ from (
 
 TOP_OPPORTUNITIES_PER_RUN = f"""
 select calculated_at,
-    row_number() over (partition by calculated_at order by expected_profit_pct desc, arbitrage_id)::int
-        as profit_rank,
+    row_number() over (
+        partition by calculated_at order by expected_profit_pct desc, arbitrage_id
+    )::int as profit_rank,
     arbitrage_id, l1.token, l1.exchange as market1_exchange, l2.exchange as market2_exchange,
     expected_profit_pct
 from arbitrage_opportunities {LEG_LABELS} qualify profit_rank <= 20

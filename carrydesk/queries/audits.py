@@ -8,13 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from carrydesk.plans import audits
-from carrydesk.plans.feeds import dated_lines, fitted_lines, resolved_lines
+from carrydesk.plans.feeds import dated_lines, fitted_lines, market_directory, resolved_lines
 from carrydesk.plans.loading import stored_rivals
 from carrydesk.plans.markets import coverage, market_labels
+from carrydesk.plans.rate_history import gaps
 from carrydesk.queries import defaults
 from carrydesk.sources.catalog import (
     FEED_TARGETS,
     OPPORTUNITIES,
+    PRICE_FEED,
     PRICES,
     RATE_FEED,
     RATES,
@@ -81,6 +83,21 @@ def audit_missing_parents(spark: SparkSession, folder: str) -> DataFrame:
     return audits.by_table([*stored, *fed])
 
 
+def misspelt_market_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that miss their market only by case or padding, so that the sender can fix them."""
+    export = Export(spark, folder)
+    directory = market_directory(export)
+    return audits.by_table(
+        (feed, audits.misspelt_names(export.read(feed), directory))
+        for feed in (RATE_FEED, PRICE_FEED)
+    )
+
+
+def funding_rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The holes in each market's rate history, in which a backfill cannot pair it."""
+    return gaps(open_tables(spark, folder).rates)
+
+
 def audit_documented_rules(spark: SparkSession, folder: str) -> DataFrame:
     """What no load enforces: flags at odds with ends, overlapping versions, mixed-token pairs."""
     tables = open_tables(spark, folder)

@@ -98,7 +98,9 @@ where is_current group by market_id having count(*) > 1
 
 _KNOWN_CODE = "exists (from exchanges where code = t.exchange_code)"
 _KNOWN_SYMBOL = "exists (from tokens where tokens.symbol = t.token_symbol)"
-_KNOWN_MARKET = f"exists (from {LABELS} where exchange = t.exchange_code and token = t.token_symbol)"
+_KNOWN_MARKET = f"""exists (
+    from {LABELS} where exchange = t.exchange_code and token = t.token_symbol
+)"""
 
 AUDIT_MISSING_PARENTS = _findings(
     *(
@@ -123,6 +125,26 @@ AUDIT_MISSING_PARENTS = _findings(
     ),
 )
 
+MISSPELT_MARKET_NAMES = " union all ".join(
+    f"""
+    select '{feed}' as table_name, exchange_code, token_symbol, min(market_id) as market_id,
+        count(distinct line_id) as line_count
+    from (from {feed} t where not {_KNOWN_MARKET}) join {LABELS}
+        on upper(trim(exchange, ' ')) = upper(trim(exchange_code, ' '))
+        and upper(trim(token, ' ')) = upper(trim(token_symbol, ' '))
+    group by all having count(distinct market_id) = 1
+    """
+    for feed in ("rate_feed", "price_feed")
+)
+
+FUNDING_RATE_GAPS = """
+select a.market_id, a.effective_to as gap_from, min(b.effective_from) as gap_to,
+    epoch_us(gap_to) - epoch_us(gap_from) as gap_micros
+from funding_rates a join funding_rates b using (market_id)
+where b.effective_from > a.effective_from
+group by a.funding_rate_id, a.market_id, a.effective_to having gap_micros > 0
+"""
+
 _BEGINS_INSIDE_EARLIER = """exists (
     from funding_rates e where e.market_id = t.market_id and e.effective_from < t.effective_from
         and (e.effective_to is null or e.effective_to > t.effective_from)
@@ -132,7 +154,7 @@ _MIXES_TOKENS = f"""arbitrage_id in (
 )"""
 
 AUDIT_DOCUMENTED_RULES = _findings(
-    ("funding_rates", "funding_rate_id", "flag_mismatch", "is_current = (effective_to is not null)"),
+    ("funding_rates", "funding_rate_id", "flag_mismatch", "is_current != (effective_to is null)"),
     ("funding_rates", "funding_rate_id", "overlap", _BEGINS_INSIDE_EARLIER),
     ("arbitrage_opportunities", "arbitrage_id", "token_mismatch", _MIXES_TOKENS),
 )

@@ -66,7 +66,8 @@ from {prices_at(instants(HISTORY_START, HISTORY_END, 1))}
 """
 
 DAILY_PRICE_RISK = f"""
-select market_id, utc_date, count(*) as tick_count, sqrt(coalesce(sum(step * step), 0)) as volatility,
+select market_id, utc_date, count(*) as tick_count,
+    sqrt(coalesce(sum(step * step), 0)) as volatility,
     max((peak - price)::double / peak::double) as max_fall,
     max((price - trough)::double / trough::double) as max_rise
 from (

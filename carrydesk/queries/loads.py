@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 from carrydesk.jobs import loads
 from carrydesk.jobs.ids import highest_id, refuse_supplied_ids
 from carrydesk.operators.numbering import number_rows
-from carrydesk.plans.feeds import judged_price_lines, market_directory
-from carrydesk.plans.loading import price_ledger, stored_rivals
+from carrydesk.plans.loading import load_ledger
 from carrydesk.queries import defaults
 from carrydesk.queries.workspace import DIMENSIONS, working_store
-from carrydesk.session import checkpoint
-from carrydesk.sources import catalog
-from carrydesk.sources.catalog import FEED_TARGETS, MARKETS, PRICE_FEED, PRICES
+from carrydesk.sources.catalog import (
+    EXCHANGE_FEED,
+    EXCHANGES,
+    FEED_TARGETS,
+    MARKET_FEED,
+    MARKETS,
+    PRICE_FEED,
+    PRICES,
+    RATE_FEED,
+    RATES,
+    TOKEN_FEED,
+    TOKENS,
+)
 from carrydesk.sources.schema import Table
 from carrydesk.sources.store import Store
 from carrydesk.sources.tables import Export
@@ -24,25 +33,25 @@ from carrydesk.sources.tables import Export
 
 def load_exchanges(spark: SparkSession, folder: str) -> DataFrame:
     """Add the exchanges whose name and code are both free; return the whole table afterwards."""
-    store, _ = _load(spark, folder, catalog.EXCHANGE_FEED)
-    return store.read_traced(catalog.EXCHANGES)
+    store, _ = _load(spark, folder, EXCHANGE_FEED)
+    return store.read_traced(EXCHANGES)
 
 
 def load_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Add the tokens whose symbol is new; return the whole table afterwards."""
-    store, _ = _load(spark, folder, catalog.TOKEN_FEED)
-    return store.read_traced(catalog.TOKENS)
+    store, _ = _load(spark, folder, TOKEN_FEED)
+    return store.read_traced(TOKENS)
 
 
 def load_markets(spark: SparkSession, folder: str) -> DataFrame:
     """Add announced markets whose token and symbol are free on their exchange; return them."""
-    _, load = _load(spark, folder, catalog.MARKET_FEED)
+    _, load = _load(spark, folder, MARKET_FEED)
     return load.inserted
 
 
 def load_funding_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Add rate versions, skipping a known start or a second current rate; return the new ones."""
-    _, load = _load(spark, folder, catalog.RATE_FEED)
+    _, load = _load(spark, folder, RATE_FEED)
     return load.inserted
 
 
@@ -75,10 +84,13 @@ def generate_markets(
 def price_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the price load that accounts for every line of each batch."""
     export = Export(spark, folder)
-    judged = judged_price_lines(export.read(PRICE_FEED), market_directory(export))
-    line = ["line_id", "batch_id", "market_id", "last_update", "reason"]
-    lines = checkpoint(judged.groupBy(*line).agg(F.count("*").alias("copies")))
-    return price_ledger(lines, stored_rivals(export, PRICES, lines))
+    return load_ledger(export.read(PRICE_FEED), PRICES, export)
+
+
+def rate_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the rate load, which shows how many lines it would skip without a word."""
+    export = Export(spark, folder)
+    return load_ledger(export.read(RATE_FEED), RATES, export)
 
 
 def assign_price_ids(spark: SparkSession, folder: str) -> DataFrame:

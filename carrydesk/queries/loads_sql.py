@@ -32,12 +32,13 @@ def _fits(text: str, limit: int) -> str:
 
 
 def _in_valid_batches(lines: str, is_valid: str) -> str:
-    return f"(from {lines} qualify bool_and(coalesce({is_valid}, false)) over (partition by batch_id))"
+    return f"(from {lines} qualify bool_and(({is_valid}) is true) over (partition by batch_id))"
 
 
 _VALID_EXCHANGES = _in_valid_batches(
     "exchange_feed",
-    f"{_fits('name', 100)} and {_fits('code', 10)} and (api_url is null or {_fits('api_url', 255)})",
+    f"""{_fits("name", 100)} and {_fits("code", 10)}
+    and (api_url is null or {_fits("api_url", 255)})""",
 )
 
 _OFFERED_EXCHANGES = f"""(
@@ -88,7 +89,8 @@ _VALID_MARKETS = _in_valid_batches(
 
 _OFFERED_MARKETS = f"""(
     from (select * replace (symbol[:20] as symbol) from {_VALID_MARKETS})
-    anti join markets a using (exchange_id, token_id) anti join markets b using (exchange_id, symbol)
+    anti join markets a using (exchange_id, token_id)
+    anti join markets b using (exchange_id, symbol)
 )"""
 
 LOAD_MARKETS = f"""
@@ -97,10 +99,11 @@ select {id_by_line("markets", "market_id", "market_feed")} as market_id, exchang
 from {first_come(_OFFERED_MARKETS, "exchange_id", "['t' || token_id, 's' || symbol]", "line_id")}
 """
 
+_IS_VALID_RATE = """abs(rate_value) <= 1 and effective_from is not null and is_current is not null
+    and coalesce(effective_to > effective_from, true)"""
+
 _VALID_RATES = _in_valid_batches(
-    f"{RATE_LINES} join {DIRECTORY} using (exchange_code, token_symbol)",
-    """abs(rate_value) <= 1 and effective_from is not null and is_current is not null
-    and coalesce(effective_to > effective_from, true)""",
+    f"{RATE_LINES} join {DIRECTORY} using (exchange_code, token_symbol)", _IS_VALID_RATE
 )
 
 _OFFERED_RATES = f"""(
@@ -123,31 +126,40 @@ _VALID_PRICES = _in_valid_batches(
 LOAD_PRICES = f"""
 select {id_by_line("market_prices", "price_id", "price_feed")} as price_id, market_id,
     price::decimal(20,8) as price, last_update, line_id
-from (from {_VALID_PRICES} qualify line_id = min(line_id) over (partition by market_id, last_update))
-anti join market_prices using (market_id, last_update)
+from (
+    from {_VALID_PRICES} qualify line_id = min(line_id) over (partition by market_id, last_update)
+) anti join market_prices using (market_id, last_update)
 """
 
-PRICE_LOAD_LEDGER = f"""
-with outcomes as (
-    select batch_id, case
-        when market_id is null then 'unmatched'
-        when not {IS_VALID_PRICE} then 'invalid'
-        when line_id not in (select line_id from {_VALID_PRICES}) then 'refused'
-        when line_id in (select line_id from ({LOAD_PRICES})) then 'inserted'
-        else 'skipped' end as outcome
-    from {PRICE_LINES} left join {DIRECTORY} using (exchange_code, token_symbol)
-)
-select batch_id, delivered_count, count(*) as line_count,
-    count(*) filter (outcome = 'unmatched') as unmatched_count,
-    count(*) filter (outcome = 'invalid') as invalid_count,
-    count(*) filter (outcome = 'refused') as refused_count,
-    count(*) filter (outcome = 'inserted') as inserted_count,
-    count(*) filter (outcome = 'skipped') as skipped_count,
-    invalid_count > 0 as is_refused
-from outcomes
-join (select batch_id, count(*) as delivered_count from price_feed group by all) using (batch_id)
-group by batch_id, delivered_count
-"""
+
+def _ledger(feed: str, lines: str, is_valid: str, load: str) -> str:
+    return f"""
+    with outcomes as (
+        select batch_id, case
+            when market_id is null then 'unmatched'
+            when ({is_valid}) is not true then 'invalid'
+            when bool_or(market_id is not null and ({is_valid}) is not true)
+                over (partition by batch_id) then 'refused'
+            when line_id in (select line_id from ({load})) then 'inserted'
+            else 'skipped' end as outcome
+        from {lines} left join {DIRECTORY} using (exchange_code, token_symbol)
+    )
+    select batch_id, delivered_count, count(*) as line_count,
+        count(*) filter (outcome = 'unmatched') as unmatched_count,
+        count(*) filter (outcome = 'invalid') as invalid_count,
+        count(*) filter (outcome = 'refused') as refused_count,
+        count(*) filter (outcome = 'inserted') as inserted_count,
+        count(*) filter (outcome = 'skipped') as skipped_count,
+        invalid_count > 0 as is_refused
+    from outcomes
+    join (select batch_id, count(*) as delivered_count from {feed} group by all) using (batch_id)
+    group by batch_id, delivered_count
+    """
+
+
+PRICE_LOAD_LEDGER = _ledger("price_feed", PRICE_LINES, IS_VALID_PRICE, LOAD_PRICES)
+
+RATE_LOAD_LEDGER = _ledger("rate_feed", RATE_LINES, _IS_VALID_RATE, LOAD_FUNDING_RATES)
 
 ASSIGN_PRICE_IDS = f"""
 select *, {next_id("market_prices", "price_id", "loaded_at, line_id")} as price_id

@@ -37,7 +37,7 @@ with offered as ({REFRESH_OPPORTUNITIES}), attempts as (
 )
 select attempt, moment as calculated_at, if(fails, 'failed', 'stored') as status,
     if(fails, 0, pair_count) as rows_added,
-    ((select count(*) from arbitrage_opportunities) + sum(rows_added) over (order by attempt))::bigint
+    (select count(*) from arbitrage_opportunities) + sum(rows_added) over (order by attempt)::bigint
         as rows_total
 from attempts
 """
@@ -64,7 +64,8 @@ def _after(table: str, load: str, extra_column: str, rest: str) -> str:
     """`rest`, reading in place of `table` what `load` puts into an empty one."""
     return f"""
     with loaded_{table} as materialized (
-        with {table} as (from main.{table} where false) select * exclude {extra_column} from ({load})
+        with {table} as (from main.{table} where false)
+        select * exclude {extra_column} from ({load})
     )
     from (with {table} as (from loaded_{table}) from ({rest}))
     """

@@ -24,7 +24,8 @@ with legs as (
             over (partition by a.market_id, b.market_id order by moment) as earlier
     from legs a join legs b using (token_id, moment) where a.market_id < b.market_id
 )
-select market1_id, market2_id, count(*) as hour_count, count(*) filter (spread > 0) as positive_count,
+select market1_id, market2_id, count(*) as hour_count,
+    count(*) filter (spread > 0) as positive_count,
     count(*) filter (spread < 0) as negative_count,
     {rounded("sum(spread) * 10000", "count(*)", 13, 10)} as mean_spread,
     count(*) filter (spread * earlier < 0) as flip_count

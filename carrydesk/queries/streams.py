@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carrydesk.queries.workspace import DIMENSIONS, empty_store, working_store
 from carrydesk.sources.arrivals import feed_stream, replay_in_line_order
@@ -23,7 +22,7 @@ def stream_price_ingest(
     store = working_store(export, *DIMENSIONS, PRICES)
     lines = replay_in_line_order(export, PRICE_FEED, triggers)
     ingest.ingest_prices(lines, store).awaitTermination()
-    return store.read_traced(PRICES).where(F.isnotnull("line_id"))
+    return store.read_fed(PRICES)
 
 
 def stream_rate_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,8 +50,8 @@ STREAM_FEED_HEALTH = f"""
 select coalesce(code, '(unknown code)') as exchange,
     make_timestamptz(({period("loaded_at", _QUARTER_US)} - back) * {_QUARTER_US}) as window_start,
     count(*) as row_count, count(*) filter (price is null or delay_ms is null) as incomplete_count,
-    count(*) filter (delay_ms > 300000) as late_count, count(*) filter (delay_ms < 0) as ahead_count,
-    max(delay_ms) as max_delay_ms
+    count(*) filter (delay_ms > 300000) as late_count,
+    count(*) filter (delay_ms < 0) as ahead_count, max(delay_ms) as max_delay_ms
 from price_feed left join exchanges on code = exchange_code, range(4) r(back) group by all
 """
 

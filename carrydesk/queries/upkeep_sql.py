@@ -16,7 +16,8 @@ _TABLES = (
 RESET_STORE = " union all ".join(
     f"""
     select '{table}' as table_name, column_name, row_number() over ()::int as column_position,
-        replace(replace(lower(column_type), 'varchar', 'string'), ' with time zone', '') as data_type,
+        replace(replace(lower(column_type), 'varchar', 'string'), ' with time zone', '')
+            as data_type,
         column_name not in ('api_url', 'asset_type', 'effective_to') as is_required,
         0::bigint as row_count
     from (describe {table})
@@ -109,5 +110,6 @@ from (
 THIN_PRICE_HISTORY = f"""
 select * from market_prices
 qualify last_update >= timestamptz '2024-01-31 00:00:00+00'
-    or last_update = max(last_update) over (partition by market_id, {period("last_update", HOUR_US)})
+    or last_update = max(last_update)
+        over (partition by market_id, {period("last_update", HOUR_US)})
 """

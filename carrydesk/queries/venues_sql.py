@@ -7,7 +7,8 @@ with listed as (
     select exchange_id, code, coalesce(list(token_id) filter (token_id is not null), []) as held
     from exchanges left join markets using (exchange_id) group by all
 )
-select a.code as exchange1, b.code as exchange2, len(list_intersect(a.held, b.held)) as shared_count,
+select a.code as exchange1, b.code as exchange2,
+    len(list_intersect(a.held, b.held)) as shared_count,
     len(a.held) - shared_count as only1_count, len(b.held) - shared_count as only2_count,
     shared_count / nullif(shared_count + only1_count + only2_count, 0) as overlap_share
 from listed a join listed b on a.exchange_id < b.exchange_id
@@ -30,7 +31,8 @@ where a.code != b.code group by a.code, b.code
 EXCHANGE_OUTAGES = f"""
 select *, epoch_us(silent_to) - epoch_us(silent_from) as silent_micros
 from (
-    select exchange, lag(last_update) over (partition by exchange order by last_update) as silent_from,
+    select exchange,
+        lag(last_update) over (partition by exchange order by last_update) as silent_from,
         last_update as silent_to
     from market_prices join {LABELS} using (market_id)
 ) where silent_micros > {HOUR_US}

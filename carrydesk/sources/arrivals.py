@@ -42,8 +42,8 @@ def replay_in_line_order(export: Export, feed: Table, triggers: int) -> DataFram
     """
     spark = export.spark
     folder = fresh_folder(spark, feed.name)
-    lines = export.read(feed).repartitionByRange(max(triggers, shuffle_partitions(spark)), "line_id")
-    lines.write.parquet(folder)
+    file_count = max(triggers, shuffle_partitions(spark))
+    export.read(feed).repartitionByRange(file_count, "line_id").write.parquet(folder)
 
     files = Files(spark, folder)
     names = files.names(folder)

@@ -162,7 +162,7 @@ RATE_CHANGES = Table(
 
 CHAINED_MARKETS = Table(
     "chained_markets",
-    description="Markets whose rate versions are known to follow each other without gap or overlap.",
+    description="Markets whose rate versions are known to have no gap and no overlap.",
     fields=(Field("market_id", WHOLE),),
     parents={"market_id": MARKETS},
 )

@@ -19,6 +19,10 @@ class Files:
         """Whether there is a file or folder at `path`."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """`path` with its scheme and root, so that it means the same in any later session."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of the visible entries of `folder`; none if it is missing."""
         if not self.exists(folder):

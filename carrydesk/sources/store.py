@@ -16,15 +16,15 @@ import json
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from carrydesk.errors import ConcurrentCommit
+from carrydesk.errors import ConcurrentCommit, SchemaMismatch
 from carrydesk.functions.clock import DAY, period_number
 from carrydesk.operators.latest import latest_per_key
 from carrydesk.sources.catalog import FEED_TARGETS, NEWEST_PRICES, STORED_TABLES
@@ -79,7 +79,25 @@ class Snapshot(Tables):
 
     def read_traced(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """Like `read`, plus the `line_id` that each row came from if a feed fills the table."""
-        listing = self.listings.get(table.name) or _empty_listing(table)
+        return self._rows(table, self._listing(table), days)
+
+    def read_fed(self, table: Table) -> DataFrame:
+        """Only the rows that came from a feed line. Exported files hold none and are not read."""
+        rows = self._rows(table, replace(self._listing(table), exports=[]), None)
+        return rows.dropna(subset="line_id")
+
+    def recorded_schema(self, name: str) -> StructType:
+        """The columns that the table called `name` was created with."""
+        return StructType.fromJson(self.listings[name].schema)
+
+    def _listing(self, table: Table) -> Listing:
+        declared = _empty_listing(table)
+        listing = self.listings.get(table.name, declared)
+        if listing.schema != declared.schema:
+            raise SchemaMismatch(f"{table.name} was created with other columns")
+        return listing
+
+    def _rows(self, table: Table, listing: Listing, days: Collection[int] | None) -> DataFrame:
         schema = _file_schema(table)
         parts = [self._scan(table, listing.folders, schema, days)] if listing.folders else []
         if listing.exports:
@@ -138,11 +156,12 @@ class Draft(Snapshot):
     def adopt(self, table: Table, export: Export) -> None:
         """Start `table` as the exported rows, which are read in place rather than copied."""
         self.create(table)
-        self.listings[table.name].exports.append(export.path(table))
+        path = Files(self.spark, export.location).qualified(export.path(table))
+        self.listings[table.name].exports.append(path)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows that the table does not have yet, and return them as written."""
-        listing = self.listings.setdefault(table.name, _empty_listing(table))
+        listing = self.listings[table.name] = self._listing(table)
         if listing.upserts:
             # A pending removal of the same key would hide a plainly appended row.
             return self.upsert(table, rows)
@@ -159,7 +178,7 @@ class Draft(Snapshot):
 
         The keys in `removed` leave the table. Only the changes are written.
         """
-        listing = self.listings.setdefault(table.name, _empty_listing(table))
+        listing = self.listings[table.name] = self._listing(table)
         if not (listing.exports or listing.folders):
             return self.append(table, rows)
         if len(listing.upserts) >= MAX_PENDING_UPSERTS:
@@ -256,7 +275,8 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
 
 
 def _empty_listing(table: Table) -> Listing:
-    return Listing(table.schema.jsonValue(), table.description)
+    columns = [StructField(each.name, each.type, not each.required) for each in table.fields]
+    return Listing(StructType(columns).jsonValue(), table.description)
 
 
 def _file_schema(table: Table) -> StructType:

@@ -90,5 +90,6 @@ def on_days(table: Table, days: Collection[int]) -> Column:
     if not days:
         return F.lit(False)
     time = F.col(table.day_of)
-    start, end = (F.timestamp_micros(F.lit(day * micros(DAY))) for day in (min(days), max(days) + 1))
+    start = F.timestamp_micros(F.lit(min(days) * micros(DAY)))
+    end = F.timestamp_micros(F.lit((max(days) + 1) * micros(DAY)))
     return (time >= start) & (time < end) & period_number(time, DAY).isin(list(days))

@@ -166,7 +166,7 @@ def raise_alerts(
         days = {day + offset for day in days_of(new, _ALERT_TICKS) for offset in (-1, 0, 1)}
         # The committed store does not show this trigger's ticks yet.
         earlier = output.read(_ALERT_TICKS, days).withColumn("period", period)
-        reach = new.select("token_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+        reach = new.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
         nearby = _sharing(earlier, reach, "token_id", "period").drop("period")
         alerts = wide_spreads(new, nearby, max_apart, min_spread_pct)
         draft.append(SPREAD_ALERTS, alerts)

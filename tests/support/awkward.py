@@ -18,7 +18,7 @@ from carrydesk.sources.schema import Table
 
 CODES = [*MAIN_EXCHANGES, "orvanth", "ZÜRICH𝔛 ", "", "TENLETTERS", "NO_MARKETS"]
 SYMBOLS = ["AAA", "aaa", "AAA ", "", "𝔸" * 10, "￮", "it's,\"", "BBB", "UNLISTED"]
-JUNK = [None, "nobody", " AAA", "ORVANTH ", "x" * 1200]
+JUNK = [None, "nobody", " AAA", "ORVANTH ", "kelmuth", "bbb ", "x" * 1200]
 INTERVALS = [1, 4, 8, 12, 24]
 
 NEAR_PRICES = ["100", "100", "100.01", "100.00999999", "100.0000005", "99.9999995", "100.02"]
@@ -58,17 +58,22 @@ class _Builder:
             if token is self.tokens[0] or self.random.random() < 0.5
         ]
         self.markets = self.with_ids(
-            [(exchange[0], token[0], f"{token[1]}USDT", self.pick(INTERVALS)) for exchange, token in listed]
+            [
+                (exchange[0], token[0], f"{token[1]}USDT", self.pick(INTERVALS))
+                for exchange, token in listed
+            ]
         )
         self.names = [(exchange[2], token[1]) for exchange, token in listed]
 
     def build(self) -> dict[Table, list[tuple]]:
+        rates = [row for market in self.markets for row in self.rates(market)]
+        ticks = [row for market in self.markets for row in self.ticks(market)]
         return {
             catalog.EXCHANGES: self.exchanges,
             catalog.TOKENS: self.tokens,
             catalog.MARKETS: self.markets,
-            catalog.RATES: self.with_ids([row for market in self.markets for row in self.rates(market)]),
-            catalog.PRICES: self.with_ids([row for market in self.markets for row in self.ticks(market)]),
+            catalog.RATES: self.with_ids(rates),
+            catalog.PRICES: self.with_ids(ticks),
             catalog.OPPORTUNITIES: self.with_ids(self.opportunities()),
             catalog.EXCHANGE_FEED: self.as_feed(self.exchange_lines()),
             catalog.TOKEN_FEED: self.as_feed(self.token_lines()),
@@ -96,10 +101,8 @@ class _Builder:
     def as_feed(self, lines: list[tuple]) -> list[tuple]:
         """Number the lines densely or sparsely, repeat some, and lose their order."""
         first, stride = self.pick([(1, 1), (2**40, 3), (-(2**62), 2**53)])
-        numbered = [
-            (first + place * stride, place if place < 20 else self.random.randint(20, len(lines)), *line)
-            for place, line in enumerate(lines)
-        ]
+        batches = [*range(20), *self.random.choices(range(20, len(lines)), k=len(lines))]
+        numbered = [(first + at * stride, batches[at], *line) for at, line in enumerate(lines)]
         delivered = numbered + self.random.choices(numbered, k=len(lines) // 10)
         self.random.shuffle(delivered)
         return delivered

@@ -35,7 +35,7 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return _plain(rows).to_pylist()
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in their order, as tuples of `columns` or of all columns."""
     return [tuple(row[name] for name in columns or row) for row in records(rows)]
 

@@ -13,7 +13,7 @@ from carrydesk.sources.files import Files
 
 @contextmanager
 def stopped_at_commit(number: int = 1, committed: bool = False) -> Iterator[None]:
-    """Make the block fail at its `number`th commit: just before it, or just after if `committed`."""
+    """Make the block fail just before its `number`th commit, or just after if `committed`."""
     publish, commits = Files.publish_text, count(1)
 
     def publish_or_stop(files: Files, path: str, text: str) -> bool:

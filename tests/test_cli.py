@@ -43,8 +43,8 @@ def test_keeping_an_imported_store(awkward, store):
         ("thin", store.location, "2024-01-31"),
         ("compact", store.location, "funding_rates"),
     )
-    runs = (rows.select("calculated_at").distinct().count() for rows in (store.catch_up().opportunities, awkward.opportunities))
-    assert next(runs) == next(runs) + 3
+    runs = store.catch_up().opportunities.select("calculated_at")
+    assert runs.subtract(awkward.opportunities.select("calculated_at")).count() == 3
     assert store.prices.count() < awkward.prices.count()
 
 

@@ -72,7 +72,8 @@ def test_loads_keep_every_declared_rule_and_the_newest_prices(awkward, awkward_s
 def test_an_omitted_flag_is_true_but_an_explicit_null_stays(spark):
     line = (1, LATER, "X", "Y", Decimal(0), LATER, None, None)
     full, short = (literal_table(spark, [(n, *line)] * 2, RATE_FEED.schema) for n in (1, 2))
-    unified = unify_rate_deliveries({"full": full, "short": short.drop("effective_to", "is_current")})
+    short = short.drop("effective_to", "is_current")
+    unified = unify_rate_deliveries({"full": full, "short": short})
     assert sorted(tuples(unified, "layout", "effective_to", "is_current", "flag_missing")) == [
         ("full", None, None, True),
         ("short", None, True, False),

@@ -29,9 +29,9 @@ def markets_of(spark, *token_ids):
 
 def rates_of(spark, *series):
     rows = [
-        (market * 1000 + step, market, round(Decimal(rate), 6), START + step * 8 * HOUR, None, False)
+        (market * 1000 + at, market, round(Decimal(rate), 6), START + at * 8 * HOUR, None, False)
         for market, rates in enumerate(series)
-        for step, rate in enumerate(rates)
+        for at, rate in enumerate(rates)
     ]
     return literal_table(spark, rows, RATES.schema)
 
@@ -42,8 +42,8 @@ def test_the_forecast_beats_repeating_the_last_rate(spark, sample_folder):
     assert_same_rows(scored.drop_columns("predicted_rate"), expected_rows)
 
     def mean_loss(guess):
-        error = scored[guess].to_numpy().astype(float) - scored["rate_value"].to_numpy().astype(float)
-        return np.minimum(np.abs(error), 0.001).mean()
+        guessed, actual = (scored[name].to_numpy().astype(float) for name in (guess, "rate_value"))
+        return np.minimum(np.abs(guessed - actual), 0.001).mean()
 
     assert mean_loss("predicted_rate") < 0.97 * mean_loss("previous_rate")
 
@@ -51,7 +51,8 @@ def test_the_forecast_beats_repeating_the_last_rate(spark, sample_folder):
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_forecast_knows_nothing_of_its_own_time_or_later(awkward):
     start, moment = F.col("effective_from"), instant(utc("2024-01-31"))
-    blanked = awkward.rates.withColumn("rate_value", F.when(start < moment, F.col("rate_value")).otherwise(1))
+    past_only = F.when(start < moment, F.col("rate_value")).otherwise(1)
+    blanked = awkward.rates.withColumn("rate_value", past_only)
     honest, blind = (
         forecast_rates(awkward.markets, rates, defaults.TRAIN_UNTIL)
         .where(start <= moment)
@@ -73,7 +74,8 @@ def test_a_constant_rate_is_forecast_to_stay(spark, market_count, rate):
 
 def test_survivors_get_higher_odds(spark, sample_folder):
     scored = models.predict_opportunity_survival(spark, sample_folder)
-    assert_same_rows(scored.drop("probability"), run_sql(sample_folder, models_sql.SURVIVAL_OUTCOMES))
+    outcomes = run_sql(sample_folder, models_sql.SURVIVAL_OUTCOMES)
+    assert_same_rows(scored.drop("probability"), outcomes)
     rows = tuples(scored, "survived", "probability")
     survivors, others = ([odds for kept, odds in rows if kept is fate] for fate in (True, False))
     assert all(0 <= odds <= 1 for _, odds in rows)
@@ -96,7 +98,8 @@ def test_without_training_runs_the_odds_are_even(awkward):
 
 def test_groups_explain_most_of_the_scatter(spark, sample_folder):
     grouped = models.cluster_markets_by_funding(spark, sample_folder).toArrow()
-    assert_same_rows(grouped.drop_columns("cluster_id"), run_sql(sample_folder, models_sql.FUNDING_PROFILES))
+    profiles = run_sql(sample_folder, models_sql.FUNDING_PROFILES)
+    assert_same_rows(grouped.drop_columns("cluster_id"), profiles)
     markets = grouped.to_pandas()
     points = markets[["mean_pct", "stddev_pct"]]
     within = points - points.groupby(markets["cluster_id"]).transform("mean")
@@ -118,10 +121,12 @@ def test_errors_are_flagged_but_real_moves_and_a_wild_market_are_not(spark):
     rows = []
     for market, noise in enumerate([0.0005, 0.0005, 0.0005, 0.0005, 0.03]):
         for step in range(200):
-            price = (100 if step < 120 else 150) * draw.gauss(1, noise) * errors.get((market, step), 1)
-            rows.append((market * 1000 + step, market, round(Decimal(price), 8), START + step * 10 * MINUTE))
-    scored = score_ticks(markets_of(spark, 1, 1, 1, 2, 3), literal_table(spark, rows, PRICES.schema), 10)
-    assert {divmod(tick, 1000) for (tick,) in tuples(scored.where("is_bad"), "price_id")} == set(errors)
+            true_price = (100 if step < 120 else 150) * draw.gauss(1, noise)
+            price = round(Decimal(true_price * errors.get((market, step), 1)), 8)
+            rows.append((market * 1000 + step, market, price, START + step * 10 * MINUTE))
+    prices = literal_table(spark, rows, PRICES.schema)
+    flagged = score_ticks(markets_of(spark, 1, 1, 1, 2, 3), prices, 10).where("is_bad")
+    assert {divmod(tick, 1000) for (tick,) in tuples(flagged, "price_id")} == set(errors)
 
 
 def test_every_tick_gets_a_score(spark, awkward):

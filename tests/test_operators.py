@@ -33,8 +33,9 @@ def skewed(spark):
         (draw.choice([0, draw.randrange(40), draw.randrange(40)]), time, draw.randrange(-99, 99))
         for time in draw.sample(range(-5000, 5000), 3000)
     ]
-    rows = [(key, time, None if 0 < time < 2000 or value > 60 else value) for key, time, value in rows]
-    return literal_table(spark, rows, "key long, time long, value long")
+    table = literal_table(spark, rows, "key long, time long, value long")
+    is_known = ~F.col("time").between(0, 2000) & (F.col("value") <= 60)
+    return table.withColumn("value", F.when(is_known, F.col("value")))
 
 
 @pytest.mark.parametrize("rows_per_task", [1, 200, 10**6])
@@ -48,6 +49,7 @@ def test_timeline_equals_a_plain_window_wherever_it_is_cut(skewed, configure, ro
             known=timeline.last_known("value"),
             high=timeline.highest_before("value"),
             low=timeline.lowest_before("value"),
+            peak=timeline.highest_of_key(F.col("value") * F.col("time")),
         )
         .add(total=timeline.running_sum(F.zeroifnull("before")))
     )
@@ -60,6 +62,7 @@ def test_timeline_equals_a_plain_window_wherever_it_is_cut(skewed, configure, ro
             "known": F.last("value", True).over(window),
             "high": F.max("value").over(earlier),
             "low": F.min("value").over(earlier),
+            "peak": F.max(F.col("value") * F.col("time")).over(Window.partitionBy("key")),
         }
     ).withColumn("total", F.sum(F.zeroifnull("before")).over(window))
     assert_same_rows(sliced.rows, plain)
@@ -111,14 +114,16 @@ def test_rows_at_one_position_count_together(spark):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbers_are_consecutive_however_the_input_is_split(skewed, configure, partitions):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows, row_count = number_rows(skewed.repartition(partitions), ["key", F.desc("time")], "n", 2**40)
+    order = ["key", F.desc("time")]
+    rows, row_count = number_rows(skewed.repartition(partitions), order, "n", after=2**40)
     in_order = sorted(tuples(rows, "key", "time", "n"), key=lambda row: (row[0], -row[1]))
     assert row_count == 3000
     assert [number - 2**40 for *_, number in in_order] == list(range(1, 3001))
 
 
 def test_numbers_never_wrap_around(spark):
-    assert tuples(number_rows(spark.range(1), ["id"], "n", LARGEST_ID - 1).rows) == [(0, LARGEST_ID)]
+    last = number_rows(spark.range(1), ["id"], "n", LARGEST_ID - 1).rows
+    assert tuples(last) == [(0, LARGEST_ID)]
     with pytest.raises(OverflowError):
         number_rows(spark.range(2), ["id"], "n", LARGEST_ID - 1)
 
@@ -154,7 +159,8 @@ def test_first_come_equals_taking_rows_one_by_one(spark, configure, contest, row
 
 def test_pairs_come_once_with_the_lower_value_first(spark):
     rows = [(1, 5, "a"), (1, 3, "b"), (1, 5, "c"), (2, 1, "d")]
-    pairs = pairs_within(literal_table(spark, rows, "key int, rate int, name string"), ["key"], "rate")
+    table = literal_table(spark, rows, "key int, rate int, name string")
+    pairs = pairs_within(table, ["key"], "rate")
     found = tuples(pairs.select(F.concat("leg1.name", "leg2.name")))
     assert sorted(found) == [("ba",), ("bc",)]
 
@@ -175,7 +181,7 @@ def test_median_is_exact_for_odd_and_even_counts(spark):
 def test_smoothing_equals_the_recurrence_across_blocks(spark, weight):
     draw = random.Random(4)
     values = [draw.uniform(-1, 1) for _ in range(6000)]
-    rows = literal_table(spark, [(1, *row) for row in enumerate(values)], "key int, at int, x double")
+    rows = literal_table(spark, enumerate(values), "at int, x double").withColumn("key", F.lit(1))
     found = tuples(smooth_exponentially(rows, "key", "at", "x", weight).orderBy("at"), "smoothed")
     expected = accumulate(values, lambda smoothed, value: weight * value + (1 - weight) * smoothed)
     assert [value for (value,) in found] == pytest.approx(list(expected), rel=0, abs=1e-13)

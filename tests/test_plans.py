@@ -7,7 +7,16 @@ import pytest
 from carrydesk.functions.clock import day_number
 from carrydesk.jobs.lifecycle import compact
 from carrydesk.plans.markets import current_rates
-from carrydesk.queries import archive, audits, defaults, history, reports, screening, spreads, venues
+from carrydesk.queries import (
+    archive,
+    audits,
+    defaults,
+    history,
+    reports,
+    screening,
+    spreads,
+    venues,
+)
 from carrydesk.sources.catalog import PRICES, RATES
 
 PAIRING_QUERIES = [
@@ -66,5 +75,6 @@ def test_a_store_reads_only_the_wanted_partitions(awkward_store, plan_of):
     for table in (RATES, PRICES):
         compact(awkward_store, table)
     day = day_number(defaults.HISTORY_START)
-    assert re.search(r"PartitionFilters: \[[^\]]*is_current", plan_of(current_rates(awkward_store.rates)))
-    assert re.search(rf"PartitionFilters: \[[^\]]*{day}", plan_of(awkward_store.read(PRICES, [day])))
+    pruning = r"PartitionFilters: \[[^\]]*"
+    assert re.search(f"{pruning}is_current", plan_of(current_rates(awkward_store.rates)))
+    assert re.search(f"{pruning}{day}", plan_of(awkward_store.read(PRICES, [day])))

@@ -57,16 +57,18 @@ def test_a_stopped_backfill_completes_without_doubling(awkward, without_archive)
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_stopped_schedule_is_simply_started_again(awkward, without_archive, committed):
     first, second, *_ = defaults.SCHEDULED_REFRESHES
+    feeds = awkward.read(RATE_FEED), awkward.read(PRICE_FEED)
 
     def run_schedule():
         for at in (first, second):
-            refresh_from_feeds(without_archive, awkward.read(RATE_FEED), awkward.read(PRICE_FEED), at)
+            refresh_from_feeds(without_archive, *feeds, at)
 
     with stopped_at_commit(2, committed):
         run_schedule()
     run_schedule()
 
-    expected = awkward.spark.createDataFrame(run_sql(awkward.location, snapshots_sql.SCHEDULED_REFRESH))
+    all_runs = run_sql(awkward.location, snapshots_sql.SCHEDULED_REFRESH)
+    expected = awkward.spark.createDataFrame(all_runs)
     assert_same_rows(
         without_archive.opportunities.select(expected.columns),
         expected.where(F.col("calculated_at") <= instant(second)),

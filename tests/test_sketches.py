@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrydesk.plans.archive import QUANTILE_LEVELS
 from carrydesk.plans.venues import active_markets
 from carrydesk.queries import archive, archive_sql, venues, venues_sql
-from tests.support.compare import assert_same_rows, records, run_sql
+from tests.support.compare import assert_same_rows, records, run_sql, tuples
 
 
 @pytest.fixture(params=["sample_folder", "awkward_folder"])
@@ -25,7 +25,7 @@ def assert_near_quantiles(estimates, values):
 
 
 def test_profit_quantiles(spark, folder):
-    exact = {row["calculated_at"]: row["profits"] for row in records(run_sql(folder, archive_sql.EXACT_PROFITS))}
+    exact = dict(tuples(run_sql(folder, archive_sql.EXACT_PROFITS)))
     for run in records(archive.approx_profit_quantiles(spark, folder)):
         profits = exact.pop(run["calculated_at"])
         assert (run["opportunity_count"], run["max_profit_pct"]) == (len(profits), profits[-1])
@@ -35,7 +35,7 @@ def test_profit_quantiles(spark, folder):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_quote_gap_quantiles(spark, folder):
-    exact = {row["exchange"]: row["gaps"] for row in records(run_sql(folder, venues_sql.EXACT_QUOTE_GAPS))}
+    exact = dict(tuples(run_sql(folder, venues_sql.EXACT_QUOTE_GAPS)))
     for exchange in records(venues.approx_quote_gap_quantiles(spark, folder)):
         gaps = exact.pop(exchange["exchange"])
         assert exchange["gap_count"] == len(gaps)
@@ -49,9 +49,10 @@ def test_few_active_markets_are_counted_exactly(spark, folder):
 
 
 def test_many_active_markets_are_estimated_within_five_percent(spark):
-    markets = spark.range(120_000).select(F.col("id").alias("market_id"), F.lit("X").alias("exchange"))
+    markets = spark.range(120_000).toDF("market_id").withColumn("exchange", F.lit("X"))
     hour = F.get(F.lit([0, 23, 24]), (F.col("market_id") / 40_000).cast("int"))
     ticks = markets.select("market_id", F.timestamp_seconds(hour * 3600).alias("last_update"))
-    hours = records(active_markets(ticks, markets).orderBy("hour_start"))
-    assert [row["markets_1h"] for row in hours] == pytest.approx([40_000] * 3, rel=0.05)
-    assert [row["markets_24h"] for row in hours] == pytest.approx([40_000, 80_000, 80_000], rel=0.05)
+    hours = active_markets(ticks, markets).orderBy("hour_start")
+    hourly, daily = zip(*tuples(hours, "markets_1h", "markets_24h"))
+    assert hourly == pytest.approx([40_000] * 3, rel=0.05)
+    assert daily == pytest.approx([40_000, 80_000, 80_000], rel=0.05)

@@ -62,7 +62,7 @@ def test_the_latest_change_to_a_key_wins(store, monkeypatch, pending_limit):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", pending_limit)
     with store.transaction() as draft:
         draft.upsert(NOTES, notes(store, k1="a", k2="b", k3="c", k4="d"))
-        draft.upsert(NOTES, notes(store, k1="changed", k5="new"), removed=notes(store, k2="", k3=""))
+        draft.upsert(NOTES, notes(store, k1="x", k5="new"), removed=notes(store, k2="", k3=""))
         draft.append(NOTES, notes(store, k2="back"))
         draft.upsert(NOTES, notes(store, k1=None))
     expected = [(1, None), (2, "back"), (4, "d"), (5, "new")]

@@ -131,7 +131,7 @@ def test_every_trigger_appends_one_snapshot_even_if_replayed(awkward, awkward_st
 
 
 def test_a_late_tick_joins_two_sessions(awkward, store, deliver):
-    early = [price_line(1, "ORVANTH", -30), price_line(2, "ORVANTH", 30), price_line(3, "ORVANTH", 61)]
+    early = [price_line(line, "ORVANTH", minutes) for line, minutes in enumerate((-30, 30, 61))]
     late = [price_line(4, "ORVANTH", 0), price_line(5, "ORVANTH", 30)]
     ticks.track_sessions(deliver(PRICE_FEED, early, late), awkward, store).awaitTermination()
     sessions = tuples(store.read(ticks.QUOTE_SESSIONS), "first_update", "last_update", "tick_count")
