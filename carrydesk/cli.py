@@ -22,7 +22,7 @@ from carrydesk.sources.arrivals import feed_stream
 from carrydesk.sources.catalog import DELISTINGS, FEED_TARGETS, PRICE_FEED, RATE_FEED, STORED_TABLES
 from carrydesk.sources.schema import Table
 from carrydesk.sources.store import Store, open_tables
-from carrydesk.sources.tables import Export
+from carrydesk.sources.tables import CsvExport, Export
 from carrydesk.streaming import ingest, monitors, ticks
 
 log = logging.getLogger(__name__)
@@ -72,14 +72,14 @@ def _reset(store: Store, _: Namespace) -> None:
 
 def _import(store: Store, args: Namespace) -> None:
     """Replace the store by a checked copy of six exported tables."""
-    lifecycle.import_tables(store, Export(store.spark, args.input), args.strict)
+    lifecycle.import_tables(store, _input(store, args), args.strict)
     control_totals(store).show(truncate=False)
 
 
 def _load(store: Store, args: Namespace) -> None:
     """Load a feed into its table, skipping what is stored already."""
     feed = _FEEDS[args.feed]
-    load = loads.load_feed(store, feed, Export(store.spark, args.input).as_delivered(feed))
+    load = loads.load_feed(store, feed, _input(store, args).as_delivered(feed))
     log.info("inserted %d rows", load.inserted.count())
 
 
@@ -91,7 +91,7 @@ def _generate_markets(store: Store, args: Namespace) -> None:
 
 def _merge_rates(store: Store, args: Namespace) -> None:
     """Merge the rate feed into the history, closing superseded versions."""
-    history.merge_rate_feed(store, Export(store.spark, args.input).checked(RATE_FEED))
+    history.merge_rate_feed(store, _input(store, args).checked(RATE_FEED))
 
 
 def _refresh(store: Store, args: Namespace) -> None:
@@ -101,7 +101,7 @@ def _refresh(store: Store, args: Namespace) -> None:
 
 def _scheduled_run(store: Store, args: Namespace) -> None:
     """Take in the rates and prices that arrived since the last run, then append a snapshot."""
-    feeds = Export(store.spark, args.input)
+    feeds = _input(store, args)
     rate_feed, price_feed = feeds.checked(RATE_FEED), feeds.checked(PRICE_FEED)
     refresh.refresh_from_feeds(store, rate_feed, price_feed, args.at or now())
 
@@ -118,13 +118,13 @@ def _publish(store: Store, args: Namespace) -> None:
 
 def _rebuild(store: Store, args: Namespace) -> None:
     """Empty the store, load it from the feeds, publish, refresh and show the best pairs."""
-    feeds = Export(store.spark, args.input)
+    feeds = _input(store, args)
     rebuild.rebuild_from_feeds(feeds, store, args.exchanges, args.at).show(truncate=False)
 
 
 def _delist(store: Store, args: Namespace) -> None:
     """Remove the delisted exchanges, tokens and markets with all that depends on them."""
-    removed = lifecycle.delist(store, Export(store.spark, args.input).checked(DELISTINGS))
+    removed = lifecycle.delist(store, _input(store, args).checked(DELISTINGS))
     removed.groupBy("table_name").count().show(truncate=False)
 
 
@@ -141,7 +141,16 @@ def _compact(store: Store, args: Namespace) -> None:
 
 def _query(store: Store, args: Namespace) -> None:
     """Run a query on a store or a folder of exports; show its first rows or write them all."""
-    result = available_queries()[args.name](store.spark, store.location)
+    _deliver(available_queries()[args.name](store.spark, store.location), args)
+
+
+def _sql(store: Store, args: Namespace) -> None:
+    """Run a Spark SQL statement over the six tables; show its first rows or write them all."""
+    open_tables(store.spark, store.location).create_views()
+    _deliver(store.spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -167,6 +176,10 @@ def _watch(store: Store, args: Namespace) -> None:
     start(_lines(store, args, PRICE_FEED), tables, output, args.every).awaitTermination()
 
 
+def _input(store: Store, args: Namespace) -> Export:
+    return (CsvExport if args.csv else Export)(store.spark, args.input)
+
+
 def _lines(store: Store, args: Namespace, feed: Table) -> DataFrame:
     return feed_stream(store.spark, feed, Export(store.spark, args.input).path(feed))
 
@@ -182,6 +195,7 @@ _ARGUMENTS = {
     "feed": {"choices": _FEEDS},
     "table": {"choices": _TABLES},
     "name": {"choices": available_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "statement": {"help": "for example: select count(*) from markets"},
     "keep": {"choices": ("prices", "rates", "snapshots")},
     "view": {"choices": _WATCHERS},
     "start": {"type": utc, "help": "the first instant"},
@@ -194,24 +208,26 @@ _ARGUMENTS = {
     "--quote": {"default": loads.DEFAULT_QUOTE},
     "--interval": {"type": int, "default": loads.DEFAULT_INTERVAL, "help": "in hours"},
     "--strict": {"action": "store_true", "help": "refuse tables that break a rule"},
+    "--csv": {"action": "store_true", "help": "read <name>.csv instead"},
     "--output": {"help": "a new Parquet folder"},
 }
 
 _COMMANDS = {
     "reset": (_reset, []),
-    "import": (_import, ["input", "--strict"]),
-    "load": (_load, ["input", "feed"]),
+    "import": (_import, ["input", "--csv", "--strict"]),
+    "load": (_load, ["input", "feed", "--csv"]),
     "generate-markets": (_generate_markets, ["--exchanges", "--quote", "--interval"]),
-    "merge-rates": (_merge_rates, ["input"]),
+    "merge-rates": (_merge_rates, ["input", "--csv"]),
     "refresh": (_refresh, ["--at"]),
-    "scheduled-run": (_scheduled_run, ["input", "--at"]),
+    "scheduled-run": (_scheduled_run, ["input", "--csv", "--at"]),
     "backfill": (_backfill, ["start", "end", "--hours"]),
     "publish": (_publish, ["output"]),
-    "rebuild": (_rebuild, ["input", "--exchanges", "--at"]),
-    "delist": (_delist, ["input"]),
+    "rebuild": (_rebuild, ["input", "--csv", "--exchanges", "--at"]),
+    "delist": (_delist, ["input", "--csv"]),
     "thin": (_thin, ["cutoff"]),
     "compact": (_compact, ["table"]),
     "query": (_query, ["name", "--output"]),
+    "sql": (_sql, ["statement", "--output"]),
     "stream": (_stream, ["input", "keep", "--every"]),
     "watch": (_watch, ["input", "output", "view", "--every"]),
 }

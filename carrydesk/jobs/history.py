@@ -38,20 +38,20 @@ def merge_observations(draft: Draft, observations: DataFrame) -> None:
     is_new = F.isnull(RATES.id_column)
     new = ids_by_line(draft, RATES, versions.where(is_new).drop(RATES.id_column), extent)
     changes = rate_history.rechained_versions(versions.where(~is_new).unionByName(new))
-    newly_chained = fresh.select("market_id").distinct().subtract(chained)
+    now_chained = chained.union(fresh.select("market_id")).distinct()
     run_together(
         draft.spark,
         [
             partial(draft.upsert, RATES, changes),
-            partial(draft.append, CHAINED_MARKETS, newly_chained),
+            partial(draft.replace, CHAINED_MARKETS, now_chained),
         ],
     )
 
 
 def build_newest_prices(store: Store) -> None:
-    """Write the table of newest prices from the history, unless the store has it already."""
+    """Start keeping a table of newest prices, so that refreshes stop scanning the history."""
     with store.transaction() as draft:
-        _ensure_newest_prices(draft)
+        draft.replace(NEWEST_PRICES, known_newest_prices(draft))
 
 
 def merge_price_feed(store: Store, price_feed: DataFrame) -> None:
@@ -62,15 +62,16 @@ def merge_price_feed(store: Store, price_feed: DataFrame) -> None:
 
 def merge_newest_prices(draft: Draft, ticks: DataFrame) -> None:
     """Let fed `ticks` replace older prices in the table of newest prices."""
-    _ensure_newest_prices(draft)
-    held = draft.read_traced(NEWEST_PRICES)
+    held = known_newest_prices(draft)
     contenders = held.unionByName(ticks.select(*held.columns))
     draft.replace(NEWEST_PRICES, price_history.newest_ticks(contenders, ["market_id"]))
 
 
-def _ensure_newest_prices(draft: Draft) -> None:
-    if not draft.has(NEWEST_PRICES):
-        draft.replace(NEWEST_PRICES, newest_prices(draft.prices))
+def known_newest_prices(draft: Draft) -> DataFrame:
+    """The table of newest prices if the store keeps one, and else the same from the history."""
+    if draft.has(NEWEST_PRICES):
+        return draft.read_traced(NEWEST_PRICES)
+    return newest_prices(draft.prices).withColumn("line_id", F.lit(None).cast("long"))
 
 
 def compact_rates(store: Store) -> DataFrame:

@@ -18,6 +18,7 @@ from carrydesk.functions.clock import (
 )
 from carrydesk.operators.grid import Grid, carry_forward
 from carrydesk.operators.latest import latest_per_key
+from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.timeline import (
     Timeline,
     highest_before,
@@ -25,6 +26,7 @@ from carrydesk.operators.timeline import (
     lowest_before,
     previous,
 )
+from carrydesk.session import checkpoint
 
 TICK_KEY = ["market_id", "last_update"]
 
@@ -126,16 +128,34 @@ def log_return(earlier: Column, later: Column) -> Column:
     return F.log(later.cast("double") / earlier.cast("double"))
 
 
-def with_session_start(stretches: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Add `session_start` to stretches of quoting, joining those at most `max_pause` apart.
+def extended_sessions(
+    sessions: DataFrame, ticks: DataFrame, max_pause: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """Add new `ticks` to the `sessions` in which markets are quoted at most `max_pause` apart.
 
-    A stretch runs from `first_update` to `last_update`, and may lie inside another.
+    Returns the sessions that are new or have grown, and the old ones that those have absorbed.
     """
+    earliest = ticks.groupBy("market_id").agg(F.min("last_update").alias("earliest"))
+    in_reach = (
+        Lookup.of(earliest, "market_id")
+        .join(sessions)
+        .where(micros_between("last_update", "earliest") <= micros(max_pause))
+        .select(*sessions.columns, F.lit(False).alias("is_new"))
+    )
+    alone = {"first_update": F.col("last_update"), "tick_count": F.lit(1), "is_new": F.lit(True)}
+    stretches = in_reach.union(ticks.withColumns(alone).select(*in_reach.columns))
+
     pause = micros_between("quoted_until", "first_update")
     own_start = F.when(pause <= micros(max_pause), None).otherwise(F.col("first_update"))
-    return (
-        Timeline.of(stretches, ["market_id"], "first_update")
+    placed = checkpoint(
+        Timeline.of(checkpoint(stretches), ["market_id"], "first_update")
         .add(quoted_until=highest_before("last_update"))
         .add(session_start=last_known(own_start))
-        .rows.drop("quoted_until")
+        .rows
+    )
+    merged = placed.groupBy("market_id", F.col("session_start").alias("first_update")).agg(
+        F.max("last_update").alias("last_update"),
+        F.sum("tick_count").alias("tick_count"),
+        F.bool_or("is_new").alias("has_grown"),
     )
+    return merged.where("has_grown"), placed.where("not is_new and first_update != session_start")

@@ -21,7 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams would otherwise keep the checkpoints of every trigger.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every Column triples the time that a plan takes to build.
+    # One refresh generates more than the default 100 classes, which the next could reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

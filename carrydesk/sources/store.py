@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from itertools import chain
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +46,14 @@ class Listing:
     Attributes:
         exports: Files outside the store that the table began with.
         folders: Folders of appended rows.
-        upserts: Folders of replacing and removed rows, oldest first.
+        upserts: For each upsert, oldest first, the folders of its replacing and removed rows.
     """
 
     schema: dict[str, Any]
     description: str
     exports: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    upserts: list[list[str]] = field(default_factory=list)
 
 
 class Snapshot(Tables):
@@ -99,35 +99,25 @@ class Snapshot(Tables):
 
     def _rows(self, table: Table, listing: Listing, days: Collection[int] | None) -> DataFrame:
         schema = _file_schema(table)
-        parts = [self._scan(table, listing.folders, schema, days)] if listing.folders else []
+        rows = self._scan(table, _of_days(listing.folders, days), schema)
         if listing.exports:
             exported = self.spark.read.schema(schema).parquet(*listing.exports)
-            parts.append(exported if days is None else exported.where(on_days(table, days)))
-        rows = reduce(DataFrame.unionByName, parts or [literal_table(self.spark, [], schema)])
+            rows = rows.union(exported if days is None else exported.where(on_days(table, days)))
         if not listing.upserts:
             return rows
 
         key = list(table.row_key)
-        changes = self._scan(table, listing.upserts, _upsert_schema(table), days)
+        changes = self._scan(table, _of_days(chain(*listing.upserts), days), _upsert_schema(table))
         newest = latest_per_key(changes, key, "_serial") if len(listing.upserts) > 1 else changes
         untouched = rows.join(changes, key, "left_anti").select(*schema.names)
-        return untouched.unionByName(newest.where(~F.col("_removed")).select(*schema.names))
-
-    def _scan(
-        self,
-        table: Table,
-        folders: Iterable[str],
-        schema: StructType,
-        days: Collection[int] | None = None,
-    ) -> DataFrame:
+        return untouched.union(newest.where(~F.col("_removed")).select(*schema.names))
+
+    def _scan(self, table: Table, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], schema)
         root = f"{self.location}/{table.name}"
-        partitioned = StructType(list(schema)).add("write", "string")
-        if table.day_of:
-            partitioned.add("day", "long")
-        reader = self.spark.read.schema(partitioned).option("basePath", root)
-        rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
-        if days is not None:
-            rows = rows.where(F.col("day").isin(list(days)))
+        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
+        rows = reader.option("basePath", root).parquet(*(f"{root}/{folder}" for folder in folders))
         return rows.select(*schema.names)
 
     def _commit_path(self, version: int) -> str:
@@ -154,7 +144,7 @@ class Draft(Snapshot):
         self.marks.clear()
 
     def adopt(self, table: Table, export: Export) -> None:
-        """Start `table` as the exported rows, which are read in place rather than copied."""
+        """Start `table` as the exported Parquet files, which are read in place, not copied."""
         self.create(table)
         path = Files(self.spark, export.location).qualified(export.path(table))
         self.listings[table.name].exports.append(path)
@@ -165,8 +155,9 @@ class Draft(Snapshot):
         if listing.upserts:
             # A pending removal of the same key would hide a plainly appended row.
             return self.upsert(table, rows)
-        listing.folders.append(self._write(table, rows, _file_schema(table)))
-        return self._scan(table, listing.folders[-1:], _file_schema(table))
+        folders = self._write(table, rows, _file_schema(table))
+        listing.folders += folders
+        return self._scan(table, folders, _file_schema(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written. They may derive from it."""
@@ -179,7 +170,7 @@ class Draft(Snapshot):
         The keys in `removed` leave the table. Only the changes are written.
         """
         listing = self.listings[table.name] = self._listing(table)
-        if not (listing.exports or listing.folders):
+        if not (listing.exports or listing.folders or listing.upserts):
             return self.append(table, rows)
         if len(listing.upserts) >= MAX_PENDING_UPSERTS:
             self.replace(table, self.read_traced(table))
@@ -191,20 +182,21 @@ class Draft(Snapshot):
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_serial", F.lit(len(listing.upserts)))
         listing.upserts.append(self._write(table, changes, _upsert_schema(table)))
-        written = self._scan(table, listing.upserts[-1:], _upsert_schema(table))
+        written = self._scan(table, listing.upserts[-1], _upsert_schema(table))
         return written.where(~F.col("_removed")).drop("_removed", "_serial")
 
-    def _write(self, table: Table, rows: DataFrame, schema: StructType) -> str:
+    def _write(self, table: Table, rows: DataFrame, schema: StructType) -> list[str]:
+        """Write `rows` to a new place, and return its folders: one for each partition."""
         if "line_id" in schema.names and "line_id" not in rows.columns:
             rows = rows.withColumn("line_id", F.lit(None))
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
-        partitions = [table.split_by] if table.split_by else []
         if table.day_of:
             rows = rows.withColumn("day", period_number(table.day_of, DAY))
-            partitions.append("day")
+        partition = "day" if table.day_of else table.split_by
         folder = f"write={uuid.uuid4().hex}"
-        rows.write.partitionBy(*partitions).parquet(f"{self.location}/{table.name}/{folder}")
-        return folder
+        path = f"{self.location}/{table.name}/{folder}"
+        rows.write.parquet(path, partitionBy=partition)
+        return [f"{folder}/{name}" for name in self._files.names(path)] if partition else [folder]
 
 
 class Store(Snapshot):
@@ -256,9 +248,9 @@ class Store(Snapshot):
         """
         self.catch_up()
         listed = {
-            (name, folder)
+            (name, folder.partition("/")[0])
             for name, listing in self.listings.items()
-            for folder in (*listing.folders, *listing.upserts)
+            for folder in chain(listing.folders, *listing.upserts)
         }
         return [
             f"{self.location}/{name}/{folder}"
@@ -274,6 +266,11 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return store if store.version else Export(spark, location)
 
 
+def _of_days(folders: Iterable[str], days: Collection[int] | None) -> list[str]:
+    """The folders of `days`. Those of other days are then not even listed, however many."""
+    return [path for path in folders if days is None or int(path.rpartition("=")[2]) in days]
+
+
 def _empty_listing(table: Table) -> Listing:
     columns = [StructField(each.name, each.type, not each.required) for each in table.fields]
     return Listing(StructType(columns).jsonValue(), table.description)

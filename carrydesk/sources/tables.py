@@ -29,6 +29,12 @@ class Tables(ABC):
         """These tables as they are now, for readers that outlive a change to them."""
         return self
 
+    def create_views(self) -> None:
+        """Make the six tables available to `spark.sql`, by their names in plural and singular."""
+        for table in catalog.STORED_TABLES:
+            for name in (table.name, table.name.removesuffix("s")):
+                self.read(table).createOrReplaceTempView(name)
+
     @property
     def exchanges(self) -> DataFrame:
         """Trading venues."""
@@ -80,6 +86,30 @@ class Export(Tables):
         return table.require_columns(self.as_delivered(table)).select(*table.columns)
 
 
+class CsvExport(Export):
+    """A folder of `<name>.csv` files with a header line, as a database writes them on export.
+
+    An empty field is null and `""` is empty text. A value that does not fit its declared type
+    fails the job, as long as the session keeps Spark's default ANSI mode.
+    """
+
+    def path(self, table: Table) -> str:
+        return f"{self.location}/{table.name}.csv"
+
+    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        rows = self.checked(table)
+        return rows if days is None else rows.where(on_days(table, days))
+
+    def as_delivered(self, table: Table) -> DataFrame:
+        # Only text can hold a line break. Files without any stay splittable across tasks.
+        has_text = any(column.type == catalog.TEXT for column in table.fields)
+        rows = self.spark.read.csv(
+            self.path(table), header=True, escape='"', nullValue="\0", multiLine=has_text
+        )
+        present = (column for column in table.fields if column.name in rows.columns)
+        return rows.withColumns({each.name: F.col(each.name).cast(each.type) for each in present})
+
+
 def days_of(rows: DataFrame, table: Table) -> list[int]:
     """The days of `table` on which `rows` fall. The calendar bounds their number."""
     return rows.agg(F.collect_set(period_number(table.day_of, DAY))).first()[0]

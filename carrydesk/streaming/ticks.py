@@ -2,7 +2,8 @@
 
 All three must recognise a repeated tick however late it comes. Streaming state would then have
 to hold every tick for ever, so they keep their ticks in a table partitioned by day instead, and
-a trigger reads only the days that it touches.
+a trigger reads only the days that it touches. During a trigger, `output` still shows the earlier
+ticks alone; the new ones are in the trigger's draft.
 """
 
 from __future__ import annotations
@@ -11,16 +12,16 @@ from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carrydesk.functions.clock import DAY, MINUTE, period_number, period_start
+from carrydesk.functions.clock import DAY, MINUTE, period_number
 from carrydesk.operators.latest import first_per_key
 from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.feeds import market_directory, usable_ticks
 from carrydesk.plans.loading import stored_rivals
-from carrydesk.plans.price_history import TICK_KEY, bars, with_session_start
+from carrydesk.plans.price_history import TICK_KEY, bars, extended_sessions
 from carrydesk.plans.spreads import wide_spreads
 from carrydesk.session import checkpoint
 from carrydesk.sources.catalog import PERCENT, PRICE, TIME, WHOLE
@@ -96,15 +97,15 @@ def build_bars(
     """Keep `price_bars` in `output`. A bar is rebuilt from its ticks whenever a line touches it."""
     if DAY % length:
         raise ValueError("the length of a bar must divide a day")
-
-    def in_bars(ticks: DataFrame) -> DataFrame:
-        return ticks.withColumn("window_start", period_start("last_update", length))
+    period = period_number("last_update", length)
 
     def rebuild_touched(draft: Draft, arrived: DataFrame) -> None:
-        new = draft.append(_BAR_TICKS, _distinct_ticks(arrived, tables))
-        seen = in_bars(draft.read(_BAR_TICKS, days_of(new, _BAR_TICKS)))
-        touched = _sharing(seen, in_bars(new), "market_id", "window_start")
-        ticks = first_per_key(touched, TICK_KEY, "line_id")
+        ticks = draft.append(_BAR_TICKS, _distinct_ticks(arrived, tables))
+        if output.has(_BAR_TICKS):
+            earlier = output.read(_BAR_TICKS, days_of(ticks, _BAR_TICKS))
+            touched = ticks.select("market_id", period.alias("period"))
+            all_lines = ticks.unionByName(_within(earlier, period, touched))
+            ticks = first_per_key(all_lines, TICK_KEY, "line_id")
         draft.upsert(PRICE_BARS, bars(ticks, length, "window_start"))
 
     return start(output, PRICE_BARS.name, lines, rebuild_touched, every)
@@ -124,22 +125,7 @@ def track_sessions(
 
     def extend(draft: Draft, arrived: DataFrame) -> None:
         new = _record_unseen(draft, _SESSION_TICKS, _distinct_ticks(arrived, tables))
-        instants = new.withColumns({"first_update": F.col("last_update"), "tick_count": F.lit(1)})
-        known = _sharing(draft.read(QUOTE_SESSIONS), new, "market_id")
-        stretches = known.withColumn("is_known", F.lit(True)).unionByName(
-            instants.select(*QUOTE_SESSIONS.columns, F.lit(False).alias("is_known"))
-        )
-        placed = checkpoint(with_session_start(stretches, max_pause))
-        grown = (
-            placed.groupBy("market_id", F.col("session_start").alias("first_update"))
-            .agg(
-                F.max("last_update").alias("last_update"),
-                F.sum("tick_count").alias("tick_count"),
-                F.every("is_known").alias("is_unchanged"),
-            )
-            .where("not is_unchanged")
-        )
-        absorbed = placed.where("is_known and first_update != session_start")
+        grown, absorbed = extended_sessions(output.read(QUOTE_SESSIONS), new, max_pause)
         draft.upsert(QUOTE_SESSIONS, grown, removed=absorbed)
 
     return start(output, QUOTE_SESSIONS.name, lines, extend, every)
@@ -164,19 +150,19 @@ def raise_alerts(
     def alert(draft: Draft, arrived: DataFrame) -> None:
         new = _record_unseen(draft, _ALERT_TICKS, _distinct_ticks(arrived, tables))
         days = {day + offset for day in days_of(new, _ALERT_TICKS) for offset in (-1, 0, 1)}
-        # The committed store does not show this trigger's ticks yet.
-        earlier = output.read(_ALERT_TICKS, days).withColumn("period", period)
-        reach = new.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
-        nearby = _sharing(earlier, reach, "token_id", "period").drop("period")
-        alerts = wide_spreads(new, nearby, max_apart, min_spread_pct)
-        draft.append(SPREAD_ALERTS, alerts)
+        earlier = output.read(_ALERT_TICKS, days)
+        if output.has(_ALERT_TICKS):
+            nearby = F.explode(F.sequence(period - 1, period + 1))
+            earlier = _within(earlier, period, new.select("token_id", nearby.alias("period")))
+        draft.append(SPREAD_ALERTS, wide_spreads(new, earlier, max_apart, min_spread_pct))
 
     return start(output, SPREAD_ALERTS.name, lines, alert, every)
 
 
-def _sharing(rows: DataFrame, new: DataFrame, *on: str) -> DataFrame:
-    """The `rows` that agree with some `new` row on the columns `on`."""
-    return rows if rows.isEmpty() else Lookup.computed(new.select(*on).distinct(), *on).join(rows)
+def _within(ticks: DataFrame, period: Column, wanted: DataFrame) -> DataFrame:
+    """The `ticks` that agree with a row of `wanted` on its columns, one of which is `period`."""
+    lookup = Lookup.computed(wanted.distinct(), *wanted.columns)
+    return lookup.join(ticks.withColumn("period", period)).drop("period")
 
 
 def _distinct_ticks(lines: DataFrame, tables: Tables) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from carrydesk.session import TASK_ROWS_SETTING, build_session
+from carrydesk.session import build_session
 from carrydesk.sources.store import Store
 from carrydesk.sources.tables import Export
 from tests.support.awkward import awkward_tables
+from tests.support.settings import AS_IF_HUGE, changed_settings
 from tests.support.tables import write_folder
 
 
@@ -36,25 +38,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings for one test."""
-    originals: dict[str, str | None] = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            originals.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in originals.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_huge(configure) -> None:
-    """Take the paths that large data takes: hot keys are split, and joins are shuffled."""
-    configure({TASK_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(AS_IF_HUGE)
 
 
 @pytest.fixture(scope="session")

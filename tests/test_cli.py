@@ -28,8 +28,10 @@ def test_filling_a_store_and_reporting_from_it(spark, tmp_path, capsys):
         ("publish", store, tmp_path / "reports"),
         ("query", store, "latest_prices", "--output", tmp_path / "prices"),
         ("query", store, "market_catalog"),
+        ("sql", store, "select max(rate_value) from funding_rate join markets using (market_id)"),
     )
-    assert "BTCUSD " in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "|BTCUSD " in shown and "|0.000210 " in shown
     assert spark.read.parquet(str(tmp_path / "prices")).count() == 12
     assert Store(spark, str(tmp_path / "live")).read(PRICE_BOARD).count() == 12
     assert read_report(spark, str(tmp_path / "reports"), "ranked_opportunities").count() == 12

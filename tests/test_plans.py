@@ -75,6 +75,7 @@ def test_a_store_reads_only_the_wanted_partitions(awkward_store, plan_of):
     for table in (RATES, PRICES):
         compact(awkward_store, table)
     day = day_number(defaults.HISTORY_START)
-    pruning = r"PartitionFilters: \[[^\]]*"
-    assert re.search(f"{pruning}is_current", plan_of(current_rates(awkward_store.rates)))
-    assert re.search(f"{pruning}{day}", plan_of(awkward_store.read(PRICES, [day])))
+    rate_plan = plan_of(current_rates(awkward_store.rates))
+    assert re.search(r"PartitionFilters: \[[^\]]*is_current", rate_plan)
+    price_files = awkward_store.read(PRICES, [day]).inputFiles()
+    assert {path.split("/")[-2] for path in price_files} == {f"day={day}"}

@@ -1,32 +1,48 @@
 """Every query with one right answer gives the rows of the DuckDB statement beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from carrydesk.cli import available_queries
 from tests.support.compare import assert_same_rows, run_sql, sql_of
+from tests.support.settings import AS_IF_HUGE, changed_settings
 
 EXACT = [query for query in available_queries().values() if sql_of(query)]
 ESTIMATED = [query for query in available_queries().values() if not sql_of(query)]
 
+SETTINGS_BY_FOLDER = {"small_folder": {}, "awkward_folder": AS_IF_HUGE, "empty_folder": {}}
 
-@pytest.mark.parametrize("query", EXACT)
-def test_on_ordinary_tables(spark, small_folder, query):
-    assert_same_rows(query(spark, small_folder), run_sql(small_folder, sql_of(query)))
 
+@pytest.fixture(scope="module", params=SETTINGS_BY_FOLDER)
+def started(request, spark):
+    """A folder, and the future result on it of every selected query.
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("query", EXACT)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_folder, query):
-    expected = run_sql(awkward_folder, sql_of(query))
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_folder), expected)
+    On tables this small a query spends its time planning, so several run side by side.
+    """
+    folder = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if "started" in item.fixturenames and item.callspec.params["started"] == request.param
+    ]
 
+    def run(query):
+        return query(spark, folder).toArrow()
 
-@pytest.mark.parametrize("query", EXACT)
-def test_on_empty_tables(spark, empty_folder, query):
-    assert_same_rows(query(spark, empty_folder), run_sql(empty_folder, sql_of(query)))
+    with changed_settings(spark, SETTINGS_BY_FOLDER[request.param]), ThreadPoolExecutor(5) as pool:
+        yield folder, {query: pool.submit(run, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", ESTIMATED)
 def test_nothing_is_estimated_from_empty_tables(spark, empty_folder, query):
     assert query(spark, empty_folder).isEmpty()
+
+
+@pytest.mark.parametrize("query", EXACT)
+def test_query_matches_its_statement(started, awkward_folder, query):
+    folder, results = started
+    expected = run_sql(folder, sql_of(query))
+    assert expected.num_rows > 0 or folder != awkward_folder
+    assert_same_rows(results[query].result(), expected)

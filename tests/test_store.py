@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from carrydesk.errors import ConcurrentCommit
+from carrydesk.errors import ConcurrentCommit, SchemaMismatch
 from carrydesk.functions.clock import FIRST_INSTANT, LAST_INSTANT, day_number, utc
 from carrydesk.jobs.lifecycle import compact
 from carrydesk.session import fresh_folder, shared_folder
@@ -74,6 +74,13 @@ def test_the_latest_change_to_a_key_wins(store, monkeypatch, pending_limit):
     assert store.listings[NOTES.name].upserts == []
 
 
+def test_a_table_is_not_read_under_other_columns_than_it_was_written_with(store):
+    with store.transaction() as draft:
+        draft.append(NOTES, notes(store, k1="a"))
+    with pytest.raises(SchemaMismatch):
+        store.read(Table(NOTES.name, NOTES.fields[:1]))
+
+
 def test_replacing_and_dropping_delete_no_file(store):
     with store.transaction() as draft:
         draft.append(NOTES, notes(store, k1="a"))

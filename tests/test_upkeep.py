@@ -23,7 +23,8 @@ from carrydesk.sources import catalog
 from carrydesk.sources.catalog import DELISTINGS, PRICE_FEED, RATE_FEED, RATES, STORED_TABLES
 from carrydesk.sources.literals import literal_table
 from carrydesk.sources.store import Store
-from carrydesk.sources.tables import Export
+from carrydesk.sources.tables import CsvExport, Export
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import write_folder
@@ -82,6 +83,26 @@ def test_import_reports_every_broken_rule_and_refuses_if_strict(spark, store, tm
     }
 
 
+def as_csv_field(value):
+    """A value as a database writes it: quoted text, `t` or `f`, and nothing at all for null."""
+    if isinstance(value, str):
+        return '"{}"'.format(value.replace('"', '""'))
+    if isinstance(value, bool):
+        return "t" if value else "f"
+    return "" if value is None else str(value).replace("+00:00", "+00")
+
+
+def test_a_csv_dump_is_imported_exactly(spark, store, tmp_path):
+    contents = awkward_tables(0)
+    contents[catalog.TOKENS].append((0, "two\nlines", "back\\slash\\", None))
+    for table in STORED_TABLES:
+        lines = [table.columns, *(map(as_csv_field, row) for row in contents[table])]
+        (tmp_path / f"{table.name}.csv").write_text("\n".join(map(",".join, lines)), "utf-8")
+    lifecycle.import_tables(store, CsvExport(spark, str(tmp_path)), strict=True)
+    for table in STORED_TABLES:
+        assert sorted(tuples(store.read(table))) == sorted(contents[table])
+
+
 def test_import_refuses_missing_and_mistyped_columns(spark, store, tmp_path):
     export = Export(spark, write_folder(tmp_path / "mistyped", {}))
     pq.write_table(pa.table({"token_id": ["1"], "symbol": ["T"]}), export.path(catalog.TOKENS))
