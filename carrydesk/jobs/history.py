@@ -51,7 +51,8 @@ def merge_observations(draft: Draft, observations: DataFrame) -> None:
 def build_newest_prices(store: Store) -> None:
     """Start keeping a table of newest prices, so that refreshes stop scanning the history."""
     with store.transaction() as draft:
-        draft.replace(NEWEST_PRICES, known_newest_prices(draft))
+        if not draft.has(NEWEST_PRICES):
+            draft.replace(NEWEST_PRICES, newest_prices(draft.prices))
 
 
 def merge_price_feed(store: Store, price_feed: DataFrame) -> None:
@@ -62,18 +63,12 @@ def merge_price_feed(store: Store, price_feed: DataFrame) -> None:
 
 def merge_newest_prices(draft: Draft, ticks: DataFrame) -> None:
     """Let fed `ticks` replace older prices in the table of newest prices."""
-    held = known_newest_prices(draft)
-    contenders = held.unionByName(ticks.select(*held.columns))
+    is_kept = draft.has(NEWEST_PRICES)
+    held = draft.read_traced(NEWEST_PRICES) if is_kept else newest_prices(draft.prices)
+    contenders = ticks.unionByName(held, allowMissingColumns=True)
     draft.replace(NEWEST_PRICES, price_history.newest_ticks(contenders, ["market_id"]))
 
 
-def known_newest_prices(draft: Draft) -> DataFrame:
-    """The table of newest prices if the store keeps one, and else the same from the history."""
-    if draft.has(NEWEST_PRICES):
-        return draft.read_traced(NEWEST_PRICES)
-    return newest_prices(draft.prices).withColumn("line_id", F.lit(None).cast("long"))
-
-
 def compact_rates(store: Store) -> DataFrame:
     """Write `rate_changes`, the history without versions that only repeat a rate, and return it."""
     with store.transaction() as draft:

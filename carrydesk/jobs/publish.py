@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from carrydesk.plans.markets import current_rates, market_labels, newest_prices
+from carrydesk.plans.markets import current_prices, current_rates, market_labels
 from carrydesk.plans.reports import standard_reports
 from carrydesk.session import checkpoint, run_together
 from carrydesk.sources.schema import Field, Table
@@ -22,7 +22,7 @@ def publish_reports(tables: Tables, output: str) -> dict[str, DataFrame]:
     edition in one commit. The histories are read once, whatever the number of reports.
     """
     spark = tables.spark
-    shared = (market_labels(tables), current_rates(tables.rates), newest_prices(tables.prices))
+    shared = (market_labels(tables), current_rates(tables.rates), current_prices(tables))
     reports = standard_reports(*run_together(spark, [partial(checkpoint, rows) for rows in shared]))
     with Store(spark, output).transaction() as draft:
         writes = [

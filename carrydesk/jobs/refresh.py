@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import day_number, epoch_micros, instant, now
 from carrydesk.functions.rules import row_faults
-from carrydesk.jobs.history import known_newest_prices, merge_newest_prices, merge_observations
+from carrydesk.jobs.history import merge_newest_prices, merge_observations
 from carrydesk.jobs.ids import ids_in_order
 from carrydesk.jobs.loads import refuse_if_any
 from carrydesk.operators.grid import Grid
 from carrydesk.plans.as_of import past_snapshots
 from carrydesk.plans.audits import findings
 from carrydesk.plans.feeds import market_directory, rate_observations, usable_ticks
-from carrydesk.plans.markets import current_rates, quoted_markets
+from carrydesk.plans.markets import current_prices, current_rates, quoted_markets
 from carrydesk.plans.scoring import profitable_pairs
 from carrydesk.session import run_together
 from carrydesk.sources.catalog import OPPORTUNITIES
@@ -82,7 +82,7 @@ def take_in(draft: Draft, rate_lines: DataFrame, price_lines: DataFrame) -> None
 
 def append_snapshot(draft: Draft, at: datetime) -> Appended:
     """Score the draft's current rates and newest prices, and append the profitable pairs."""
-    state = quoted_markets(draft.markets, current_rates(draft.rates), known_newest_prices(draft))
+    state = quoted_markets(draft.markets, current_rates(draft.rates), current_prices(draft))
     pairs = profitable_pairs(state).withColumn("calculated_at", instant(at))
     return _archive(draft, pairs, _stored_between(draft, at, at))
 

@@ -53,17 +53,25 @@ class Grid:
 
 
 def carry_forward(rows: DataFrame, key: str, time: str, grid: Grid) -> DataFrame:
-    """Each key's latest row at or before each instant of `grid`, with the instant's `step`.
+    """Each key's latest row at or before each instant of `grid`, with the instant's `step`."""
+    return at_each_step(held_spans(rows, key, time, grid)).drop("first_step", "end_step")
 
-    The history is first reduced to one row per key and step, so the window that fills the gaps
+
+def held_spans(rows: DataFrame, key: str, time: str, grid: Grid) -> DataFrame:
+    """The rows that are their key's latest from some `first_step` to just before an `end_step`.
+
+    The history is first reduced to one row per key and step, so the window that finds the ends
     holds at most `len(grid)` rows for even the busiest key.
     """
     seen = rows.where(F.col(time) <= instant(grid.start + (len(grid) - 1) * grid.every))
-    stepped = seen.withColumn("step", F.greatest(grid.step_reaching(time), F.lit(0)))
-    next_step = F.lead("step", default=len(grid)).over(Window.partitionBy(key).orderBy("step"))
-    return (
-        latest_per_key(stepped, [key, "step"], time)
-        .withColumn("_next_step", next_step)
-        .withColumn("step", F.explode(F.sequence("step", F.col("_next_step") - 1)))
-        .drop("_next_step")
+    stepped = seen.withColumn("first_step", F.greatest(grid.step_reaching(time), F.lit(0)))
+    in_order = Window.partitionBy(key).orderBy("first_step")
+    return latest_per_key(stepped, [key, "first_step"], time).withColumn(
+        "end_step", F.lead("first_step", default=len(grid)).over(in_order)
     )
+
+
+def at_each_step(spans: DataFrame) -> DataFrame:
+    """Each span once for every `step` that it covers."""
+    steps = F.sequence("first_step", F.col("end_step") - 1)
+    return spans.where("first_step < end_step").withColumn("step", F.explode(steps))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import end_micros, instant
 from carrydesk.functions.measures import change_pct
-from carrydesk.operators.grid import Grid, carry_forward
+from carrydesk.operators.grid import Grid, at_each_step, held_spans
 from carrydesk.operators.latest import latest_per_key
 from carrydesk.operators.timeline import Timeline, last_known
 from carrydesk.plans.markets import newest_prices
@@ -65,12 +65,13 @@ def ticks_with_rate(prices: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def rates_on_grid(rates: DataFrame, grid: Grid) -> DataFrame:
-    """Each market's `rate_value` at every `step` of `grid` at which it has one."""
+def rate_spans(rates: DataFrame, markets: DataFrame, grid: Grid) -> DataFrame:
+    """The spans of steps of `grid` in which each rate is in force, with the market's token."""
+    end_step = F.least("end_step", grid.step_reaching("effective_to"))
     return (
-        carry_forward(rates.select(*_VERSION), "market_id", "effective_from", grid)
-        .where(_outlasts("effective_to", grid.time_at("step")))
-        .select("market_id", "step", "rate_value")
+        held_spans(rates.select(*_VERSION), "market_id", "effective_from", grid)
+        .join(markets, "market_id")
+        .select("token_id", "market_id", "rate_value", "first_step", end_step.alias("end_step"))
     )
 
 
@@ -78,7 +79,7 @@ def past_snapshots(
     markets: DataFrame, rates: DataFrame, prices: DataFrame, grid: Grid
 ) -> DataFrame:
     """The profitable pairs at every instant of `grid`, from one pass over the history."""
-    state = _state_on_grid(markets, rates_on_grid(rates, grid), prices_on_grid(prices, grid))
+    state = _state_on_grid(rate_spans(rates, markets, grid), prices_on_grid(prices, grid))
     pairs = profitable_pairs(state, ["token_id", "step"])
     return pairs.withColumn("calculated_at", grid.time_at("step"))
 
@@ -95,7 +96,7 @@ def realized_returns(
     held = prices_on_grid(prices, grid).withColumn("exit", exit_price).dropna(subset="exit")
     payments = rates.groupBy("market_id", (grid.step_reaching("effective_to") - 1).alias("step"))
     state = (
-        _state_on_grid(markets, rates_on_grid(rates, grid), held)
+        _state_on_grid(rate_spans(rates, markets, grid), held)
         .join(payments.agg(F.sum("rate_value").alias("paid")), ["market_id", "step"], "left")
         .withColumn("paid", F.zeroifnull("paid"))
     )
@@ -116,9 +117,8 @@ def realized_returns(
     )
 
 
-def _state_on_grid(markets: DataFrame, grid_rates: DataFrame, grid_prices: DataFrame) -> DataFrame:
-    rated = grid_rates.join(markets.select("market_id", "token_id"), "market_id")
-    return rated.join(grid_prices, ["market_id", "step"])
+def _state_on_grid(spans: DataFrame, grid_prices: DataFrame) -> DataFrame:
+    return at_each_step(spans).join(grid_prices, ["market_id", "step"])
 
 
 def _outlasts(end: str, time: Column) -> Column:

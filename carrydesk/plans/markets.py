@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carrydesk.functions.clock import instant
 from carrydesk.operators.latest import latest_per_key
 from carrydesk.operators.lookup import Lookup
+from carrydesk.sources.catalog import NEWEST_PRICES
 from carrydesk.sources.tables import Tables
 
 
@@ -54,6 +55,11 @@ def newest_prices(prices: DataFrame) -> DataFrame:
     return latest_per_key(ticks, ["market_id"], "last_update")
 
 
+def current_prices(tables: Tables) -> DataFrame:
+    """The newest prices of `tables`. A store that keeps them as a table need not scan for them."""
+    return tables.read(NEWEST_PRICES) if tables.has(NEWEST_PRICES) else newest_prices(tables.prices)
+
+
 def quoted_markets(markets: DataFrame, current: DataFrame, newest: DataFrame) -> DataFrame:
     """The `markets` that have both a current rate and a newest price, with the two."""
     return markets.join(current, "market_id").join(newest, "market_id")
@@ -61,9 +67,8 @@ def quoted_markets(markets: DataFrame, current: DataFrame, newest: DataFrame) ->
 
 def labelled_state(tables: Tables) -> DataFrame:
     """The quoted markets of `tables` with their labels: the input of all pair scoring."""
-    return quoted_markets(
-        market_labels(tables), current_rates(tables.rates), newest_prices(tables.prices)
-    )
+    labels = market_labels(tables)
+    return quoted_markets(labels, current_rates(tables.rates), current_prices(tables))
 
 
 def coverage(

@@ -19,11 +19,11 @@ from carrydesk.functions.clock import HOUR, micros, micros_between, period_numbe
 from carrydesk.functions.exact import rounded_quotient, whole_units
 from carrydesk.functions.measures import change_pct
 from carrydesk.functions.robust import median_of_sorted
-from carrydesk.operators.grid import Grid
+from carrydesk.operators.grid import Grid, at_each_step
 from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.pairs import pairs_within
 from carrydesk.operators.timeline import Timeline
-from carrydesk.plans.as_of import rates_on_grid
+from carrydesk.plans.as_of import rate_spans
 from carrydesk.plans.markets import by_market
 from carrydesk.plans.rate_history import MEAN_RATE, RATE_PLACES
 from carrydesk.session import checkpoint, shuffle_partitions
@@ -42,40 +42,36 @@ _RANGE = (
 def funding_stability(markets: DataFrame, rates: DataFrame, grid: Grid) -> DataFrame:
     """Per pair: how often its funding spread on `grid` points each way, and how often it turns.
 
-    The rates are shuffled once, by token. The far more numerous pair-instants then never leave
-    their task; a token has at most `len(grid)` of them for every two exchanges.
+    The rates are shuffled once, by token, and the far more numerous pairs never leave their task.
+    A pair gets a row only where one of its rates begins, weighted by the steps that both last.
     """
-    legs = (
-        rates_on_grid(rates, grid)
-        .join(markets, "market_id")
-        .select(
-            "token_id",
-            "step",
-            "market_id",
-            whole_units(F.col("rate_value"), RATE_PLACES).alias("rate"),
-        )
+    spans = (
+        rate_spans(rates, markets, grid)
+        .withColumn("rate_value", whole_units(F.col("rate_value"), RATE_PLACES))
         .repartition(shuffle_partitions(rates.sparkSession), "token_id")
     )
     pair = ["token_id", "market1_id", "market2_id"]
-    spread = F.col("spread")
+    spread, steps = F.col("spread"), F.col("steps")
     # Zero spreads are ordered apart from the others, so that they interrupt nothing.
     before = F.lag(spread).over(Window.partitionBy(*pair, spread == 0).orderBy("step"))
-    mean = rounded_quotient(F.sum(spread), F.count("*") * 10**RATE_PLACES, 10)
+    mean = rounded_quotient(F.sum(spread * steps), F.sum(steps) * 10**RATE_PLACES, 10)
     return (
-        pairs_within(legs, ["token_id", "step"], "market_id")
+        pairs_within(at_each_step(spans), ["token_id", "step"], "market_id")
+        .where(F.greatest("leg1.first_step", "leg2.first_step") == F.col("step"))
         .select(
             "token_id",
             "step",
             F.col("leg1.market_id").alias("market1_id"),
             F.col("leg2.market_id").alias("market2_id"),
-            (F.col("leg2.rate") - F.col("leg1.rate")).alias("spread"),
+            (F.col("leg2.rate_value") - F.col("leg1.rate_value")).alias("spread"),
+            (F.least("leg1.end_step", "leg2.end_step") - F.col("step")).alias("steps"),
         )
         .withColumn("is_flip", before * spread < 0)
         .groupBy(*pair)
         .agg(
-            F.count("*").alias("hour_count"),
-            F.count_if(spread > 0).alias("positive_count"),
-            F.count_if(spread < 0).alias("negative_count"),
+            F.sum(steps).alias("hour_count"),
+            F.sum(F.when(spread > 0, steps).otherwise(0)).alias("positive_count"),
+            F.sum(F.when(spread < 0, steps).otherwise(0)).alias("negative_count"),
             mean.cast(MEAN_RATE).alias("mean_spread"),
             F.count_if("is_flip").alias("flip_count"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carrydesk.jobs import publish
 from carrydesk.plans import reports
-from carrydesk.plans.markets import current_rates, labelled_state, market_labels, newest_prices
+from carrydesk.plans.markets import current_prices, current_rates, labelled_state, market_labels
 from carrydesk.session import fresh_folder
 from carrydesk.sources.store import open_tables
 
@@ -39,7 +39,7 @@ def current_funding_rates(spark: SparkSession, folder: str) -> DataFrame:
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's newest price by tick time, so that a late old tick never counts."""
     tables = open_tables(spark, folder)
-    return reports.price_report(market_labels(tables), newest_prices(tables.prices))
+    return reports.price_report(market_labels(tables), current_prices(tables))
 
 
 def funding_spread_pairs(
@@ -54,7 +54,7 @@ def funding_spread_pairs(
 def price_spread_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """How far a token's newest prices lie apart on every two exchanges, widest first."""
     tables = open_tables(spark, folder)
-    return reports.price_spread_report(market_labels(tables), newest_prices(tables.prices))
+    return reports.price_spread_report(market_labels(tables), current_prices(tables))
 
 
 def market_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrydesk.plans import screening
 from carrydesk.plans.markets import (
+    current_prices,
     current_rates,
     labelled_state,
     market_labels,
-    newest_prices,
     quoted_markets,
     token_symbols,
 )
@@ -39,7 +39,7 @@ def fee_and_age_scenarios(
     """How many of each token's pairs still earn under assumed fees and limits on price age."""
     tables = open_tables(spark, folder)
     markets = tables.markets.join(token_symbols(tables.tokens), "token_id")
-    state = quoted_markets(markets, current_rates(tables.rates), newest_prices(tables.prices))
+    state = quoted_markets(markets, current_rates(tables.rates), current_prices(tables))
     return screening.scenario_outcomes(state, scenarios, as_of)
 
 

@@ -7,6 +7,7 @@ import posixpath
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrydesk.session import fresh_folder, shuffle_partitions
 from carrydesk.sources.files import Files
@@ -43,7 +44,9 @@ def replay_in_line_order(export: Export, feed: Table, triggers: int) -> DataFram
     spark = export.spark
     folder = fresh_folder(spark, feed.name)
     file_count = max(triggers, shuffle_partitions(spark))
-    export.read(feed).repartitionByRange(file_count, "line_id").write.parquet(folder)
+    # The second key lets the copies of a much repeated line spread over neighbouring files.
+    lines = export.read(feed).withColumn("origin", F.spark_partition_id())
+    lines.repartitionByRange(file_count, "line_id", "origin").drop("origin").write.parquet(folder)
 
     files = Files(spark, folder)
     names = files.names(folder)

@@ -25,6 +25,10 @@ class Tables(ABC):
     def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """The rows of `table`, or only those on the given UTC days, counted from 1970."""
 
+    def has(self, table: Table) -> bool:
+        """Whether `table` is kept here. The six stored tables always are."""
+        return table in catalog.STORED_TABLES
+
     def catch_up(self) -> Self:
         """These tables as they are now, for readers that outlive a change to them."""
         return self

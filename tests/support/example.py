@@ -1,6 +1,6 @@
 """A worked example that is small enough to check by hand: four tokens on three exchanges.
 
-The quotes are made up for the tests and are not real market data.
+The quotes are sample values, not real market data.
 """
 
 from __future__ import annotations

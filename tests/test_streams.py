@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from decimal import Decimal
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from carrydesk.queries.workspace import DIMENSIONS
 from carrydesk.sources.arrivals import feed_stream, replay_in_line_order
 from carrydesk.sources.catalog import PRICE_FEED, PRICES, RATE_FEED, RATES
 from carrydesk.sources.store import Store
+from carrydesk.sources.tables import Export
 from carrydesk.streaming import ingest, monitors, ticks, triggers
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import write_rows
+from tests.support.tables import write_folder, write_rows
 
 MIDNIGHT = utc("2024-02-02")
 
@@ -149,17 +151,27 @@ def test_an_alert_can_span_triggers_and_midnight(awkward, store, deliver):
     assert sorted(prices) == [100, 103]
 
 
-def test_a_replay_delivers_rising_ranges_of_lines(awkward, store):
+def replayed_line_ids(export, store):
     seen = []
-    lines = replay_in_line_order(awkward, PRICE_FEED, 4)
 
     def note(_, arrived):
-        seen.append(tuples(arrived, "line_id"))
+        seen.append(sorted(tuples(arrived, "line_id")))
 
+    lines = replay_in_line_order(export, PRICE_FEED, 4)
     triggers.start(store, "note", lines, note).awaitTermination()
+    return seen
+
+
+def test_a_replay_delivers_the_whole_feed_in_line_order(awkward, store):
+    seen = replayed_line_ids(awkward, store)
     assert len(seen) == 4
-    assert sum(map(len, seen)) == awkward.read(PRICE_FEED).count()
-    assert all(max(earlier) < min(later) for earlier, later in zip(seen, seen[1:]))
+    assert list(chain(*seen)) == sorted(tuples(awkward.read(PRICE_FEED), "line_id"))
+
+
+def test_a_replay_spreads_the_copies_of_one_line(spark, store, tmp_path):
+    copies = {PRICE_FEED: [price_line(1, "ORVANTH", 0)] * 400}
+    export = Export(spark, write_folder(tmp_path / "copies", copies, files_per_table=8))
+    assert max(map(len, replayed_line_ids(export, store))) < 400
 
 
 def test_a_running_stream_picks_up_new_files(awkward, store, deliver, tmp_path):

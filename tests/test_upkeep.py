@@ -16,7 +16,7 @@ from carrydesk.jobs.loads import load_feed
 from carrydesk.jobs.publish import publish_reports, read_report
 from carrydesk.plans.audits import declared_rule_violations
 from carrydesk.plans.inventory import control_totals
-from carrydesk.plans.markets import newest_prices
+from carrydesk.plans.markets import current_prices, newest_prices
 from carrydesk.plans.rate_history import compacted
 from carrydesk.queries import upkeep_sql
 from carrydesk.sources import catalog
@@ -155,6 +155,7 @@ def test_prices_merged_in_pieces_out_of_order_give_the_same_newest(awkward, awkw
         history.merge_price_feed(awkward_store, piece)
     expected = run_sql(awkward.location, upkeep_sql.UPSERT_LATEST_PRICES).drop_columns("outcome")
     assert_same_rows(awkward_store.read(catalog.NEWEST_PRICES), expected)
+    assert_same_rows(current_prices(awkward_store), expected)
 
 
 def test_compacting_again_joins_nothing(awkward_store):
