@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carrydesk import queries
@@ -53,13 +54,17 @@ def available_queries() -> dict[str, Query]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the job was refused and changed nothing."""
+    """Run one command. The exit status is 1 if it was refused or its input is missing."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("carrydesk").setLevel(logging.INFO)
+    store = Store(SparkSession.getActiveSession() or build_session(), args.store)
+    if store.version == 0 and args.run not in _NEED_NO_STORE:
+        log.error("there is no store at %s; make one with reset, import or rebuild", args.store)
+        return 1
     try:
-        args.run(Store(SparkSession.getActiveSession() or build_session(), args.store), args)
-    except CarrydeskError as refusal:
+        args.run(store, args)
+    except (CarrydeskError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -232,6 +237,9 @@ _COMMANDS = {
     "watch": (_watch, ["input", "output", "view", "--every"]),
 }
 
+# These create the store, or can read a folder of exports in its place.
+_NEED_NO_STORE = (_reset, _import, _rebuild, _publish, _query, _sql, _watch)
+
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("carrydesk", description="Compare perpetual futures across exchanges.")

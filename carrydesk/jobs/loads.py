@@ -113,5 +113,6 @@ def generate_markets(
 
 def refuse_if_any(violations: DataFrame) -> None:
     """Raise, with a few examples, if there are `violations`."""
-    if examples := violations.take(_EXAMPLES_IN_ERROR):
-        raise RuleViolation(f"nothing was written: {[row.asDict() for row in examples]}")
+    described = violations.select(F.to_json(F.struct("*")))
+    if examples := [text for (text,) in described.take(_EXAMPLES_IN_ERROR)]:
+        raise RuleViolation("\n".join(["nothing was written, because of rows like:", *examples]))

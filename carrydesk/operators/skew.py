@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from carrydesk.session import shuffle_partitions, task_rows
 
-# A slice is a task-sized share of a table. Slices grow with the table so that there are about
-# this many per shuffle partition at most. Whatever is kept per slice, or per key that fills one,
-# is therefore bounded by the shuffle width and safe to broadcast.
+# A slice is a task-sized share of a table. Slices grow with the table rather than multiply, so
+# whatever is kept per slice, or per key that fills one, has a fixed bound and can be broadcast.
 SLICES_PER_PARTITION = 4
+MAX_SLICES = 200_000
 PROBES_PER_SLICE = 64
 
 
@@ -29,7 +29,8 @@ def probe(rows: DataFrame) -> Probes | None:
     """
     spark = rows.sparkSession
     total = rows.count()
-    slice_rows = max(task_rows(spark), total // (SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    slice_rows = max(task_rows(spark), total // slice_count)
     if total <= slice_rows:
         return None
     per_slice = min(PROBES_PER_SLICE, slice_rows)

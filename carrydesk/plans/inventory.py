@@ -9,13 +9,13 @@ from carrydesk.plans.audits import by_table
 from carrydesk.sources.catalog import OPPORTUNITIES, PRICES, RATES, STORED_TABLES
 from carrydesk.sources.literals import literal_table
 from carrydesk.sources.schema import Table
-from carrydesk.sources.store import Snapshot
+from carrydesk.sources.store import StoreView
 from carrydesk.sources.tables import Tables
 
 _TOTALLED_COLUMNS = {RATES: "rate_value", PRICES: "price", OPPORTUNITIES: "expected_profit_pct"}
 
 
-def column_inventory(store: Snapshot) -> DataFrame:
+def column_inventory(store: StoreView) -> DataFrame:
     """Every column that the store has on record for its six tables, and each table's size."""
     columns = literal_table(
         store.spark,

@@ -56,7 +56,7 @@ class Listing:
     upserts: list[list[str]] = field(default_factory=list)
 
 
-class Snapshot(Tables):
+class StoreView(Tables):
     """The tables of a store as of one commit.
 
     `marks` are small values committed along with the rows, such as the last id handed out or
@@ -131,7 +131,7 @@ class Snapshot(Tables):
             self.version = version
 
 
-class Draft(Snapshot):
+class Draft(StoreView):
     """Changes that are not committed yet. Reading a draft shows them."""
 
     def create(self, table: Table) -> None:
@@ -199,7 +199,7 @@ class Draft(Snapshot):
         return [f"{folder}/{name}" for name in self._files.names(path)] if partition else [folder]
 
 
-class Store(Snapshot):
+class Store(StoreView):
     """A store opened at its newest commit. It is meant for one writer at a time."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:

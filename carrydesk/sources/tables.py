@@ -36,7 +36,8 @@ class Tables(ABC):
     def create_views(self) -> None:
         """Make the six tables available to `spark.sql`, by their names in plural and singular."""
         for table in catalog.STORED_TABLES:
-            for name in (table.name, table.name.removesuffix("s")):
+            singular = table.name.replace("ies", "y").removesuffix("s")
+            for name in (table.name, singular):
                 self.read(table).createOrReplaceTempView(name)
 
     @property

@@ -87,16 +87,23 @@ def refresh_continuously(
 
 def _take_in_and_snapshot(draft: Draft, lines: DataFrame) -> None:
     take_in(draft, lines.where("is_rate"), lines.where("not is_rate"))
-    at = _snapshot_time(lines, draft.marks.get(_LAST_SNAPSHOT))
+    at = _snapshot_time(draft, lines)
     append_snapshot(draft, at)
     draft.marks[_LAST_SNAPSHOT] = at.isoformat()
 
 
-def _snapshot_time(lines: DataFrame, last_snapshot: str | None) -> datetime:
-    candidates = [] if last_snapshot is None else [utc(last_snapshot) + MICROSECOND]
-    if (arrival := lines.agg(F.unix_micros(F.max("loaded_at"))).first()[0]) is not None:
-        candidates.append(EPOCH + arrival * MICROSECOND)
-    return max(candidates, default=now())
+def _snapshot_time(draft: Draft, lines: DataFrame) -> datetime:
+    if _LAST_SNAPSHOT in draft.marks:
+        last_run = utc(draft.marks[_LAST_SNAPSHOT])
+    else:
+        last_run = _latest(draft.opportunities, "calculated_at")
+    candidates = (last_run and last_run + MICROSECOND, _latest(lines, "loaded_at"))
+    return max(filter(None, candidates), default=now())
+
+
+def _latest(rows: DataFrame, time: str) -> datetime | None:
+    moment = rows.agg(F.unix_micros(F.max(time))).first()[0]
+    return None if moment is None else EPOCH + moment * MICROSECOND
 
 
 def last_snapshot(store: Store) -> DataFrame:

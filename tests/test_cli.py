@@ -53,3 +53,18 @@ def test_keeping_an_imported_store(awkward, store):
 def test_a_refused_job_exits_with_status_one(awkward_store):
     command = ["refresh", awkward_store.location, "--at", "2024-02-01T05:45+05:45"]
     assert [main(command), main(command)] == [0, 1]
+
+
+def test_a_mistyped_location_creates_no_store(store):
+    assert main(["refresh", store.location]) == 1
+    assert store.catch_up().version == 0
+
+
+def test_missing_input_is_reported_without_a_traceback(awkward_store, tmp_path, caplog):
+    assert main(["load", awkward_store.location, str(tmp_path / "nowhere"), "price_feed"]) == 1
+    assert "nowhere/price_feed.parquet" in caplog.text
+
+
+def test_every_table_has_a_singular_view(awkward):
+    names = "exchange token market funding_rate market_price arbitrage_opportunity".split()
+    run(("sql", awkward.location, " union ".join(f"select count(*) from {name}" for name in names)))

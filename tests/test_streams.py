@@ -10,7 +10,8 @@ from itertools import chain
 import pytest
 from pyspark.sql import functions as F
 
-from carrydesk.functions.clock import MINUTE, utc
+from carrydesk.functions.clock import MICROSECOND, MINUTE, utc
+from carrydesk.jobs.refresh import refresh
 from carrydesk.queries import streams_sql
 from carrydesk.queries.workspace import DIMENSIONS
 from carrydesk.sources.arrivals import feed_stream, replay_in_line_order
@@ -132,6 +133,14 @@ def test_every_trigger_appends_one_snapshot_even_if_replayed(awkward, awkward_st
     assert_same_rows(ingest.last_snapshot(awkward_store).select(expected.column_names), expected)
 
 
+def test_a_snapshot_never_takes_the_instant_of_a_stored_run(awkward_store, deliver):
+    refresh(awkward_store, MIDNIGHT)
+    feeds = deliver(RATE_FEED, []), deliver(PRICE_FEED, [price_line(1, "ORVANTH", 0)])
+    ingest.refresh_continuously(*feeds, awkward_store).awaitTermination()
+    stamps = tuples(ingest.last_snapshot(awkward_store), "calculated_at")
+    assert set(stamps) == {(MIDNIGHT + MICROSECOND,)}
+
+
 def test_a_late_tick_joins_two_sessions(awkward, store, deliver):
     early = [price_line(line, "ORVANTH", minutes) for line, minutes in enumerate((-30, 30, 61))]
     late = [price_line(4, "ORVANTH", 0), price_line(5, "ORVANTH", 30)]
