@@ -6,13 +6,12 @@ and a rejected row holds nothing: of (A, x), (A, y), (B, y) the first and third
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.numbering import number_rows
@@ -82,17 +81,19 @@ def _unblocked(pending: DataFrame, winners: DataFrame, claims: Sequence[str]) ->
 
 
 def _walk(rows: DataFrame, claims: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Settle each scope in one task. Callers have checked that it fits."""
-    result_schema = to_arrow_schema(rows.schema)
-
-    def accept_in_order(scope: pa.Table) -> pa.Table:
-        scope = scope.sort_by([(name, "ascending") for name in order])
-        held: set[object] = set()
-        is_accepted = []
-        for wanted in zip(*(scope[name].to_pylist() for name in claims)):
-            is_accepted.append(held.isdisjoint(wanted))
-            if is_accepted[-1]:
-                held.update(wanted)
-        return scope.filter(pa.array(is_accepted)).cast(result_schema)
-
-    return rows.groupBy("_scope").applyInArrow(accept_in_order, rows.schema)
+    """Settle each scope row by row within one task. Callers have checked that it fits."""
+
+    def accept_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_scope, held = None, set()
+        for batch in batches:
+            is_accepted = []
+            for scope, *wanted in zip(*(batch[name].to_pylist() for name in ("_scope", *claims))):
+                if scope != current_scope:
+                    current_scope, held = scope, set()
+                is_accepted.append(held.isdisjoint(wanted))
+                if is_accepted[-1]:
+                    held.update(wanted)
+            yield batch.filter(pa.array(is_accepted))
+
+    in_order = rows.repartition("_scope").sortWithinPartitions("_scope", *order)
+    return in_order.mapInArrow(accept_in_order, rows.schema)
