@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrydesk.functions.clock import FIRST_INSTANT, MICROSECOND, day_number
 from carrydesk.jobs.ids import extent_of, ids_by_line
 from carrydesk.plans import price_history, rate_history
 from carrydesk.plans.feeds import market_directory, rate_observations, usable_ticks
@@ -77,5 +78,6 @@ def compact_rates(store: Store) -> DataFrame:
 
 def thin_prices(store: Store, cutoff: datetime) -> None:
     """Keep one tick per market and hour before `cutoff`. No market's newest price changes."""
+    old_days = range(day_number(FIRST_INSTANT), day_number(cutoff - MICROSECOND) + 1)
     with store.transaction() as draft:
-        draft.replace(PRICES, price_history.thinned(draft.read_traced(PRICES), cutoff))
+        draft.rewrite(PRICES, old_days, partial(price_history.thinned, cutoff=cutoff))

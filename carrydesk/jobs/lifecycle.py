@@ -70,6 +70,6 @@ def delist(store: Store, requests: DataFrame) -> DataFrame:
 
 
 def compact(store: Store, table: Table) -> None:
-    """Rewrite a table that many small appends or upserts have scattered. No row changes."""
+    """Rewrite what many small appends or upserts have scattered. No row changes."""
     with store.transaction() as draft:
-        draft.replace(table, draft.read_traced(table))
+        draft.compact(table)

@@ -7,6 +7,7 @@ token's markets did lately. All values are daily percentages, so that intervals
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +22,8 @@ from carrydesk.operators.timeline import previous, running_sum
 from carrydesk.plans.rate_history import versions_in_order
 from carrydesk.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 # How many hours back each of the token's levels reaches.
 TOKEN_LEVELS = {"token_lately": 4, "token_today": 8, "token_usually": 168}
 ANCHORS = ("second_last", "recent_median", "long_run_mean", *TOKEN_LEVELS)
@@ -108,6 +111,7 @@ def _fit_change(training: DataFrame) -> Column:
     """
     change = F.lit(0.0)
     if training.count() < MIN_TRAINING_ROWS:
+        log.warning("too few rates to learn from; forecasting that each stays as it is")
         return change
     pulls = [F.col(anchor) - F.col("last") for anchor in ANCHORS]
     label = F.col("daily") - F.col("last")
@@ -121,4 +125,5 @@ def _fit_change(training: DataFrame) -> Column:
         fit = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(weighted)
         change = sum(pull * float(share) for pull, share in zip(pulls, fit.coefficients))
         weight = 1 / F.greatest(F.abs(label - change), F.lit(_SMALLEST_ERROR_PCT))
+    log.info("pull towards each anchor: %s", dict(zip(ANCHORS, fit.coefficients.tolist())))
     return change

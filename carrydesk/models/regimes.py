@@ -7,6 +7,7 @@ trained by alternately finding each token's likeliest regimes and re-estimating
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import timedelta
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from carrydesk.models.kmeans import learn_centres
 from carrydesk.plans.markets import by_market
 from carrydesk.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 REGIME_COUNT = 3
 TRAINING_PASSES = 2
 
@@ -56,6 +59,7 @@ def funding_regimes(markets: DataFrame, rates: DataFrame, period: timedelta) ->
     model = RegimeModel([level for (level,) in centres] or [0.0], switch_cost=0.0)
     for _ in range(TRAINING_PASSES):
         model = _reestimated(model, _decoded(series, model))
+    log.info("learned %s", model)
     return _stretches(_decoded(series, model), model, period)
 
 

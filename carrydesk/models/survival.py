@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,8 @@ from carrydesk.operators.timeline import Timeline, following, previous, running_
 from carrydesk.plans.archive import PAIR, numbered_runs
 from carrydesk.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 # Added to a percentage before its logarithm is taken, since it may be zero.
 _SMALLEST_PCT = 0.001
 
@@ -43,6 +47,7 @@ def survival_odds(opportunities: DataFrame, held_out_runs: int) -> DataFrame:
         scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(scored)
         probability = vector_to_array(F.col("probability"))[1]
     else:
+        log.warning("%d of %d earlier pairs survived, which teaches nothing", survivors, total)
         probability = F.lit((survivors + 1) / (total + 2))
     return scored.select(
         "arbitrage_id", "calculated_at", "survived", probability.alias("probability")

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
@@ -33,7 +34,7 @@ from carrydesk.sources.literals import literal_table
 from carrydesk.sources.schema import Table
 from carrydesk.sources.tables import Export, Tables, on_days
 
-# Reads merge pending upserts on the fly; beyond this many the table is rewritten instead.
+# Reads merge pending upserts on the fly; beyond this many they are folded into the table.
 MAX_PENDING_UPSERTS = 32
 
 _TRACED_TABLES = (*FEED_TARGETS.values(), NEWEST_PRICES)
@@ -173,7 +174,7 @@ class Draft(StoreView):
         if not (listing.exports or listing.folders or listing.upserts):
             return self.append(table, rows)
         if len(listing.upserts) >= MAX_PENDING_UPSERTS:
-            self.replace(table, self.read_traced(table))
+            self.compact(table)
             listing = self.listings[table.name]
 
         changes = rows.withColumn("_removed", F.lit(False))
@@ -185,6 +186,30 @@ class Draft(StoreView):
         written = self._scan(table, listing.upserts[-1], _upsert_schema(table))
         return written.where(~F.col("_removed")).drop("_removed", "_serial")
 
+    def rewrite(
+        self, table: Table, days: Container[int], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of `days` by `change` of them, and leave other days' files alone.
+
+        `change` also gets the days with pending upserts, and gets every row if the table is not
+        kept in folders by day. It must not move a row to another day.
+        """
+        listing = self._listing(table)
+        touched, kept = None, []
+        if table.day_of and not listing.exports:
+            touched = {day for day in map(_day, listing.folders) if day in days}
+            touched.update(map(_day, chain(*listing.upserts)))
+            kept = [folder for folder in listing.folders if _day(folder) not in touched]
+        self.replace(table, change(self.read_traced(table, touched)))
+        self.listings[table.name].folders += kept
+
+    def compact(self, table: Table) -> None:
+        """Fold pending upserts in, and gather the rows of each scattered day in few files."""
+        writes = Counter(map(_day, self._listing(table).folders) if table.day_of else ())
+        scattered = {day for day, count in writes.items() if count > 1}
+        order = [table.day_of or table.id_column, *(table.row_key or [table.id_column])]
+        self.rewrite(table, scattered, lambda rows: rows.repartitionByRange(*order))
+
     def _write(self, table: Table, rows: DataFrame, schema: StructType) -> list[str]:
         """Write `rows` to a new place, and return its folders: one for each partition."""
         if "line_id" in schema.names and "line_id" not in rows.columns:
@@ -266,9 +291,13 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return store if store.version else Export(spark, location)
 
 
+def _day(folder: str) -> int:
+    return int(folder.rpartition("day=")[2])
+
+
 def _of_days(folders: Iterable[str], days: Collection[int] | None) -> list[str]:
     """The folders of `days`. Those of other days are then not even listed, however many."""
-    return [path for path in folders if days is None or int(path.rpartition("=")[2]) in days]
+    return [folder for folder in folders if days is None or _day(folder) in days]
 
 
 def _empty_listing(table: Table) -> Listing:

@@ -43,6 +43,7 @@ PRICE_BARS = Table(
         Field("tick_count", WHOLE),
     ),
     row_key=("market_id", "window_start"),
+    day_of="window_start",
 )
 
 QUOTE_SESSIONS = Table(

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from carrydesk.errors import ConcurrentCommit, SchemaMismatch
-from carrydesk.functions.clock import FIRST_INSTANT, LAST_INSTANT, day_number, utc
+from carrydesk.functions.clock import DAY, EPOCH, FIRST_INSTANT, LAST_INSTANT, day_number, utc
 from carrydesk.jobs.lifecycle import compact
 from carrydesk.session import fresh_folder, shared_folder
 from carrydesk.sources import store as store_module
@@ -15,7 +15,7 @@ from carrydesk.sources.catalog import PRICES, TEXT, WHOLE
 from carrydesk.sources.literals import literal_table
 from carrydesk.sources.schema import Field, Table
 from carrydesk.sources.store import Store
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.stops import stopped_at_commit
 
 NOTES = Table("notes", (Field("key", WHOLE), Field("text", TEXT)), row_key=("key",))
@@ -104,6 +104,24 @@ def test_extreme_values_survive_and_are_found_by_their_day(store):
         assert tuples(store.read(PRICES, [day_number(row[-1])])) == [row]
 
 
+def test_compacting_rewrites_only_scattered_and_changed_days(store):
+    def ticks(market, price, *days):
+        rows = [(10 * market + day, market, Decimal(price), EPOCH + day * DAY) for day in days]
+        return literal_table(store.spark, rows, PRICES.schema)
+
+    with store.transaction() as draft:
+        draft.append(PRICES, ticks(1, 5, 0, 1, 2))
+        draft.append(PRICES, ticks(2, 6, 1))
+        draft.upsert(PRICES, ticks(1, 7, 2))
+    rows, (quiet_day, *_) = store.prices, store.listings[PRICES.name].folders
+
+    compact(store, PRICES)
+    listing = store.listings[PRICES.name]
+    assert_same_rows(store.prices, rows)
+    assert quiet_day in listing.folders
+    assert (len(listing.folders), listing.upserts) == (3, [])
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert fresh_folder(spark, "store").startswith(spark.conf.get("spark.checkpoint.dir"))
 

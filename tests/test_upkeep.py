@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carrydesk.errors import RuleViolation, SchemaMismatch
-from carrydesk.functions.clock import HOUR, utc
+from carrydesk.functions.clock import HOUR, day_number, utc
 from carrydesk.jobs import history, lifecycle
 from carrydesk.jobs.loads import load_feed
 from carrydesk.jobs.publish import publish_reports, read_report
@@ -18,7 +18,7 @@ from carrydesk.plans.audits import declared_rule_violations
 from carrydesk.plans.inventory import control_totals
 from carrydesk.plans.markets import current_prices, newest_prices
 from carrydesk.plans.rate_history import compacted
-from carrydesk.queries import upkeep_sql
+from carrydesk.queries import defaults, upkeep_sql
 from carrydesk.sources import catalog
 from carrydesk.sources.catalog import DELISTINGS, PRICE_FEED, RATE_FEED, RATES, STORED_TABLES
 from carrydesk.sources.literals import literal_table
@@ -177,6 +177,15 @@ def test_thinning_keeps_the_newest_prices_and_survives_a_stop(awkward, awkward_s
     assert_same_rows(newest_prices(once), newest_prices(awkward.prices))
 
 
+def test_thinning_leaves_the_files_of_recent_days_alone(awkward, awkward_store):
+    lifecycle.compact(awkward_store, catalog.PRICES)
+    recent = [day_number(defaults.THIN_BEFORE)]
+    files = awkward_store.read(catalog.PRICES, recent).inputFiles()
+    history.thin_prices(awkward_store, defaults.THIN_BEFORE)
+    assert set(awkward_store.read(catalog.PRICES, recent).inputFiles()) == set(files)
+    assert_same_rows(awkward_store.prices, run_sql(awkward.location, upkeep_sql.THIN_PRICE_HISTORY))
+
+
 REPORT_ORDERS = {
     "market_catalog": lambda row: (row["token"], row["exchange"]),
     "current_funding_rates": lambda row: (row["token"], -row["rate_value"]),
