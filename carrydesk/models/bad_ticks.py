@@ -1,24 +1,27 @@
 """Ticks that look like feed errors rather than real moves.
 
 A tick has three witnesses: the tick before it, the tick after it, and the token's price on other
-exchanges in the same hour. A real move is borne out by at least two of them and an error is not,
-so their median is what the price should have been. How far a market's ticks normally stray from
-that is learned for each market, and a tick is scored in multiples of it.
+exchanges in the same hour. A real move is borne out by at least two of them and a lone error is
+not, so their median is what the price should have been. In a run of errors the neighbours are
+wrong too, but then the tick lies far outside everything that the other exchanges quoted.
+
+How far a market's ticks normally miss is learned for each market, and a tick is scored in
+multiples of that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrydesk.functions.clock import HOUR, MINUTE, micros, micros_between, period_number
+from carrydesk.functions.clock import HOUR, MINUTE, micros, micros_between, period_start
 from carrydesk.functions.robust import median_of_sorted, median_of_three
 from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.timeline import Timeline, following, previous
-from carrydesk.plans.price_history import hourly_closes, log_return
+from carrydesk.plans.price_history import bars, log_return
 from carrydesk.session import checkpoint
 
-# The share of a market's ticks that stray no further than what counts as normal for it.
+# The share of a market's ticks that miss by no more than what counts as normal for it.
 NORMAL_QUANTILE = 0.8
 # A market with few ticks leans on the typical market as if that had lent it this many.
 PRIOR_TICKS = 20
@@ -26,72 +29,101 @@ PRIOR_TICKS = 20
 SMALLEST_NORMAL_MOVE = 0.001
 # The time in which a price wanders about as far as the noise of a single tick.
 WANDER_TIME = 30 * MINUTE
+# Other exchanges may have quoted before or after a real move, so a miss of theirs counts less.
+ELSEWHERE_WEIGHT = 0.1
+
 _PRICE_STEP = 1e-8
 _SKETCH_ACCURACY = 200
 
 
 def score_ticks(markets: DataFrame, prices: DataFrame, threshold: float) -> DataFrame:
     """Every tick with its `expected_price`, its `score`, and whether that exceeds `threshold`."""
-    judged = checkpoint(_with_expected_price(markets, prices))
-    score = F.col("miss") / F.col("normal_move")
-    return _normal_moves(judged).join(judged).select(
-        *prices.columns,
-        "expected_price",
-        "normal_move",
-        score.alias("score"),
-        (score > threshold).alias("is_bad"),
+    judged = checkpoint(
+        _with_neighbours(prices)
+        .withColumn("hour", period_start("last_update", HOUR))
+        .join(_prices_elsewhere(markets, prices), ["market_id", "hour"], "left")
+        .withColumn("verdict", F.greatest(_as_lone_error(), _as_part_of_run()))
+        .select(*prices.columns, "verdict.*")
+    )
+    scored = _normal_moves(judged).join(judged).withColumn("score", F.expr("miss / normal_move"))
+    return scored.select(*prices.columns, "expected_price", "normal_move", "score").withColumn(
+        "is_bad", F.col("score") > threshold
     )
 
 
-def _with_expected_price(markets: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add `expected_price`, and `miss`: the relative distance from it that is not explained."""
-    own = F.col("price").cast("double")
-    neighbours = (
-        Timeline.of(prices, ["market_id"], "last_update")
-        .add(
-            before=previous(own),
-            after=following(own),
-            time_before=previous("last_update"),
-            time_after=following("last_update"),
-        )
-        .add(second_before=previous("before"), second_after=following("after"))
-    )
-    # At either end of a history the next tick inwards stands in. Failing that, and where no
-    # other exchange quotes, the tick is its own witness.
-    expected = median_of_three(
-        F.coalesce("before", "second_after", own),
-        F.coalesce("after", "second_before", own),
-        F.coalesce("elsewhere", own),
+def _with_neighbours(prices: DataFrame) -> DataFrame:
+    """Add the prices `own`, `before` and `after`, and the `silence` to the nearer neighbour.
+
+    At either end of a history the second tick inwards stands in, and failing that the tick itself.
+    """
+    ticks = prices.withColumn("own", F.col("price").cast("double"))
+    timeline = Timeline.of(ticks, ["market_id"], "last_update").add(
+        before=previous("own"),
+        after=following("own"),
+        time_before=previous("last_update"),
+        time_after=following("last_update"),
     )
-    # Prices wander with the square root of time, so a tick far from its neighbours may stray more.
+    timeline = timeline.add(second_before=previous("before"), second_after=following("after"))
     silence = F.least(
         micros_between("time_before", "last_update"), micros_between("last_update", "time_after")
     )
-    wander = F.sqrt(1 + F.zeroifnull(silence) / micros(WANDER_TIME))
-    last_digit = _PRICE_STEP / F.least(own, expected)
-    miss = F.greatest(F.abs(log_return(expected, own)) - F.log1p(last_digit), F.lit(0.0)) / wander
-    return (
-        neighbours.rows.withColumn("hour", period_number("last_update", HOUR))
-        .join(_prices_elsewhere(markets, prices), ["market_id", "hour"], "left")
-        .select(*prices.columns, expected.alias("expected_price"), miss.alias("miss"))
+    return timeline.rows.withColumns(
+        {
+            "before": F.coalesce("before", "second_after", "own"),
+            "after": F.coalesce("after", "second_before", "own"),
+            "silence": F.zeroifnull(silence),
+        }
     )
 
 
 def _prices_elsewhere(markets: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each market and hour, the median close of its token's other markets."""
-    quote = F.struct(F.col("close").cast("double").alias("close"), "market_id")
-    quotes = F.collect_list(quote).over(Window.partitionBy("token_id", "hour"))
-    others = F.filter("quotes", lambda other: other["market_id"] != F.col("market_id"))
+    """For each market and hour, the median close of its token's other markets, and their range.
+
+    The range is given only for two or more, since a single other market may be the wrong one.
+    """
+    bar = F.struct("market_id", "close_price", "low_price", "high_price")
+    all_bars = F.collect_list(bar).over(Window.partitionBy("token_id", "hour"))
+    others = F.filter("bars", lambda other: other["market_id"] != F.col("market_id"))
+    are_several = F.size("others") >= 2
     return (
-        hourly_closes(prices)
+        bars(prices.withColumn("price", F.col("price").cast("double")), HOUR, "hour")
         .join(markets, "market_id")
-        .withColumn("quotes", quotes)
-        .where(F.size("quotes") > 1)
-        .withColumn("closes", F.sort_array(others["close"]))
-        .select("market_id", "hour", median_of_sorted(F.col("closes")).alias("elsewhere"))
+        .withColumn("bars", all_bars)
+        .where(F.size("bars") > 1)
+        .withColumn("others", others)
+        .select(
+            "market_id",
+            "hour",
+            median_of_sorted(F.sort_array("others.close_price")).alias("elsewhere"),
+            F.when(are_several, F.array_min("others.low_price")).alias("lowest_elsewhere"),
+            F.when(are_several, F.array_max("others.high_price")).alias("highest_elsewhere"),
+        )
     )
 
 
+def _as_lone_error() -> Column:
+    """Prices wander with the square root of time, so a tick after a silence may miss by more."""
+    expected = median_of_three(F.col("before"), F.col("after"), F.coalesce("elsewhere", "own"))
+    wander = F.sqrt(1 + F.col("silence") / micros(WANDER_TIME))
+    return _verdict(_distance_to(expected) / wander, expected)
+
+
+def _as_part_of_run() -> Column:
+    nearest = F.least(F.greatest("own", "lowest_elsewhere"), "highest_elsewhere")
+    verdict = _verdict(_distance_to(nearest) * ELSEWHERE_WEIGHT, F.col("elsewhere"))
+    return F.when(nearest != F.col("own"), verdict)
+
+
+def _distance_to(price: Column) -> Column:
+    """The tick's relative distance from `price`, less one last digit, which cheap tokens feel."""
+    last_digit = F.log1p(_PRICE_STEP / F.least("own", price))
+    return F.greatest(F.abs(log_return(price, F.col("own"))) - last_digit, F.lit(0.0))
+
+
+def _verdict(miss: Column, expected: Column) -> Column:
+    return F.struct(miss.alias("miss"), expected.alias("expected_price"))
+
+
 def _normal_moves(judged: DataFrame) -> Lookup:
     """Each market's `normal_move`, drawn towards that of the typical market if it has few ticks."""
     usual = F.percentile_approx("miss", NORMAL_QUANTILE, _SKETCH_ACCURACY)

@@ -118,6 +118,7 @@ def test_errors_are_flagged_but_real_moves_and_a_wild_market_are_not(spark):
     draw = random.Random(5)
     # Markets 0 to 2 share a token that really jumps, 3 jumps alone, and 4 is always wild.
     errors = {(0, 0): 10, (0, 50): 0.1, (1, 70): 1.05, (2, 199): 10, (3, 30): 100, (3, 199): 0.1}
+    errors |= {(1, step): 10 for step in range(140, 155)}
     rows = []
     for market, noise in enumerate([0.0005, 0.0005, 0.0005, 0.0005, 0.03]):
         for step in range(200):
