@@ -14,7 +14,7 @@ from carrydesk.plans.delisting import cascade
 from carrydesk.session import run_together
 from carrydesk.sources.catalog import DERIVED_TABLES, RULE_VIOLATIONS, STORED_TABLES
 from carrydesk.sources.schema import Table
-from carrydesk.sources.store import Store
+from carrydesk.sources.store import Draft, Store
 from carrydesk.sources.tables import Export
 
 log = logging.getLogger(__name__)
@@ -23,9 +23,14 @@ log = logging.getLogger(__name__)
 def reset(store: Store) -> None:
     """Drop whatever the store holds and create the six tables, empty."""
     with store.transaction() as draft:
-        draft.drop_all()
-        for table in STORED_TABLES:
-            draft.create(table)
+        start_afresh(draft)
+
+
+def start_afresh(draft: Draft) -> None:
+    """`reset` as one step of a transaction."""
+    draft.drop_all()
+    for table in STORED_TABLES:
+        draft.create(table)
 
 
 def import_tables(store: Store, export: Export, strict: bool = False) -> DataFrame:

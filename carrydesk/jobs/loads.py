@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,6 +47,9 @@ DEFAULT_QUOTE = "USDT"
 DEFAULT_INTERVAL = 8
 _EXAMPLES_IN_ERROR = 5
 
+# All loads report to one table, so those that run side by side take turns.
+_REFUSALS_LOCK = Lock()
+
 
 class Load(NamedTuple):
     """The rows that a load inserted, with their `line_id`, and the lines that refused a batch."""
@@ -59,30 +64,37 @@ def load_feed(store: Store, feed: Table, delivery: DataFrame) -> Load:
     Lines that name an unknown parent are dropped. A line that breaks a rule refuses its batch
     and is recorded in `refused_lines`; the other batches go on.
     """
+    with store.transaction() as draft:
+        return add_feed(draft, feed, delivery)
+
+
+def add_feed(draft: Draft, feed: Table, delivery: DataFrame) -> Load:
+    """`load_feed` as one step of a transaction. Feeds of unrelated tables can run side by side."""
     table = FEED_TARGETS[feed]
     complete = with_omitted_columns(refuse_supplied_ids(delivery, table), table)
-    fitted = fitted_lines(feed.require_columns(complete).select(*feed.columns), table)
-
-    with store.transaction() as draft:
-        faults = refusing_lines(fitted, table, draft).withColumn("table_name", F.lit(table.name))
-        refused, stored, extent, _ = run_together(
-            store.spark,
-            [
-                lambda: draft.upsert(REFUSED_LINES, faults),
-                lambda: stored_rivals(draft, table, fitted),
-                lambda: extent_of(fitted),
-                lambda: last_id(draft, table),
-            ],
-        )
-        batches = Lookup.of(refused.select("batch_id").distinct(), "batch_id")
-        if batches.row_count:
-            log.warning("%s: %d batches refused, see refused_lines", feed.name, batches.row_count)
-
-        accepted = resolved_lines(batches.join(fitted, "left_anti"), table, draft)
-        valid = accepted.select("line_id", *table.columns[1:])
-        new = inserted_lines(valid, stored, table)
-        inserted = append_lines(draft, table, ids_by_line(draft, table, new, extent))
-    return Load(inserted, refused)
+    lines = fitted_lines(feed.require_columns(complete).select(*feed.columns), table)
+    refused, stored, extent, _ = run_together(
+        draft.spark,
+        [
+            partial(_record_refusals, draft, table, lines),
+            partial(stored_rivals, draft, table, lines),
+            partial(extent_of, lines),
+            partial(last_id, draft, table),
+        ],
+    )
+    batches = Lookup.of(refused.select("batch_id").distinct(), "batch_id")
+    if batches.row_count:
+        log.warning("%s: %d batches refused, see refused_lines", feed.name, batches.row_count)
+
+    accepted = resolved_lines(batches.join(lines, "left_anti"), table, draft)
+    new = inserted_lines(accepted.select("line_id", *table.columns[1:]), stored, table)
+    return Load(append_lines(draft, table, ids_by_line(draft, table, new, extent)), refused)
+
+
+def _record_refusals(draft: Draft, table: Table, lines: DataFrame) -> DataFrame:
+    faults = refusing_lines(lines, table, draft).withColumn("table_name", F.lit(table.name))
+    with _REFUSALS_LOCK:
+        return draft.upsert(REFUSED_LINES, faults)
 
 
 def append_lines(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
@@ -104,11 +116,18 @@ def generate_markets(
     An exchange that already has the token, or the symbol, keeps what it has.
     """
     with store.transaction() as draft:
-        candidates = listing_candidates(draft.exchanges, draft.tokens, codes, quote, interval)
-        refuse_if_any(findings(candidates, ["symbol"], row_faults(MARKETS, candidates.columns)))
-        new = not_yet_stored(candidates, draft.markets, *MARKETS.unique_keys)
-        numbered = ids_in_order(draft, MARKETS, new, ["exchange_id", "token_id"])
-        return draft.append(MARKETS, numbered.rows).select(*MARKETS.columns)
+        return add_markets(draft, codes, quote, interval)
+
+
+def add_markets(
+    draft: Draft, codes: Sequence[str], quote: str = DEFAULT_QUOTE, interval: int = DEFAULT_INTERVAL
+) -> DataFrame:
+    """`generate_markets` as one step of a transaction."""
+    candidates = listing_candidates(draft.exchanges, draft.tokens, codes, quote, interval)
+    refuse_if_any(findings(candidates, ["symbol"], row_faults(MARKETS, candidates.columns)))
+    new = not_yet_stored(candidates, draft.markets, *MARKETS.unique_keys)
+    numbered = ids_in_order(draft, MARKETS, new, ["exchange_id", "token_id"])
+    return draft.append(MARKETS, numbered.rows).select(*MARKETS.columns)
 
 
 def refuse_if_any(violations: DataFrame) -> None:

@@ -4,35 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
+from carrydesk.functions.clock import now
 from pyspark.sql import DataFrame
 
-from carrydesk.jobs.lifecycle import reset
-from carrydesk.jobs.loads import generate_markets, load_feed
+from carrydesk.jobs.lifecycle import start_afresh
+from carrydesk.jobs.loads import add_feed, add_markets
 from carrydesk.jobs.publish import publish_reports
-from carrydesk.jobs.refresh import refresh
+from carrydesk.jobs.refresh import append_snapshot
 from carrydesk.plans.markets import market_labels
 from carrydesk.plans.reports import archive_report
+from carrydesk.session import run_together
 from carrydesk.sources.catalog import EXCHANGE_FEED, PRICE_FEED, RATE_FEED, TOKEN_FEED
-from carrydesk.sources.store import Store
+from carrydesk.sources.schema import Table
+from carrydesk.sources.store import Draft, Store
 from carrydesk.sources.tables import Export
 
 
 def rebuild_from_feeds(
     feeds: Export, store: Store, codes: Sequence[str], at: datetime | None = None
 ) -> DataFrame:
-    """Empty the store, load it, publish the reports, refresh, and report the opportunities.
+    """Empty the store, load it, refresh, publish the reports, and report the opportunities.
 
     Every token is listed on the exchanges in `codes`. The reports go to `reports` inside the
-    store's folder. Because the job starts by emptying the store and every stage is
-    deterministic, running it again after a stop gives the same store.
+    store's folder. The store changes in a single commit, so it keeps its old content until the
+    new is complete, and every stage is deterministic, so another run gives the same store.
     """
-    reset(store)
-    for feed in (EXCHANGE_FEED, TOKEN_FEED):
-        load_feed(store, feed, feeds.as_delivered(feed))
-    generate_markets(store, codes)
-    for feed in (RATE_FEED, PRICE_FEED):
-        load_feed(store, feed, feeds.as_delivered(feed))
+    with store.transaction() as draft:
+        start_afresh(draft)
+        _add_together(draft, feeds, EXCHANGE_FEED, TOKEN_FEED)
+        add_markets(draft, codes)
+        _add_together(draft, feeds, RATE_FEED, PRICE_FEED)
+        append_snapshot(draft, at or now())
     publish_reports(store, f"{store.location}/reports")
-    refresh(store, at)
     return archive_report(store.opportunities, market_labels(store))
+
+
+def _add_together(draft: Draft, export: Export, *feeds: Table) -> None:
+    loads = [partial(add_feed, draft, feed, export.as_delivered(feed)) for feed in feeds]
+    run_together(draft.spark, loads)

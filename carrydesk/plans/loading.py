@@ -110,10 +110,11 @@ def listing_candidates(
     exchanges: DataFrame, tokens: DataFrame, codes: Sequence[str], quote: str, interval: int
 ) -> DataFrame:
     """A market for every token on each of the exchanges named by `codes`."""
-    chosen = F.lit(sorted(set(codes))).cast("array<string>")
+    each_code = F.explode(F.lit(sorted(set(codes))).cast("array<string>"))
+    chosen = F.broadcast(exchanges.where(F.col("code").isin(list(codes))))
     return (
-        tokens.select("token_id", "symbol", F.explode(chosen).alias("code"))
-        .join(exchanges, "code")
+        tokens.select("token_id", "symbol", each_code.alias("code"))
+        .join(chosen, "code")
         .select(
             "exchange_id",
             "token_id",

@@ -78,7 +78,7 @@ def full_run(
     at: datetime = defaults.FEEDS_END,
     codes: Sequence[str] = defaults.MAIN_EXCHANGES,
 ) -> DataFrame:
-    """Build the store at `location` from raw feeds alone, publish, refresh, and report."""
+    """Build the store at `location` from raw feeds alone, refresh, publish, and report."""
     store = empty_store(spark) if location is None else Store(spark, location)
     return rebuild_from_feeds(Export(spark, folder), store, codes, at)
 

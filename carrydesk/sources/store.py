@@ -133,7 +133,10 @@ class StoreView(Tables):
 
 
 class Draft(StoreView):
-    """Changes that are not committed yet. Reading a draft shows them."""
+    """Changes that are not committed yet. Reading a draft shows them.
+
+    Several threads may share a draft as long as no two write to one table at the same time.
+    """
 
     def create(self, table: Table) -> None:
         """Make `table` exist and be empty, whatever it held before."""
@@ -152,7 +155,7 @@ class Draft(StoreView):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows that the table does not have yet, and return them as written."""
-        listing = self.listings[table.name] = self._listing(table)
+        listing = self.listings.setdefault(table.name, self._listing(table))
         if listing.upserts:
             # A pending removal of the same key would hide a plainly appended row.
             return self.upsert(table, rows)
@@ -170,7 +173,7 @@ class Draft(StoreView):
 
         The keys in `removed` leave the table. Only the changes are written.
         """
-        listing = self.listings[table.name] = self._listing(table)
+        listing = self.listings.setdefault(table.name, self._listing(table))
         if not (listing.exports or listing.folders or listing.upserts):
             return self.append(table, rows)
         if len(listing.upserts) >= MAX_PENDING_UPSERTS:
@@ -182,8 +185,9 @@ class Draft(StoreView):
             gone = removed.select(*table.row_key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_serial", F.lit(len(listing.upserts)))
-        listing.upserts.append(self._write(table, changes, _upsert_schema(table)))
-        written = self._scan(table, listing.upserts[-1], _upsert_schema(table))
+        folders = self._write(table, changes, _upsert_schema(table))
+        listing.upserts.append(folders)
+        written = self._scan(table, folders, _upsert_schema(table))
         return written.where(~F.col("_removed")).drop("_removed", "_serial")
 
     def rewrite(

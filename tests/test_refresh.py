@@ -9,8 +9,15 @@ from carrydesk.errors import RuleViolation
 from carrydesk.functions.clock import instant, now
 from carrydesk.jobs.rebuild import rebuild_from_feeds
 from carrydesk.jobs.refresh import backfill, refresh, refresh_from_feeds
+from carrydesk.plans.inventory import control_totals
 from carrydesk.queries import defaults, snapshots_sql
-from carrydesk.sources.catalog import OPPORTUNITIES, PRICE_FEED, RATE_FEED, STORED_TABLES
+from carrydesk.sources.catalog import (
+    OPPORTUNITIES,
+    PRICE_FEED,
+    RATE_FEED,
+    REFUSED_LINES,
+    STORED_TABLES,
+)
 from carrydesk.sources.store import Store
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.stops import stopped_at_commit
@@ -75,10 +82,18 @@ def test_a_stopped_schedule_is_simply_started_again(awkward, without_archive, co
     )
 
 
-def test_a_stopped_rebuild_gives_the_same_report_when_run_again(awkward, store):
+def test_a_stopped_rebuild_keeps_the_old_store_and_can_be_run_again(awkward, awkward_store):
     def rebuild():
-        return rebuild_from_feeds(awkward, store, defaults.MAIN_EXCHANGES, defaults.FEEDS_END)
+        codes = defaults.MAIN_EXCHANGES
+        return rebuild_from_feeds(awkward, awkward_store, codes, defaults.FEEDS_END)
 
-    with stopped_at_commit(5, committed=True):
+    with stopped_at_commit():
         rebuild()
+    assert_same_rows(control_totals(awkward_store.catch_up()), control_totals(awkward))
+
+    with stopped_at_commit(committed=True):
+        rebuild()
+    first = control_totals(awkward_store.catch_up())
     assert_same_rows(rebuild(), run_sql(awkward.location, snapshots_sql.FULL_RUN))
+    assert_same_rows(control_totals(awkward_store), first)
+    assert len(set(tuples(awkward_store.read(REFUSED_LINES), "table_name"))) == 4
