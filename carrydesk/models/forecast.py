@@ -123,7 +123,8 @@ def _fit_change(training: DataFrame) -> Column:
             weight.alias("weight"),
         )
         fit = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(weighted)
-        change = sum(pull * float(share) for pull, share in zip(pulls, fit.coefficients))
+        shares = fit.coefficients.toArray().tolist()
+        change = sum(pull * share for pull, share in zip(pulls, shares))
         weight = 1 / F.greatest(F.abs(label - change), F.lit(_SMALLEST_ERROR_PCT))
-    log.info("pull towards each anchor: %s", dict(zip(ANCHORS, fit.coefficients.tolist())))
+    log.info("pull towards each anchor: %s", dict(zip(ANCHORS, shares)))
     return change
