@@ -54,7 +54,7 @@ def available_queries() -> dict[str, Query]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it was refused or its input is missing."""
+    """Run one command. The exit status is 1 if it was refused or its input is unusable."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("carrydesk").setLevel(logging.INFO)
@@ -64,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     try:
         args.run(store, args)
-    except (CarrydeskError, AnalysisException) as refusal:
+    except (CarrydeskError, AnalysisException, ValueError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

@@ -84,7 +84,8 @@ def episodes(opportunities: DataFrame) -> DataFrame:
 def top_per_run(opportunities: DataFrame, labels: DataFrame, count: int) -> DataFrame:
     """The `count` most profitable opportunities of every run, ranked and labelled.
 
-    Spark applies the limit in each task before the shuffle, so a huge run is never gathered.
+    Spark applies the limit in each task before the shuffle, so a huge run is never gathered. For
+    a `count` above 1,000, raise `spark.sql.optimizer.windowGroupLimitThreshold` to keep that so.
     """
     best_first = Window.partitionBy("calculated_at").orderBy(
         F.desc("expected_profit_pct"), "arbitrage_id"

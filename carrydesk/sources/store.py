@@ -32,7 +32,7 @@ from carrydesk.sources.catalog import FEED_TARGETS, NEWEST_PRICES, STORED_TABLES
 from carrydesk.sources.files import Files
 from carrydesk.sources.literals import literal_table
 from carrydesk.sources.schema import Table
-from carrydesk.sources.tables import Export, Tables, on_days
+from carrydesk.sources.tables import CsvExport, Export, Tables, on_days
 
 # Reads merge pending upserts on the fly; beyond this many they are folded into the table.
 MAX_PENDING_UPSERTS = 32
@@ -149,6 +149,8 @@ class Draft(StoreView):
 
     def adopt(self, table: Table, export: Export) -> None:
         """Start `table` as the exported Parquet files, which are read in place, not copied."""
+        if isinstance(export, CsvExport):
+            raise TypeError("CSV files cannot be read in place; import them instead")
         self.create(table)
         path = Files(self.spark, export.location).qualified(export.path(table))
         self.listings[table.name].exports.append(path)

@@ -65,6 +65,10 @@ def test_missing_input_is_reported_without_a_traceback(awkward_store, tmp_path,
     assert "nowhere/price_feed.parquet" in caplog.text
 
 
+def test_a_backfill_that_ends_before_it_starts_is_refused(awkward_store):
+    assert main(["backfill", awkward_store.location, "2024-02-01", "2024-01-01"]) == 1
+
+
 def test_every_table_has_a_singular_view(awkward):
     names = "exchange token market funding_rate market_price arbitrage_opportunity".split()
     run(("sql", awkward.location, " union ".join(f"select count(*) from {name}" for name in names)))

@@ -15,6 +15,7 @@ from carrydesk.sources.catalog import PRICES, TEXT, WHOLE
 from carrydesk.sources.literals import literal_table
 from carrydesk.sources.schema import Field, Table
 from carrydesk.sources.store import Store
+from carrydesk.sources.tables import CsvExport
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.stops import stopped_at_commit
 
@@ -122,6 +123,11 @@ def test_compacting_rewrites_only_scattered_and_changed_days(store):
     assert (len(listing.folders), listing.upserts) == (3, [])
 
 
+def test_a_store_cannot_start_as_csv_files(spark, store, tmp_path):
+    with pytest.raises(TypeError, match="import them"):
+        Store.starting_as(CsvExport(spark, str(tmp_path)), store.location)
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert fresh_folder(spark, "store").startswith(spark.conf.get("spark.checkpoint.dir"))
 
