@@ -1 +1,8 @@
 """Compare one token's perpetual futures across exchanges, on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the Python code that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
