@@ -9,10 +9,3 @@ docstring says otherwise:
 - an empty table gives an empty result with the usual columns;
 - an operator that adds columns replaces those of the same name and keeps all others.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code of this package with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

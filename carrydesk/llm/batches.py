@@ -15,10 +15,10 @@ CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1024
 
 
-def text_chunks(texts: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each within `size` bytes unless it is a single text."""
+def text_chunks(texts: pa.Array | pa.ChunkedArray, rows: int = CHUNK_ROWS) -> Iterator[pa.Array]:
+    """Runs of up to `rows` whole texts, each within `CHUNK_BYTES` unless it is a single text."""
     for part in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
-        for first, end in runs_within(Ragged.of_bytes(part).offsets, size, CHUNK_ROWS):
+        for first, end in runs_within(Ragged.of_bytes(part).offsets, CHUNK_BYTES, rows):
             yield part.slice(first, end - first)
 
 

@@ -50,6 +50,8 @@ BLOCK_SCHEMA = pa.schema(
         "positions": pa.binary(),
     }
 )
+# The ids of some words of a block, with their codes and each word's number of ids.
+ANSWER_SCHEMA = "block long, codes binary, lengths binary, ids binary"
 
 
 def encode_documents(
@@ -78,9 +80,7 @@ def encode_documents(
         words.select("word", "block", (F.col("first_code") + F.col("index")).alias("code"))
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(
-            partial(_encode_distinct, ranks=ranks), "block long, codes binary, lengths binary, ids binary"
-        )
+        .mapInArrow(partial(_encode_distinct, ranks=ranks), ANSWER_SCHEMA)
     )
     positions = blocks.where(F.isnotnull("positions")).drop("first_code", "words")
     joined = positions.groupBy("block").cogroup(word_ids.groupBy("block"))
@@ -111,7 +111,8 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     )
     schema = spelled.select(F.col("row")[0].alias("row"), "decoded").schema.toNullable()
     whole = spelled.mapInArrow(_concatenate_tokens, schema)
-    return whole.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
+    restored = F.col("row").withField("decoded", F.col("decoded"))
+    return whole.select(restored.alias("row")).select("row.*")
 
 
 def _split_into_blocks(

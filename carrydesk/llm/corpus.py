@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def middle_of(text: Column, length: int) -> Column:
+    """Up to `length` characters around the middle of `text`, away from headers and footers."""
+    start = F.greatest((F.length(text) - length) / 2, F.lit(0)).cast("int") + 1
+    return text.substr(start, F.lit(length))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that `rows` does not use."""
     taken = {column.lower() for column in rows.columns}
@@ -76,6 +83,12 @@ def agreed_labels(labels: DataFrame, label: Column) -> DataFrame:
     return spans.where(F.col("label") == F.col("top")).drop("top")
 
 
+def quality_labels(labels: DataFrame) -> DataFrame:
+    """The `agreed_labels` of the column `quality`, where it is 0 for bad or 1 for good."""
+    quality = F.col("quality").cast("int")
+    return agreed_labels(labels, F.when(quality.isin(0, 1), quality))
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, limit: int, sizes: Mapping[str, int] | None = None
 ) -> DataFrame:
@@ -83,16 +96,25 @@ def labelled_sample(
 
     Given the `sizes` of the classes, each class gets an equal share as far as it can fill one.
     The ids are drawn first and broadcast, so only sampled texts are shuffled. Of several texts
-    with one id, the first in byte order is taken.
+    with one id, the last in byte order is taken.
     """
     if sizes is None:
         population = F.lit(labels.count())
     else:
-        population = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("label")]
-    ranked = labels.withColumn("rank", uniform("doc_id") * population)
-    drawn = ranked.where(F.col("rank") < 2 * limit + SAMPLE_MARGIN).orderBy("rank", "doc_id")
-    found = documents.select(doc_id(), "text").join(F.broadcast(drawn.limit(limit)), "doc_id")
-    return found.groupBy("doc_id", "label").agg(F.min(whole_text()).alias("text"))
+        population = F.create_map(*map(F.lit, chain(*sizes.items())))[F.col("label")]
+    drawn = lowest_ranks(labels.select((uniform("doc_id") * population).alias("rank"), "*"), limit)
+    found = documents.select(doc_id(), "text").join(F.broadcast(drawn.drop("rank")), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
+
+
+def lowest_ranks(rows: DataFrame, limit: int) -> DataFrame:
+    """The `limit` rows that are lowest in their first column, `rank`.
+
+    A rank is `uniform` times the number of rows. That tells in advance how low the chosen ones
+    are, so only a few more than those meet in one task, however many partitions there are.
+    """
+    likely = rows.where(F.col("rank") < 2 * limit + SAMPLE_MARGIN)
+    return likely.orderBy(*rows.columns).limit(limit)
 
 
 def uniform(*columns: Column | str) -> Column:

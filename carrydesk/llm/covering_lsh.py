@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,9 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """
     vectors = sorted(range(1, 2 << radius), key=lambda v: (v.bit_count() % 2 == 0, v.bit_count()))
     free = [bit for bit in range(BITS) if not fixed >> bit & 1]
-    masks = set()
+    dealt, masks = list(zip(free, cycle(vectors))), set()
     for v in vectors:
-        taken = (bit for i, bit in enumerate(free) if (vectors[i % len(vectors)] & v).bit_count() % 2)
+        taken = (bit for bit, vector in dealt if (vector & v).bit_count() % 2)
         masks.add(fixed | sum(-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in taken))
     return sorted(masks)
 

@@ -84,8 +84,8 @@ def pack_documents(
     def pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in gathered(batches, pool_bytes):
             ids = Ragged.concatenate(list(encoder.encode(rows["text"])))
-            starts = np.zeros(len(rows), np.int64)
-            yield from _pack(_Pool(ids, rows["doc_id"].combine_chunks(), starts, ids.lengths), windows)
+            places = np.zeros(len(rows), np.int64), ids.lengths
+            yield from _pack(_Pool(ids, rows["doc_id"].combine_chunks(), *places), windows)
 
     def pack_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in gathered(batches, pool_bytes):

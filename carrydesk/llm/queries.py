@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrydesk.llm.byte_bpe import decode_documents, encode_documents
-from carrydesk.llm.corpus import read_table
+from carrydesk.llm.corpus import in_fold, read_table
+from carrydesk.llm.language_id import LanguageIdentifier
+from carrydesk.llm.line_quality import LineQualityModel
 from carrydesk.llm.merges import read_ranks
 from carrydesk.llm.packing import Packing, pack_documents, pieces_of
+from carrydesk.llm.pii.examples import planted_examples
+from carrydesk.llm.pii.patterns import STRICT_KINDS
+from carrydesk.llm.pii.redaction import Redactor
+from carrydesk.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from carrydesk.llm.sharding import shard_documents, stored_size
 from carrydesk.llm.simhash import near_duplicate_groups
 from carrydesk.llm.token_files import read_token_files, write_token_files
@@ -16,6 +22,59 @@ from carrydesk.llm.tokenizer import DocumentEncoder, vocabulary_file
 from carrydesk.session import fresh_folder
 
 
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, whether the quality rules keep it, and if not, which rule."""
+    documents = read_table(spark, folder, "documents")
+    rules = learn_quality_rules(documents, read_table(spark, folder, "labels"))
+    return apply_quality_rules(documents, rules).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "rejected_by",
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, with counts of the strict matches."""
+    documents = read_table(spark, folder, "documents")
+    found = Redactor.fit(planted_examples(documents)).redact(documents)
+    strict = F.filter("findings", lambda one: one["strict"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda one: one["kind"] == kind)).cast("long")
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(spans, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in STRICT_KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def line_quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's quality by its lines. A fifth of the labels is held out for evaluation."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    model = LineQualityModel.fit(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language. A quarter of the documents is held out for evaluation."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
+    identified = LanguageIdentifier.fit(documents.where(~held_out)).identify(documents)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -50,7 +109,7 @@ def packing_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
 
 
 def piece_report(packing: Packing) -> DataFrame:
-    """One row per piece, with a checksum in place of its ids, and its sequence's step and device."""
+    """One row per piece, with a checksum of its ids and its sequence's step and device."""
     pieces = pieces_of(packing.sequences).withColumn("ids_crc32", F.crc32("token_ids"))
     return pieces.join(packing.schedule, "sequence_key").select(
         "doc_id",
@@ -67,7 +126,7 @@ def piece_report(packing: Packing) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+    """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
     ranks = read_ranks(vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     encoded = encode_documents(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",

@@ -88,7 +88,8 @@ def _with_leaders(
 
     links = near_links(distinct, radius, bucket_limit)
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
-    leaders = labels.join(distinct, "fingerprint").groupBy("label").agg(F.min("first").alias("leader"))
+    members = labels.join(distinct, "fingerprint")
+    leaders = members.groupBy("label").agg(F.min("first").alias("leader"))
     linked = Lookup.computed(leaders, "label").join(labels)
     led = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("leader")

@@ -42,7 +42,8 @@ def lay_out(lengths: Sequence[int], windows: Sequence[int]) -> list[Layout]:
     layouts, waiting = [], []
     for run, length in enumerate(lengths):
         whole = length - length % longest
-        layouts += [Layout(longest, 0, [Piece(longest, run, at)]) for at in range(0, whole, longest)]
+        for start in range(0, whole, longest):
+            layouts.append(Layout(longest, 0, [Piece(longest, run, start)]))
         if whole < length:
             waiting.append(Piece(length - whole, run, whole))
     waiting.sort()

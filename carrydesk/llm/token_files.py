@@ -45,6 +45,9 @@ ENCODE_BYTES = 24 << 20
 READ_TOKENS = 1 << 20
 READ_DOCUMENTS = 1 << 13
 
+PART_SCHEMA = "task long, name string, n_documents long, n_tokens long"
+DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, token_ids binary"
+
 _Encoded = tuple[pa.Array, Ragged]
 
 
@@ -122,8 +125,8 @@ def write_token_files(
     ties = {"tie": F.xxhash64("text"), "origin": F.spark_partition_id()}
     texts = documents.select(doc_id(), whole_text()).withColumns(ties)
     ordered = texts.orderBy("doc_id", *ties).drop(*ties)
-    parts = ordered.mapInArrow(write_parts, "task long, name string, n_documents long, n_tokens long")
-    _with_starts(checkpoint(parts)).write.parquet(f"{folder}/manifest")
+    parts = checkpoint(ordered.mapInArrow(write_parts, PART_SCHEMA))
+    _with_starts(parts).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,9 +137,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     folder = Files(spark, folder).qualified(folder)
     parts = spark.read.parquet(f"{folder}/manifest").select("name", "start")
-    return parts.repartition(shuffle_partitions(spark)).mapInArrow(
-        partial(_read_parts, folder=folder), "doc_id long, start long, n_tokens long, token_ids binary"
-    )
+    dealt = parts.repartition(shuffle_partitions(spark))
+    return dealt.mapInArrow(partial(_read_parts, folder=folder), DOCUMENT_SCHEMA)
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
@@ -168,9 +170,9 @@ def _write_part(location: str, runs: Iterator[_Encoded], part_tokens: int) -> di
                 break
 
     named = pa.concat_arrays(doc_ids).drop_null().to_numpy()
-    first = int(named[0]) if len(named) else 0
+    unnamed, first = n_documents - len(named), int(named[0]) if len(named) else 0
     with system.open_output_stream(f"{path}.idx") as stream:
-        stream.write(struct.pack(HEADER, MAGIC, ids.values.itemsize, n_documents - len(named), first))
+        stream.write(struct.pack(HEADER, MAGIC, ids.values.itemsize, unnamed, first))
         stream.write(EliasFano.of(offsets_of(np.concatenate(lengths))).to_bytes())
         stream.write(EliasFano.of((named - first).view(np.uint64)).to_bytes())
     return {"n_documents": n_documents, "n_tokens": n_tokens}

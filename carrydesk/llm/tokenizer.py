@@ -71,7 +71,8 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[Ragged]:
         """The ids of one or more non-null texts, a row per text, in runs of a bounded size."""
         chunks = [self._words(chunk) for chunk in text_chunks(texts)]
-        coded = pa.chunked_array([words for words, _ in chunks]).dictionary_encode().combine_chunks()
+        all_words = pa.chunked_array([words for words, _ in chunks])
+        coded = all_words.dictionary_encode().combine_chunks()
         vocabulary = self._encode_each(coded.dictionary)
         codes, used = coded.indices.to_numpy(), 0
         for words, first_words in chunks:

@@ -19,7 +19,7 @@ GRAM = 5
 WINDOW = 5
 
 # A word is one Chinese or Japanese character, or up to 32 other characters without white space.
-WORD = r"[⺀-鿿]|[^\s⺀-鿿]{1,32}"
+WORD = r"[\x{2E80}-\x{9FFF}]|[^\s\x{2E80}-\x{9FFF}]{1,32}"
 
 # The Karp-Rabin polynomial. Both are prime, and MODULUS * (BASE + 1) fits a signed 64-bit integer.
 BASE = 1021
@@ -121,7 +121,7 @@ def _window_minima(grams: Column, window: int) -> Column:
 
 
 def _without_repeats(picks: Column) -> Column:
-    return F.filter(picks, lambda pick, i: ~pick["before"].eqNullSafe(F.get(picks, i - 1)["before"]))
+    return F.filter(picks, lambda one, i: ~one["before"].eqNullSafe(F.get(picks, i - 1)["before"]))
 
 
 def _starts(values: Column, length: int) -> Column:
