@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrydesk.llm.corpus import constant_array
 from carrydesk.operators.lookup import Lookup
 from carrydesk.session import checkpoint
-from carrydesk.sources.literals import literal_table
 
 BITS = 64
 MAX_RADIUS = 7
@@ -80,9 +80,9 @@ def _bucket() -> Column:
 
 def _covered(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Each member once for every mask that covers its present one."""
-    rows = [(mask, covering_masks(radius, mask)) for mask in masks]
-    finer = F.broadcast(literal_table(members.sparkSession, rows, "mask long, finer array<long>"))
-    return members.join(finer, "mask").select(F.explode("finer").alias("mask"), "fingerprint")
+    finer = constant_array([covering_masks(radius, mask) for mask in masks], "array<long>")
+    place = F.array_position(constant_array(masks, "long"), F.col("mask")).cast("int")
+    return members.select(F.explode(F.element_at(finer, place)).alias("mask"), "fingerprint")
 
 
 def _link_buckets(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

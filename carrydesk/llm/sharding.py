@@ -9,8 +9,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from carrydesk.llm.corpus import doc_id, spare_name
-from carrydesk.llm.splitters import balanced_ranges, constant_array, range_key
+from carrydesk.llm.corpus import constant_array, doc_id, spare_name
+from carrydesk.llm.splitters import balanced_ranges, range_key
 from carrydesk.session import shuffle_partitions
 
 RANGES_PER_TASK = 4

@@ -7,14 +7,13 @@ and inside a group where the group itself is too large.
 from __future__ import annotations
 
 import itertools
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from carrydesk.llm.corpus import uniform
+from carrydesk.llm.corpus import constant_array, uniform
 from carrydesk.session import checkpoint
 
 LOWEST = -(2**63)
@@ -30,11 +29,6 @@ def range_key(group: Column, member: Column) -> Column:
     return F.struct(group.alias("group"), member.alias("member"))
 
 
-def constant_array(values: Sequence[object], element_type: str) -> Column:
-    """`values` as one constant in the plan, rather than as one expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
 @dataclass(frozen=True)
 class KeyRanges:
     """Consecutive, non-empty ranges with their `first` and `last` key, `size` and `rows`."""
