@@ -58,17 +58,17 @@ class LanguageIdentifier:
         The `landmarks` are excerpts of those texts, taken from the languages in turn. Give a few
         dozen per language; with fewer than one each, the rarest languages cannot be learned.
 
-        Rows with a null id or language, and ids with several languages, teach nothing. If that
-        leaves none, the identifier knows no language and answers `und` for every text.
+        Rows without an id, a language or a letter, and ids with several languages, teach nothing.
+        If that leaves none, the identifier knows no language and answers `und` for every text.
         """
         labels = checkpoint(agreed_labels(documents, F.col("lang").cast("string")))
         counts = labels.groupBy("label").count().orderBy(F.desc("count"), "label")
         sizes = dict(counts.limit(landmarks).collect())
-        languages = list(sizes) or [UNDETERMINED]
         sample = labelled_sample(documents, labels, max_examples, sizes or None)
         sample = checkpoint(sample.where(F.col("text").rlike(LETTER)).coalesce(TRAINING_TASKS))
 
         excerpts = _excerpts(sample, landmarks)
+        languages = list(sizes) if len(excerpts) else [UNDETERMINED]
         basis = Landmarks.of(excerpts, longest_gram)
         sums = np.zeros((len(excerpts), len(excerpts) + len(languages)))
         add_up = partial(_normal_sums, basis=basis, languages=languages)
