@@ -95,7 +95,7 @@ GENERATORS = (
     _pattern(
         "ip", r"[0-9] ?(?:[\[({]|dot)", rf"(?<![\w.])((?:[0-9]{{1,3}}{DOT}){{3}}[0-9]{{1,3}})\b"
     ),
-    _pattern("secret", SECRET_NAME, rf"{SECRET_NAME}([^\s\"',;]{{6,}})"),
+    _pattern("secret", SECRET_NAME, rf"{SECRET_NAME}([^\s\"',;]{{5,}}[^\s\"',;.!?)])"),
     _pattern(
         "secret",
         r"[a-z][_-]*[0-9]|[0-9][_-]*[a-z]",

@@ -22,7 +22,7 @@ EXAMPLES = 10_000
 PASSAGES = 1_000
 PASSAGE_CHARS = 200
 
-# In a form, <d4> stands for four characters from the alphabet d, and <at> for one of its choices.
+# In a form, <d4> stands for four draws from the alphabet d, <a3-9> for three to nine, <at> for one.
 ALPHABETS = {
     "d": string.digits,
     "n": "23456789",
@@ -43,13 +43,13 @@ ALPHABETS = {
 }
 PERSONAL_ANYWHERE = {
     "email": (
-        "<a5>.<a7>@<a6>.<tld>",
-        "<a3>.<d2>@<a4><d>.<a7>.<tld>",
-        "<e7>@<e6>.<tld>",
-        "<a6>@<a8>.<a2>",
-        "<a6><at><a7><dot><tld>",
-        "<a4>.<a6><at><a3><dot><a5><dot><tld>",
-        "<a5> at <a7> dot <tld>",
+        "<a3-9>.<a5-11>@<a4-10>.<tld>",
+        "<a1-7>.<d2>@<a2-8><d>.<a5-11>.<tld>",
+        "<e5-11>@<e4-10>.<tld>",
+        "<a4-10>@<a6-12>.<a2>",
+        "<a4-10><at><a5-11><dot><tld>",
+        "<a2-8>.<a4-10><at><a1-7><dot><a3-9><dot><tld>",
+        "<a3-9> at <a5-11> dot <tld>",
     ),
     "ip": (
         "<byte>.<byte>.<byte>.<byte>",
@@ -89,14 +89,14 @@ PERSONAL_ANYWHERE = {
         "GB00 <A4> <d4> <d4> <d4> <d2>",
     ),
     "ssn": ("<d3>-<d2>-<d4>",),
-    "secret": ("<key><A16>", "<key><m24>", "<key><m36>"),
+    "secret": ("<key><A16>", "<key><m20-48>"),
 }
 PERSONAL_IF_ANNOUNCED = {
-    "email": ("<a6> at <a7>.<tld>",),
+    "email": ("<a4-10> at <a5-11>.<tld>",),
     "card": ("<d16>", "<d4> <d4> <d4> <d4>", "4<d12>"),
     "phone": ("<n><d9>", "0<d10>", "<n><d2>-<d4>", "<n><d2> <d3> <d4>", "<n><d2> <d3> <d3>"),
     "ssn": ("<d9>", "<d3> <d2> <d4>"),
-    "secret": ("<x18>", "<x32>", "<x40>", "<X40>", "<x64>", "<m20>", "<a6><d2>", "<m10>!"),
+    "secret": ("<x16-24>", "<x24-64>", "<X16-64>", "<m16-40>", "<a4-10><d1-4>", "<m3-6>!<m3-6>"),
 }
 HARMLESS = (
     "<year>-<month>-<month>",
@@ -121,13 +121,13 @@ HARMLESS = (
     "<d18>",
     "<byte> <byte> <d> <d2> <byte> <d4> <d2>",
     "<x8>-<x4>-<x4>-<x4>-<x12>",
-    "<a7>_<a5>_<a4><d2>",
-    "<a5>-<a6>-<a4>-<year>",
+    "<a5-11>_<a3-9>_<a2-8><d2>",
+    "<a3-9>-<a4-10>-<a2-8>-<year>",
     "<A20>",
     "XK<d18>",
-    "<a5> at <a6>.<a5>",
+    "<a3-9> at <a4-10>.<a3-9>",
     "<x2>::<x3>",
-    "key: <a7>",
+    "key: <a5-11>",
 )
 ANNOUNCEMENTS = ("{} ", "{}: ", "{}=", '{} = "', "{} is ", "{} number ", "{} me on ")
 ENDINGS = ("", "", "", "", ".", ",", ")", '"', "!!", "\n")
@@ -186,12 +186,10 @@ def _planting(random: Random) -> tuple[str | None, str | None, str]:
 
 def _filled(random: Random, forms: tuple[str, ...]) -> str:
     def drawn(slot: re.Match) -> str:
-        size = int(slot[2] or 1)
-        if slot[1] in "ae" and size > 2:
-            size += random.randint(-2, 4)
+        size = random.randint(int(slot[2] or 1), int(slot[3] or slot[2] or 1))
         return "".join(random.choices(ALPHABETS[slot[1]], k=size))
 
-    return re.sub(r"<([A-Za-z]+)([0-9]*)>", drawn, random.choice(forms))
+    return re.sub(r"<([A-Za-z]+)([0-9]*)-?([0-9]*)>", drawn, random.choice(forms))
 
 
 def _with_check_digits(kind: str, value: str) -> str:
