@@ -81,7 +81,10 @@ def _quantiles(keys: DataFrame, share: float, seed: int) -> list[Key]:
         range_key(F.col("key.group"), F.when(inside_group, F.col("key.member"))).alias("splitter"),
         (F.col("part") > F.lag("part").over(along)).alias("opens_part"),
     )
-    return [tuple(row.splitter) for row in cuts.where("opens_part").collect()]
+    splitters = [tuple(row.splitter) for row in cuts.where("opens_part").collect()]
+    # A group that is cut shares no range with another, so its ranges can be told and added up.
+    edges = {group + side for group, member in splitters if member > LOWEST for side in (0, 1)}
+    return splitters + [(edge, LOWEST) for edge in edges if edge < -LOWEST]
 
 
 def _measure(keys: DataFrame, starts: Sequence[Key]) -> list[Row]:
