@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrydesk.functions.measures import daily_rate
-from carrydesk.session import checkpoint, task_rows
+from carrydesk.session import checkpoint
 from carrydesk.sources.literals import literal_table
 
 
@@ -38,13 +38,12 @@ def funding_bias(markets: DataFrame, current: DataFrame, sweeps: int) -> DataFra
         )
         .withColumns({name: F.col(name) / own_count for name in ("mixing", "excess")})
     )
-    fits_in_memory = system.count() <= task_rows(system.sparkSession)
-    biases = (_sweep_in_memory if fits_in_memory else _sweep_by_joins)(system, sweeps)
     counts = system.where(is_own).select("exchange_id", F.col("markets").alias("market_count"))
-    return counts.join(biases, "exchange_id")
+    return counts.join(_swept(system, sweeps), "exchange_id")
 
 
-def _sweep_in_memory(system: DataFrame, sweeps: int) -> DataFrame:
+def _swept(system: DataFrame, sweeps: int) -> DataFrame:
+    """The system has a cell for each two exchanges that share a token, and is collected."""
     cells = system.toArrow()
     ids, row = np.unique(cells["exchange_id"].to_numpy(), return_inverse=True)
     peer = np.searchsorted(ids, cells["peer"].to_numpy())
@@ -54,14 +53,3 @@ def _sweep_in_memory(system: DataFrame, sweeps: int) -> DataFrame:
         bias = np.bincount(row, weights=excess + mixing * bias[peer])
     rows = zip(ids.tolist(), bias.tolist())
     return literal_table(system.sparkSession, rows, "exchange_id bigint, bias double")
-
-
-def _sweep_by_joins(system: DataFrame, sweeps: int) -> DataFrame:
-    biases = system.select("exchange_id", F.lit(0.0).alias("bias")).distinct()
-    for _ in range(sweeps):
-        biases = (
-            system.join(biases.toDF("peer", "bias"), "peer")
-            .groupBy("exchange_id")
-            .agg(F.sum(F.col("excess") + F.col("mixing") * F.col("bias")).alias("bias"))
-        )
-    return biases

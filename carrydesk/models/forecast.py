@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 TOKEN_LEVELS = {"token_lately": 4, "token_today": 8, "token_usually": 168}
 ANCHORS = ("second_last", "recent_median", "long_run_mean", *TOKEN_LEVELS)
 
-# With fewer training rows than this, the forecast is simply the last rate.
-MIN_TRAINING_ROWS = 200
+# The penalty that draws the fit towards "no change". It is shared out over the training rows.
+RIDGE = 0.05
 REWEIGHTINGS = 2
 _SMALLEST_ERROR_PCT = 0.005
 
@@ -110,20 +110,20 @@ def _fit_change(training: DataFrame) -> Column:
     that spikes do not steer the fit.
     """
     change = F.lit(0.0)
-    if training.count() < MIN_TRAINING_ROWS:
-        log.warning("too few rates to learn from; forecasting that each stays as it is")
+    if not (row_count := training.count()):
+        log.warning("no rates to learn from; forecasting that each stays as it is")
         return change
     pulls = [F.col(anchor) - F.col("last") for anchor in ANCHORS]
     label = F.col("daily") - F.col("last")
     weight = F.lit(1.0)
+    regression = LinearRegression(solver="normal", regParam=RIDGE / row_count, weightCol="weight")
     for _ in range(1 + REWEIGHTINGS):
         weighted = training.select(
             array_to_vector(F.array(*pulls)).alias("features"),
             label.alias("label"),
             weight.alias("weight"),
         )
-        fit = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(weighted)
-        shares = fit.coefficients.toArray().tolist()
+        shares = regression.fit(weighted).coefficients.toArray().tolist()
         change = sum(pull * share for pull, share in zip(pulls, shares))
         weight = 1 / F.greatest(F.abs(label - change), F.lit(_SMALLEST_ERROR_PCT))
     log.info("pull towards each anchor: %s", dict(zip(ANCHORS, shares)))

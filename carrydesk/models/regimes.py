@@ -1,52 +1,61 @@
 """Funding regimes: stretches in which a token is calm, crowded long or crowded short.
 
 Each token's median funding per period is explained by a hidden Markov model that all tokens
-share: a regime has a level, funding scatters around it, and regimes tend to last. The model is
-trained by alternately finding each token's likeliest regimes and re-estimating from them.
+share: a regime has a level, funding scatters around it, and regimes tend to last. Every subset of
+the three regimes is trained, by alternately finding each token's likeliest path and re-estimating
+from it. The subset with the best penalised likelihood wins, so noise is not split into regimes.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import micros, period_number
 from carrydesk.functions.measures import clipped_daily_pct
-from carrydesk.models.kmeans import learn_centres
 from carrydesk.plans.markets import by_market
 from carrydesk.session import checkpoint
 
 log = logging.getLogger(__name__)
 
-REGIME_COUNT = 3
+# A level up to this far from zero, in percent a day, is calm. Ordinary funding is about 0.03.
+CALM_PCT = 0.05
+# Before anything is learned, a regime is this many times likelier to go on than to end.
+PRIOR_ODDS_OF_STAYING = 50
 TRAINING_PASSES = 2
+_LEAST_NOISE = 1e-12
 
 
 class RegimeModel(NamedTuple):
-    """Ascending levels in daily percent, and what a change of regime costs in squared error."""
+    """Ascending levels in daily percent, and what a change of regime costs in squared error.
+
+    `loss` is the negative log likelihood of the paths that it was estimated from, with the
+    Bayesian penalty for its parameters.
+    """
 
     levels: list[float]
     switch_cost: float
+    loss: float = math.inf
+
 
-    def names(self) -> list[str]:
-        """The level nearest zero is calm. Above it longs pay, so the long side is crowded."""
-        calm = min(self.levels, key=abs)
-        return [
-            "calm" if level == calm else "crowded_long" if level > calm else "crowded_short"
-            for level in self.levels
-        ]
+def regime_name(level: float) -> str:
+    """Well above zero longs pay much, so the long side is crowded; well below, the short side."""
+    return "calm" if abs(level) <= CALM_PCT else "crowded_long" if level > 0 else "crowded_short"
 
 
 def funding_regimes(markets: DataFrame, rates: DataFrame, period: timedelta) -> DataFrame:
     """One row per token and stretch in one regime. Each start but the first is a change point."""
     daily = clipped_daily_pct(F.col("rate_value"), F.col("funding_interval"))
-    # A token has one point per period however many versions it has, which bounds its series.
+    # A token has one point per period however many versions it has: about 1,100 a year at 8 hours.
     series = checkpoint(
         by_market(markets, "token_id", "funding_interval")
         .join(rates)
@@ -55,21 +64,43 @@ def funding_regimes(markets: DataFrame, rates: DataFrame, period: timedelta) ->
         .groupBy("token_id")
         .agg(F.sort_array(F.collect_list(F.struct("period", "daily_pct"))).alias("points"))
     )
-    centres = learn_centres(series.select(F.inline("points")), ["daily_pct"], REGIME_COUNT)
-    model = RegimeModel([level for (level,) in centres] or [0.0], switch_cost=0.0)
-    for _ in range(TRAINING_PASSES):
-        model = _reestimated(model, _decoded(series, model))
-    log.info("learned %s", model)
-    return _stretches(_decoded(series, model), model, period)
+    models = _first_guesses(series)
+    for _ in range(TRAINING_PASSES if models else 0):
+        models = _reestimated(series, models)
+    best = min(models, key=lambda model: model.loss, default=RegimeModel([0.0], 0.0))
+    log.info("learned %s", best)
+    return _stretches(_decoded(series, [best]), best, period)
+
+
+def _first_guesses(series: DataFrame) -> list[RegimeModel]:
+    """A sticky model for every subset of the regimes in whose range any point lies.
+
+    The noise is judged by the steps between neighbouring points, which regimes hardly affect.
+    """
+    value = F.col("point.daily_pct")
+    step = value - F.get("points", F.col("place") - 1)["daily_pct"]
+    ranges = (
+        series.select("points", F.posexplode("points").alias("place", "point"))
+        .groupBy(value > CALM_PCT, value < -CALM_PCT)
+        .agg(F.avg(value), F.zeroifnull(F.sum(step * step)), F.count(step))
+        .collect()
+    )
+    noise = sum(row[-2] for row in ranges) / max(2 * sum(row[-1] for row in ranges), 1)
+    levels = sorted(row[-3] for row in ranges)
+    subsets = (subset for size in (1, 2, 3) for subset in combinations(levels, size))
+    return [RegimeModel(list(own), 2 * noise * math.log(PRIOR_ODDS_OF_STAYING)) for own in subsets]
 
 
-def _decoded(series: DataFrame, model: RegimeModel) -> DataFrame:
-    """Every point with its likeliest `regime_id` and that of the point before."""
+def _decoded(series: DataFrame, models: Sequence[RegimeModel]) -> DataFrame:
+    """For each `model`, every point with its likeliest `regime_id` and that of the point before."""
+    paths = [_likeliest_path(F.col("points.daily_pct"), model) for model in models]
     return (
-        series.withColumn("path", _likeliest_path(F.col("points.daily_pct"), *model))
-        .select("token_id", "path", F.posexplode("points").alias("place", "point"))
+        series.withColumn("paths", F.array(*paths))
+        .select("token_id", "points", F.posexplode("paths").alias("model", "path"))
+        .select("token_id", "model", "path", F.posexplode("points").alias("place", "point"))
         .select(
             "token_id",
+            "model",
             "point.*",
             F.get("path", "place").alias("regime_id"),
             F.get("path", F.col("place") - 1).alias("regime_before"),
@@ -77,27 +108,34 @@ def _decoded(series: DataFrame, model: RegimeModel) -> DataFrame:
     )
 
 
-def _likeliest_path(values: Column, levels: list[float], switch_cost: float) -> Column:
-    """Viterbi decoding: the regimes that minimise squared error plus the cost of switching."""
-    switching = switch_cost * (1 - np.eye(len(levels)))
+def _likeliest_path(values: Column, model: RegimeModel) -> Column:
+    """Viterbi decoding: the regimes that minimise squared error plus the cost of switching.
 
-    def decode(series: np.ndarray) -> list[int]:
-        total, origins = np.zeros(len(levels)), []
-        for misfit in np.subtract.outer(series, levels) ** 2:
-            routes = total + switching
-            origins.append(routes.argmin(axis=1))
-            total = routes.min(axis=1) + misfit
-        path = [total.argmin()]
-        for origin in reversed(origins[1:]):
-            path.append(origin[path[-1]])
-        return path[::-1]
+    Each step advances all the series of a batch that are long enough.
+    """
+    switching = model.switch_cost * (1 - np.eye(len(model.levels)))
 
-    return F.pandas_udf(lambda batch: batch.map(decode), "array<int>")(values)
+    @F.arrow_udf("array<int>")
+    def decode(series: pa.Array) -> pa.Array:
+        lengths = series.value_lengths().to_numpy()
+        offsets = np.append(0, np.cumsum(lengths))
+        steps = [offsets[:-1][lengths > place] + place for place in range(1, lengths.max())]
+        totals = np.subtract.outer(series.flatten().to_numpy(), model.levels) ** 2
+        for at in steps:
+            totals[at] += (totals[at - 1, None] + switching).min(axis=2)
+        path = totals.argmin(axis=1).astype(np.int32)
+        for at in reversed(steps):
+            path[at - 1] = (totals[at - 1] + switching[path[at]]).argmin(axis=1)
+        return pa.ListArray.from_arrays(offsets, path)
 
+    return decode(values)
 
-def _reestimated(model: RegimeModel, decoded: DataFrame) -> RegimeModel:
+
+def _reestimated(series: DataFrame, models: Sequence[RegimeModel]) -> list[RegimeModel]:
+    """The models as their paths suggest, less those in which two levels came to share a name."""
     regimes = (
-        decoded.groupBy("regime_id")
+        _decoded(series, models)
+        .groupBy("model", "regime_id")
         .agg(
             F.avg("daily_pct").alias("level"),
             F.var_pop("daily_pct").alias("variance"),
@@ -107,19 +145,30 @@ def _reestimated(model: RegimeModel, decoded: DataFrame) -> RegimeModel:
         )
         .collect()
     )
-    if len(regimes) < 2:
-        return model
-    noise = sum(row.variance * row.points for row in regimes) / sum(row.points for row in regimes)
-    stays, switches = (1 + sum(row[name] for row in regimes) for name in ("stays", "switches"))
-    odds_of_staying = stays * (len(regimes) - 1) / switches
-    switch_cost = 2 * noise * max(math.log(odds_of_staying), 0.0)
-    return RegimeModel(sorted(row.level for row in regimes), switch_cost)
+    fits = (_estimate([row for row in regimes if row.model == own]) for own in range(len(models)))
+    return [fit for fit in fits if len(set(map(regime_name, fit.levels))) == len(fit.levels)]
+
+
+def _estimate(regimes: Sequence[Row]) -> RegimeModel:
+    points, stays, switches = (
+        sum(row[name] for row in regimes) for name in ("points", "stays", "switches")
+    )
+    noise = max(sum(row.variance * row.points for row in regimes) / points, _LEAST_NOISE)
+    loss = points * math.log(noise) / 2 + len(regimes) * math.log(points)
+    levels = sorted(row.level for row in regimes)
+    if len(levels) == 1:
+        return RegimeModel(levels, 0.0, loss)
+    staying = (stays + PRIOR_ODDS_OF_STAYING) / (stays + switches + PRIOR_ODDS_OF_STAYING + 1)
+    switching = (1 - staying) / (len(levels) - 1)
+    loss += (points - stays - switches) * math.log(len(levels))
+    loss -= stays * math.log(staying) + switches * math.log(switching)
+    return RegimeModel(levels, 2 * noise * max(math.log(staying / switching), 0.0), loss)
 
 
 def _stretches(decoded: DataFrame, model: RegimeModel, period: timedelta) -> DataFrame:
     is_change = F.col("regime_before") != F.col("regime_id")
     changes = F.count_if(is_change).over(Window.partitionBy("token_id").orderBy("period"))
-    names = F.lit(model.names())
+    names = F.lit([regime_name(level) for level in model.levels])
     return (
         decoded.withColumn("stretch", changes)
         .groupBy("token_id", "stretch", "regime_id")

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from carrydesk.functions.clock import floor_divide
 from carrydesk.operators.timeline import Timeline, running_sum
 
-# A row's memory lasts until its weight has fallen to this, far below what a double resolves.
-FADED_WEIGHT = 1e-30
-# Blocks of this many memories keep the growing factor below 1e240, within a double's range.
-MEMORIES_PER_BLOCK = 7
+# Over one block a weight falls to about this. Its inverse is still a double, but its square is not.
+BLOCK_DECAY = 1e-200
 
 
 def smooth_exponentially(
@@ -22,25 +20,42 @@ def smooth_exponentially(
     """Add `smoothed`: a key's first value, then `weight * value + (1 - weight) * previous`.
 
     With `decay = 1 - weight`, row n holds `decay^n * sum(weight * value_i / decay^i)`. That sum
-    is restarted in fixed-size blocks, each led in by the rows of the block before that still
-    have weight. So it cannot overflow, and a long key spreads over many tasks.
+    restarts in fixed-size blocks, so it cannot overflow and a long key spreads over many tasks.
+    Each block starts from the closing value of the one before. That is what this block adds
+    itself, plus the decayed closing value before it, so it needs no pass along the blocks: decayed
+    a second time, a value is zero in a double.
     """
     if not 0 < weight < 1:
         raise ValueError("weight must lie strictly between 0 and 1")
     decay = 1 - weight
-    memory = math.ceil(math.log(FADED_WEIGHT, decay))
-    block_rows = MEMORIES_PER_BLOCK * memory
+    block_rows = math.ceil(math.log(BLOCK_DECAY, decay))
 
     counted = Timeline.of(rows, [key], position).add(_count=running_sum(F.lit(1))).rows
     index = F.col("_count") - 1
-    blocks = F.sequence(floor_divide(index, block_rows), floor_divide(index + memory, block_rows))
-    offset = index - F.col("_block") * block_rows
     share = F.when(index == 0, 1.0).otherwise(weight)
-    so_far = Window.partitionBy(key, "_block").orderBy("_count")
-    grown = F.sum(share * F.col(value) * F.pow(decay, -offset)).over(so_far)
+    placed = counted.select(
+        *rows.columns,
+        floor_divide(index, block_rows).alias("_block"),
+        (index % block_rows).alias("_offset"),
+        (share * F.col(value) * F.pow(decay, -(index % block_rows))).alias("_term"),
+    )
+    openings = (
+        placed.groupBy(key, "_block")
+        .agg(F.sum("_term").alias("_term"), F.count("*").alias("_count"))
+        .where(F.col("_count") == block_rows)
+        .withColumn("_ahead", F.explode(F.lit([1, 2])))
+        .select(
+            key,
+            (F.col("_block") + F.col("_ahead")).alias("_block"),
+            (
+                F.col("_term") * decay**block_rows * F.pow(decay**block_rows, F.col("_ahead") - 1)
+            ).alias("_term"),
+        )
+    )
+    so_far = Window.partitionBy(key, "_block").orderBy(F.asc_nulls_first("_offset"))
     return (
-        counted.withColumn("_block", F.explode(blocks))
-        .withColumn("smoothed", grown * F.pow(decay, offset))
-        .where(offset >= 0)
-        .drop("_count", "_block")
+        placed.unionByName(openings, allowMissingColumns=True)
+        .withColumn("smoothed", F.sum("_term").over(so_far) * F.pow(decay, "_offset"))
+        .dropna(subset="_offset")
+        .drop("_block", "_offset", "_term")
     )

@@ -72,6 +72,14 @@ def test_a_constant_rate_is_forecast_to_stay(spark, market_count, rate):
     assert [value for (value,) in predicted] == pytest.approx([float(rate)] * 5 * market_count)
 
 
+def test_the_forecast_learns_from_fifty_rows(spark):
+    rates = rates_of(spark, *[["0.0001", "0.0005"] * 10] * 4)
+    cutoff = START + 13 * 8 * HOUR
+    scored = forecast_rates(markets_of(spark, 1, 2, 3, 4), rates, cutoff)
+    for actual, predicted in tuples(scored, "rate_value", "predicted_rate"):
+        assert predicted == pytest.approx(float(actual), abs=0.0001)
+
+
 def test_survivors_get_higher_odds(spark, sample_folder):
     scored = models.predict_opportunity_survival(spark, sample_folder)
     outcomes = run_sql(sample_folder, models_sql.SURVIVAL_OUTCOMES)
@@ -148,6 +156,22 @@ def test_planted_regimes_and_change_points_are_found(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("level", "noise", "regime"),
+    [
+        (0, 0.000005, "calm"),
+        (0, 0.0003, "calm"),
+        (0.002, 0.00005, "crowded_long"),
+        (-0.0002, 0.00005, "crowded_short"),
+    ],
+)
+def test_steady_funding_is_one_stretch_named_by_its_level(spark, level, noise, regime):
+    draw = random.Random(7)
+    series = [[draw.gauss(level, noise) for _ in range(40)] for _ in range(30)]
+    found = funding_regimes(markets_of(spark, *range(30)), rates_of(spark, *series), 8 * HOUR)
+    assert tuples(found, "regime", "period_count") == [(regime, 40)] * 30
+
+
 def test_regimes_cover_every_version_once(spark, small_folder):
     tables = Export(spark, small_folder)
     covering = (
