@@ -18,9 +18,17 @@ from carrydesk.functions.clock import HOUR, now, utc
 from carrydesk.jobs import history, lifecycle, loads, publish, rebuild, refresh
 from carrydesk.operators.grid import Grid
 from carrydesk.plans.inventory import control_totals
+from carrydesk.plans.market_history import history_of
 from carrydesk.session import build_session
 from carrydesk.sources.arrivals import feed_stream
-from carrydesk.sources.catalog import DELISTINGS, FEED_TARGETS, PRICE_FEED, RATE_FEED, STORED_TABLES
+from carrydesk.sources.catalog import (
+    DELISTINGS,
+    FEED_TARGETS,
+    OPPORTUNITIES,
+    PRICE_FEED,
+    RATE_FEED,
+    STORED_TABLES,
+)
 from carrydesk.sources.schema import Table
 from carrydesk.sources.store import Store, open_tables
 from carrydesk.sources.tables import CsvExport, Export
@@ -88,6 +96,12 @@ def _load(store: Store, args: Namespace) -> None:
     log.info("inserted %d rows", load.inserted.count())
 
 
+def _load_opportunities(store: Store, args: Namespace) -> None:
+    """Append opportunities that were computed elsewhere, all of them or none."""
+    delivery = _input(store, args).as_delivered(OPPORTUNITIES)
+    log.info("inserted %d rows", loads.load_opportunities(store, delivery, args.at).count())
+
+
 def _generate_markets(store: Store, args: Namespace) -> None:
     """List every token on each of the chosen exchanges."""
     new = loads.generate_markets(store, args.exchanges, args.quote, args.interval)
@@ -141,7 +155,24 @@ def _thin(store: Store, args: Namespace) -> None:
 def _compact(store: Store, args: Namespace) -> None:
     """Rewrite a scattered table, and print the folders that the store no longer uses."""
     lifecycle.compact(store, _TABLES[args.table])
-    print(*store.unused_folders(), sep="\n")
+    _unused(store, args)
+
+
+def _maintain(store: Store, args: Namespace) -> None:
+    """Delist and thin, then print the folders of earlier runs that are no longer used."""
+    lifecycle.maintain(store, _input(store, args).checked(DELISTINGS), args.cutoff).show()
+    _unused(store, args)
+
+
+def _unused(store: Store, _: Namespace) -> None:
+    """Print the folders that the store no longer uses, one per line, for deleting them."""
+    for folder in store.unused_folders():
+        print(folder)
+
+
+def _history(store: Store, args: Namespace) -> None:
+    """Look up all rates and ticks of some markets; show the newest or write them all."""
+    _deliver(history_of(open_tables(store.spark, store.location), args.market_id), args)
 
 
 def _query(store: Store, args: Namespace) -> None:
@@ -200,6 +231,7 @@ _ARGUMENTS = {
     "feed": {"choices": _FEEDS},
     "table": {"choices": _TABLES},
     "name": {"choices": available_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "market_id": {"type": int, "nargs": "+"},
     "statement": {"help": "for example: select count(*) from markets"},
     "keep": {"choices": ("prices", "rates", "snapshots")},
     "view": {"choices": _WATCHERS},
@@ -221,6 +253,7 @@ _COMMANDS = {
     "reset": (_reset, []),
     "import": (_import, ["input", "--csv", "--strict"]),
     "load": (_load, ["input", "feed", "--csv"]),
+    "load-opportunities": (_load_opportunities, ["input", "--csv", "--at"]),
     "generate-markets": (_generate_markets, ["--exchanges", "--quote", "--interval"]),
     "merge-rates": (_merge_rates, ["input", "--csv"]),
     "refresh": (_refresh, ["--at"]),
@@ -231,6 +264,9 @@ _COMMANDS = {
     "delist": (_delist, ["input", "--csv"]),
     "thin": (_thin, ["cutoff"]),
     "compact": (_compact, ["table"]),
+    "maintain": (_maintain, ["input", "cutoff", "--csv"]),
+    "unused": (_unused, []),
+    "history": (_history, ["market_id", "--output"]),
     "query": (_query, ["name", "--output"]),
     "sql": (_sql, ["statement", "--output"]),
     "stream": (_stream, ["input", "keep", "--every"]),
@@ -238,7 +274,7 @@ _COMMANDS = {
 }
 
 # These create the store, or can read a folder of exports in its place.
-_NEED_NO_STORE = (_reset, _import, _rebuild, _publish, _query, _sql, _watch)
+_NEED_NO_STORE = (_reset, _import, _rebuild, _publish, _history, _query, _sql, _watch)
 
 
 def _parser() -> ArgumentParser:

@@ -65,6 +65,11 @@ def period_start(time: Column | str, length: timedelta) -> Column:
     return F.timestamp_micros(period_number(time, length) * micros(length))
 
 
+def shifted(time: Column | str, span: timedelta) -> Column:
+    """`time` plus `span`, which may be negative."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Microseconds from `earlier` to `later`."""
     return F.unix_micros(later) - F.unix_micros(earlier)

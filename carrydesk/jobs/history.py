@@ -8,13 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrydesk.functions.clock import FIRST_INSTANT, MICROSECOND, day_number
-from carrydesk.jobs.ids import extent_of, ids_by_line
+from carrydesk.functions.clock import EPOCH, MICROSECOND
+from carrydesk.jobs.changes import upsert
+from carrydesk.jobs.ids import ids_in_order
+from carrydesk.operators.latest import first_per_key
+from carrydesk.operators.lookup import Lookup
 from carrydesk.plans import price_history, rate_history
 from carrydesk.plans.feeds import market_directory, rate_observations, usable_ticks
 from carrydesk.plans.markets import newest_prices
-from carrydesk.session import checkpoint, run_together
-from carrydesk.sources.catalog import CHAINED_MARKETS, NEWEST_PRICES, PRICES, RATE_CHANGES, RATES
+from carrydesk.session import checkpoint, measured
+from carrydesk.sources.catalog import NEWEST_PRICES, PRICES, RATE_CHANGES, RATES, UNCHAINED_MARKETS
+from carrydesk.sources.partitions import since
 from carrydesk.sources.store import Draft, Store
 
 
@@ -27,26 +31,52 @@ def merge_rate_feed(store: Store, rate_feed: DataFrame) -> None:
 def merge_observations(draft: Draft, observations: DataFrame) -> None:
     """Add a version for each new observation and re-chain the markets that gain one.
 
-    Only versions that change are written. The outcome does not depend on how the observations
-    are split over calls, nor on the order of the calls.
+    Versions are stored by the day on which they end. So only the days from the earliest
+    observation on are read, and only those with a changed version are replaced. The exception is
+    the first observation of a market with imported or loaded versions, which repairs them all.
+
+    The outcome does not depend on how the observations are split over calls, nor on the order of
+    the calls.
     """
-    chained = draft.read(CHAINED_MARKETS)
-    history = rate_history.versions_in_reach(draft.read_traced(RATES), observations, chained)
-    versions = checkpoint(rate_history.with_observations(history, observations))
-    fresh = versions.where("is_fresh")
-    if (extent := extent_of(fresh)).line_count == 0:
+    if not draft.has(UNCHAINED_MARKETS):
+        draft.add(UNCHAINED_MARKETS, draft.rates.select("market_id").distinct())
+    unchained, days = draft.read(UNCHAINED_MARKETS), RATES.partitioning
+    offers = checkpoint(first_per_key(observations, rate_history.VERSION_KEY, "line_id"))
+    reach, (market_count, repairs, first_day) = measured(
+        rate_history.observed_reach(offers, unchained),
+        F.count("*"),
+        F.count_if(F.isnull("settled")),
+        F.min(days.at("settled")),
+    )
+    if not market_count:
         return
+    history = rate_history.versions_in_reach(
+        draft.read_traced(RATES, None if repairs else since(first_day)),
+        Lookup(reach, ["market_id"], market_count),
+    )
+    changes = _write_rechained(draft, rate_history.with_observations(history, offers))
+    if repairs:
+        repaired = changes.select("market_id").distinct()
+        draft.replace(UNCHAINED_MARKETS, unchained.join(repaired, "market_id", "left_anti"))
+
+
+def _write_rechained(draft: Draft, versions: DataFrame) -> DataFrame:
+    """Chain `versions`, give the added ones their ids, and store and return those that change."""
     is_new = F.isnull(RATES.id_column)
-    new = ids_by_line(draft, RATES, versions.where(is_new).drop(RATES.id_column), extent)
-    changes = rate_history.rechained_versions(versions.where(~is_new).unionByName(new))
-    now_chained = chained.union(fresh.select("market_id")).distinct()
-    run_together(
-        draft.spark,
-        [
-            partial(draft.upsert, RATES, changes),
-            partial(draft.replace, CHAINED_MARKETS, now_chained),
-        ],
+    versions, (version_count,) = measured(
+        versions.withColumn("old_day", F.when(~is_new, RATES.partitioning.of_row())), F.count("*")
+    )
+    changes, (change_count, new_count, old_days) = measured(
+        rate_history.rechained_versions(rate_history.versions_in_order(versions, version_count)),
+        F.count("*"),
+        F.count_if(is_new),
+        F.collect_set("old_day"),
     )
+    if change_count:
+        unnumbered = changes.where(is_new).drop(RATES.id_column)
+        new = ids_in_order(draft, RATES, unnumbered, ["line_id"], new_count).rows
+        upsert(draft, RATES, changes.where(~is_new).unionByName(new), old_days, replaced=changes)
+    return changes
 
 
 def build_newest_prices(store: Store) -> None:
@@ -78,6 +108,6 @@ def compact_rates(store: Store) -> DataFrame:
 
 def thin_prices(store: Store, cutoff: datetime) -> None:
     """Keep one tick per market and hour before `cutoff`. No market's newest price changes."""
-    old_days = range(day_number(FIRST_INSTANT), day_number(cutoff - MICROSECOND) + 1)
+    old_days = PRICES.partitioning.between(EPOCH, cutoff - MICROSECOND)
     with store.transaction() as draft:
         draft.rewrite(PRICES, old_days, partial(price_history.thinned, cutoff=cutoff))

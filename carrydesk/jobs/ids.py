@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,23 +12,6 @@ from carrydesk.operators.numbering import LARGEST_ID, Numbered, number_rows
 from carrydesk.sources.schema import Table
 from carrydesk.sources.store import Draft
 
-# Ids may follow `line_id` directly as long as that uses up no more than this many per line.
-MAX_IDS_PER_LINE = 1000
-
-
-class Extent(NamedTuple):
-    """How many feed lines there are, and the range of their ids."""
-
-    line_count: int
-    first_line: int
-    last_line: int
-
-
-def extent_of(lines: DataFrame) -> Extent:
-    """Measure `lines`."""
-    first, last = F.zeroifnull(F.min("line_id")), F.zeroifnull(F.max("line_id"))
-    return Extent(*lines.agg(F.count("*"), first, last).first())
-
 
 def refuse_supplied_ids(rows: DataFrame, table: Table) -> DataFrame:
     """Return `rows` unless they bring their own value for the id column of `table`."""
@@ -51,30 +33,19 @@ def last_id(draft: Draft, table: Table) -> int:
 
 
 def ids_in_order(
-    draft: Draft, table: Table, rows: DataFrame, order: Sequence[Column | str]
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    row_count: int | None = None,
 ) -> Numbered:
     """`rows` with the next consecutive ids of `table`, rising along `order`."""
     numbered = number_rows(
-        refuse_supplied_ids(rows, table), order, table.id_column, last_id(draft, table)
+        refuse_supplied_ids(rows, table), order, table.id_column, last_id(draft, table), row_count
     )
     draft.marks[_mark(table)] += numbered.row_count
     return numbered
 
 
-def ids_by_line(draft: Draft, table: Table, lines: DataFrame, extent: Extent) -> DataFrame:
-    """Distinct `lines`, which lie within `extent`, with new ids that rise with `line_id`.
-
-    Receivers number their lines densely, so shifting those numbers usually does it and the lines
-    need no sort. Lines that were not inserted then leave gaps.
-    """
-    after = last_id(draft, table)
-    span = extent.last_line - extent.first_line + 1
-    if span > MAX_IDS_PER_LINE * max(extent.line_count, 1) or after + span > LARGEST_ID:
-        return ids_in_order(draft, table, lines, ["line_id"]).rows
-    draft.marks[_mark(table)] += span
-    shifted = F.col("line_id") - extent.first_line + (after + 1)
-    return refuse_supplied_ids(lines, table).withColumn(table.id_column, shifted)
-
-
 def _mark(table: Table) -> str:
     return f"last_id/{table.name}"

@@ -1,16 +1,21 @@
-"""Jobs on a store as a whole: create, import, delist and compact."""
+"""Jobs on a store as a whole: create, import, delist, compact and free space."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from carrydesk.jobs.changes import gather
+from carrydesk.jobs.history import thin_prices
 from carrydesk.jobs.ids import last_id
 from carrydesk.jobs.loads import refuse_if_any
 from carrydesk.plans.audits import by_table, declared_rule_violations
 from carrydesk.plans.delisting import cascade
+from carrydesk.plans.inventory import row_counts, upkeep_account
 from carrydesk.session import run_together
 from carrydesk.sources.catalog import DERIVED_TABLES, RULE_VIOLATIONS, STORED_TABLES
 from carrydesk.sources.schema import Table
@@ -33,6 +38,18 @@ def start_afresh(draft: Draft) -> None:
         draft.create(table)
 
 
+def copy_tables(store: Store, export: Export, tables: Sequence[Table] = STORED_TABLES) -> None:
+    """Replace the store by a copy of exported `tables` whose rows are known to be valid."""
+    with store.transaction() as draft:
+        _copy(draft, export, tables)
+
+
+def _copy(draft: Draft, export: Export, tables: Sequence[Table]) -> None:
+    contents = run_together(draft.spark, [partial(export.checked, table) for table in tables])
+    draft.drop_all()
+    run_together(draft.spark, [partial(draft.add, *pair) for pair in zip(tables, contents)])
+
+
 def import_tables(store: Store, export: Export, strict: bool = False) -> DataFrame:
     """Replace the store by a copy of the six exported tables, and return their rule violations.
 
@@ -42,15 +59,9 @@ def import_tables(store: Store, export: Export, strict: bool = False) -> DataFra
         SchemaMismatch: A table lacks a column or has one of the wrong type.
         RuleViolation: There are violations and `strict` is set.
     """
-    checks = [partial(export.checked, table) for table in STORED_TABLES]
-    contents = run_together(store.spark, checks)
     with store.transaction() as draft:
-        draft.drop_all()
-        copies = [partial(draft.replace, *pair) for pair in zip(STORED_TABLES, contents)]
-        *_, violations = run_together(
-            store.spark,
-            [*copies, lambda: draft.replace(RULE_VIOLATIONS, declared_rule_violations(export))],
-        )
+        _copy(draft, export, STORED_TABLES)
+        violations = draft.replace(RULE_VIOLATIONS, declared_rule_violations(draft))
         if strict:
             refuse_if_any(violations)
         elif count := violations.count():
@@ -75,6 +86,23 @@ def delist(store: Store, requests: DataFrame) -> DataFrame:
 
 
 def compact(store: Store, table: Table) -> None:
-    """Rewrite what many small appends or upserts have scattered. No row changes."""
+    """Bring each period of a table into one folder of the store's own. No row changes."""
     with store.transaction() as draft:
-        draft.compact(table)
+        if table.partitioning and draft.has(table) and not draft.listings[table.name].exports:
+            gather(draft, table, limit=1)
+        else:
+            draft.rewrite(table, None, lambda rows: rows)
+
+
+def maintain(store: Store, requests: DataFrame, cutoff: datetime) -> DataFrame:
+    """Delist, thin the prices before `cutoff`, free space, and account for each table's rows.
+
+    Only what was written through `store` in this run is freed. Until the folders of earlier runs
+    in `Store.unused_folders` are deleted, their rows still count in `rows_on_disk`.
+    """
+    sizes = [row_counts(store.catch_up())]
+    delist(store, requests)
+    sizes.append(row_counts(store))
+    thin_prices(store, cutoff)
+    store.free_space()
+    return upkeep_account(store, *sizes)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 from threading import Lock
 from typing import NamedTuple
@@ -15,28 +16,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrydesk.errors import RuleViolation
+from carrydesk.functions.clock import instant, now
 from carrydesk.functions.rules import row_faults
 from carrydesk.jobs.history import merge_newest_prices
-from carrydesk.jobs.ids import extent_of, ids_by_line, ids_in_order, last_id, refuse_supplied_ids
+from carrydesk.jobs.ids import ids_in_order, last_id, refuse_supplied_ids
 from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.audits import findings
-from carrydesk.plans.feeds import fitted_lines, resolved_lines, with_omitted_columns
+from carrydesk.plans.feeds import fitted_lines, with_omitted_columns
 from carrydesk.plans.loading import (
+    delivery_faults,
     inserted_lines,
+    judged_lines,
     listing_candidates,
     not_yet_stored,
-    refusing_lines,
     stored_rivals,
 )
-from carrydesk.session import run_together
+from carrydesk.session import measured, run_together
 from carrydesk.sources.catalog import (
-    CHAINED_MARKETS,
     FEED_TARGETS,
     MARKETS,
     NEWEST_PRICES,
+    OPPORTUNITIES,
     PRICES,
     RATES,
     REFUSED_LINES,
+    UNCHAINED_MARKETS,
 )
 from carrydesk.sources.schema import Table
 from carrydesk.sources.store import Draft, Store
@@ -72,42 +76,68 @@ def add_feed(draft: Draft, feed: Table, delivery: DataFrame) -> Load:
     """`load_feed` as one step of a transaction. Feeds of unrelated tables can run side by side."""
     table = FEED_TARGETS[feed]
     complete = with_omitted_columns(refuse_supplied_ids(delivery, table), table)
-    lines = fitted_lines(feed.require_columns(complete).select(*feed.columns), table)
-    refused, stored, extent, _ = run_together(
-        draft.spark,
-        [
-            partial(_record_refusals, draft, table, lines),
-            partial(stored_rivals, draft, table, lines),
-            partial(extent_of, lines),
-            partial(last_id, draft, table),
-        ],
-    )
-    batches = Lookup.of(refused.select("batch_id").distinct(), "batch_id")
-    if batches.row_count:
-        log.warning("%s: %d batches refused, see refused_lines", feed.name, batches.row_count)
-
-    accepted = resolved_lines(batches.join(lines, "left_anti"), table, draft)
-    new = inserted_lines(accepted.select("line_id", *table.columns[1:]), stored, table)
-    return Load(append_lines(draft, table, ids_by_line(draft, table, new, extent)), refused)
-
-
-def _record_refusals(draft: Draft, table: Table, lines: DataFrame) -> DataFrame:
-    faults = refusing_lines(lines, table, draft).withColumn("table_name", F.lit(table.name))
+    fitted = fitted_lines(feed.require_columns(complete).select(*feed.columns), table)
+
+    def judge() -> tuple[DataFrame, list[int]]:
+        return measured(judged_lines(fitted, table, draft), F.count("violations"))
+
+    (lines, (faulty_count,)), _ = run_together(draft.spark, [judge, partial(last_id, draft, table)])
+    faulty = lines.dropna(subset="violations")
+    if faulty_count:
+        log.warning("%s: %d lines refuse their batches, see refused_lines", feed.name, faulty_count)
+
+    def insert() -> DataFrame:
+        batches = Lookup(faulty.select("batch_id").distinct(), ["batch_id"], faulty_count)
+        accepted = batches.join(lines, "left_anti").select("line_id", *table.columns[1:])
+        new = inserted_lines(accepted, stored_rivals(draft, table, lines), table)
+        return append_lines(draft, table, new)
+
+    report = partial(_record_refusals, draft, table, faulty)
+    return Load(*run_together(draft.spark, [insert, report]))
+
+
+def _record_refusals(draft: Draft, table: Table, faulty: DataFrame) -> DataFrame:
+    named = {"table_name": F.lit(table.name), "violation": F.explode("violations")}
+    faults = faulty.withColumns(named).select(*REFUSED_LINES.columns).distinct()
     with _REFUSALS_LOCK:
-        return draft.upsert(REFUSED_LINES, faults)
+        known = draft.read(REFUSED_LINES)
+        draft.add(REFUSED_LINES, faults.join(known, list(REFUSED_LINES.row_key), "left_anti"))
+    return faults
 
 
-def append_lines(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Append fed rows, and keep what the store has derived from their table true."""
-    appended = draft.append(table, rows)
+def append_lines(draft: Draft, table: Table, lines: DataFrame) -> DataFrame:
+    """Append lines with ids that rise along them, and keep what is derived from the table true."""
+    appended = draft.append(table, ids_in_order(draft, table, lines, ["line_id"]).rows)
     if table is PRICES and draft.has(NEWEST_PRICES):
         merge_newest_prices(draft, appended)
-    if table is RATES and draft.has(CHAINED_MARKETS):
-        intact = draft.read(CHAINED_MARKETS).subtract(appended.select("market_id").distinct())
-        draft.replace(CHAINED_MARKETS, intact)
+    if table is RATES and draft.has(UNCHAINED_MARKETS):
+        unchained = draft.read(UNCHAINED_MARKETS).union(appended.select("market_id"))
+        draft.replace(UNCHAINED_MARKETS, unchained.distinct())
     return appended
 
 
+def load_opportunities(store: Store, delivery: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Append opportunities that were computed elsewhere, and return them with their new ids.
+
+    If the delivery omits `calculated_at`, that is `at` or else the present time. Supplied values
+    are stored as they are.
+
+    Raises:
+        SchemaMismatch: The delivery lacks a column, has one of the wrong type, or brings ids.
+        RuleViolation: A row has a null, an unknown market or one market as both legs, or its pair
+            and time are stored already or delivered twice. Nothing is written.
+    """
+    table = OPPORTUNITIES
+    rows = refuse_supplied_ids(delivery, table).withColumn(table.id_column, F.lit(0).cast("long"))
+    if "calculated_at" not in rows.columns:
+        rows = rows.withColumn("calculated_at", instant(at or now()))
+    rows = table.require_columns(rows).select(*table.columns[1:])
+    with store.transaction() as draft:
+        refuse_if_any(delivery_faults(rows, table, draft))
+        order = ["calculated_at", "market1_id", "market2_id"]
+        return draft.append(table, ids_in_order(draft, table, rows, order).rows)
+
+
 def generate_markets(
     store: Store, codes: Sequence[str], quote: str = DEFAULT_QUOTE, interval: int = DEFAULT_INTERVAL
 ) -> DataFrame:

@@ -1,42 +1,38 @@
-"""The six standard reports as files."""
+"""The six standard reports as plain Parquet folders."""
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
+from carrydesk.functions.clock import now
 from carrydesk.plans.markets import current_prices, current_rates, market_labels
 from carrydesk.plans.reports import standard_reports
 from carrydesk.session import checkpoint, run_together
-from carrydesk.sources.schema import Field, Table
-from carrydesk.sources.store import Store
+from carrydesk.sources.files import Files
 from carrydesk.sources.tables import Tables
 
 
 def publish_reports(tables: Tables, output: str) -> dict[str, DataFrame]:
-    """Write each report to a folder of its own under `output`, and return them as written.
+    """Write each report to `<output>/<report>`, and return them as written.
 
-    The files of a report, taken by name, hold its rows in order. All six replace an earlier
-    edition in one commit. The histories are read once, whatever the number of reports.
+    The files of a report, taken by name, hold its rows in order. All six are written aside and
+    then switched in, so a folder never holds part of an edition, or two. The edition that a report
+    replaces is kept under `<output>/_editions`. The histories are read once for all reports.
     """
-    spark = tables.spark
-    shared = (market_labels(tables), current_rates(tables.rates), current_prices(tables))
+    spark, files = tables.spark, Files(tables.spark, output)
+    shared = (market_labels(tables), current_rates(tables.open_rates), current_prices(tables))
     reports = standard_reports(*run_together(spark, [partial(checkpoint, rows) for rows in shared]))
-    with Store(spark, output).transaction() as draft:
-        writes = [
-            partial(draft.replace, _report_table(name, rows.schema), rows)
-            for name, rows in reports.items()
-        ]
-        return dict(zip(reports, run_together(spark, writes)))
-
-
-def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The latest edition of a report that was published to `output`."""
-    editions = Store(spark, output)
-    return editions.read(_report_table(name, editions.recorded_schema(name)))
-
-
-def _report_table(name: str, schema: StructType) -> Table:
-    return Table(name, tuple(Field(column.name, column.dataType) for column in schema))
+    aside = f"{output}/_editions/{now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    writes = [partial(rows.write.parquet, f"{aside}/{name}") for name, rows in reports.items()]
+    run_together(spark, writes)
+
+    published = {}
+    for name, rows in reports.items():
+        if files.exists(folder := f"{output}/{name}"):
+            files.move(folder, f"{aside}/replaced_{name}")
+        files.move(f"{aside}/{name}", folder)
+        published[name] = spark.read.schema(rows.schema).parquet(folder)
+    return published

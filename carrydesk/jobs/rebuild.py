@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from carrydesk.functions.clock import now
 from pyspark.sql import DataFrame
 
+from carrydesk.functions.clock import now
 from carrydesk.jobs.lifecycle import start_afresh
 from carrydesk.jobs.loads import add_feed, add_markets
 from carrydesk.jobs.publish import publish_reports
 from carrydesk.jobs.refresh import append_snapshot
-from carrydesk.plans.markets import market_labels
+from carrydesk.plans.markets import current_prices, market_labels
 from carrydesk.plans.reports import archive_report
 from carrydesk.session import run_together
 from carrydesk.sources.catalog import EXCHANGE_FEED, PRICE_FEED, RATE_FEED, TOKEN_FEED
@@ -36,7 +36,7 @@ def rebuild_from_feeds(
         _add_together(draft, feeds, EXCHANGE_FEED, TOKEN_FEED)
         add_markets(draft, codes)
         _add_together(draft, feeds, RATE_FEED, PRICE_FEED)
-        append_snapshot(draft, at or now())
+        append_snapshot(draft, at or now(), current_prices(draft))
     publish_reports(store, f"{store.location}/reports")
     return archive_report(store.opportunities, market_labels(store))
 

@@ -9,25 +9,29 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrydesk.functions.clock import day_number, epoch_micros, instant, now
+from carrydesk.functions.clock import epoch_micros, floor_divide, instant, now
 from carrydesk.functions.rules import row_faults
 from carrydesk.jobs.history import merge_newest_prices, merge_observations
 from carrydesk.jobs.ids import ids_in_order
 from carrydesk.jobs.loads import refuse_if_any
 from carrydesk.operators.grid import Grid
+from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.as_of import past_snapshots
 from carrydesk.plans.audits import findings
-from carrydesk.plans.feeds import market_directory, rate_observations, usable_ticks
+from carrydesk.plans.feeds import MARKET_NAME, any_of, market_names, rate_observations, usable_ticks
 from carrydesk.plans.markets import current_prices, current_rates, quoted_markets
 from carrydesk.plans.scoring import profitable_pairs
-from carrydesk.session import run_together
-from carrydesk.sources.catalog import OPPORTUNITIES
+from carrydesk.session import fresh_folder, measured, run_together
+from carrydesk.sources.catalog import NEWEST_PRICES, OPPORTUNITIES
+from carrydesk.sources.files import Files
 from carrydesk.sources.store import Draft, Store
+from carrydesk.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 INSTANTS_PER_COMMIT = 100
 _FEEDS_READ_UNTIL = "feeds_read_until"
+_UNNUMBERED = (*OPPORTUNITIES.columns[1:], "fine_profit")
 
 
 class Appended(NamedTuple):
@@ -44,7 +48,7 @@ def refresh(store: Store, at: datetime | None = None) -> Appended:
         RuleViolation: One of the pairs is already stored for that instant. Nothing is written.
     """
     with store.transaction() as draft:
-        return append_snapshot(draft, at or now())
+        return append_snapshot(draft, at or now(), current_prices(draft))
 
 
 def refresh_from_feeds(
@@ -63,14 +67,14 @@ def refresh_from_feeds(
             return None
         arrived &= F.col("loaded_at") > F.timestamp_micros(F.lit(since))
     with store.transaction() as draft:
-        take_in(draft, rate_feed.where(arrived), price_feed.where(arrived))
+        prices = take_in(draft, rate_feed.where(arrived), price_feed.where(arrived))
         draft.marks[_FEEDS_READ_UNTIL] = epoch_micros(at)
-        return append_snapshot(draft, at)
+        return append_snapshot(draft, at, prices)
 
 
-def take_in(draft: Draft, rate_lines: DataFrame, price_lines: DataFrame) -> None:
-    """Merge feed lines into the rate history and the table of newest prices."""
-    directory = market_directory(draft)
+def take_in(draft: Draft, rate_lines: DataFrame, price_lines: DataFrame) -> DataFrame:
+    """Merge feed lines into the rate history and the table of newest prices, and return those."""
+    directory = Lookup.computed(market_names(draft), *MARKET_NAME)
     run_together(
         draft.spark,
         [
@@ -78,11 +82,12 @@ def take_in(draft: Draft, rate_lines: DataFrame, price_lines: DataFrame) -> None
             lambda: merge_newest_prices(draft, usable_ticks(price_lines, directory)),
         ],
     )
+    return draft.read(NEWEST_PRICES)
 
 
-def append_snapshot(draft: Draft, at: datetime) -> Appended:
-    """Score the draft's current rates and newest prices, and append the profitable pairs."""
-    state = quoted_markets(draft.markets, current_rates(draft.rates), current_prices(draft))
+def append_snapshot(draft: Draft, at: datetime, prices: DataFrame) -> Appended:
+    """Score the draft's current rates with these newest `prices`; append the profitable pairs."""
+    state = quoted_markets(draft.markets, current_rates(draft.open_rates), prices)
     pairs = profitable_pairs(state).withColumn("calculated_at", instant(at))
     return _archive(draft, pairs, _stored_between(draft, at, at))
 
@@ -90,33 +95,47 @@ def append_snapshot(draft: Draft, at: datetime) -> Appended:
 def backfill(store: Store, grid: Grid, instants_per_commit: int = INSTANTS_PER_COMMIT) -> None:
     """Append the snapshots that refreshes at the instants of `grid` would have stored.
 
-    Instants that the archive already has are left alone, so a stopped backfill can be run again.
+    One pass over the history computes them all into the shared folder, from where they are
+    committed piece by piece. Instants that the archive already has are left alone, so a stopped
+    backfill can be run again.
     """
-    for piece in grid.pieces(instants_per_commit):
-        with store.transaction() as draft:
-            stored = _stored_between(draft, piece.start, piece.end)
-            runs = stored.where(piece.holds("calculated_at")).select("calculated_at").distinct()
-            if runs.count() == len(piece):
-                continue
-            pairs = past_snapshots(draft.markets, draft.rates, draft.prices, piece)
-            _archive(draft, pairs.join(F.broadcast(runs), "calculated_at", "left_anti"), stored)
-
-
-def _stored_between(draft: Draft, start: datetime, end: datetime) -> DataFrame:
-    nearby = draft.read(OPPORTUNITIES, range(day_number(start), day_number(end) + 1))
+    stored = _stored_between(store.catch_up(), grid.start, grid.end)
+    on_grid = stored.where(grid.holds("calculated_at")).select("calculated_at")
+    runs = Lookup.computed(on_grid.distinct(), "calculated_at")
+    if runs.row_count == len(grid):
+        return
+    pairs = past_snapshots(store.markets, store.rates, store.prices, grid)
+    piece = floor_divide(F.col("step"), instants_per_commit).alias("piece")
+    missing = pairs.join(F.broadcast(runs.rows), "calculated_at", "left_anti")
+    folder = fresh_folder(store.spark, "backfill")
+    missing.select(*_UNNUMBERED, piece).write.parquet(folder, partitionBy="piece")
+
+    for number, instants in enumerate(grid.pieces(instants_per_commit)):
+        if Files(store.spark, folder).exists(path := f"{folder}/piece={number}"):
+            with store.transaction() as draft:
+                stored = _stored_between(draft, instants.start, instants.end)
+                _archive(draft, store.spark.read.parquet(path), stored)
+
+
+def _stored_between(tables: Tables, start: datetime, end: datetime) -> DataFrame:
+    nearby = tables.read(OPPORTUNITIES, OPPORTUNITIES.partitioning.between(start, end))
     return nearby.where(F.col("calculated_at").between(instant(start), instant(end)))
 
 
 def _archive(draft: Draft, pairs: DataFrame, stored: DataFrame) -> Appended:
-    """Number `pairs` best first, check them against the rules and `stored`, and append them."""
+    """Check `pairs` against the rules and `stored`, number them best first, and append them."""
     (key,) = OPPORTUNITIES.unique_keys
-    best_first = ["calculated_at", F.desc("fine_profit"), "market1_id", "market2_id"]
-    unnumbered = pairs.select(*OPPORTUNITIES.columns[1:], "fine_profit")
-    rows, row_count = ids_in_order(draft, OPPORTUNITIES, unnumbered, best_first)
-
     taken = stored.select(*key.columns, F.lit(True).alias("is_stored"))
-    faults = row_faults(OPPORTUNITIES, rows.columns) | {key.name: F.col("is_stored")}
-    refuse_if_any(findings(rows.join(taken, list(key.columns), "left"), key.columns, faults))
+    faults = row_faults(OPPORTUNITIES, _UNNUMBERED) | {key.name: F.col("is_stored")}
+    rows, (row_count, faulty_count) = measured(
+        pairs.select(*_UNNUMBERED).join(taken, list(key.columns), "left"),
+        F.count("*"),
+        F.count_if(any_of(faults)),
+    )
+    if faulty_count:
+        refuse_if_any(findings(rows, key.columns, faults))
 
     log.info("appending %d opportunities", row_count)
-    return Appended(draft.append(OPPORTUNITIES, rows), row_count)
+    best_first = ["calculated_at", F.desc("fine_profit"), "market1_id", "market2_id"]
+    numbered = ids_in_order(draft, OPPORTUNITIES, rows, best_first, row_count)
+    return Appended(draft.append(OPPORTUNITIES, numbered.rows), row_count)

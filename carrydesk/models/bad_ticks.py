@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carrydesk.functions.clock import HOUR, MINUTE, micros, micros_between, period_start
 from carrydesk.functions.robust import median_of_sorted, median_of_three
 from carrydesk.operators.lookup import Lookup
-from carrydesk.operators.timeline import Timeline, following, previous
+from carrydesk.operators.timeline import Timeline, following, inwards, previous
 from carrydesk.plans.price_history import bars, log_return
 from carrydesk.session import checkpoint
 
@@ -38,10 +38,10 @@ _SKETCH_ACCURACY = 200
 
 def score_ticks(markets: DataFrame, prices: DataFrame, threshold: float) -> DataFrame:
     """Every tick with its `expected_price`, its `score`, and whether that exceeds `threshold`."""
+    ticks = prices.withColumn("hour", period_start("last_update", HOUR))
+    elsewhere = Lookup.computed(_prices_elsewhere(markets, prices), "market_id", "hour")
     judged = checkpoint(
-        _with_neighbours(prices)
-        .withColumn("hour", period_start("last_update", HOUR))
-        .join(_prices_elsewhere(markets, prices), ["market_id", "hour"], "left")
+        elsewhere.join(with_neighbours(ticks), "left", like=ticks)
         .withColumn("verdict", F.greatest(_as_lone_error(), _as_part_of_run()))
         .select(*prices.columns, "verdict.*")
     )
@@ -51,7 +51,7 @@ def score_ticks(markets: DataFrame, prices: DataFrame, threshold: float) -> Data
     )
 
 
-def _with_neighbours(prices: DataFrame) -> DataFrame:
+def with_neighbours(prices: DataFrame) -> DataFrame:
     """Add the prices `own`, `before` and `after`, and the `silence` to the nearer neighbour.
 
     At either end of a history the second tick inwards stands in, and failing that the tick itself.
@@ -62,8 +62,9 @@ def _with_neighbours(prices: DataFrame) -> DataFrame:
         after=following("own"),
         time_before=previous("last_update"),
         time_after=following("last_update"),
+        second_before=inwards("own", -2),
+        second_after=inwards("own", 2),
     )
-    timeline = timeline.add(second_before=previous("before"), second_after=following("after"))
     silence = F.least(
         micros_between("time_before", "last_update"), micros_between("last_update", "time_after")
     )

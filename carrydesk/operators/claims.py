@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.numbering import number_rows
-from carrydesk.session import checkpoint, task_rows
+from carrydesk.session import checkpoint, measured, task_rows
 
 
 def first_come(
@@ -23,10 +23,10 @@ def first_come(
 ) -> DataFrame:
     """The accepted rows.
 
-    A scope that fits a task is simply walked there. While any scope is larger, distributed
-    passes thin it out. Each accepts the rows that nothing earlier can block, which settles most
-    rows in a few passes, and also walks the head of every scope, so that even one long chain of
-    collisions advances by a task's worth of rows per pass.
+    Rows that are first in line for all their claims are accepted by aggregation, and the rows that
+    they block are dropped. Only what is still contested after that is walked row by row. While any
+    scope has too many such rows for a task, further passes thin it out. Each also walks the head
+    of every scope, so that even one long chain of collisions advances by a task's worth of rows.
 
     Args:
         scope: Rows compete only with those that have the same value.
@@ -39,36 +39,43 @@ def first_come(
     pending = checkpoint(rows.withColumns(helpers))
     limit = task_rows(rows.sparkSession)
 
-    accepted = []
-    while _largest_scope(pending) > limit:
-        if not accepted:
+    accepted = [checkpoint(_first_in_line(pending, claim_names, order_names))]
+    pending, (left,) = measured(_unblocked(pending, accepted[-1], claim_names), F.count("*"))
+    while left > limit and _largest_scope(pending) > limit:
+        if "_rank" not in pending.columns:
             pending = number_rows(pending, ["_scope", *order_names], "_rank").rows
-        winners = checkpoint(_certain_winners(pending, claim_names, limit))
-        accepted.append(winners)
-        pending = checkpoint(_unblocked(pending, winners, claim_names))
-    accepted.append(_walk(pending, claim_names, order_names))
-    return reduce(DataFrame.unionByName, accepted).select(*rows.columns)
+        accepted.append(checkpoint(_certain_winners(pending, claim_names, limit)))
+        pending, (left,) = measured(_unblocked(pending, accepted[-1], claim_names), F.count("*"))
+    if left:
+        accepted.append(_walk(pending, claim_names, order_names))
+    return reduce(DataFrame.unionByName, (part.select(*rows.columns) for part in accepted))
 
 
 def _largest_scope(pending: DataFrame) -> int:
-    return pending.groupBy("_scope").count().agg(F.max("count")).first()[0] or 0
+    return pending.groupBy("_scope").count().agg(F.max("count")).first()[0]
 
 
-def _certain_winners(pending: DataFrame, claims: Sequence[str], limit: int) -> DataFrame:
-    """Rows that are first in line for all their claims, and those that a scope's head accepts."""
-    first_in_line = (
-        pending.select("_scope", "_rank", F.explode(F.array(*claims)).alias("_claim"))
+def _first_in_line(pending: DataFrame, claims: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that nothing earlier can block."""
+    turns = (
+        pending.select("_scope", *order, F.explode(F.array(*claims)).alias("_claim"))
         .groupBy("_scope", "_claim")
-        .agg(F.min("_rank").alias("_rank"))
-        .groupBy("_rank")
+        .agg(F.min(F.struct(*order)).alias("_turn"))
+        .groupBy("_scope", "_turn")
         .count()
         .where(F.col("count") == len(claims))
     )
+    return pending.join(turns.select("_scope", "_turn.*"), ["_scope", *order], "left_semi")
+
+
+def _certain_winners(pending: DataFrame, claims: Sequence[str], limit: int) -> DataFrame:
+    """Rows that are first in line for all their claims, and those that a scope's head accepts."""
     # Ranks are consecutive within a scope, so the head is a block of at most `limit` of them.
     blocks = pending.withColumn("_block", F.call_function("div", "_rank", F.lit(limit)))
     first_blocks = blocks.groupBy("_scope").agg(F.min("_block").alias("_block"))
     heads = Lookup.computed(first_blocks, "_scope", "_block").join(blocks)
-    ranks = first_in_line.select("_rank").union(_walk(heads, claims, ["_rank"]).select("_rank"))
+    winners = _first_in_line(pending, claims, ["_rank"]), _walk(heads, claims, ["_rank"])
+    ranks = reduce(DataFrame.union, (part.select("_rank") for part in winners))
     return pending.join(ranks, "_rank", "left_semi")
 
 

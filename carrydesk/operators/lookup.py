@@ -1,4 +1,4 @@
-"""Joining many rows, some of whose keys are hot, to a table with one row per key.
+"""Joining many rows, some of whose keys are hot, to a table with few rows per key.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
 nothing downstream relies on its partitioning, and never in a stateful stream. `Lookup` is for
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrydesk.operators.skew import probe
-from carrydesk.session import broadcast_bytes, checkpoint, shuffle_partitions
+from carrydesk.session import broadcast_bytes, measured, shuffle_partitions
 
 # Lookup rows hold a few numbers and labels of at most ten characters.
 ROW_BYTES = 100
@@ -27,7 +27,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """At most `row_count` narrow `rows` that are unique on the columns `on`."""
+    """At most `row_count` narrow `rows` with one or a few for each value of the columns `on`."""
 
     rows: DataFrame
     on: Sequence[str]
@@ -41,7 +41,8 @@ class Lookup:
     @classmethod
     def computed(cls, rows: DataFrame, *on: str) -> Lookup:
         """A lookup over rows that are costly to compute, and are so computed only once."""
-        return cls.of(checkpoint(rows), *on)
+        saved, (row_count,) = measured(rows, F.count("*"))
+        return cls(saved, on, row_count)
 
     @property
     def is_small(self) -> bool:

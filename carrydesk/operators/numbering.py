@@ -8,41 +8,55 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrydesk.session import checkpoint
+from carrydesk.session import checkpoint, task_rows
 
 LARGEST_ID = 2**63 - 1
 
 
 class Numbered(NamedTuple):
-    """Numbered rows, which are checkpointed and so cheap to read again, and how many they are."""
+    """Numbered rows, which are cheap to read again, and how many they are."""
 
     rows: DataFrame
     row_count: int
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    after: int = 0,
+    row_count: int | None = None,
 ) -> Numbered:
     """Add column `name`, counting from `after + 1` along `order`, on which no rows may tie.
 
     The rows are sorted across partitions, and each partition is shifted by the sizes of those
     before it. The numbers therefore do not depend on how the input was split or ordered.
+
+    Giving the `row_count` of checkpointed rows changes no number, but saves the sampling and
+    counting if one partition is enough.
     """
-    placed = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    partitions = placed.groupBy("_partition").agg(F.min("_serial"), F.count("*")).collect()
+    if row_count is not None and row_count <= task_rows(rows.sparkSession):
+        in_order = rows.coalesce(1).sortWithinPartitions(*order)
+        placed = in_order.withColumn(name, F.monotonically_increasing_id())
+    else:
+        placed, row_count = _placed_across_partitions(rows, order, name)
+    if after + row_count > LARGEST_ID:
+        raise OverflowError(f"{row_count} more values of {name} do not fit after {after}")
+    return Numbered(placed.withColumn(name, F.col(name) + after + 1), row_count)
+
+
+def _placed_across_partitions(
+    rows: DataFrame, order: Sequence[Column | str], name: str
+) -> Numbered:
+    """The rows with their place from 0 in column `name`."""
+    places = {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = checkpoint(rows.orderBy(*order).withColumns(places))
+    partitions = placed.groupBy("_partition").agg(F.min(name), F.count("*")).collect()
 
     shifts = [0] * (max((partition for partition, _, _ in partitions), default=0) + 1)
     row_count = 0
     for partition, first_serial, size in sorted(partitions):
-        shifts[partition] = row_count + 1 - first_serial
+        shifts[partition] = row_count - first_serial
         row_count += size
-    if after + row_count > LARGEST_ID:
-        raise OverflowError(f"{row_count} more values of {name} do not fit after {after}")
-
     shift = F.get(F.expr(f"array({', '.join(f'{value}L' for value in shifts)})"), "_partition")
-    numbered = placed.withColumn(name, F.col("_serial") + shift + after)
-    return Numbered(numbered.drop("_partition", "_serial"), row_count)
+    return Numbered(placed.withColumn(name, F.col(name) + shift).drop("_partition"), row_count)

@@ -22,13 +22,13 @@ class Probes(NamedTuple):
     per_slice: int
 
 
-def probe(rows: DataFrame) -> Probes | None:
+def probe(rows: DataFrame, row_count: int | None = None) -> Probes | None:
     """Sample `rows`, or return None if all of them fit in one slice.
 
     As in a range partitioning, the sample only balances the work. No result depends on it.
     """
     spark = rows.sparkSession
-    total = rows.count()
+    total = rows.count() if row_count is None else row_count
     slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     slice_rows = max(task_rows(spark), total // slice_count)
     if total <= slice_rows:

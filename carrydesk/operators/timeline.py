@@ -19,7 +19,10 @@ from pyspark.sql.types import StructType
 
 from carrydesk.functions.clock import floor_divide
 from carrydesk.operators.latest import latest_per_key
-from carrydesk.operators.skew import probe
+from carrydesk.operators.skew import Probes, probe
+
+# No cut falls among this many first or last rows of a key.
+END_ROWS = 3
 
 _SLICE = "_slice"
 _IS_HOT = "_is_hot"
@@ -64,6 +67,18 @@ def following(value: Column | str) -> Running:
     )
 
 
+def inwards(value: Column | str, rows: int) -> Running:
+    """`value` so many `rows` after a key's first row or, if negative, before its last.
+
+    Only that first or last row may use it, and `rows` must be fewer than `END_ROWS`.
+    """
+    return Running(
+        value,
+        lambda own, _: F.count(own),
+        lambda own, window, _: F.lead(own, rows).over(window),
+    )
+
+
 def last_known(value: Column | str) -> Running:
     """The latest non-null `value` at or before this row's position."""
     return Running(
@@ -125,12 +140,22 @@ class Timeline:
     _is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Timeline:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], position: str, row_count: int | None = None
+    ) -> Timeline:
         """Find the hot keys of `rows` and cut them. Keys and positions must not be null.
 
-        `rows` is read more than once, so checkpoint it first if it is costly to compute.
+        `rows` is read more than once, so checkpoint it first if it is costly to compute. Their
+        `row_count`, if it is known, saves one pass.
         """
-        cuts = _cut_points(rows, keys, position)
+        return cls.cut_by(probe(rows.select(*keys, position), row_count), rows, keys, position)
+
+    @classmethod
+    def cut_by(
+        cls, probes: Probes | None, rows: DataFrame, keys: Sequence[str], position: str
+    ) -> Timeline:
+        """Like `of`, for a caller that has a cheaper way to sample `rows`."""
+        cuts = None if probes is None else _cut_points(probes, keys, position)
         if cuts is None:
             return cls(rows, tuple(keys), position, False)
         return cls(_with_slice(rows, keys, position, cuts), tuple(keys), position, True)
@@ -205,13 +230,13 @@ def _carried_name(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], position: str) -> pa.Table | None:
+def _cut_points(probes: Probes, keys: Sequence[str], position: str) -> pa.Table | None:
     """The sorted positions at which to cut each hot key, or None if no key is hot."""
-    if (probes := probe(rows.select(*keys, position))) is None:
-        return None
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(position))
+    in_order = Window.partitionBy(*keys).orderBy(position)
+    before = F.row_number().over(in_order) - 1
+    is_inside = (before >= END_ROWS) & F.isnotnull(F.lead(position, END_ROWS - 1).over(in_order))
     cuts = (
-        probes.rows.withColumn(_SLICE, floor_divide(place - 1, probes.per_slice))
+        probes.rows.withColumn(_SLICE, F.when(is_inside, floor_divide(before, probes.per_slice)))
         .where(F.col(_SLICE) > 0)
         .groupBy(*keys, _SLICE)
         .agg(F.min(position).alias("_cut"))

@@ -100,23 +100,26 @@ def realized_returns(
         .join(payments.agg(F.sum("rate_value").alias("paid")), ["market_id", "step"], "left")
         .withColumn("paid", F.zeroifnull("paid"))
     )
-    leg1, leg2 = F.col("leg1"), F.col("leg2")
-    realized = F.col("long_return_pct") + F.col("short_return_pct") + F.col("funding_pct")
-    return (
-        profitable_pairs(state, ["token_id", "step"], carried=["exit", "paid"])
-        .select(
-            grid.time_at("step").alias("calculated_at"),
-            "market1_id",
-            "market2_id",
-            "expected_profit_pct",
-            change_pct(leg1["price"], leg1["exit"]).alias("long_return_pct"),
-            (-change_pct(leg2["price"], leg2["exit"])).alias("short_return_pct"),
-            ((leg2["paid"] - leg1["paid"]) * 100).cast(PERCENT).alias("funding_pct"),
-        )
-        .withColumn("realized_pct", realized.cast(PERCENT))
+    return profitable_pairs(state, ["token_id", "step"], carried=["exit", "paid"]).select(
+        grid.time_at("step").alias("calculated_at"),
+        "market1_id",
+        "market2_id",
+        "expected_profit_pct",
+        *holding_returns(F.col("leg1"), F.col("leg2")),
     )
 
 
+def holding_returns(long: Column, short: Column) -> list[Column]:
+    """What holding two legs gave, from each one's entry `price`, `exit` and funding `paid`."""
+    parts = {
+        "long_return_pct": change_pct(long["price"], long["exit"]),
+        "short_return_pct": -change_pct(short["price"], short["exit"]),
+        "funding_pct": ((short["paid"] - long["paid"]) * 100).cast(PERCENT),
+    }
+    parts["realized_pct"] = sum(parts.values()).cast(PERCENT)
+    return [part.alias(name) for name, part in parts.items()]
+
+
 def _state_on_grid(spans: DataFrame, grid_prices: DataFrame) -> DataFrame:
     return at_each_step(spans).join(grid_prices, ["market_id", "step"])
 

@@ -28,8 +28,13 @@ def findings(
     rows: DataFrame, identity: Sequence[Column | str], conditions: Mapping[str, Column]
 ) -> DataFrame:
     """A row's `identity` once for each condition that it meets, named in `violation`."""
-    met = F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
-    return rows.where(any_of(conditions)).select(*identity, F.explode(met).alias("violation"))
+    each = F.explode(names_of_met(conditions)).alias("violation")
+    return rows.where(any_of(conditions)).select(*identity, each)
+
+
+def names_of_met(conditions: Mapping[str, Column]) -> Column:
+    """An array with the names of the conditions that a row meets."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
 def by_table(parts: Iterable[tuple[Table, DataFrame]]) -> DataFrame:
@@ -97,7 +102,7 @@ def orphans(tables: Tables, table: Table, column: str) -> DataFrame:
     """The stored rows of `table` whose `column` points to no parent row."""
     parent = table.parents[column]
     known = tables.read(parent).select(F.col(parent.id_column).alias(column))
-    lost = tables.read(table).join(known, column, "left_anti")
+    lost = Lookup.of(known, column).join(tables.read(table), "left_anti")
     return lost.select(F.col(table.id_column).alias("row_id"), F.lit(column).alias("violation"))
 
 

@@ -57,18 +57,23 @@ def dated_lines(price_feed: DataFrame) -> DataFrame:
     return price_feed.withColumn("last_update", minus_millis("loaded_at", "delay_ms"))
 
 
-def market_directory(tables: Tables) -> Lookup:
+def market_names(tables: Tables) -> DataFrame:
     """The ids behind every exchange code and token symbol that together name a market."""
     named = market_labels(tables).withColumnsRenamed(_FEED_LABELS)
-    ids = named.select(*MARKET_NAME, "market_id", "token_id")
-    return Lookup(ids, MARKET_NAME, tables.markets.count())
+    return named.select(*MARKET_NAME, "market_id", "token_id")
+
+
+def market_directory(tables: Tables) -> Lookup:
+    """`market_names`, to be joined to a feed in which one market may be hot."""
+    return Lookup(market_names(tables), MARKET_NAME, tables.markets.count())
 
 
 def with_parent_ids(lines: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Add the `exchange_id` and `token_id` that each line names."""
     exchanges = exchange_codes(tables.exchanges).withColumnsRenamed(_FEED_LABELS)
     tokens = token_symbols(tables.tokens).withColumnsRenamed(_FEED_LABELS)
-    return lines.join(exchanges, "exchange_code", how).join(tokens, "token_symbol", how)
+    on_exchanges = Lookup.of(exchanges, "exchange_code").join(lines, how)
+    return Lookup.of(tokens, "token_symbol").join(on_exchanges, how, like=lines)
 
 
 def resolved_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:

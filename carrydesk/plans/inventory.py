@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,36 @@ def control_totals(tables: Tables) -> DataFrame:
     return by_table((table, _totals(tables.read(table), table)) for table in STORED_TABLES)
 
 
+def row_counts(tables: Tables) -> dict[str, int]:
+    """The size of each stored table."""
+    sizes = by_table((table, tables.read(table).agg(F.count("*"))) for table in STORED_TABLES)
+    return dict(sizes.collect())
+
+
+def upkeep_account(
+    store: StoreView, before: Mapping[str, int], delisted: Mapping[str, int]
+) -> DataFrame:
+    """Per table, what delisting and thinning took, given its sizes `before` and once `delisted`."""
+    earlier = literal_table(
+        store.spark,
+        [(name, before[name], before[name] - delisted[name]) for name in before],
+        "table_name string, rows_before bigint, delisted_count bigint",
+    )
+    on_disk = F.count("*").alias("rows_on_disk")
+    files = by_table((table, store.read_every_file(table).agg(on_disk)) for table in STORED_TABLES)
+    return (
+        earlier.join(control_totals(store), "table_name")
+        .join(files, "table_name")
+        .select(
+            *earlier.columns,
+            F.expr("rows_before - delisted_count - row_count").alias("thinned_count"),
+            F.col("row_count").alias("rows_after"),
+            "id_sum",
+            "rows_on_disk",
+        )
+    )
+
+
 def _totals(rows: DataFrame, table: Table) -> DataFrame:
     row_id = F.col(table.id_column)
     value = F.col(_TOTALLED_COLUMNS[table]) if table in _TOTALLED_COLUMNS else F.lit(None)

@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrydesk.functions.clock import DAY, period_number
 from carrydesk.functions.rules import row_faults
 from carrydesk.operators.claims import first_come
 from carrydesk.operators.latest import first_per_key
 from carrydesk.operators.lookup import Lookup, broadcast_rows
-from carrydesk.plans.audits import findings
+from carrydesk.plans.audits import findings, names_of_met
 from carrydesk.plans.feeds import (
     MARKET_NAME,
     any_of,
@@ -26,40 +25,65 @@ from carrydesk.plans.feeds import (
     resolved_lines,
 )
 from carrydesk.session import checkpoint
+from carrydesk.sources.catalog import RATES
+from carrydesk.sources.partitions import OPEN, since
 from carrydesk.sources.schema import Table, UniqueKey
-from carrydesk.sources.tables import Tables, on_days
+from carrydesk.sources.tables import Tables
 
 
-def refusing_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
-    """Each fitted line that refuses its batch, with the rule of `table` that it breaks.
+def judged_lines(lines: DataFrame, table: Table, tables: Tables) -> DataFrame:
+    """The fitted lines as rows of `table`, each with the `violations` of its rules, if any.
 
     A line that names an unknown parent is dropped before it can refuse anything.
     """
-    names = [name for name in MARKET_NAME if name in lines.columns]
-    faulty = findings(lines, ["batch_id", "line_id", *names], row_faults(table, lines.columns))
-    resolved = resolved_lines(faulty, table, tables)
-    return resolved.select("batch_id", "line_id", "violation").distinct()
+    faults = row_faults(table, lines.columns)
+    violations = F.when(any_of(faults), names_of_met(faults)).alias("violations")
+    resolved = resolved_lines(lines, table, tables)
+    return resolved.select("batch_id", "line_id", *table.columns[1:], violations)
 
 
 def stored_rivals(tables: Tables, table: Table, lines: DataFrame) -> DataFrame:
     """The stored rows of `table` that `lines` might collide with, and possibly more.
 
-    An anti-join shuffles all of its right side, so a long history is cut down first. Days without
-    lines are not read. From days with a few late lines only the rows at their instants are taken.
+    An anti-join shuffles all of its right side, so a long history is cut down first. Periods
+    without lines are not read. From those with a few late lines only the rows at their instants
+    are taken. Of versions, those that ended before the earliest line began are not read.
     """
-    time = table.day_of
-    if time is None:
+    periods = table.partitioning
+    if periods is None:
         return tables.read(table)
-    by_day = lines.groupBy(period_number(time, DAY)).count().dropna().collect()
-    sparse, dense, room = [], [], broadcast_rows(tables.spark)
-    for day, line_count in sorted(by_day, key=lambda row: row["count"]):
+    if table is RATES:
+        first_day = F.coalesce(F.min(periods.at("effective_from")), F.lit(OPEN))
+        (first,) = lines.dropna(subset="effective_from").agg(first_day).first()
+        return tables.read(table, since(first))
+    counts = lines.dropna(subset=periods.time).groupBy(periods.of_row()).count().collect()
+    sparse, dense, room = set(), set(), broadcast_rows(tables.spark)
+    for period, line_count in sorted(counts, key=lambda row: row["count"]):
         room -= line_count
-        (sparse if room >= 0 else dense).append(day)
-    instants = F.broadcast(lines.where(on_days(table, sparse)).select(time))
-    at_instants = tables.read(table, sparse).join(instants, time, "left_semi")
+        (sparse if room >= 0 else dense).add(period)
+    instants = F.broadcast(table.within(lines, sparse).select(periods.time))
+    at_instants = tables.read(table, sparse).join(instants, periods.time, "left_semi")
     return tables.read(table, dense).unionByName(at_instants)
 
 
+def delivery_faults(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
+    """The keys of `rows` that could not be appended to a table with one unique key, and why."""
+    (key,) = table.unique_keys
+    columns = list(key.columns)
+    own_faults = row_faults(table, rows.columns)
+    found = (F.bool_or(fault).alias(name) for name, fault in own_faults.items())
+    keys = rows.groupBy(*columns).agg(F.count("*").alias("copies"), *found)
+    stored = stored_rivals(tables, table, rows).select(*columns, F.lit(True).alias("is_stored"))
+    keys = keys.join(stored, columns, "left")
+    faults = {name: F.col(name) for name in own_faults}
+    faults[key.name] = (F.col("copies") > 1) | F.col("is_stored")
+    for column, parent in table.parents.items():
+        known = tables.read(parent).select(parent.id_column, F.lit(True)).toDF(column, f"_{column}")
+        keys = Lookup.of(known, column).join(keys, "left", like=rows)
+        faults[f"{column}_unknown"] = F.isnull(f"_{column}")
+    return findings(keys, columns, faults)
+
+
 def not_yet_stored(rows: DataFrame, stored: DataFrame, *keys: UniqueKey) -> DataFrame:
     """The `rows` that collide with no `stored` row on any of `keys`."""
     for key in keys:

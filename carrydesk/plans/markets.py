@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from carrydesk.functions.clock import instant
 from carrydesk.operators.latest import latest_per_key
 from carrydesk.operators.lookup import Lookup
-from carrydesk.sources.catalog import NEWEST_PRICES
 from carrydesk.sources.tables import Tables
 
 
@@ -56,8 +55,8 @@ def newest_prices(prices: DataFrame) -> DataFrame:
 
 
 def current_prices(tables: Tables) -> DataFrame:
-    """The newest prices of `tables`. A store that keeps them as a table need not scan for them."""
-    return tables.read(NEWEST_PRICES) if tables.has(NEWEST_PRICES) else newest_prices(tables.prices)
+    """The newest prices in the history of `tables`, which is where every report takes them from."""
+    return newest_prices(tables.prices)
 
 
 def quoted_markets(markets: DataFrame, current: DataFrame, newest: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def quoted_markets(markets: DataFrame, current: DataFrame, newest: DataFrame) ->
 def labelled_state(tables: Tables) -> DataFrame:
     """The quoted markets of `tables` with their labels: the input of all pair scoring."""
     labels = market_labels(tables)
-    return quoted_markets(labels, current_rates(tables.rates), current_prices(tables))
+    return quoted_markets(labels, current_rates(tables.open_rates), current_prices(tables))
 
 
 def coverage(

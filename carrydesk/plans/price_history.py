@@ -133,7 +133,7 @@ def extended_sessions(
 ) -> tuple[DataFrame, DataFrame]:
     """Add new `ticks` to the `sessions` in which markets are quoted at most `max_pause` apart.
 
-    Returns the sessions that are new or have grown, and the old ones that those have absorbed.
+    Returns the sessions that are new or have grown, and the old ones that those replace.
     """
     earliest = ticks.groupBy("market_id").agg(F.min("last_update").alias("earliest"))
     in_reach = (
@@ -158,4 +158,6 @@ def extended_sessions(
         F.sum("tick_count").alias("tick_count"),
         F.bool_or("is_new").alias("has_grown"),
     )
-    return merged.where("has_grown"), placed.where("not is_new and first_update != session_start")
+    grown = merged.where("has_grown")
+    starts = grown.select("market_id", F.col("first_update").alias("session_start"))
+    return grown, placed.where("not is_new").join(starts, starts.columns, "left_semi")

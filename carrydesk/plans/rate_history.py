@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import DAY, HOUR, floor_divide, instant, micros, micros_between
 from carrydesk.functions.exact import rounded_quotient, whole_units
-from carrydesk.operators.latest import first_per_key
 from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.timeline import (
     Timeline,
@@ -26,47 +25,49 @@ RATE_PLACES = 6
 MEAN_RATE = "decimal(13,10)"
 
 
-def versions_in_order(rates: DataFrame) -> Timeline:
+def versions_in_order(rates: DataFrame, row_count: int | None = None) -> Timeline:
     """Each market's versions by start."""
-    return Timeline.of(rates, ["market_id"], "effective_from")
+    return Timeline.of(rates, ["market_id"], "effective_from", row_count)
 
 
-def versions_in_reach(history: DataFrame, observations: DataFrame, chained: DataFrame) -> DataFrame:
-    """The versions that `observations` could change.
+def observed_reach(observations: DataFrame, unchained: DataFrame) -> DataFrame:
+    """For each observed market, the instant up to which its history is `settled`.
 
-    In a market that is `chained` already, those are the ones that last beyond its earliest
-    observation. In any other observed market they are all, since all may need repair.
+    That is its earliest observation. In an `unchained` market any version may need repair, so
+    there it is null.
     """
-    reach = (
-        observations.groupBy("market_id")
-        .agg(F.min("effective_from").alias("earliest"))
-        .join(chained.withColumn("is_chained", F.lit(True)), "market_id", "left")
-    )
-    is_settled = F.col("is_chained") & (F.col("effective_to") <= F.col("earliest"))
-    observed = Lookup.computed(reach, "market_id").join(history)
-    return observed.where(~F.coalesce(is_settled, F.lit(False))).select(*history.columns)
+    earliest = observations.groupBy("market_id").agg(F.min("effective_from").alias("earliest"))
+    marked = earliest.join(unchained.withColumn("is_unchained", F.lit(True)), "market_id", "left")
+    settled = F.when(F.isnull("is_unchained"), F.col("earliest"))
+    return marked.select("market_id", settled.alias("settled"))
+
 
+def versions_in_reach(history: DataFrame, reach: Lookup) -> DataFrame:
+    """The versions that observations could change: those that outlast what is settled."""
+    is_settled = F.coalesce(F.col("effective_to") <= F.col("settled"), F.lit(False))
+    return reach.join(history).where(~is_settled).select(*history.columns)
 
-def with_observations(history: DataFrame, observations: DataFrame) -> DataFrame:
-    """`history` with the versions that `observations` add or correct, which are `is_fresh`.
 
-    For each market and start the lowest `line_id` wins, in whatever order lines arrive, and a
-    version that came from no line beats them all. An added version has no id, end or flag yet.
+def with_observations(history: DataFrame, offers: DataFrame) -> DataFrame:
+    """`history` with the versions that `offers`, one per market and start, add or correct.
+
+    Those are `is_fresh`. The lowest `line_id` wins, in whatever order lines arrive, and a version
+    that came from no line beats them all. An added version has no id, end or flag yet.
     """
-    offers = first_per_key(observations, VERSION_KEY, "line_id").withColumnsRenamed(
-        {"rate_value": "offered_rate", "line_id": "offered_line"}
+    is_offer = F.isnull("funding_rate_id")
+    precedence = F.struct("line_id", is_offer)
+    return (
+        history.unionByName(offers, allowMissingColumns=True)
+        .groupBy(*VERSION_KEY)
+        .agg(
+            *(F.max(name).alias(name) for name in ("funding_rate_id", "effective_to", "is_current")),
+            *(F.min_by(name, precedence).alias(name) for name in ("rate_value", "line_id")),
+            F.min_by(is_offer, precedence).alias("is_fresh"),
+        )
     )
-    wins = F.isnull("funding_rate_id") | (F.col("offered_line") < F.col("line_id"))
-    outcome = {
-        "rate_value": F.when(wins, F.col("offered_rate")).otherwise(F.col("rate_value")),
-        "line_id": F.when(wins, F.col("offered_line")).otherwise(F.col("line_id")),
-        "is_fresh": F.coalesce(wins, F.lit(False)),
-    }
-    merged = history.join(offers, VERSION_KEY, "full").withColumns(outcome)
-    return merged.drop("offered_rate", "offered_line")
 
 
-def rechained_versions(versions: DataFrame) -> DataFrame:
+def rechained_versions(versions: Timeline) -> DataFrame:
     """The versions that change when the markets with a fresh one are chained.
 
     Each version then ends where the next begins. Only the last stays open, and it is current.
@@ -74,8 +75,7 @@ def rechained_versions(versions: DataFrame) -> DataFrame:
     chained = {"effective_to": F.col("next_start"), "is_current": F.isnull("next_start")}
     is_intact = F.equal_null(F.struct(*chained), F.struct(*chained.values())) & ~F.col("is_fresh")
     return (
-        versions_in_order(versions)
-        .add(next_start=following("effective_from"), has_fresh=highest_of_key("is_fresh"))
+        versions.add(next_start=following("effective_from"), has_fresh=highest_of_key("is_fresh"))
         .rows.where(F.col("has_fresh") & ~is_intact)
         .withColumns(chained)
         .drop("next_start", "has_fresh", "is_fresh")
@@ -167,12 +167,11 @@ def spikes(
     z_score = F.col("distance") / F.sqrt(F.col("scatter").cast("double") * size / (size - 1))
 
     limit = Fraction(threshold) ** 2
-    breaks_out = F.coalesce(
-        F.try_multiply(_wide("distance") * F.col("distance"), (size - 1) * limit.denominator)
-        > F.try_multiply("scatter", size * limit.numerator),
-        # The exact products need over 38 digits only for baselines of 10^8 versions and more.
-        F.abs(z_score) > float(threshold),
-    )
+    found = _wide("distance") * F.col("distance") * limit.denominator
+    allowed = F.col("scatter") * limit.numerator
+    # This is found * (size - 1) > allowed * size. A product too large for 38 digits is larger in
+    # magnitude than `found`, so its sign alone decides, just as exactly.
+    breaks_out = F.coalesce(F.try_multiply(found - allowed, size) > found, found > allowed)
     return (
         _with_baseline(rates, lookback)
         .withColumns({"distance": distance, "scatter": scatter})

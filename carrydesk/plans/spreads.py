@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from datetime import timedelta
 from decimal import Decimal
@@ -15,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carrydesk.functions.clock import HOUR, micros, micros_between, period_number
+from carrydesk.functions.clock import HOUR, micros, period_number
 from carrydesk.functions.exact import rounded_quotient, whole_units
 from carrydesk.functions.measures import change_pct
 from carrydesk.functions.robust import median_of_sorted
 from carrydesk.operators.grid import Grid, at_each_step
 from carrydesk.operators.lookup import Lookup
 from carrydesk.operators.pairs import pairs_within
+from carrydesk.operators.skew import probe
 from carrydesk.operators.timeline import Timeline
 from carrydesk.plans.as_of import rate_spans
 from carrydesk.plans.markets import by_market
@@ -83,9 +83,9 @@ def range_history(markets: DataFrame, prices: DataFrame, max_age: timedelta) ->
     """A token's cheapest and dearest live quote at each instant at which any of them ticks."""
     tokens = by_market(markets, "token_id")
     ticks = tokens.join(prices.drop("price_id"))
-    if not tokens.is_small:
-        ticks = checkpoint(ticks)
-    timeline = Timeline.of(ticks, ["token_id"], "last_update")
+    if probes := probe(prices.select("market_id", "last_update")):
+        probes = probes._replace(rows=tokens.join(checkpoint(probes.rows)))
+    timeline = Timeline.cut_by(probes, ticks, ["token_id"], "last_update")
     ranges = timeline.walk(_live_ranges(micros(max_age)), _RANGE, per="market_id")
     return ranges.withColumn("range_pct", change_pct(F.col("low_price"), F.col("high_price")))
 
@@ -162,61 +162,3 @@ def _unsteady_hours(markets: DataFrame, ticks: DataFrame, tolerance_pct: Decimal
         .join(markets, "token_id")
     )
     return Lookup.computed(unsteady.select("market_id", "hour", "token_id"), "market_id", "hour")
-
-
-def wide_spreads(
-    new: DataFrame, earlier: DataFrame, max_apart: timedelta, min_spread_pct: Decimal
-) -> DataFrame:
-    """Every two ticks of one token on different markets that are close in time but not in price.
-
-    At least one of the two must be `new`. Ticks are sorted into cells by market, period and price
-    band, and cells are compared by their extremes first. Ticks are matched only between cells
-    that can hold such a pair, so a busy market is never compared with itself, nor with markets
-    that agree with it.
-    """
-    if min_spread_pct <= 0:
-        raise ValueError("min_spread_pct must be above 0")
-
-    def is_wide(price1: Column, price2: Column) -> Column:
-        return F.abs(price2 - price1) * 100 > price1 * min_spread_pct
-
-    cell = ["market_id", "period", "band"]
-    band = F.floor(F.log("price") / math.log1p(float(min_spread_pct) / 200))
-    ticks = checkpoint(
-        new.withColumn("is_new", F.lit(True))
-        .unionByName(earlier.withColumn("is_new", F.lit(False)))
-        .withColumns({"period": period_number("last_update", max_apart), "band": band})
-        .select("token_id", *cell, "price", "last_update", "is_new")
-    )
-    cells = ticks.groupBy("token_id", *cell).agg(
-        F.min("price").alias("low"), F.max("price").alias("high"), F.bool_or("is_new").alias("new")
-    )
-
-    def numbered(rows: DataFrame, leg: int, names: list[str]) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"{name}{leg}" for name in [*cell, *names]})
-
-    cells1, cells2 = (numbered(cells, leg, ["low", "high", "new"]) for leg in (1, 2))
-    ticks1, ticks2 = (
-        numbered(ticks.drop("token_id"), leg, ["price", "last_update", "is_new"]) for leg in (1, 2)
-    )
-    nearby = F.explode(F.sequence(F.col("period1") - 1, F.col("period1") + 1))
-    return (
-        cells1.withColumn("period2", nearby)
-        .join(cells2, ["token_id", "period2"])
-        .where((F.col("market_id1") < F.col("market_id2")) & (F.col("new1") | F.col("new2")))
-        .where(is_wide(F.col("low1"), F.col("high2")) | is_wide(F.col("high1"), F.col("low2")))
-        .join(ticks1, [f"{name}1" for name in cell])
-        .where(is_wide(F.col("price1"), F.col("high2")) | is_wide(F.col("price1"), F.col("low2")))
-        .join(ticks2, [f"{name}2" for name in cell])
-        .where(is_wide(F.col("price1"), F.col("price2")) & (F.col("is_new1") | F.col("is_new2")))
-        .where(F.abs(micros_between("last_update1", "last_update2")) <= micros(max_apart))
-        .select(
-            F.col("market_id1").alias("market1_id"),
-            F.col("market_id2").alias("market2_id"),
-            "last_update1",
-            "last_update2",
-            "price1",
-            "price2",
-            change_pct(F.col("price1"), F.col("price2")).alias("price_spread_pct"),
-        )
-    )

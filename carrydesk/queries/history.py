@@ -11,9 +11,14 @@ from carrydesk.functions.clock import HOUR
 from carrydesk.operators.grid import Grid
 from carrydesk.operators.smoothing import smooth_exponentially
 from carrydesk.plans import as_of, price_history, rate_history
+from carrydesk.plans.backtest import carry_trades
+from carrydesk.plans.market_history import best_legs, history_of
 from carrydesk.plans.markets import market_labels
 from carrydesk.queries import defaults
+from carrydesk.queries.workspace import filled_store
+from carrydesk.sources.catalog import PRICES, RATES
 from carrydesk.sources.store import open_tables
+from carrydesk.sources.tables import Export
 
 
 def market_state_as_of(
@@ -38,6 +43,20 @@ def realized_pair_returns(
     return as_of.realized_returns(tables.markets, tables.rates, tables.prices, grid)
 
 
+def backtest_carry_strategy(
+    spark: SparkSession, folder: str, grid: Grid = defaults.PAST_REFRESHES
+) -> DataFrame:
+    """Open each token's best pair, hold it while its spread lasts, and account for each trade."""
+    tables = open_tables(spark, folder)
+    return carry_trades(tables.markets, tables.rates, tables.prices, grid)
+
+
+def market_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both histories, then look up the rates and ticks of each run's best pair."""
+    export = Export(spark, folder)
+    return history_of(filled_store(export, RATES, PRICES), best_legs(export.opportunities))
+
+
 def hourly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The price history condensed to open, high, low and close per market and UTC hour."""
     return price_history.bars(open_tables(spark, folder).prices, HOUR, "hour_start")

@@ -50,6 +50,63 @@ join exits a on a.market_id = market1_id and a.opened = calculated_at
 join exits b on b.market_id = market2_id and b.opened = calculated_at
 """
 
+BACKTEST_CARRY_STRATEGY = f"""
+with recursive rated as materialized (from {rates_at(PAST_INSTANTS)}),
+priced as materialized (from {prices_at(PAST_INSTANTS)}),
+best as (
+    select s.*, token_id from ({BACKFILL_SNAPSHOTS}) s join markets on market_id = market1_id
+    where calculated_at < (select max(moment) from {PAST_INSTANTS})
+    qualify 1 = row_number() over (
+        partition by token_id, calculated_at
+        order by expected_profit_pct desc, market1_id, market2_id
+    )
+), offers as materialized (
+    select best.*, min(i.moment) as closed_at
+    from best join {PAST_INSTANTS} i on i.moment > calculated_at
+    left join rated a on a.market_id = market1_id and a.moment = i.moment
+    left join rated b on b.market_id = market2_id and b.moment = i.moment
+    where coalesce(b.rate_value <= a.rate_value, true)
+        or i.moment = (select max(moment) from {PAST_INSTANTS})
+    group by all
+), taken(token_id, calculated_at) as (
+    select token_id, min(calculated_at) from offers group by all
+    union all
+    select token_id, min(later.calculated_at)
+    from taken join offers held using (token_id, calculated_at) join offers later using (token_id)
+    where later.calculated_at >= held.closed_at group by all
+), trades as (
+    select token_id, calculated_at as opened_at, closed_at, market1_id, market2_id,
+        expected_profit_pct, {change_pct("price1", "a.price")} as long_return_pct,
+        -{change_pct("price2", "b.price")} as short_return_pct, (
+            select 100 * coalesce(sum(if(r.market_id = market2_id, rate_value, -rate_value)), 0)
+            from funding_rates r where r.market_id in (market1_id, market2_id)
+                and effective_to > calculated_at and effective_to <= closed_at
+        )::decimal(32,6) as funding_pct
+    from taken join offers using (token_id, calculated_at)
+    join priced a on a.market_id = market1_id and a.moment = closed_at
+    join priced b on b.market_id = market2_id and b.moment = closed_at
+)
+select *, (long_return_pct + short_return_pct + funding_pct)::decimal(32,6) as realized_pct,
+    (sum(realized_pct) over (partition by token_id order by opened_at))::decimal(32,6)
+        as cumulative_pct
+from trades
+"""
+
+MARKET_HISTORY = """
+from (
+    select market_id, 'rate' as kind, funding_rate_id as row_id, effective_from as event_time,
+        rate_value, effective_to, is_current
+    from funding_rates
+    union all by name
+    select market_id, 'price' as kind, price_id as row_id, last_update as event_time, price
+    from market_prices
+) where market_id in (
+    select unnest([market1_id, market2_id]) from arbitrage_opportunities
+    qualify 1 = row_number()
+        over (partition by calculated_at order by expected_profit_pct desc, arbitrage_id)
+)
+"""
+
 BAR_VALUES = """arg_min(price, last_update) as open_price, max(price) as high_price,
     min(price) as low_price, arg_max(price, last_update) as close_price, count(*) as tick_count"""
 

@@ -17,16 +17,6 @@ def next_id(table: str, id_column: str, order: str) -> str:
     return f"({after} + row_number() over (order by {order}))"
 
 
-def id_by_line(table: str, id_column: str, lines: str) -> str:
-    """Ids that follow `line_id` if that of `lines` is dense, and consecutive ones if not."""
-    after = f"(select coalesce(max({id_column}), 0)::hugeint from {table})"
-    first = f"(select min(line_id)::hugeint from {lines})"
-    span = f"((select max(line_id) from {lines}) - {first} + 1)"
-    room = f"least(1000 * (select count(*) from {lines}), 9223372036854775807 - {after})"
-    consecutive = next_id(table, id_column, "line_id")
-    return f"if({span} <= {room}, {after} + 1 + line_id - {first}, {consecutive})::bigint"
-
-
 def _fits(text: str, limit: int) -> str:
     return f"length(rtrim({text}, ' ')) <= {limit}"
 
@@ -50,7 +40,7 @@ _OFFERED_EXCHANGES = f"""(
 
 LOAD_EXCHANGES = f"""
 select *, null::bigint as line_id from exchanges union all
-select {id_by_line("exchanges", "exchange_id", "exchange_feed")}, name, code, api_url, line_id
+select {next_id("exchanges", "exchange_id", "line_id")}, name, code, api_url, line_id
 from {first_come(_OFFERED_EXCHANGES, "true", "['name' || name, 'code' || code]", "line_id")}
 """
 
@@ -62,7 +52,7 @@ _VALID_TOKENS = _in_valid_batches(
 
 LOAD_TOKENS = f"""
 select *, null::bigint as line_id from tokens union all
-select {id_by_line("tokens", "token_id", "token_feed")}, symbol, name, asset_type, line_id
+select {next_id("tokens", "token_id", "line_id")}, symbol, name, asset_type, line_id
 from (
     select distinct on (symbol[:10]) symbol[:10] as symbol, name[:50] as name, asset_type, line_id
     from {_VALID_TOKENS} order by line_id
@@ -94,7 +84,7 @@ _OFFERED_MARKETS = f"""(
 )"""
 
 LOAD_MARKETS = f"""
-select {id_by_line("markets", "market_id", "market_feed")} as market_id, exchange_id, token_id,
+select {next_id("markets", "market_id", "line_id")} as market_id, exchange_id, token_id,
     symbol, funding_interval, line_id
 from {first_come(_OFFERED_MARKETS, "exchange_id", "['t' || token_id, 's' || symbol]", "line_id")}
 """
@@ -114,7 +104,7 @@ _OFFERED_RATES = f"""(
 _RATE_CLAIMS = "[epoch_us(effective_from)::varchar] || if(is_current, ['current'], [])"
 
 LOAD_FUNDING_RATES = f"""
-select {id_by_line("funding_rates", "funding_rate_id", "rate_feed")} as funding_rate_id, market_id,
+select {next_id("funding_rates", "funding_rate_id", "line_id")} as funding_rate_id, market_id,
     rate_value::decimal(9,6) as rate_value, effective_from, effective_to, is_current, line_id
 from {first_come(_OFFERED_RATES, "market_id", _RATE_CLAIMS, "line_id")}
 """
@@ -124,7 +114,7 @@ _VALID_PRICES = _in_valid_batches(
 )
 
 LOAD_PRICES = f"""
-select {id_by_line("market_prices", "price_id", "price_feed")} as price_id, market_id,
+select {next_id("market_prices", "price_id", "line_id")} as price_id, market_id,
     price::decimal(20,8) as price, last_update, line_id
 from (
     from {_VALID_PRICES} qualify line_id = min(line_id) over (partition by market_id, last_update)

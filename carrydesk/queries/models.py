@@ -22,7 +22,7 @@ from carrydesk.sources.store import open_tables
 def exchange_funding_bias(spark: SparkSession, folder: str, sweeps: int = 20) -> DataFrame:
     """How much more daily funding each exchange pays than others do for the same tokens."""
     tables = open_tables(spark, folder)
-    biases = funding_bias(tables.markets, current_rates(tables.rates), sweeps)
+    biases = funding_bias(tables.markets, current_rates(tables.open_rates), sweeps)
     labelled = biases.join(exchange_codes(tables.exchanges), "exchange_id")
     return labelled.select("exchange", "market_count", "bias")
 

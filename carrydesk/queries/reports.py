@@ -33,7 +33,7 @@ def market_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def current_funding_rates(spark: SparkSession, folder: str) -> DataFrame:
     """What longs pay now on each market, highest first within a token."""
     tables = open_tables(spark, folder)
-    return reports.rate_report(market_labels(tables), current_rates(tables.rates))
+    return reports.rate_report(market_labels(tables), current_rates(tables.open_rates))
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def funding_spread_pairs(
 ) -> DataFrame:
     """Where two exchanges disagree on a token's funding by more than `min_spread`."""
     tables = open_tables(spark, folder)
-    current = current_rates(tables.rates)
+    current = current_rates(tables.open_rates)
     return reports.funding_spread_report(market_labels(tables), current, min_spread)
 
 

@@ -39,7 +39,7 @@ def fee_and_age_scenarios(
     """How many of each token's pairs still earn under assumed fees and limits on price age."""
     tables = open_tables(spark, folder)
     markets = tables.markets.join(token_symbols(tables.tokens), "token_id")
-    state = quoted_markets(markets, current_rates(tables.rates), current_prices(tables))
+    state = quoted_markets(markets, current_rates(tables.open_rates), current_prices(tables))
     return screening.scenario_outcomes(state, scenarios, as_of)
 
 
@@ -48,4 +48,4 @@ def funding_rate_matrix(
 ) -> DataFrame:
     """Each token's rates on the exchanges in `codes` side by side, with the overall extremes."""
     tables = open_tables(spark, folder)
-    return screening.rate_matrix(market_labels(tables), current_rates(tables.rates), codes)
+    return screening.rate_matrix(market_labels(tables), current_rates(tables.open_rates), codes)

@@ -10,7 +10,7 @@ from carrydesk.jobs import history, lifecycle
 from carrydesk.plans.inventory import column_inventory, control_totals
 from carrydesk.plans.price_history import board_outcomes
 from carrydesk.queries import defaults
-from carrydesk.queries.workspace import DIMENSIONS, empty_store, working_store
+from carrydesk.queries.workspace import DIMENSIONS, empty_store, filled_store, working_store
 from carrydesk.sources.catalog import (
     DELISTINGS,
     NEWEST_PRICES,
@@ -25,8 +25,9 @@ from carrydesk.sources.tables import Export
 
 def reset_store(spark: SparkSession, folder: str) -> DataFrame:
     """Empty a filled store and recreate its six tables; list their columns as read back."""
-    store = working_store(Export(spark, folder), *STORED_TABLES)
+    store = filled_store(Export(spark, folder), *STORED_TABLES)
     lifecycle.reset(store)
+    store.free_space()
     return column_inventory(store)
 
 
@@ -70,6 +71,15 @@ def thin_price_history(
     spark: SparkSession, folder: str, cutoff: datetime = defaults.THIN_BEFORE
 ) -> DataFrame:
     """Save space by keeping only hourly closes before `cutoff`; return the surviving ticks."""
-    store = working_store(Export(spark, folder), PRICES)
+    store = filled_store(Export(spark, folder), PRICES)
     history.thin_prices(store, cutoff)
+    store.free_space()
     return store.prices
+
+
+def maintain_store(
+    spark: SparkSession, folder: str, cutoff: datetime = defaults.THIN_BEFORE
+) -> DataFrame:
+    """Delist, thin and free the space in a copy of the tables; say what became of their rows."""
+    export = Export(spark, folder)
+    return lifecycle.maintain(filled_store(export, *STORED_TABLES), export.read(DELISTINGS), cutoff)

@@ -1,6 +1,6 @@
 """The results of store upkeep in DuckDB's SQL."""
 
-from carrydesk.queries.loads_sql import id_by_line
+from carrydesk.queries.loads_sql import next_id
 from carrydesk.queries.shared_sql import FED_TICKS, HOUR_US, LABELS, NEWEST, OBSERVATIONS, period
 
 # Each stored table with its id column and the column that its control total adds up.
@@ -67,7 +67,7 @@ with gained as (
         lead(effective_from) over (partition by market_id order by effective_from) as next_start
     from (
         from funding_rates union all by name
-        select *, {id_by_line("funding_rates", "funding_rate_id", "gained")} as funding_rate_id
+        select *, {next_id("funding_rates", "funding_rate_id", "line_id")} as funding_rate_id
         from gained
     )
 )
@@ -113,3 +113,26 @@ qualify last_update >= timestamptz '2024-01-31 00:00:00+00'
     or last_update = max(last_update)
         over (partition by market_id, {period("last_update", HOUR_US)})
 """
+
+_ACCOUNTS = " union all ".join(
+    f"""
+    select '{table}' as table_name, count(*) as rows_before,
+        count(*) filter (fate = 'delisted') as delisted_count,
+        count(*) filter (fate = 'thinned') as thinned_count,
+        count(*) filter (fate is null) as rows_after,
+        (sum({row_id}) filter (fate is null))::decimal(38,0) as id_sum, rows_after as rows_on_disk
+    from {table} left join fates on fates.table_name = '{table}' and row_id = {row_id}
+    """
+    for table, row_id, _ in _TABLES
+)
+
+MAINTAIN_STORE = f"""
+with fates as materialized (
+    select table_name, row_id, min(fate) as fate from (
+        select *, 'delisted' as fate from ({CASCADE_DELETE})
+        union all select 'market_prices', price_id, 'thinned'
+        from market_prices anti join ({THIN_PRICE_HISTORY}) using (price_id)
+    ) group by all
+)
+{_ACCOUNTS}
+"""

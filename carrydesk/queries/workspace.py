@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from carrydesk.jobs.lifecycle import copy_tables
 from carrydesk.session import fresh_folder
 from carrydesk.sources.catalog import EXCHANGES, MARKETS, TOKENS
 from carrydesk.sources.schema import Table
@@ -21,3 +22,10 @@ def empty_store(spark: SparkSession) -> Store:
 def working_store(export: Export, *tables: Table) -> Store:
     """A new store in the shared folder that starts as `tables` of `export`, without a copy."""
     return Store.starting_as(export, fresh_folder(export.spark, "store"), tables)
+
+
+def filled_store(export: Export, *tables: Table) -> Store:
+    """A new store in the shared folder with its own copy of `tables` of `export`."""
+    store = empty_store(export.spark)
+    copy_tables(store, export, tables)
+    return store

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -86,6 +87,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """`checkpoint(rows)` and the values of `aggregates` over them, from one and the same pass.
+
+    The values are numbers or lists of numbers, and null or empty if there are no rows.
+    """
+    named = (aggregate.alias(f"value{index}") for index, aggregate in enumerate(aggregates))
+    observed = rows.observe("measures", *named)
+    saved = checkpoint(observed)
+    # An `Observation` would wait for a listener event, which a busy application may drop.
+    found = observed._jdf.queryExecution().observedMetrics().get("measures")
+    if found.isEmpty():
+        return saved, list(saved.agg(*aggregates).first())
+    return saved, list(json.loads(found.get().json()).values())
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from carrydesk.sources.partitions import Partitioning
 from carrydesk.sources.schema import Field, Table, UniqueKey
 
 WHOLE = LongType()
@@ -94,7 +95,8 @@ RATES = Table(
     },
     parents={"market_id": MARKETS},
     row_key=("market_id", "effective_from"),
-    split_by="is_current",
+    partitioning=Partitioning("effective_to", open_if="is_current or effective_to is null"),
+    file_order=("market_id", "effective_from"),
 )
 
 PRICES = Table(
@@ -110,7 +112,8 @@ PRICES = Table(
     checks={"positive_price": "price > 0"},
     parents={"market_id": MARKETS},
     row_key=("market_id", "last_update"),
-    day_of="last_update",
+    partitioning=Partitioning("last_update"),
+    file_order=("market_id", "last_update"),
 )
 
 OPPORTUNITIES = Table(
@@ -132,7 +135,7 @@ OPPORTUNITIES = Table(
     unique_keys=(UniqueKey("pair_time", ("market1_id", "market2_id", "calculated_at")),),
     checks={"different_markets": "market1_id != market2_id"},
     parents={"market1_id": MARKETS, "market2_id": MARKETS},
-    day_of="calculated_at",
+    partitioning=Partitioning("calculated_at"),
 )
 
 # Parents come before their children.
@@ -160,15 +163,15 @@ RATE_CHANGES = Table(
     parents={"market_id": MARKETS},
 )
 
-CHAINED_MARKETS = Table(
-    "chained_markets",
-    description="Markets whose rate versions are known to have no gap and no overlap.",
+UNCHAINED_MARKETS = Table(
+    "unchained_markets",
+    description="Markets with imported or loaded rate versions, which may have gaps or overlaps.",
     fields=(Field("market_id", WHOLE),),
     parents={"market_id": MARKETS},
 )
 
 # Tables that a store has only once a job has derived them from the stored ones.
-DERIVED_TABLES = (NEWEST_PRICES, RATE_CHANGES, CHAINED_MARKETS)
+DERIVED_TABLES = (NEWEST_PRICES, RATE_CHANGES, UNCHAINED_MARKETS)
 
 REFUSED_LINES = Table(
     "refused_lines",

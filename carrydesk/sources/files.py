@@ -48,6 +48,15 @@ class Files:
             stream.close()
         return not self.exists(path) and self._system.rename(pending, self._path(path))
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new name, which must be free."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def delete(self, folder: str) -> None:
+        """Remove a folder that the caller has made itself."""
+        self._system.delete(self._path(folder), True)
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set the modification time, by which a file stream orders its input."""
         self._system.setTimes(self._path(path), epoch_millis, -1)

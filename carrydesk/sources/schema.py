@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
 from carrydesk.errors import SchemaMismatch
+from carrydesk.sources.partitions import Partitioning
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ class Table:
         checks: SQL conditions by name. A row fails one only if it is false; null passes.
         parents: For each id column, the table whose first column it points to.
         row_key: The columns by which an upsert finds the row that it replaces.
-        day_of: A time column whose UTC day partitions the files.
-        split_by: A column whose value partitions the files.
+        partitioning: The periods into which the files are divided.
+        file_order: How a period's files are sorted, so that filters can skip most of their pages.
     """
 
     name: str
@@ -56,8 +57,8 @@ class Table:
     checks: Mapping[str, str] = dataclasses.field(default_factory=dict)
     parents: Mapping[str, Table] = dataclasses.field(default_factory=dict)
     row_key: tuple[str, ...] = ()
-    day_of: str | None = None
-    split_by: str | None = None
+    partitioning: Partitioning | None = None
+    file_order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -78,6 +79,10 @@ class Table:
         """The Spark schema. Parquet cannot enforce `required`, so every column is nullable."""
         return StructType([StructField(column.name, column.type) for column in self.fields])
 
+    def within(self, rows: DataFrame, periods: Collection[int] | None) -> DataFrame:
+        """Those of this table's `rows` that lie in `periods`; all of them for None."""
+        return rows if periods is None else rows.where(self.partitioning.within(periods))
+
     def require_columns(self, rows: DataFrame) -> DataFrame:
         """Return `rows` if they have every declared column with its declared type."""
         found = {column.name: column.dataType.simpleString() for column in rows.schema}

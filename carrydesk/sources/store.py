@@ -1,24 +1,23 @@
-"""Parquet tables that change together or not at all.
+"""Parquet tables that change together or not at all: write to a new folder, then switch.
 
 Spark writes every change to a new folder. A small JSON file then lists which folders make up
-each table, and publishing that file is the commit:
+each table, and publishing that file is the switch:
 
     <location>/commits/0000000007.json
-    <location>/market_prices/write=<id>/day=19754/part-*.parquet
+    <location>/market_prices/write=<id>/period=19754/part-*.parquet
 
-A job that stops early has published nothing, so readers never see half of its work. No file is
-ever overwritten or deleted: dropping a table only stops listing its folders.
+A table is simply the rows in its listed folders. A change adds folders, or puts new ones in the
+place of those of some periods. A job that stops early has published nothing.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Container, Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from itertools import chain
+from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,35 +25,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from carrydesk.errors import ConcurrentCommit, SchemaMismatch
-from carrydesk.functions.clock import DAY, period_number
-from carrydesk.operators.latest import latest_per_key
 from carrydesk.sources.catalog import FEED_TARGETS, NEWEST_PRICES, STORED_TABLES
 from carrydesk.sources.files import Files
 from carrydesk.sources.literals import literal_table
 from carrydesk.sources.schema import Table
-from carrydesk.sources.tables import CsvExport, Export, Tables, on_days
-
-# Reads merge pending upserts on the fly; beyond this many they are folded into the table.
-MAX_PENDING_UPSERTS = 32
+from carrydesk.sources.tables import CsvExport, Export, Tables
 
 _TRACED_TABLES = (*FEED_TARGETS.values(), NEWEST_PRICES)
 
 
 @dataclass
 class Listing:
-    """What a commit records about one table.
-
-    Attributes:
-        exports: Files outside the store that the table began with.
-        folders: Folders of appended rows.
-        upserts: For each upsert, oldest first, the folders of its replacing and removed rows.
-    """
+    """One table: its columns, the `exports` outside the store that it began as, and its folders."""
 
     schema: dict[str, Any]
     description: str
     exports: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    upserts: list[list[str]] = field(default_factory=list)
 
 
 class StoreView(Tables):
@@ -75,17 +62,32 @@ class StoreView(Tables):
         """Whether the table has been created. One that has not reads as empty."""
         return table.name in self.listings
 
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
-        return self.read_traced(table, days).select(*table.columns)
+    def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
+        return self.read_traced(table, periods).select(*table.columns)
 
-    def read_traced(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+    def read_traced(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """Like `read`, plus the `line_id` that each row came from if a feed fills the table."""
-        return self._rows(table, self._listing(table), days)
+        listing = self._listing(table)
+        wanted = [name for name in listing.folders if periods is None or _period(name) in periods]
+        rows = self._scan(table, wanted)
+        if not listing.exports:
+            return rows
+        exported = self.spark.read.schema(_file_schema(table)).parquet(*listing.exports)
+        return rows.union(table.within(exported, periods))
 
     def read_fed(self, table: Table) -> DataFrame:
         """Only the rows that came from a feed line. Exported files hold none and are not read."""
-        rows = self._rows(table, replace(self._listing(table), exports=[]), None)
-        return rows.dropna(subset="line_id")
+        return self._scan(table, self._listing(table).folders).dropna(subset="line_id")
+
+    def read_every_file(self, table: Table) -> DataFrame:
+        """The rows in all files that the store holds for `table`, listed or not."""
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        root = f"{self.location}/{table.name}"
+        return reader.parquet(root) if self._files.exists(root) else self._scan(table, [])
+
+    def folder_periods(self, table: Table) -> list[int]:
+        """The period of each folder of a partitioned table."""
+        return [_period(folder) for folder in self._listing(table).folders]
 
     def recorded_schema(self, name: str) -> StructType:
         """The columns that the table called `name` was created with."""
@@ -98,22 +100,8 @@ class StoreView(Tables):
             raise SchemaMismatch(f"{table.name} was created with other columns")
         return listing
 
-    def _rows(self, table: Table, listing: Listing, days: Collection[int] | None) -> DataFrame:
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = _file_schema(table)
-        rows = self._scan(table, _of_days(listing.folders, days), schema)
-        if listing.exports:
-            exported = self.spark.read.schema(schema).parquet(*listing.exports)
-            rows = rows.union(exported if days is None else exported.where(on_days(table, days)))
-        if not listing.upserts:
-            return rows
-
-        key = list(table.row_key)
-        changes = self._scan(table, _of_days(chain(*listing.upserts), days), _upsert_schema(table))
-        newest = latest_per_key(changes, key, "_serial") if len(listing.upserts) > 1 else changes
-        untouched = rows.join(changes, key, "left_anti").select(*schema.names)
-        return untouched.union(newest.where(~F.col("_removed")).select(*schema.names))
-
-    def _scan(self, table: Table, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], schema)
         root = f"{self.location}/{table.name}"
@@ -138,6 +126,11 @@ class Draft(StoreView):
     Several threads may share a draft as long as no two write to one table at the same time.
     """
 
+    def __init__(self, spark: SparkSession, location: str, version: int) -> None:
+        super().__init__(spark, location)
+        self._load(version)
+        self.made: list[str] = []
+
     def create(self, table: Table) -> None:
         """Make `table` exist and be empty, whatever it held before."""
         self.listings[table.name] = _empty_listing(table)
@@ -155,79 +148,48 @@ class Draft(StoreView):
         path = Files(self.spark, export.location).qualified(export.path(table))
         self.listings[table.name].exports.append(path)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows that the table does not have yet, and return them as written."""
+    def add(self, table: Table, rows: DataFrame) -> list[str]:
+        """Add rows that the table does not have yet, and name their folders: one per period."""
         listing = self.listings.setdefault(table.name, self._listing(table))
-        if listing.upserts:
-            # A pending removal of the same key would hide a plainly appended row.
-            return self.upsert(table, rows)
-        folders = self._write(table, rows, _file_schema(table))
+        root, folder = f"{self.location}/{table.name}", f"write={uuid.uuid4().hex}"
+        self.made.append(path := f"{root}/{folder}")
+        _laid_out(table, rows).write.parquet(path, partitionBy=table.partitioning and "period")
+        folders = [folder]
+        if table.partitioning:
+            folders = [f"{folder}/{name}" for name in self._files.names(path)]
+            self.made += [f"{root}/{name}" for name in folders]
         listing.folders += folders
-        return self._scan(table, folders, _file_schema(table))
+        return folders
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `add`, but return the rows as written."""
+        return self._scan(table, self.add(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written. They may derive from it."""
         self.create(table)
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Add `rows` or let them replace those with their row key, and return them as written.
-
-        The keys in `removed` leave the table. Only the changes are written.
-        """
-        listing = self.listings.setdefault(table.name, self._listing(table))
-        if not (listing.exports or listing.folders or listing.upserts):
-            return self.append(table, rows)
-        if len(listing.upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(table)
-            listing = self.listings[table.name]
-
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            gone = removed.select(*table.row_key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_serial", F.lit(len(listing.upserts)))
-        folders = self._write(table, changes, _upsert_schema(table))
-        listing.upserts.append(folders)
-        written = self._scan(table, folders, _upsert_schema(table))
-        return written.where(~F.col("_removed")).drop("_removed", "_serial")
-
     def rewrite(
-        self, table: Table, days: Container[int], change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        periods: Collection[int] | None,
+        change: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Replace the rows of `days` by `change` of them, and leave other days' files alone.
+        """Replace the rows of `periods` by `change` of them, which may fall in any period.
 
-        `change` also gets the days with pending upserts, and gets every row if the table is not
-        kept in folders by day. It must not move a row to another day.
+        No other file is opened. But `change` gets the whole table if `periods` is None, and once
+        for a table that still lies in an export, whose files cannot be replaced in part.
         """
         listing = self._listing(table)
-        touched, kept = None, []
-        if table.day_of and not listing.exports:
-            touched = {day for day in map(_day, listing.folders) if day in days}
-            touched.update(map(_day, chain(*listing.upserts)))
-            kept = [folder for folder in listing.folders if _day(folder) not in touched]
-        self.replace(table, change(self.read_traced(table, touched)))
-        self.listings[table.name].folders += kept
-
-    def compact(self, table: Table) -> None:
-        """Fold pending upserts in, and gather the rows of each scattered day in few files."""
-        writes = Counter(map(_day, self._listing(table).folders) if table.day_of else ())
-        scattered = {day for day, count in writes.items() if count > 1}
-        order = [table.day_of or table.id_column, *(table.row_key or [table.id_column])]
-        self.rewrite(table, scattered, lambda rows: rows.repartitionByRange(*order))
-
-    def _write(self, table: Table, rows: DataFrame, schema: StructType) -> list[str]:
-        """Write `rows` to a new place, and return its folders: one for each partition."""
-        if "line_id" in schema.names and "line_id" not in rows.columns:
-            rows = rows.withColumn("line_id", F.lit(None))
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
-        if table.day_of:
-            rows = rows.withColumn("day", period_number(table.day_of, DAY))
-        partition = "day" if table.day_of else table.split_by
-        folder = f"write={uuid.uuid4().hex}"
-        path = f"{self.location}/{table.name}/{folder}"
-        rows.write.parquet(path, partitionBy=partition)
-        return [f"{folder}/{name}" for name in self._files.names(path)] if partition else [folder]
+        if listing.exports:
+            periods = None
+        rows = change(self.read_traced(table, periods))
+        self.create(table)
+        if periods is not None:
+            kept = (folder for folder in listing.folders if _period(folder) not in periods)
+            self.listings[table.name].folders += kept
+        self.add(table, rows)
 
 
 class Store(StoreView):
@@ -235,8 +197,9 @@ class Store(StoreView):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        commits = self._files.names(f"{self.location}/commits")
-        self._load(int(commits[-1].removesuffix(".json")) if commits else 0)
+        # Each folder that was made through this object, and the last commit known to use it.
+        self._made: dict[str, int] = {}
+        self.catch_up()
 
     @classmethod
     def starting_as(
@@ -251,44 +214,67 @@ class Store(StoreView):
         return store
 
     def catch_up(self) -> Self:
-        """Move on to the newest commit, if another writer has made one."""
-        version = self.version
-        while self._files.exists(self._commit_path(version + 1)):
-            version += 1
-        if version != self.version:
-            self._load(version)
+        """Move on to the newest commit. Commits are numbered without gaps, so a search finds it."""
+
+        def is_missing(ahead: int) -> bool:
+            return not self._files.exists(self._commit_path(self.version + ahead))
+
+        reach = 1
+        while not is_missing(reach):
+            reach *= 2
+        if newer := bisect_left(range(1, reach), True, key=is_missing):
+            self._load(self.version + newer)
+            self._made |= dict.fromkeys(self._made.keys() & self._used_folders(), self.version)
         return self
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
         """A draft that is committed if the block ends without an error."""
-        self.catch_up()
-        draft = Draft(self.spark, self.location)
-        draft._load(self.version)
-        yield draft
+        draft = Draft(self.spark, self.location, self.catch_up().version)
+        try:
+            yield draft
+        finally:
+            self._made |= dict.fromkeys(draft.made, draft.version - 1)
         tables = {name: asdict(listing) for name, listing in draft.listings.items()}
         commit = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
         if not self._files.publish_text(self._commit_path(draft.version + 1), commit):
             raise ConcurrentCommit(f"{self.location} changed during this job; run it again")
-        self._load(draft.version + 1)
+        self.catch_up()
+
+    def free_space(self, keep_commits: int = 0) -> None:
+        """Delete the folders that were made through this object and are no longer in use.
+
+        Readers of the last `keep_commits` commits before the newest can go on. Exports are never
+        deleted, nor is what an earlier run wrote; `unused_folders` names that.
+        """
+        oldest_kept = self.catch_up().version - keep_commits
+        for folder, last_use in list(self._made.items()):
+            if last_use < oldest_kept:
+                self._files.delete(folder)
+                del self._made[folder]
 
     def unused_folders(self) -> list[str]:
         """Folders of rows that the newest commit does not list.
 
         They can be deleted once no job is running and no reader is on an older commit.
         """
-        self.catch_up()
-        listed = {
-            (name, folder.partition("/")[0])
+
+        def inside(folders: Iterable[str], prefix: str) -> list[str]:
+            entries = ((folder, name) for folder in folders for name in self._files.names(folder))
+            return [f"{folder}/{name}" for folder, name in entries if name.startswith(prefix)]
+
+        used = self.catch_up()._used_folders()
+        writes = inside(inside([self.location], ""), "write=")
+        return sorted({*writes, *inside(used.intersection(writes), "period=")} - used)
+
+    def _used_folders(self) -> set[str]:
+        """The listed folders, and the folders that hold those."""
+        return {
+            f"{self.location}/{name}/{used}"
             for name, listing in self.listings.items()
-            for folder in chain(listing.folders, *listing.upserts)
+            for folder in listing.folders
+            for used in (folder, folder.partition("/")[0])
         }
-        return [
-            f"{self.location}/{name}/{folder}"
-            for name in self._files.names(self.location)
-            for folder in self._files.names(f"{self.location}/{name}")
-            if folder.startswith("write=") and (name, folder) not in listed
-        ]
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
@@ -297,13 +283,21 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return store if store.version else Export(spark, location)
 
 
-def _day(folder: str) -> int:
-    return int(folder.rpartition("day=")[2])
+def _period(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
-def _of_days(folders: Iterable[str], days: Collection[int] | None) -> list[str]:
-    """The folders of `days`. Those of other days are then not even listed, however many."""
-    return [folder for folder in folders if days is None or _day(folder) in days]
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """`rows` as they go to files: typed, and if the table asks for it, in few and sorted ones."""
+    schema = _file_schema(table)
+    if "line_id" in schema.names and "line_id" not in rows.columns:
+        rows = rows.withColumn("line_id", F.lit(None))
+    rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+    if table.partitioning:
+        rows = rows.withColumn("period", table.partitioning.of_row())
+    if table.file_order:
+        rows = rows.hint("rebalance", "period").sortWithinPartitions("period", *table.file_order)
+    return rows
 
 
 def _empty_listing(table: Table) -> Listing:
@@ -313,7 +307,3 @@ def _empty_listing(table: Table) -> Listing:
 
 def _file_schema(table: Table) -> StructType:
     return table.schema.add("line_id", "long") if table in _TRACED_TABLES else table.schema
-
-
-def _upsert_schema(table: Table) -> StructType:
-    return _file_schema(table).add("_removed", "boolean").add("_serial", "integer")

@@ -6,11 +6,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrydesk.functions.clock import DAY, micros, period_number
 from carrydesk.sources import catalog
+from carrydesk.sources.partitions import OPEN
 from carrydesk.sources.schema import Table
 
 
@@ -22,8 +22,8 @@ class Tables(ABC):
         self.location = str(location).rstrip("/")
 
     @abstractmethod
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
-        """The rows of `table`, or only those on the given UTC days, counted from 1970."""
+    def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows of `table`, or only those in some periods of its partitioning."""
 
     def has(self, table: Table) -> bool:
         """Whether `table` is kept here. The six stored tables always are."""
@@ -60,6 +60,11 @@ class Tables(ABC):
         """The versioned funding rate history."""
         return self.read(catalog.RATES)
 
+    @property
+    def open_rates(self) -> DataFrame:
+        """The versions that are current or have no end. A store keeps them apart from the rest."""
+        return self.read(catalog.RATES, [OPEN])
+
     @property
     def prices(self) -> DataFrame:
         """The price tick history."""
@@ -78,9 +83,9 @@ class Export(Tables):
         """Where the rows of `table` lie."""
         return f"{self.location}/{table.name}.parquet"
 
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
-        return rows if days is None else rows.where(on_days(table, days))
+        return table.within(rows, periods)
 
     def as_delivered(self, table: Table) -> DataFrame:
         """The rows with whichever columns their files have, for callers that check them."""
@@ -101,9 +106,9 @@ class CsvExport(Export):
     def path(self, table: Table) -> str:
         return f"{self.location}/{table.name}.csv"
 
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         rows = self.checked(table)
-        return rows if days is None else rows.where(on_days(table, days))
+        return table.within(rows, periods)
 
     def as_delivered(self, table: Table) -> DataFrame:
         # Only text can hold a line break. Files without any stay splittable across tasks.
@@ -113,18 +118,3 @@ class CsvExport(Export):
         )
         present = (column for column in table.fields if column.name in rows.columns)
         return rows.withColumns({each.name: F.col(each.name).cast(each.type) for each in present})
-
-
-def days_of(rows: DataFrame, table: Table) -> list[int]:
-    """The days of `table` on which `rows` fall. The calendar bounds their number."""
-    return rows.agg(F.collect_set(period_number(table.day_of, DAY))).first()[0]
-
-
-def on_days(table: Table, days: Collection[int]) -> Column:
-    """Whether a row falls on one of `days`. The plain range lets Parquet skip row groups."""
-    if not days:
-        return F.lit(False)
-    time = F.col(table.day_of)
-    start = F.timestamp_micros(F.lit(min(days) * micros(DAY)))
-    end = F.timestamp_micros(F.lit((max(days) + 1) * micros(DAY)))
-    return (time >= start) & (time < end) & period_number(time, DAY).isin(list(days))

@@ -12,21 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carrydesk.functions.clock import EPOCH, MICROSECOND, day_number, instant, now, utc
+from carrydesk.functions.clock import EPOCH, MICROSECOND, instant, now, utc
+from carrydesk.jobs.changes import gather
 from carrydesk.jobs.history import merge_observations
-from carrydesk.jobs.ids import ids_in_order
 from carrydesk.jobs.loads import append_lines
 from carrydesk.jobs.refresh import append_snapshot, take_in
-from carrydesk.plans.feeds import (
-    dated_lines,
-    judged_price_lines,
-    market_directory,
-    rate_observations,
-    usable_ticks,
-)
+from carrydesk.plans.feeds import judged_price_lines, market_directory, rate_observations
 from carrydesk.plans.loading import inserted_lines, stored_rivals
-from carrydesk.session import run_together
+from carrydesk.session import checkpoint, measured, run_together
 from carrydesk.sources.catalog import OPPORTUNITIES, PRICE_FEED, PRICES, TEXT
+from carrydesk.sources.partitions import Partitioning
 from carrydesk.sources.schema import Field, Table
 from carrydesk.sources.store import Draft, Store
 from carrydesk.streaming.triggers import start
@@ -35,7 +30,7 @@ UNUSABLE_PRICE_LINES = Table(
     "unusable_price_lines",
     description="Streamed price lines that gave no tick, and why.",
     fields=(*PRICE_FEED.fields, Field("reason", TEXT)),
-    row_key=("line_id",),
+    partitioning=Partitioning("loaded_at"),
 )
 
 _LAST_SNAPSHOT = "stream/refresh/snapshot"
@@ -50,16 +45,25 @@ def ingest_prices(lines: DataFrame, store: Store, every: timedelta | None = None
 
 
 def _append_ticks(draft: Draft, lines: DataFrame) -> None:
-    directory = market_directory(draft)
-    judged = judged_price_lines(lines, directory)
-    unusable = judged.dropna(subset="reason").select(*UNUSABLE_PRICE_LINES.columns).distinct()
+    is_unusable = F.isnotnull("reason")
+    judged, (days,) = measured(
+        judged_price_lines(lines, market_directory(draft)),
+        UNUSABLE_PRICE_LINES.partitioning.touched(is_unusable),
+    )
 
     def append_new() -> None:
-        stored = stored_rivals(draft, PRICES, dated_lines(lines))
-        new = inserted_lines(usable_ticks(lines, directory).drop("token_id"), stored, PRICES)
-        append_lines(draft, PRICES, ids_in_order(draft, PRICES, new, ["line_id"]).rows)
+        ticks = judged.where(~is_unusable).select("line_id", *PRICES.columns[1:])
+        stored = stored_rivals(draft, PRICES, ticks)
+        append_lines(draft, PRICES, inserted_lines(ticks, stored, PRICES))
+        gather(draft, PRICES)
+
+    def set_aside() -> None:
+        unusable = judged.where(is_unusable).select(*UNUSABLE_PRICE_LINES.columns).distinct()
+        known = draft.read(UNUSABLE_PRICE_LINES, days)
+        draft.add(UNUSABLE_PRICE_LINES, unusable.join(known, "line_id", "left_anti"))
+        gather(draft, UNUSABLE_PRICE_LINES)
 
-    run_together(draft.spark, [append_new, lambda: draft.upsert(UNUSABLE_PRICE_LINES, unusable)])
+    run_together(draft.spark, [append_new, set_aside])
 
 
 def track_rates(lines: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
@@ -86,9 +90,10 @@ def refresh_continuously(
 
 
 def _take_in_and_snapshot(draft: Draft, lines: DataFrame) -> None:
-    take_in(draft, lines.where("is_rate"), lines.where("not is_rate"))
+    lines = checkpoint(lines)
+    prices = take_in(draft, lines.where("is_rate"), lines.where("not is_rate"))
     at = _snapshot_time(draft, lines)
-    append_snapshot(draft, at)
+    append_snapshot(draft, at, prices)
     draft.marks[_LAST_SNAPSHOT] = at.isoformat()
 
 
@@ -110,6 +115,7 @@ def last_snapshot(store: Store) -> DataFrame:
     """The pairs of the latest trigger of `refresh_continuously`; none if it found none."""
     store.catch_up()
     if _LAST_SNAPSHOT not in store.marks:
-        return store.read(OPPORTUNITIES, days=[])
+        return store.read(OPPORTUNITIES, periods=[])
     at = utc(store.marks[_LAST_SNAPSHOT])
-    return store.read(OPPORTUNITIES, [day_number(at)]).where(F.col("calculated_at") == instant(at))
+    same_day = store.read(OPPORTUNITIES, OPPORTUNITIES.partitioning.between(at, at))
+    return same_day.where(F.col("calculated_at") == instant(at))

@@ -1,7 +1,7 @@
-"""Live figures on the price feed, kept in Spark's streaming state.
+"""Live figures on the price feed.
 
-The state is one row per market, or per exchange and window, so it stays small without a
-watermark and no line is ever too late. Each trigger writes only the rows that it changed.
+They are one row per market, or per exchange and window, so they stay small without a watermark
+and no line is ever too late.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carrydesk.jobs.changes import upsert
 from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.feeds import MARKET_NAME, market_directory, valid_price_lines
 from carrydesk.plans.price_history import newest_ticks
-from carrydesk.sources.catalog import EXCHANGES, PRICE, TEXT, TIME, TOKENS, WHOLE
+from carrydesk.session import measured
+from carrydesk.sources.catalog import PRICE, TEXT, TIME, WHOLE
+from carrydesk.sources.partitions import Partitioning
 from carrydesk.sources.schema import Field, Table
 from carrydesk.sources.store import Draft, Store
 from carrydesk.sources.tables import Tables
@@ -50,6 +53,8 @@ FEED_HEALTH = Table(
         Field("max_delay_ms", WHOLE, required=False),
     ),
     row_key=("exchange", "window_start"),
+    partitioning=Partitioning("window_start"),
+    file_order=("window_start",),
 )
 
 
@@ -58,19 +63,17 @@ def keep_price_board(
 ) -> StreamingQuery:
     """Keep `price_board` in `output` for the markets of `tables`.
 
-    Lines are reduced by name before the name is looked up, so the join sees one row for even the
-    busiest market. Names too long to be stored never enter the state.
+    The board is all the state there is. Names are looked up before they reach it, so it never
+    holds more than one row for each market that is listed when its line arrives.
     """
-    could_be_stored = (F.length("exchange_code") <= EXCHANGES.field("code").max_length) & (
-        F.length("token_symbol") <= TOKENS.field("symbol").max_length
-    )
-    newest = newest_ticks(valid_price_lines(lines).where(could_be_stored), MARKET_NAME)
 
-    def publish(draft: Draft, changed: DataFrame) -> None:
-        listed = changed.join(market_directory(tables.catch_up()).rows, MARKET_NAME, "left_semi")
-        draft.upsert(PRICE_BOARD, listed.toDF(*PRICE_BOARD.columns))
+    def publish(draft: Draft, arrived: DataFrame) -> None:
+        listed = market_directory(tables.catch_up()).join(valid_price_lines(arrived))
+        ticks = listed.select(*MARKET_NAME, *PRICE_BOARD.columns[2:])
+        contenders = draft.read(PRICE_BOARD).union(ticks)
+        draft.replace(PRICE_BOARD, newest_ticks(contenders, list(PRICE_BOARD.row_key)))
 
-    return start(output, PRICE_BOARD.name, newest, publish, every)
+    return start(output, PRICE_BOARD.name, lines, publish, every)
 
 
 def watch_feed_health(
@@ -78,7 +81,8 @@ def watch_feed_health(
 ) -> StreamingQuery:
     """Keep `feed_health` in `output`: hour-long windows of arrival, starting every 15 minutes.
 
-    Every delivered row counts, repeats too. The exchanges are those of `tables` at the start.
+    Every delivered row counts, repeats too. The exchanges are those of `tables` at the start. The
+    figures live in Spark's streaming state, and a trigger replaces only the days that it changed.
     """
     delay = F.col("delay_ms")
     known = tables.exchanges.select("code", "code").toDF("exchange_code", "exchange")
@@ -98,6 +102,7 @@ def watch_feed_health(
     )
 
     def publish(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert(FEED_HEALTH, changed)
+        changed, (days,) = measured(changed, FEED_HEALTH.partitioning.touched())
+        upsert(draft, FEED_HEALTH, changed, days)
 
     return start(output, FEED_HEALTH.name, figures, publish, every)

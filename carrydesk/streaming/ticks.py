@@ -1,9 +1,9 @@
 """Bars, sessions and alerts from the price stream.
 
 All three must recognise a repeated tick however late it comes. Streaming state would then have
-to hold every tick for ever, so they keep their ticks in a table partitioned by day instead, and
-a trigger reads only the days that it touches. During a trigger, `output` still shows the earlier
-ticks alone; the new ones are in the trigger's draft.
+to hold every tick for ever, so they keep their ticks in a table partitioned by hour instead. A
+trigger reads only the hours that it touches, each from a few folders, and replaces only the
+periods of its result that change. Its cost therefore does not grow as the stream runs.
 """
 
 from __future__ import annotations
@@ -16,18 +16,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carrydesk.functions.clock import DAY, MINUTE, period_number
+from carrydesk.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    period_number,
+    period_start,
+    shifted,
+)
+from carrydesk.jobs.changes import gather, upsert
 from carrydesk.operators.latest import first_per_key
 from carrydesk.operators.lookup import Lookup
+from carrydesk.plans.alerts import wide_spreads
 from carrydesk.plans.feeds import market_directory, usable_ticks
 from carrydesk.plans.loading import stored_rivals
 from carrydesk.plans.price_history import TICK_KEY, bars, extended_sessions
-from carrydesk.plans.spreads import wide_spreads
-from carrydesk.session import checkpoint
+from carrydesk.session import checkpoint, measured
 from carrydesk.sources.catalog import PERCENT, PRICE, TIME, WHOLE
+from carrydesk.sources.partitions import Partitioning, since
 from carrydesk.sources.schema import Field, Table
 from carrydesk.sources.store import Draft, Store
-from carrydesk.sources.tables import Tables, days_of
+from carrydesk.sources.tables import Tables
 from carrydesk.streaming.triggers import start
 
 PRICE_BARS = Table(
@@ -43,7 +53,8 @@ PRICE_BARS = Table(
         Field("tick_count", WHOLE),
     ),
     row_key=("market_id", "window_start"),
-    day_of="window_start",
+    partitioning=Partitioning("window_start"),
+    file_order=("market_id", "window_start"),
 )
 
 QUOTE_SESSIONS = Table(
@@ -56,6 +67,8 @@ QUOTE_SESSIONS = Table(
         Field("tick_count", WHOLE),
     ),
     row_key=("market_id", "first_update"),
+    partitioning=Partitioning("last_update"),
+    file_order=("market_id", "first_update"),
 )
 
 SPREAD_ALERTS = Table(
@@ -70,8 +83,11 @@ SPREAD_ALERTS = Table(
         Field("price2", PRICE),
         Field("price_spread_pct", PERCENT),
     ),
+    partitioning=Partitioning("last_update1"),
+    file_order=("last_update1",),
 )
 
+_HOURS = Partitioning("last_update", HOUR)
 _BAR_TICKS = Table(
     "bar_ticks",
     description="The ticks that a stream has seen so far.",
@@ -82,7 +98,8 @@ _BAR_TICKS = Table(
         Field("last_update", TIME),
         Field("line_id", WHOLE),
     ),
-    day_of="last_update",
+    partitioning=_HOURS,
+    file_order=("last_update",),
 )
 _SESSION_TICKS = replace(_BAR_TICKS, name="session_ticks")
 _ALERT_TICKS = replace(_BAR_TICKS, name="alert_ticks")
@@ -98,16 +115,21 @@ def build_bars(
     """Keep `price_bars` in `output`. A bar is rebuilt from its ticks whenever a line touches it."""
     if DAY % length:
         raise ValueError("the length of a bar must divide a day")
-    period = period_number("last_update", length)
+    period, opening = period_number("last_update", length), period_start("last_update", length)
 
     def rebuild_touched(draft: Draft, arrived: DataFrame) -> None:
-        ticks = draft.append(_BAR_TICKS, _distinct_ticks(arrived, tables))
-        if output.has(_BAR_TICKS):
-            earlier = output.read(_BAR_TICKS, days_of(ticks, _BAR_TICKS))
-            touched = ticks.select("market_id", period.alias("period"))
-            all_lines = ticks.unionByName(_within(earlier, period, touched))
-            ticks = first_per_key(all_lines, TICK_KEY, "line_id")
-        draft.upsert(PRICE_BARS, bars(ticks, length, "window_start"))
+        new, (hours, days) = measured(
+            _distinct_ticks(arrived, tables),
+            _HOURS.spanned(opening, shifted(opening, length - MICROSECOND)),
+            F.collect_set(PRICE_BARS.partitioning.at(opening)),
+        )
+        ticks = new
+        if draft.has(_BAR_TICKS):
+            touched = new.select("market_id", period.alias("period"))
+            earlier = _within(draft.read(_BAR_TICKS, set(hours)), period, touched)
+            ticks = first_per_key(new.unionByName(earlier), TICK_KEY, "line_id")
+        upsert(draft, PRICE_BARS, checkpoint(bars(ticks, length, "window_start")), days)
+        _remember(draft, _BAR_TICKS, new)
 
     return start(output, PRICE_BARS.name, lines, rebuild_touched, every)
 
@@ -125,9 +147,18 @@ def track_sessions(
     """
 
     def extend(draft: Draft, arrived: DataFrame) -> None:
-        new = _record_unseen(draft, _SESSION_TICKS, _distinct_ticks(arrived, tables))
-        grown, absorbed = extended_sessions(output.read(QUOTE_SESSIONS), new, max_pause)
-        draft.upsert(QUOTE_SESSIONS, grown, removed=absorbed)
+        days = QUOTE_SESSIONS.partitioning
+        new, (first_day,) = measured(
+            _unseen(draft, _SESSION_TICKS, _distinct_ticks(arrived, tables)),
+            F.min(days.at(shifted("last_update", -max_pause))),
+        )
+        if first_day is None:
+            return
+        recent = draft.read(QUOTE_SESSIONS, since(first_day))
+        grown, replaced = extended_sessions(recent, new, max_pause)
+        replaced, (old_days,) = measured(replaced, days.touched())
+        upsert(draft, QUOTE_SESSIONS, grown, old_days, replaced)
+        _remember(draft, _SESSION_TICKS, new)
 
     return start(output, QUOTE_SESSIONS.name, lines, extend, every)
 
@@ -149,13 +180,16 @@ def raise_alerts(
     period = period_number("last_update", max_apart)
 
     def alert(draft: Draft, arrived: DataFrame) -> None:
-        new = _record_unseen(draft, _ALERT_TICKS, _distinct_ticks(arrived, tables))
-        days = {day + offset for day in days_of(new, _ALERT_TICKS) for offset in (-1, 0, 1)}
-        earlier = output.read(_ALERT_TICKS, days)
-        if output.has(_ALERT_TICKS):
+        new, (hours,) = measured(
+            _unseen(draft, _ALERT_TICKS, _distinct_ticks(arrived, tables)),
+            _HOURS.spanned(shifted("last_update", -max_apart), shifted("last_update", max_apart)),
+        )
+        earlier = draft.read(_ALERT_TICKS, set(hours))
+        if draft.has(_ALERT_TICKS):
             nearby = F.explode(F.sequence(period - 1, period + 1))
             earlier = _within(earlier, period, new.select("token_id", nearby.alias("period")))
-        draft.append(SPREAD_ALERTS, wide_spreads(new, earlier, max_apart, min_spread_pct))
+        _remember(draft, SPREAD_ALERTS, wide_spreads(new, earlier, max_apart, min_spread_pct))
+        _remember(draft, _ALERT_TICKS, new)
 
     return start(output, SPREAD_ALERTS.name, lines, alert, every)
 
@@ -171,9 +205,14 @@ def _distinct_ticks(lines: DataFrame, tables: Tables) -> DataFrame:
     return first_per_key(ticks, TICK_KEY, "line_id")
 
 
-def _record_unseen(draft: Draft, seen: Table, ticks: DataFrame) -> DataFrame:
-    """Append the `ticks` that the table `seen` lacks, and return them."""
-    if draft.has(seen):
-        ticks = checkpoint(ticks)
-        ticks = ticks.join(stored_rivals(draft, seen, ticks), TICK_KEY, "left_anti")
-    return draft.append(seen, ticks)
+def _unseen(draft: Draft, seen: Table, ticks: DataFrame) -> DataFrame:
+    """The `ticks` that the table `seen` lacks."""
+    if not draft.has(seen):
+        return ticks
+    ticks = checkpoint(ticks)
+    return ticks.join(stored_rivals(draft, seen, ticks), TICK_KEY, "left_anti")
+
+
+def _remember(draft: Draft, table: Table, rows: DataFrame) -> None:
+    draft.add(table, rows)
+    gather(draft, table)

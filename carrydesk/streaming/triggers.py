@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carrydesk.sources.store import Draft, Store
 
+# What a stream has written and superseded is freed once readers have had this many commits' time.
+KEPT_COMMITS = 100
+
 
 def start(
     store: Store,
@@ -44,6 +47,7 @@ def start(
         with store.transaction() as draft:
             apply(draft, rows)
             draft.marks[trigger_mark] = trigger
+        store.free_space(KEPT_COMMITS)
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -27,3 +27,19 @@ def stopped_at_commit(number: int = 1, committed: bool = False) -> Iterator[None
         patch.setattr(Files, "publish_text", publish_or_stop)
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+@contextmanager
+def stopped_at_move(number: int) -> Iterator[None]:
+    """Make the block fail just before it moves its `number`th folder."""
+    move, moves = Files.move, count(1)
+
+    def move_or_stop(files: Files, source: str, target: str) -> None:
+        if next(moves) == number:
+            raise OSError("stopped for the test")
+        move(files, source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "move", move_or_stop)
+        with pytest.raises(OSError, match="stopped for the test"):
+            yield

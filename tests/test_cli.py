@@ -2,7 +2,6 @@
 
 from carrydesk.cli import main
 from carrydesk.functions.clock import utc
-from carrydesk.jobs.publish import read_report
 from carrydesk.sources.store import Store
 from carrydesk.streaming.monitors import PRICE_BOARD
 from tests.support.example import LISTING_EXCHANGES, example_feeds
@@ -28,13 +27,15 @@ def test_filling_a_store_and_reporting_from_it(spark, tmp_path, capsys):
         ("publish", store, tmp_path / "reports"),
         ("query", store, "latest_prices", "--output", tmp_path / "prices"),
         ("query", store, "market_catalog"),
+        ("history", store, 1, 2),
+        ("load-opportunities", store, feeds),
         ("sql", store, "select max(rate_value) from funding_rate join markets using (market_id)"),
     )
     shown = capsys.readouterr().out
     assert "|BTCUSD " in shown and "|0.000210 " in shown
     assert spark.read.parquet(str(tmp_path / "prices")).count() == 12
     assert Store(spark, str(tmp_path / "live")).read(PRICE_BOARD).count() == 12
-    assert read_report(spark, str(tmp_path / "reports"), "ranked_opportunities").count() == 12
+    assert spark.read.parquet(str(tmp_path / "reports" / "ranked_opportunities")).count() == 12
 
 
 def test_keeping_an_imported_store(awkward, store):
@@ -44,6 +45,7 @@ def test_keeping_an_imported_store(awkward, store):
         ("scheduled-run", store.location, awkward.location, "--at", "2024-02-02"),
         ("thin", store.location, "2024-01-31"),
         ("compact", store.location, "funding_rates"),
+        ("maintain", store.location, awkward.location, "2024-01-31"),
     )
     runs = store.catch_up().opportunities.select("calculated_at")
     assert runs.subtract(awkward.opportunities.select("calculated_at")).count() == 3

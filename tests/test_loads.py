@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from carrydesk.errors import RuleViolation, SchemaMismatch
-from carrydesk.functions.clock import utc
+from carrydesk.functions.clock import now, utc
 from carrydesk.jobs.history import build_newest_prices
-from carrydesk.jobs.loads import generate_markets, load_feed
+from carrydesk.jobs.loads import generate_markets, load_feed, load_opportunities
 from carrydesk.plans.audits import declared_rule_violations
 from carrydesk.plans.feeds import unify_rate_deliveries
 from carrydesk.plans.markets import newest_prices
@@ -42,13 +42,42 @@ def test_one_bad_line_refuses_its_batch_and_is_reported_once(store):
     ]
 
 
-@pytest.mark.parametrize("line_ids", [(5, 6, 9), (-(2**63), 0, 2**63 - 1)])
-def test_ids_rise_with_the_lines_and_continue_in_the_next_load(store, line_ids):
-    for symbols in ("CBA", "FED"):
+@pytest.mark.parametrize("line_ids", [(5, 6, 9), (1, 500, 3001), (-(2**63), 0, 2**63 - 1)])
+def test_ids_count_along_the_lines_and_a_rerun_uses_none_up(store, line_ids):
+    for symbols in ("CBA", "CBA", "FED"):
         load(store, TOKEN_FEED, *((line, 1, s, s, None) for line, s in zip(line_ids, symbols)))
-    ids = dict(tuples(store.tokens, "token_id", "symbol"))
-    assert "".join(ids[token_id] for token_id in sorted(ids)) == "CBAFED"
-    assert 0 < min(ids) and max(ids) < 100
+    assert sorted(tuples(store.tokens, "token_id", "symbol")) == list(enumerate("CBAFED", 1))
+
+
+@pytest.fixture
+def one_pair(awkward):
+    return awkward.opportunities.orderBy("arbitrage_id").limit(1).drop("arbitrage_id")
+
+
+def test_an_omitted_calculation_time_is_that_of_the_load(awkward, awkward_store, one_pair):
+    started = now()
+    added = load_opportunities(awkward_store, one_pair.drop("calculated_at"))
+    ((new_id, stamp),) = tuples(added, "arbitrage_id", "calculated_at")
+    assert started <= stamp <= now()
+    assert (new_id,) > max(tuples(awkward.opportunities, "arbitrage_id"))
+
+
+@pytest.mark.parametrize(
+    ("spoil", "reason"),
+    [
+        (lambda rows: rows, "pair_time"),
+        (lambda rows: rows.union(rows).drop("calculated_at"), "pair_time"),
+        (lambda rows: rows.withColumn("calculated_at", F.expr("timestamp(null)")), "at_missing"),
+        (lambda rows: rows.withColumn("market2_id", F.col("market1_id")), "different_markets"),
+        (lambda rows: rows.withColumn("market1_id", F.lit(2**40 + 1)), "market1_id_unknown"),
+        (lambda rows: rows.withColumn("arbitrage_id", F.lit(1)), "arbitrage_id is generated"),
+    ],
+)
+def test_opportunities_that_break_a_rule_are_refused(awkward_store, one_pair, spoil, reason):
+    version = awkward_store.version
+    with pytest.raises((RuleViolation, SchemaMismatch), match=reason):
+        load_opportunities(awkward_store, spoil(one_pair))
+    assert awkward_store.catch_up().version == version
 
 
 @pytest.mark.parametrize("feed", FEED_TARGETS, ids=lambda feed: feed.name)

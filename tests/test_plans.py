@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import day_number
 from carrydesk.jobs.lifecycle import compact
+from carrydesk.models.bad_ticks import with_neighbours
+from carrydesk.operators.claims import first_come
+from carrydesk.plans.market_history import history_of
 from carrydesk.plans.markets import current_rates
 from carrydesk.queries import (
     archive,
@@ -18,6 +22,7 @@ from carrydesk.queries import (
     venues,
 )
 from carrydesk.sources.catalog import PRICES, RATES
+from carrydesk.sources.partitions import OPEN
 
 PAIRING_QUERIES = [
     reports.funding_spread_pairs,
@@ -26,6 +31,7 @@ PAIRING_QUERIES = [
     screening.fee_and_age_scenarios,
     history.prices_with_rate_in_force,
     history.realized_pair_returns,
+    history.backtest_carry_strategy,
     history.funding_rate_spikes,
     spreads.pair_funding_stability,
     venues.exchange_listing_overlap,
@@ -71,11 +77,40 @@ def test_the_top_of_each_run_is_cut_before_the_shuffle(spark, small_folder, plan
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_a_store_reads_only_the_wanted_partitions(awkward_store, plan_of):
+def test_a_store_reads_only_the_wanted_partitions(awkward_store):
     for table in (RATES, PRICES):
         compact(awkward_store, table)
     day = day_number(defaults.HISTORY_START)
-    rate_plan = plan_of(current_rates(awkward_store.rates))
-    assert re.search(r"PartitionFilters: \[[^\]]*is_current", rate_plan)
-    price_files = awkward_store.read(PRICES, [day]).inputFiles()
-    assert {path.split("/")[-2] for path in price_files} == {f"day={day}"}
+    reads = {OPEN: current_rates(awkward_store.open_rates), day: awkward_store.read(PRICES, [day])}
+    for period, rows in reads.items():
+        assert [path.split("/")[-2] for path in rows.inputFiles()] == [f"period={period}"]
+
+
+def test_looking_up_one_market_skips_most_of_the_history(spark, store):
+    ticks = spark.range(400_000).selectExpr(
+        "id as price_id", "id % 500 as market_id", "1 as price", "timestamp(id / 10) as last_update"
+    )
+    with store.transaction() as draft:
+        draft.add(PRICES, ticks)
+    assert history_of(store, [77, 77, -1]).count() == 800
+    assert rows_scanned(store.prices.where("market_id in (77, -1)")) <= 40_000
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_hot_keys_cost_one_more_scan_and_no_copy_of_the_history(spark, awkward, plan_of):
+    ranges = spreads.cross_exchange_range_history(spark, awkward.location)
+    for rows in (with_neighbours(awkward.prices), ranges):
+        assert len(re.findall("FileScan.*market_prices", plan_of(rows))) == 2
+
+
+def test_rows_without_a_chain_of_conflicts_never_reach_python(spark, plan_of):
+    turn = F.col("id")
+    accepted = first_come(spark.range(1000), turn % 2, [turn % 900, turn + 1000], [turn])
+    assert accepted.count() == 900 and "Arrow" not in plan_of(accepted)
+
+
+def rows_scanned(rows):
+    """How many rows Parquet handed to Spark while `rows`, a filtered scan, were collected."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

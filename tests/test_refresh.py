@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from carrydesk.errors import RuleViolation
 from carrydesk.functions.clock import instant, now
+from carrydesk.jobs.lifecycle import compact
 from carrydesk.jobs.rebuild import rebuild_from_feeds
 from carrydesk.jobs.refresh import backfill, refresh, refresh_from_feeds
 from carrydesk.plans.inventory import control_totals
-from carrydesk.queries import defaults, snapshots_sql
+from carrydesk.queries import defaults, reports, reports_sql, snapshots_sql
 from carrydesk.sources.catalog import (
     OPPORTUNITIES,
     PRICE_FEED,
+    PRICES,
     RATE_FEED,
     REFUSED_LINES,
     STORED_TABLES,
 )
 from carrydesk.sources.store import Store
 from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.files import opened_folders
 from tests.support.stops import stopped_at_commit
 
 
@@ -82,6 +85,29 @@ def test_a_stopped_schedule_is_simply_started_again(awkward, without_archive, co
     )
 
 
+def test_a_backfill_in_pieces_reads_the_history_once(without_archive):
+    compact(without_archive, PRICES)
+    with opened_folders() as opened:
+        backfill(without_archive, defaults.PAST_REFRESHES, instants_per_commit=8)
+    assert {opened.count(name) for name in opened if name.startswith(PRICES.name)} == {1}
+
+
+def test_reports_show_the_stored_prices_after_a_scheduled_run(spark, awkward, awkward_store):
+    feeds = awkward.read(RATE_FEED), awkward.read(PRICE_FEED)
+    refresh_from_feeds(awkward_store, *feeds, defaults.FEEDS_END)
+    expected = run_sql(awkward.location, reports_sql.LATEST_PRICES)
+    assert_same_rows(reports.latest_prices(spark, awkward_store.location), expected)
+
+
+def assert_best_first(report):
+    profits = tuples(report, "expected_profit_pct")
+    assert len(set(profits)) > 1 and profits == sorted(profits, reverse=True)
+
+
+def test_the_archive_is_reported_best_first(spark, awkward):
+    assert_best_first(reports.opportunity_report(spark, awkward.location))
+
+
 def test_a_stopped_rebuild_keeps_the_old_store_and_can_be_run_again(awkward, awkward_store):
     def rebuild():
         codes = defaults.MAIN_EXCHANGES
@@ -94,6 +120,8 @@ def test_a_stopped_rebuild_keeps_the_old_store_and_can_be_run_again(awkward, awk
     with stopped_at_commit(committed=True):
         rebuild()
     first = control_totals(awkward_store.catch_up())
-    assert_same_rows(rebuild(), run_sql(awkward.location, snapshots_sql.FULL_RUN))
+    report = rebuild()
+    assert_same_rows(report, run_sql(awkward.location, snapshots_sql.FULL_RUN))
+    assert_best_first(report)
     assert_same_rows(control_totals(awkward_store), first)
     assert len(set(tuples(awkward_store.read(REFUSED_LINES), "table_name"))) == 4

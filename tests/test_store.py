@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from carrydesk.errors import ConcurrentCommit, SchemaMismatch
-from carrydesk.functions.clock import DAY, EPOCH, FIRST_INSTANT, LAST_INSTANT, day_number, utc
+from carrydesk.functions.clock import DAY, EPOCH, FIRST_INSTANT, LAST_INSTANT, utc
+from carrydesk.jobs.changes import upsert
 from carrydesk.jobs.lifecycle import compact
 from carrydesk.session import fresh_folder, shared_folder
-from carrydesk.sources import store as store_module
 from carrydesk.sources.catalog import PRICES, TEXT, WHOLE
 from carrydesk.sources.literals import literal_table
 from carrydesk.sources.schema import Field, Table
@@ -58,21 +58,47 @@ def test_the_second_of_two_writers_is_refused(store):
     assert reopened_notes(store) == [(1, "quick")]
 
 
-@pytest.mark.parametrize("pending_limit", [2, 32])
-def test_the_latest_change_to_a_key_wins(store, monkeypatch, pending_limit):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", pending_limit)
+def test_the_latest_change_to_a_key_wins(store):
     with store.transaction() as draft:
-        draft.upsert(NOTES, notes(store, k1="a", k2="b", k3="c", k4="d"))
-        draft.upsert(NOTES, notes(store, k1="x", k5="new"), removed=notes(store, k2="", k3=""))
+        upsert(draft, NOTES, notes(store, k1="a", k2="b", k3="c", k4="d"), None)
+        replaced = notes(store, k1="", k2="", k3="")
+        upsert(draft, NOTES, notes(store, k1="x", k5="new"), None, replaced)
         draft.append(NOTES, notes(store, k2="back"))
-        draft.upsert(NOTES, notes(store, k1=None))
+        upsert(draft, NOTES, notes(store, k1=None), None)
     expected = [(1, None), (2, "back"), (4, "d"), (5, "new")]
     assert reopened_notes(store) == expected
-    assert len(store.listings[NOTES.name].upserts) <= pending_limit
 
     compact(store, NOTES)
     assert reopened_notes(store) == expected
-    assert store.listings[NOTES.name].upserts == []
+    assert len(store.listings[NOTES.name].folders) == 1
+
+
+def test_the_newest_of_any_number_of_commits_is_found(store):
+    for number in range(1, 20):
+        with store.transaction() as draft:
+            draft.marks["number"] = number
+        assert Store(store.spark, store.location).marks == {"number": number}
+
+
+def test_freeing_deletes_only_what_this_run_wrote_and_no_reader_needs(store):
+    with Store(store.spark, store.location).transaction() as earlier_run:
+        earlier_run.append(NOTES, notes(store, k1="earlier"))
+    for text in ("old", "previous", "newest"):
+        with store.transaction() as draft:
+            draft.replace(NOTES, notes(store, k1=text))
+
+    def on_disk():
+        return {text for _, text in tuples(store.read_every_file(NOTES))}
+
+    store.free_space(keep_commits=1)
+    assert on_disk() == {"earlier", "previous", "newest"}
+    with stopped_at_commit(), store.transaction() as draft:
+        draft.append(NOTES, notes(store, k2="stopped"))
+    with stopped_at_commit(committed=True), store.transaction() as draft:
+        draft.append(NOTES, notes(store, k3="committed"))
+    store.free_space()
+    assert on_disk() == {"earlier", "newest", "committed"}
+    assert len(store.unused_folders()) == 1
 
 
 def test_a_table_is_not_read_under_other_columns_than_it_was_written_with(store):
@@ -97,15 +123,18 @@ def test_extreme_values_survive_and_are_found_by_their_day(store):
     rows = [
         (-(2**63), 1, Decimal("0.00000001"), FIRST_INSTANT),
         (0, 1, Decimal("1.5"), utc("1969-12-31 23:59:59.999999")),
+        (1, 1, Decimal("1.5"), utc("2024-01-31 23:59:59.999999")),
         (2**63 - 1, 1, Decimal("999999999999.99999999"), LAST_INSTANT),
     ]
     with store.transaction() as draft:
         draft.append(PRICES, literal_table(store.spark, rows, PRICES.schema))
-    for row in rows:
-        assert tuples(store.read(PRICES, [day_number(row[-1])])) == [row]
+    for row, same_day in zip(rows, [rows[:2], rows[:2], rows[2:3], rows[3:]], strict=True):
+        day = PRICES.partitioning.between(row[-1], row[-1])
+        assert sorted(tuples(store.read(PRICES, day))) == same_day
+        assert sorted(tuples(PRICES.within(store.prices, day))) == same_day
 
 
-def test_compacting_rewrites_only_scattered_and_changed_days(store):
+def test_compacting_rewrites_only_scattered_days(store):
     def ticks(market, price, *days):
         rows = [(10 * market + day, market, Decimal(price), EPOCH + day * DAY) for day in days]
         return literal_table(store.spark, rows, PRICES.schema)
@@ -113,14 +142,13 @@ def test_compacting_rewrites_only_scattered_and_changed_days(store):
     with store.transaction() as draft:
         draft.append(PRICES, ticks(1, 5, 0, 1, 2))
         draft.append(PRICES, ticks(2, 6, 1))
-        draft.upsert(PRICES, ticks(1, 7, 2))
     rows, (quiet_day, *_) = store.prices, store.listings[PRICES.name].folders
 
     compact(store, PRICES)
-    listing = store.listings[PRICES.name]
     assert_same_rows(store.prices, rows)
-    assert quiet_day in listing.folders
-    assert (len(listing.folders), listing.upserts) == (3, [])
+    assert quiet_day in store.listings[PRICES.name].folders
+    assert sorted(store.folder_periods(PRICES)) == [0, 1, 2]
+    assert len(store.unused_folders()) == 2
 
 
 def test_a_store_cannot_start_as_csv_files(spark, store, tmp_path):

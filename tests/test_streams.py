@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 from decimal import Decimal
-from itertools import chain
+from itertools import chain, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import MICROSECOND, MINUTE, utc
+from carrydesk.jobs import changes
 from carrydesk.jobs.refresh import refresh
+from carrydesk.plans.alerts import wide_spreads
 from carrydesk.queries import streams_sql
 from carrydesk.queries.workspace import DIMENSIONS
 from carrydesk.sources.arrivals import feed_stream, replay_in_line_order
 from carrydesk.sources.catalog import PRICE_FEED, PRICES, RATE_FEED, RATES
+from carrydesk.sources.files import Files
 from carrydesk.sources.store import Store
 from carrydesk.sources.tables import Export
 from carrydesk.streaming import ingest, monitors, ticks, triggers
 from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.files import opened_folders
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import write_folder, write_rows
 
@@ -195,3 +200,68 @@ def test_a_running_stream_picks_up_new_files(awkward, store, deliver, tmp_path):
     finally:
         running.stop()
     assert tuples(store.read(monitors.PRICE_BOARD), "price", "line_id") == [(101, 2)]
+
+
+def test_the_board_holds_only_real_markets(awkward, store, deliver):
+    lines = [price_line(1, "ORVANTH", 0), *(price_line(n, f"JUNK{n}", 0) for n in range(2, 9))]
+    running = monitors.keep_price_board(deliver(PRICE_FEED, lines), awkward, store)
+    running.awaitTermination()
+    assert running.lastProgress.stateOperators == []
+    assert tuples(store.read_every_file(monitors.PRICE_BOARD), "line_id") == [(1,)]
+
+
+def test_ingesting_reads_each_batch_once(awkward_store, deliver):
+    lines = deliver(PRICE_FEED, [price_line(1, "ORVANTH", 0), price_line(2, "NOWHERE", 0)])
+    running = ingest.ingest_prices(lines, awkward_store)
+    running.awaitTermination()
+    assert sum(progress.numInputRows for progress in running.recentProgress) == 2
+
+
+@pytest.mark.parametrize("job", [ticks.build_bars, ticks.track_sessions, ticks.raise_alerts])
+def test_later_triggers_open_no_more_folders(awkward, store, deliver, job, monkeypatch):
+    monkeypatch.setattr(changes.gather, "__defaults__", (1,))
+    half_hours = [[price_line(line, "ORVANTH", 10 + 30 * line)] for line in range(6)]
+    publish, opened_by_commit = Files.publish_text, []
+
+    with opened_folders() as opened:
+
+        def count_and_publish(*commit):
+            opened_by_commit.append(len(opened))
+            opened.clear()
+            return publish(*commit)
+
+        monkeypatch.setattr(Files, "publish_text", count_and_publish)
+        job(deliver(PRICE_FEED, *half_hours), awkward, store).awaitTermination()
+    assert opened_by_commit[-2:] == opened_by_commit[-4:-2] and len(opened_by_commit) == 7
+
+
+def busy_market(spark, market_id, count, price="100", start=0):
+    return spark.range(count).selectExpr(
+        "1L as token_id",
+        f"{market_id}L as market_id",
+        f"cast({price} as decimal(20,8)) as price",
+        f"timestamp_micros({start} + id * {60_000_000 // count}) as last_update",
+    )
+
+
+def test_alerts_between_two_busy_markets_cost_no_product(spark):
+    one_wide = "if(id = 50000, 100.51, 100.5)"
+    both = busy_market(spark, 1, 100_000).union(busy_market(spark, 2, 100_000, one_wide))
+    started = time.monotonic()
+    assert wide_spreads(both, both.limit(0), MINUTE, Decimal("0.5")).count() == 100_000
+    assert time.monotonic() - started < 120
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_alerts_between_busy_markets_equal_trying_every_pair(spark):
+    first = busy_market(spark, 1, 300, "100 + hash(id) % 30 / 100", start=-20_000_000)
+    second = busy_market(spark, 2, 400, "100 + hash(id, 1) % 30 / 100", start=20_000_000)
+    is_new = F.hash("last_update") % 3 != 0
+    both = first.union(second)
+    found = wide_spreads(both.where(is_new), both.where(~is_new), MINUTE, Decimal("0.5"))
+    legs = (tuples(side.select("last_update", "price", is_new)) for side in (first, second))
+    assert sorted(tuples(found, "last_update1", "last_update2")) == sorted(
+        (time1, time2)
+        for (time1, price1, new1), (time2, price2, new2) in product(*legs)
+        if (new1 or new2) and abs(time2 - time1) <= MINUTE and abs(price2 - price1) * 200 > price1
+    )

@@ -7,18 +7,20 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from carrydesk.errors import RuleViolation, SchemaMismatch
-from carrydesk.functions.clock import HOUR, day_number, utc
+from carrydesk.functions.clock import DAY, HOUR, day_number, utc
 from carrydesk.jobs import history, lifecycle
 from carrydesk.jobs.loads import load_feed
-from carrydesk.jobs.publish import publish_reports, read_report
+from carrydesk.jobs.publish import publish_reports
 from carrydesk.plans.audits import declared_rule_violations
 from carrydesk.plans.inventory import control_totals
 from carrydesk.plans.markets import current_prices, newest_prices
 from carrydesk.plans.rate_history import compacted
-from carrydesk.queries import defaults, upkeep_sql
+from carrydesk.queries import defaults, reports_sql, upkeep_sql
+from carrydesk.queries.upkeep import reset_store
 from carrydesk.sources import catalog
 from carrydesk.sources.catalog import DELISTINGS, PRICE_FEED, RATE_FEED, RATES, STORED_TABLES
 from carrydesk.sources.literals import literal_table
@@ -26,7 +28,8 @@ from carrydesk.sources.store import Store
 from carrydesk.sources.tables import CsvExport, Export
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
-from tests.support.stops import stopped_at_commit
+from tests.support.files import opened_folders, parquet_sizes
+from tests.support.stops import stopped_at_commit, stopped_at_move
 from tests.support.tables import write_folder
 
 NOON = utc("2024-01-28 12:00")
@@ -155,7 +158,7 @@ def test_prices_merged_in_pieces_out_of_order_give_the_same_newest(awkward, awkw
         history.merge_price_feed(awkward_store, piece)
     expected = run_sql(awkward.location, upkeep_sql.UPSERT_LATEST_PRICES).drop_columns("outcome")
     assert_same_rows(awkward_store.read(catalog.NEWEST_PRICES), expected)
-    assert_same_rows(current_prices(awkward_store), expected)
+    assert_same_rows(current_prices(awkward_store), newest_prices(awkward.prices))
 
 
 def test_compacting_again_joins_nothing(awkward_store):
@@ -196,18 +199,62 @@ REPORT_ORDERS = {
 }
 
 
-def test_publishing_replaces_the_last_edition_by_ordered_files(
+def test_publishing_leaves_one_ordered_edition_also_after_a_stop(
     spark, small_folder, awkward, configure, tmp_path
 ):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     output = str(tmp_path / "reports")
     publish_reports(Export(spark, small_folder), output)
-    published = publish_reports(awkward, output)
+    with stopped_at_move(4):
+        publish_reports(awkward, output)
+    publish_reports(awkward, output)
 
     for name, order in REPORT_ORDERS.items():
-        (folder,) = Store(spark, output).listings[name].folders
-        files = sorted(Path(output, name, folder).glob("*.parquet"))
+        files = sorted(Path(output, name).rglob("*.parquet"))
         rows = [row for file in files for row in records(pq.ParquetFile(file).read())]
         assert len(files) > 1
         assert rows == sorted(rows, key=order)
-        assert_same_rows(read_report(spark, output, name), published[name])
+        expected = run_sql(awkward.location, getattr(reports_sql, name.upper()))
+        assert_same_rows(spark.read.parquet(f"{output}/{name}"), expected)
+
+
+def test_upkeep_frees_space_and_leaves_the_input_alone(awkward, store):
+    inputs = parquet_sizes(awkward.location)
+    lifecycle.copy_tables(store, awkward)
+    sizes = [sum(parquet_sizes(store.location).values())]
+    for step in (
+        lambda: history.thin_prices(store, defaults.THIN_BEFORE),
+        lambda: lifecycle.delist(store, awkward.read(DELISTINGS)),
+        lambda: lifecycle.reset(store),
+    ):
+        step()
+        store.free_space()
+        sizes.append(sum(parquet_sizes(store.location).values()))
+        assert sizes[-1] < sizes[-2] and store.unused_folders() == []
+    assert sizes[-1] == 0 and parquet_sizes(awkward.location) == inputs
+
+
+def test_a_reset_needs_an_input_to_start_from(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        reset_store(spark, str(tmp_path / "nowhere"))
+
+
+def test_a_rate_merge_opens_no_file_of_an_untouched_day(spark, store):
+    def observe(*days):
+        rows = [(1, ONE, NOON + day * DAY, round(10 * day)) for day in days]
+        schema = "market_id long, rate_value decimal(9,6), effective_from timestamp, line_id long"
+        with store.transaction() as draft:
+            history.merge_observations(draft, literal_table(spark, rows, schema))
+
+    observe(*range(10))
+    before = set(store.listings[RATES.name].folders)
+    with opened_folders() as opened:
+        observe(7.2)
+
+    def days(folders):
+        return {int(folder.rpartition("=")[2]) - day_number(NOON) for folder in folders}
+
+    assert min(days(name for name in opened if name.startswith(RATES.name))) == 7
+    assert days(before - set(store.listings[RATES.name].folders)) == {8}
+    spans = sorted(tuples(store.rates, "effective_from", "effective_to"))
+    assert len(spans) == 11 and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
