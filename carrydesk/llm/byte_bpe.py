@@ -13,9 +13,10 @@ which are most of the data, are written once in buckets and never shuffled.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,11 @@ BLOCK_SCHEMA = pa.schema(
 # The ids of some words of a block, with their codes and each word's number of ids.
 ANSWER_SCHEMA = "block long, codes binary, lengths binary, ids binary"
 
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def encode_documents(
     documents: DataFrame,
@@ -100,19 +106,20 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     is broadcast. A document's tokens therefore stay together and in order, and nothing is
     shuffled. A null or empty array decodes to no bytes, and one with an unknown id to null.
     """
-    rows = encoded.select(F.struct("*").dropFields("token_ids").alias("row"), "token_ids")
-    tokens = rows.select("row", F.posexplode_outer("token_ids").alias("position", "token_id"))
+    # Every column costs time for every token, so the others travel as one, on the first token.
+    others = encoded.drop("token_ids", "decoded")
+    packed = F.to_json(F.struct(others["*"]), EXACT_JSON) if others.columns else F.lit("{}")
+    tokens = encoded.select(packed.alias("row"), "token_ids").select(
+        "row", F.posexplode_outer("token_ids").alias("position", "token_id")
+    )
     table = F.broadcast(token_table(encoded.sparkSession, ranks))
-    position = F.coalesce("position", F.lit(0))
     spelled = tokens.join(table, "token_id", "left").select(
-        F.when(position == 0, F.array("row")).alias("row"),
-        position.alias("position"),
+        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
         F.when(F.isnull("position"), F.lit(b"")).otherwise(F.col("token_bytes")).alias("decoded"),
     )
-    schema = spelled.select(F.col("row")[0].alias("row"), "decoded").schema.toNullable()
-    whole = spelled.mapInArrow(_concatenate_tokens, schema)
-    restored = F.col("row").withField("decoded", F.col("decoded"))
-    return whole.select(restored.alias("row")).select("row.*")
+    whole = spelled.mapInArrow(_concatenate_tokens, "row string, decoded binary")
+    row = F.from_json("row", others.schema, EXACT_JSON)
+    return whole.withColumn("row", row).select("row.*", "decoded")
 
 
 def _split_into_blocks(
@@ -125,30 +132,39 @@ def _split_into_blocks(
 
 
 def _block_rows(rows: pa.Table, splitter: regex.Pattern) -> Iterator[dict[str, object]]:
-    chunks = [
-        pa.array(map(splitter.findall, texts.to_pylist()), pa.list_(pa.string()))
-        for texts in text_chunks(rows["text"])
-    ]
-    coded = pc.list_flatten(pa.chunked_array(chunks)).dictionary_encode().combine_chunks()
+    words, runs = _numbered_words(rows["text"], splitter)
+    uses = np.zeros(len(words), np.int64)
+    for run in runs:
+        np.add.at(uses, run.values, 1)
     # Frequent words get the small codes and rare ones come in order, so that both compress well.
-    found = coded.indices.to_numpy()
-    uses = pa.table({"word": coded.dictionary, "count": np.bincount(found)})
-    order = pc.sort_indices(uses, [("count", "descending"), ("word", "ascending")])
+    listing = pa.table({"uses": uses, "word": words})
+    order = pc.sort_indices(listing, [("uses", "descending"), ("word", "ascending")])
     code_of = np.argsort(order.to_numpy())
 
     first_code = 0
-    for words in text_chunks(coded.dictionary.take(order)):
-        yield {"first_code": first_code, "words": words.to_pylist()}
-        first_code += len(words)
-    doc_ids = rows["doc_id"]
-    for chunk in chunks:
-        counts = chunk.value_lengths().to_numpy()
+    for chunk in text_chunks(words.take(order)):
+        yield {"first_code": first_code, "words": chunk.to_numpy(zero_copy_only=False)}
+        first_code += len(chunk)
+    doc_ids = iter(rows["doc_id"].to_pylist())
+    for run in runs:
         yield {
-            "doc_ids": doc_ids[: len(chunk)].to_pylist(),
-            "word_counts": _compress(counts),
-            "positions": _compress(code_of[found[: counts.sum()]]),
+            "doc_ids": list(islice(doc_ids, len(run.lengths))),
+            "word_counts": _compress(run.lengths),
+            "positions": _compress(code_of[run.values]),
         }
-        doc_ids, found = doc_ids[len(chunk) :], found[counts.sum() :]
+
+
+def _numbered_words(
+    texts: pa.ChunkedArray, splitter: regex.Pattern
+) -> tuple[pa.Array, list[Ragged]]:
+    """The distinct words, and in runs of texts the number of the word at each position."""
+    numbers = defaultdict(count().__next__)
+    runs = []
+    for chunk in text_chunks(texts):
+        found = map(splitter.findall, chunk.to_pylist())
+        numbered = [list(map(numbers.__getitem__, words)) for words in found]
+        runs.append(Ragged.of_rows(numbered, np.int32))
+    return pa.array(list(numbers), pa.string()), runs
 
 
 def _encode_distinct(
@@ -159,11 +175,10 @@ def _encode_distinct(
     merge = lru_cache(maxsize=1)(partial(merge_word, ranks=ranks))
     for rows in gathered(batches, WORD_BATCH_BYTES):
         words = rows["word"].cast(pa.binary()).dictionary_encode().combine_chunks()
-        parts = []
-        for chunk in text_chunks(words.dictionary):
-            merged = list(map(merge, chunk.to_pylist()))
-            flat = np.fromiter(chain.from_iterable(merged), ID_TYPE)
-            parts.append(Ragged(flat, offsets_of(list(map(len, merged)))))
+        parts = [
+            Ragged.of_rows(list(map(merge, chunk.to_numpy(zero_copy_only=False))), ID_TYPE)
+            for chunk in text_chunks(words.dictionary)
+        ]
         vocabulary, word_of = Ragged.concatenate(parts), words.indices.to_numpy()
 
         blocks, codes = rows["block"].to_numpy(), rows["code"].to_numpy()
@@ -208,26 +223,25 @@ def _concatenate_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
     """Join up consecutive tokens. A batch's last document waits for the start of the next one."""
     waiting: list[pa.Table] = []
     for tokens in gathered(batches, TOKEN_BATCH_BYTES):
-        last_start = len(tokens) - 1 - tokens["position"][-1].as_py()
-        if last_start >= 0:
-            yield _documents_of(pa.concat_tables([*waiting, tokens[:last_start]]))
-            waiting, tokens = [], tokens[last_start:]
+        if len(starts := _document_starts(tokens)):
+            yield _documents_of(pa.concat_tables([*waiting, tokens[: starts[-1]]]))
+            waiting, tokens = [], tokens[starts[-1] :]
         waiting.append(tokens)
     if waiting:
         yield _documents_of(pa.concat_tables(waiting))
 
 
+def _document_starts(tokens: pa.Table) -> np.ndarray:
+    return np.flatnonzero(tokens["row"].is_valid())
+
+
 def _documents_of(tokens: pa.Table) -> pa.RecordBatch:
-    positions = tokens["position"].to_numpy()
-    if (positions[np.diff(positions, prepend=-1) != 1] != 0).any():
-        raise RuntimeError("the tokens of a document did not arrive in order")
-    starts = np.flatnonzero(positions == 0)
-    spelled = tokens["decoded"].combine_chunks()
+    starts, spelled = _document_starts(tokens), tokens["decoded"].combine_chunks()
     decoded = Ragged.of_bytes(spelled.fill_null(b"")).merged(np.append(starts, len(tokens)))
-    known = np.logical_and.reduceat(spelled.is_valid().to_numpy(zero_copy_only=False), starts)
+    known = np.logical_and.reduceat(np.asarray(spelled.is_valid()), starts)
     return pa.record_batch(
         {
-            "row": pc.list_flatten(tokens["row"].take(starts)).combine_chunks(),
+            "row": tokens["row"].drop_null().combine_chunks(),
             "decoded": pc.if_else(known, decoded.as_bytes(), None),
         }
     )

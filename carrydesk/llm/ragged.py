@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -42,9 +43,9 @@ class Ragged(NamedTuple):
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
     @classmethod
-    def of_lists(cls, rows: pa.Array) -> Ragged:
-        """A view of Arrow lists of numbers, none of them null."""
-        return cls(rows.flatten().to_numpy(), offsets_of(rows.value_lengths().to_numpy()))
+    def of_rows(cls, rows: Sequence[Sequence[int]], dtype: DTypeLike) -> Ragged:
+        """A copy of Python lists of numbers."""
+        return cls(np.fromiter(chain.from_iterable(rows), dtype), offsets_of(list(map(len, rows))))
 
     @classmethod
     def of_slices(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
