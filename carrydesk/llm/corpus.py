@@ -82,23 +82,17 @@ def in_fold(folds: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
-def agreed_labels(labels: DataFrame, label: Column) -> DataFrame:
-    """One row (doc_id, label) for each id whose non-null values of `label` are all the same."""
-    given = labels.select(doc_id(), label.alias("label")).dropna()
-    spans = given.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
-    return spans.where(F.col("label") == F.col("top")).drop("top")
-
-
 def quality_labels(labels: DataFrame) -> DataFrame:
-    """The `agreed_labels` of the column `quality`, where it is 0 for bad or 1 for good."""
-    quality = F.col("quality").cast("int")
-    return agreed_labels(labels, F.when(quality.isin(0, 1), quality))
+    """One row (doc_id, label) for each id whose `quality` is 0 or 1, and never both."""
+    given = labels.select(doc_id(), F.col("quality").cast("int")).where("quality in (0, 1)")
+    ends = F.min("quality").alias("label"), F.max("quality").alias("highest")
+    return given.dropna().groupBy("doc_id").agg(*ends).where("label = highest").drop("highest")
 
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, limit: int, sizes: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """(doc_id, label, text) for at most `limit` of the `agreed_labels`, drawn by a hash of the id.
+    """(doc_id, label, text) for at most `limit` `labels` (doc_id, label), drawn by id hash.
 
     Given the `sizes` of the classes, each class gets an equal share as far as it can fill one.
     The ids are drawn first and broadcast, so only sampled texts are shuffled. Of several texts
@@ -114,12 +108,12 @@ def labelled_sample(
 
 
 def lowest_ranks(rows: DataFrame, limit: int) -> DataFrame:
-    """The `limit` rows that are lowest in their first column, `rank`.
+    """The `limit` distinct rows that are lowest in their first column, `rank`.
 
     A rank is `uniform` times the number of rows. That tells in advance how low the chosen ones
     are, so only a few more than those meet in one task, however many partitions there are.
     """
-    likely = rows.where(F.col("rank") < 2 * limit + SAMPLE_MARGIN)
+    likely = rows.where(F.col("rank") < 2 * limit + SAMPLE_MARGIN).distinct()
     return likely.orderBy(*rows.columns).limit(limit)
 
 

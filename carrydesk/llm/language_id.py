@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrydesk.llm.batches import map_texts, text_chunks
-from carrydesk.llm.corpus import agreed_labels, labelled_sample, middle_of, whole_text, with_fields
+from carrydesk.llm.corpus import doc_id, labelled_sample, middle_of, whole_text, with_fields
 from carrydesk.llm.string_kernel import KernelExpansion, Landmarks
 from carrydesk.session import checkpoint
 
@@ -58,10 +58,10 @@ class LanguageIdentifier:
         The `landmarks` are excerpts of those texts, taken from the languages in turn. Give a few
         dozen per language; with fewer than one each, the rarest languages cannot be learned.
 
-        Rows without an id, a language or a letter, and ids with several languages, teach nothing.
-        If that leaves none, the identifier knows no language and answers `und` for every text.
+        Rows without an id, a language or a letter teach nothing, and repeated rows count once.
+        With no rows left, the identifier knows no language and answers `und` for every text.
         """
-        labels = checkpoint(agreed_labels(documents, F.col("lang").cast("string")))
+        labels = documents.select(doc_id(), F.col("lang").cast("string").alias("label")).dropna()
         counts = labels.groupBy("label").count().orderBy(F.desc("count"), "label")
         sizes = dict(counts.limit(landmarks).collect())
         sample = labelled_sample(documents, labels, max_examples, sizes or None)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from carrydesk.llm.batches import CHUNK_BYTES, text_chunks
-from carrydesk.llm.corpus import agreed_labels, labelled_sample, quality_labels, whole_text
+from carrydesk.llm.corpus import labelled_sample, quality_labels, whole_text
 from carrydesk.sources.literals import literal_table
 from tests.support.compare import tuples
 
@@ -20,7 +20,7 @@ def test_null_unknown_and_contradictory_labels_are_left_out(spark):
 def test_a_sample_is_bounded_repeatable_and_fair_to_small_classes(spark):
     kind = F.when(F.col("id") < 10, "rare").when(F.col("id") < 500, "some").otherwise("most")
     documents = spark.range(5000).select(F.col("id").alias("doc_id"), kind.alias("text"))
-    labels, sizes = agreed_labels(documents, F.col("text")), {"rare": 10, "some": 490, "most": 4500}
+    labels, sizes = documents.toDF("doc_id", "label"), {"rare": 10, "some": 490, "most": 4500}
     sample = sorted(tuples(labelled_sample(documents, labels, 210, sizes)))
     assert sample == sorted(tuples(labelled_sample(documents.repartition(3), labels, 210, sizes)))
     counts = Counter(label for _, label, _ in sample)
