@@ -99,8 +99,8 @@ def packed_sequences(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 512, 1,024 and 2,048 tokens."""
-    documents = read_table(spark, folder, "documents")
-    return piece_report(pack_documents(documents, packing_encoder(tokenizer_dir)))
+    packing = pack_documents(read_table(spark, folder, "documents"), packing_encoder(tokenizer_dir))
+    return scheduled_pieces(packing).drop("token_ids")
 
 
 def packing_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
@@ -108,8 +108,8 @@ def packing_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
     return DocumentEncoder.from_file(vocabulary_file("byte_bpe_50k.json", tokenizer_dir), end_id=1)
 
 
-def piece_report(packing: Packing) -> DataFrame:
-    """One row per piece, with a checksum of its ids and its sequence's step and device."""
+def scheduled_pieces(packing: Packing) -> DataFrame:
+    """One row per piece, with its ids and their checksum, and its sequence's step and device."""
     pieces = pieces_of(packing.sequences).withColumn("ids_crc32", F.crc32("token_ids"))
     return pieces.join(packing.schedule, "sequence_key").select(
         "doc_id",
@@ -122,6 +122,7 @@ def piece_report(packing: Packing) -> DataFrame:
         "window",
         "step",
         "device",
+        "token_ids",
     )
 
 
