@@ -15,7 +15,7 @@ from carrydesk.llm.packing import pack_documents
 from carrydesk.llm.pii.examples import planted_examples
 from carrydesk.llm.pii.redaction import Redactor
 from carrydesk.llm.quality_rules import apply_quality_rules, learn_quality_rules
-from carrydesk.llm.queries import packing_encoder, piece_report
+from carrydesk.llm.queries import packing_encoder, scheduled_pieces
 from carrydesk.llm.simhash import drop_near_duplicates
 
 
@@ -60,11 +60,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of up to 2,048 tokens, and list where its pieces lie.
+    """Pack every row into sequences of up to 2,048 tokens, and return the pieces with their ids.
 
     A null or empty text is its end id alone, and repeated rows are packed as often as they come.
     """
-    return piece_report(pack_documents(docs, packing_encoder()))
+    return scheduled_pieces(pack_documents(docs, packing_encoder()))
 
 
 STAGES = [
