@@ -56,11 +56,12 @@ def with_observations(history: DataFrame, offers: DataFrame) -> DataFrame:
     """
     is_offer = F.isnull("funding_rate_id")
     precedence = F.struct("line_id", is_offer)
+    only_stored = ("funding_rate_id", "effective_to", "is_current")
     return (
         history.unionByName(offers, allowMissingColumns=True)
         .groupBy(*VERSION_KEY)
         .agg(
-            *(F.max(name).alias(name) for name in ("funding_rate_id", "effective_to", "is_current")),
+            *(F.max(name).alias(name) for name in only_stored),
             *(F.min_by(name, precedence).alias(name) for name in ("rate_value", "line_id")),
             F.min_by(is_offer, precedence).alias("is_fresh"),
         )
