@@ -33,6 +33,12 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]
             held, held_bytes = [], 0
     if held:
         yield pa.Table.from_batches(held)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed. Python workers outlive their tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, returns: str) -> Column:

@@ -10,17 +10,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from carrydesk.llm.batches import text_chunks
+from carrydesk.llm.batches import release_memory, text_chunks
 from carrydesk.llm.ragged import Ragged, offsets_of
 
 # Binary columns of token ids hold little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
+# How vocabularies spell the space before a word, and the end of a word.
+WORD_OPENINGS = ("Ġ", "▁")
+WORD_ENDING = "</w>"
+
+CLOSING_MARKS = '!"#$%&)*,.:;?'
 # Every kind of place at which `_cut_into_words` cuts, and the white space around such places.
-PROBE = "It's a Test, isn't it.  Twice...\n\n 12,345.6\tcafé é.   (a.b),'s \r\n x \n"
+PROBE = "It's a Test, isn't it.  Twice...\n\n 12,345.6\tcafé é.   (a.b),'s \r\n x \n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -34,74 +40,107 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 class DocumentEncoder:
     """Gives a document the ids that its tokenizer would without special tokens, and `end_id`.
 
-    The tokenizer's `definition` travels with the tasks, so executors need no copy of its file.
+    Attributes:
+        definition: The tokenizer's file. It travels with the tasks, so executors need no copy.
+        opens_word: Whether each id starts a word.
+        ends_word: Whether each id ends one.
+        by_word: Whether the tokenizer encodes a word alike in any surroundings. One that adds a
+            space to each input, say, does not, and is handed whole texts instead.
     """
 
     definition: str
     end_id: int
+    opens_word: np.ndarray
+    ends_word: np.ndarray
     by_word: bool
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> DocumentEncoder:
-        """Read a tokenizer, and find out whether it encodes a word alike in any surroundings.
-
-        One that adds a space to each input, say, does not, and is handed whole texts instead.
-        """
-        encoder = cls(Path(path).read_text(encoding="utf-8"), end_id, by_word=True)
-        added = encoder.tokenizer.get_added_tokens_decoder().values()
-        probe = PROBE + "".join(f"a {token.content} b{token.content}." for token in added)
+        """Read a tokenizer, and try on a probe whether it can work `by_word`."""
+        definition = Path(path).read_text(encoding="utf-8")
+        tokenizer = _load(definition)
+        vocabulary = tokenizer.get_vocab()
+        edges = np.zeros((2, max(end_id, *vocabulary.values()) + 1), bool)
+        for token, token_id in vocabulary.items():
+            edges[:, token_id] = token.startswith(WORD_OPENINGS), token.endswith(WORD_ENDING)
+        encoder = cls(definition, end_id, *edges, by_word=True)
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = PROBE + "".join(f"a {mark} b{mark}c" for mark in [*CLOSING_MARKS, *added])
         (in_words,) = encoder.encode(pa.array([probe]))
-        whole = encoder.tokenizer.encode(probe, add_special_tokens=False).ids
+        whole = tokenizer.encode(probe, add_special_tokens=False).ids
         return replace(encoder, by_word=in_words.values[:-1].tolist() == whole)
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        """The tokenizer, without any truncation or padding that its file asks for."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
+    @property
     def id_type(self) -> np.dtype:
         """The narrower of 16 and 32 unsigned bits that holds every id."""
-        largest = max(self.end_id, *self.tokenizer.get_vocab().values())
-        return np.dtype("<u2" if largest < 2**16 else ID_TYPE)
+        return np.dtype("<u2" if len(self.opens_word) <= 2**16 else ID_TYPE)
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[Ragged]:
         """The ids of one or more non-null texts, a row per text, in runs of a bounded size."""
-        chunks = [self._words(chunk) for chunk in text_chunks(texts)]
-        all_words = pa.chunked_array([words for words, _ in chunks])
-        coded = all_words.dictionary_encode().combine_chunks()
-        vocabulary = self._encode_each(coded.dictionary)
-        codes, used = coded.indices.to_numpy(), 0
-        for words, first_words in chunks:
-            ids = vocabulary.take(codes[used : used + len(words)]).merged(first_words)
-            used += len(words)
+        distinct, coded_texts = self._coded(texts)
+        release_memory()
+        vocabulary = self._encode_words(distinct.cast(pa.string()))
+        for codes in coded_texts:
+            ids = vocabulary.take(codes.values).merged(codes.offsets)
             closed = np.insert(ids.values, ids.offsets[1:], self.end_id)
             yield Ragged(closed, offsets_of(ids.lengths + 1))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return _load(self.definition)
+
+    def _coded(self, texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, list[Ragged]]:
+        """The distinct parts that are encoded separately, and each text as indices into them."""
+        words, first_words = zip(*map(self._words, text_chunks(texts)))
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        runs = np.split(coded.indices.to_numpy(), np.cumsum([len(run) for run in words]))
+        return coded.dictionary, list(map(Ragged, runs, first_words))
+
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The parts that are encoded separately, and the offsets of each text's parts."""
         data, offsets = Ragged.of_bytes(texts)
         is_cut = _cut_into_words(data) if self.by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Ragged(data, cuts).as_bytes(), np.searchsorted(cuts, offsets)
 
-    def _encode_each(self, words: pa.Array) -> Ragged:
-        parts = [Ragged(np.empty(0, self.id_type), offsets_of([]))]
-        for chunk in text_chunks(words.cast(pa.string())):
-            found = self.tokenizer.encode(
-                chunk.to_pylist(), is_pretokenized=True, add_special_tokens=False
-            )
-            lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(chunk))
-            parts.append(Ragged(np.array(found.ids, self.id_type), offsets_of(lengths)))
-        return Ragged.concatenate(parts)
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        is_plain = np.asarray(pc.match_substring_regex(words, r"^ \p{L}+$"))
+        runs = [
+            Ragged.of_rows([], self.id_type),
+            *map(self._encode_apart, text_chunks(words.filter(~is_plain))),
+            *map(self._encode_together, text_chunks(words.filter(is_plain))),
+        ]
+        return Ragged.concatenate(runs).take(np.argsort(np.argsort(is_plain, stable=True)))
+
+    def _encode_apart(self, texts: pa.Array) -> Ragged:
+        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return Ragged.of_rows([encoding.ids for encoding in found], self.id_type)
+
+    def _encode_together(self, words: pa.Array) -> Ragged:
+        """An input costs as much again as a word, so plain words go in as one text.
+
+        Their tokens show where to part them, unless there are more or fewer edges than words.
+        """
+        text = Ragged.of_bytes(words).merged([0, len(words)]).as_bytes().cast(pa.string())
+        ids = self._encode_apart(text).values
+        edges = np.flatnonzero(self.ends_word[ids[:-1]] | self.opens_word[ids[1:]]) + 1
+        if len(edges) != len(words) - 1:
+            return self._encode_apart(words)
+        return Ragged(ids, np.concatenate([[0], edges, [len(ids)]]))
+
+
+def _load(definition: str) -> Tokenizer:
+    # Spark runs a task on each core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def _cut_into_words(data: np.ndarray) -> np.ndarray:
-    """Flag the bytes that start white space, and the full stops and commas after ASCII letters.
+    """Flag the bytes that start white space, and the `CLOSING_MARKS` after ASCII letters.
 
     A run of white space is never cut. Outside ASCII, the UTF-8 of white space starts with C2 or
     with E1 to E3, so no cut follows any such character.
@@ -111,5 +150,5 @@ def _cut_into_words(data: np.ndarray) -> np.ndarray:
     after_visible = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
     after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
     is_space = (here == ord(" ")) | (here == ord("\n"))
-    is_stop = (here == ord(".")) | (here == ord(","))
-    return is_space & after_visible | is_stop & after_letter
+    is_mark = np.isin(np.arange(256), list(CLOSING_MARKS.encode())).take(here)
+    return is_space & after_visible | is_mark & after_letter
