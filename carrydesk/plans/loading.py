@@ -17,13 +17,7 @@ from carrydesk.operators.claims import first_come
 from carrydesk.operators.latest import first_per_key
 from carrydesk.operators.lookup import Lookup, broadcast_rows
 from carrydesk.plans.audits import findings, names_of_met
-from carrydesk.plans.feeds import (
-    MARKET_NAME,
-    any_of,
-    fitted_lines,
-    market_directory,
-    resolved_lines,
-)
+from carrydesk.plans.feeds import any_of, fitted_lines, market_directory, resolved_lines
 from carrydesk.session import checkpoint
 from carrydesk.sources.catalog import RATES
 from carrydesk.sources.partitions import OPEN, since

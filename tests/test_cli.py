@@ -28,7 +28,6 @@ def test_filling_a_store_and_reporting_from_it(spark, tmp_path, capsys):
         ("query", store, "latest_prices", "--output", tmp_path / "prices"),
         ("query", store, "market_catalog"),
         ("history", store, 1, 2),
-        ("load-opportunities", store, feeds),
         ("sql", store, "select max(rate_value) from funding_rate join markets using (market_id)"),
     )
     shown = capsys.readouterr().out
@@ -52,6 +51,13 @@ def test_keeping_an_imported_store(awkward, store):
     assert store.prices.count() < awkward.prices.count()
 
 
+def test_opportunities_are_loaded_once(awkward, awkward_store, tmp_path):
+    delivery = awkward.opportunities.limit(1).drop("arbitrage_id", "calculated_at")
+    delivery.write.parquet(str(tmp_path / "arbitrage_opportunities.parquet"))
+    command = ["load-opportunities", awkward_store.location, str(tmp_path), "--at", "2030-01-01"]
+    assert [main(command), main(command)] == [0, 1]
+
+
 def test_a_refused_job_exits_with_status_one(awkward_store):
     command = ["refresh", awkward_store.location, "--at", "2024-02-01T05:45+05:45"]
     assert [main(command), main(command)] == [0, 1]

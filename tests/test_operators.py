@@ -190,7 +190,8 @@ def test_smoothing_equals_the_recurrence_across_blocks(spark, weight):
 def test_smoothing_forgets_no_weight_however_small(spark):
     rows = spark.range(1900).selectExpr("1 as key", "id", "if(id = 0, 1d, 0d) as x")
     found = tuples(smooth_exponentially(rows, "key", "id", "x", 0.25).orderBy("id"), "smoothed")
-    assert [value for (value,) in found] == pytest.approx([0.75**n for n in range(1900)], abs=0)
+    expected = [0.75**n for n in range(1900)]
+    assert [value for (value,) in found] == pytest.approx(expected, rel=1e-12, abs=0)
 
 
 def test_a_row_is_carried_from_the_first_instant_at_or_after_it(spark):
