@@ -21,6 +21,7 @@ SPACE = ord(" ")
 # An n-gram is known by the upper 48 bits of a multiplicative hash; the rest holds a row number.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 ROW_MASK = np.uint64(0xFFFF)
+SLICE = 1 << 19
 
 
 class Spectrum(NamedTuple):
@@ -35,13 +36,10 @@ class Spectrum(NamedTuple):
     def of(cls, texts: pa.Array, longest: int) -> Spectrum:
         """The n-grams of up to `longest` characters in at most 65,536 whole texts."""
         characters, owners = _folded(texts)
-        hashes = characters * MULTIPLIER
-        found = [_distinct((hashes & ~ROW_MASK | owners)[characters != SPACE])]
-        for extra in range(1, longest):
-            hashes = (hashes[:-1] + characters[extra:]) * MULTIPLIER
-            inside = owners[extra:] == owners[:-extra]
-            found.append(_distinct((hashes & ~ROW_MASK | owners[extra:])[inside]))
-        pairs = np.sort(np.concatenate(found))
+        # Neighbouring slices overlap, so that no n-gram of a very long text is lost between them.
+        slices = (slice(at, at + SLICE + longest) for at in range(0, len(owners) + 1, SLICE))
+        found = [_pairs(characters[part], owners[part], longest) for part in slices]
+        pairs = _distinct(np.concatenate(found))
         grams, rows = pairs & ~ROW_MASK, (pairs & ROW_MASK).astype(np.intp)
         first = _run_starts(grams)
         norms = np.sqrt(np.maximum(np.bincount(rows, minlength=len(texts)), 1))
@@ -122,7 +120,19 @@ def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kept = characters != SPACE
     kept[1:] |= kept[:-1].copy()
     kept[padded.offsets[:-1]] = True
-    return characters[kept].astype(np.uint64), padded.owners[kept].astype(np.uint64)
+    return characters[kept], padded.owners[kept]
+
+
+def _pairs(characters: np.ndarray, owners: np.ndarray, longest: int) -> np.ndarray:
+    """Each n-gram with its row, as one number and only once."""
+    characters, owners = characters.astype(np.uint64), owners.astype(np.uint64)
+    hashes = characters * MULTIPLIER
+    found = [_distinct((hashes & ~ROW_MASK | owners)[characters != SPACE])]
+    for extra in range(1, longest):
+        hashes = (hashes[:-1] + characters[extra:]) * MULTIPLIER
+        inside = owners[extra:] == owners[:-extra]
+        found.append(_distinct((hashes & ~ROW_MASK | owners[extra:])[inside]))
+    return np.concatenate(found)
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from carrydesk.llm import string_kernel
 from carrydesk.llm.corpus import in_fold
 from carrydesk.llm.language_id import LanguageIdentifier
 from carrydesk.llm.queries import language_predictions
@@ -16,6 +17,7 @@ from carrydesk.sources.literals import literal_table
 from tests.llm.rows import ODD_ROWS, assert_same_bag, documents_of, plan_of, prose, with_clashes
 from tests.support.compare import assert_same_rows, records, tuples
 
+SCHEMA = "doc_id long, text string, lang string"
 # A language made up for the test.
 GREEKISH = "κα λο μη νε πι ρω σου".split()
 
@@ -25,7 +27,7 @@ def identifier(spark):
     rows = [(100 + seed, prose(seed, 30), "common") for seed in range(300)]
     rows += [(500 + seed, prose(seed, 30, GREEKISH), "rare") for seed in range(4)]
     rows += [(600, prose(5, 30, GREEKISH), None), *((*row, "common") for row in ODD_ROWS)]
-    documents = literal_table(spark, rows, "doc_id long, text string, lang string")
+    documents = literal_table(spark, rows, SCHEMA)
     return LanguageIdentifier.fit(documents, max_examples=40, landmarks=12)
 
 
@@ -38,7 +40,9 @@ def plain_kernel(left, right):
     return len(grams(left) & grams(right)) / max(len(grams(left)) * len(grams(right)), 1) ** 0.5
 
 
-def test_the_kernel_and_its_expansion_equal_counting_shared_grams():
+@pytest.mark.parametrize("slice_length", [5, string_kernel.SLICE])
+def test_the_kernel_and_its_expansion_equal_counting_shared_grams(monkeypatch, slice_length):
+    monkeypatch.setattr(string_kernel, "SLICE", slice_length)
     marks = ["Banana bread", "ananás, 12 más", "", "a"] * 3
     texts = ["", "BAND", "a", "?!", "más  bananas...", "zzz"]
     landmarks = Landmarks.of(pa.array(marks), 3)
@@ -84,7 +88,7 @@ def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(identifier, od
 
 @pytest.mark.parametrize("rows", [[], [(1, "text", None)], [(1, "123", "en"), (2, None, "de")]])
 def test_with_nothing_to_learn_from_no_language_is_named(spark, no_documents, rows):
-    blank = LanguageIdentifier.fit(literal_table(spark, rows, "doc_id long, text string, lang string"))
+    blank = LanguageIdentifier.fit(literal_table(spark, rows, SCHEMA))
     documents = documents_of(spark, [(1, "some words"), (2, "42")])
     assert set(tuples(blank.identify(documents), "lang_pred", "score")) == {("und", 0.0)}
     assert tuples(documents.where(blank.accepts()), "doc_id") == [(1,)]

@@ -67,7 +67,8 @@ def test_held_out_documents_are_classified(spark, sample_folder, sample_labels):
 
 
 def test_a_bad_stretch_is_found_and_weighed_by_its_length(spark, model, sample_documents):
-    (clean,) = model.score(sample_documents).where("score > 0.99 and size(line_scores) = 12").take(1)
+    scored = model.score(sample_documents)
+    (clean,) = scored.where("score > 0.99 and size(line_scores) = 12").take(1)
     good = clean.text.split("\n")
     # Junk lines, made up for the test.
     lines = good + [" ".join(f"{word}###" for word in line.split()) for line in good[:6]]

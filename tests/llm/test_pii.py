@@ -102,7 +102,8 @@ def test_unseen_examples_are_found_far_better_than_by_the_patterns(examples, red
     texts, truths = zip(*examples[EXAMPLES:])
     wanted = {(row, *span) for row, spans in enumerate(truths) for span in spans}
     found = [(row, one) for row, own in enumerate(redactor.find(pa.array(texts))) for one in own]
-    strict, added = ({(row, *one[:3]) for row, one in found if one.strict is s} for s in (True, False))
+    strict = {(row, *one[:3]) for row, one in found if one.strict}
+    added = {(row, *one[:3]) for row, one in found if not one.strict}
     assert len(added & wanted) > 0.95 * len(added)
     assert len((strict | added) & wanted) > 0.95 * len(wanted) > 2 * len(strict & wanted)
 

@@ -22,7 +22,8 @@ def assert_gapless(places):
 
 def test_a_huge_group_is_split_and_small_ones_stay_whole(spark):
     number = F.col("id") % 1500
-    text = F.when(number < 500, "hot " * 25).otherwise(F.repeat(number.cast("string"), number % 50 + 1))
+    own = F.repeat(number.cast("string"), number % 50 + 1)
+    text = F.when(number < 500, "hot " * 25).otherwise(own)
     documents = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
     rows = tuples(shard_documents(documents, 8))
 

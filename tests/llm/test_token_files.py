@@ -104,7 +104,7 @@ def test_an_empty_table_gives_an_empty_manifest(spark, no_documents, encoder, tm
     assert read_token_files(spark, str(tmp_path)).collect() == []
 
 
-def test_the_query_reads_every_document_back(spark, sample_folder, sample_documents, encode, configure):
+def test_the_query_reads_all_ids_back(spark, sample_folder, sample_documents, encode, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     expected, start = [], 0
     for doc_id, text in sorted(tuples(sample_documents, "doc_id", "text")):
