@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ Statistics = Mapping[str, np.ndarray]
 
 # An unlucky split can spoil a rule, so learning ends only after this many failures in a row.
 ATTEMPTS = 3
+BEAM = 5
 
 
 class Condition(NamedTuple):
@@ -64,47 +65,63 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules that pick out the rows flagged in `targets`, in the order in which they apply.
 
-    A rule is grown on two thirds of the rows that no earlier rule covers, and pruned on the other
-    third. It is accepted if it is mostly right there, and if over both parts it has
-    `min_precision` and covers `min_support` targets for each of its conditions.
+    Rules are grown from the few best conditions on two thirds of the rows that no earlier rule
+    covers, and pruned on the other third. One qualifies if it is mostly right there, and if over
+    both parts it has `min_precision` and `min_support`, its hits less its misses per condition.
+    That with the most support is taken, so a plain cause beats a patched-up proxy.
     """
     random = np.random.default_rng(0)
     remaining = np.ones(len(targets), bool)
+
+    def support(rule: Rule, pruning: np.ndarray) -> float:
+        covered = rule.holds(statistics) & remaining
+        confirmed = 2 * targets[covered & pruning].sum() > (covered & pruning).sum()
+        qualifies = confirmed and targets[covered].mean() >= min_precision
+        return qualifies * (2 * targets[covered].sum() - covered.sum()) / len(rule.conditions)
+
     rules, failures = [], 0
     while failures < ATTEMPTS and (targets & remaining).sum() >= min_support:
         pruning = np.zeros_like(remaining)
         for rows in (targets, ~targets):
             pruning[random.permutation(np.flatnonzero(rows & remaining))[1::3]] = True
-        failures += 1
-        if not (grown := _grow(statistics, targets, remaining & ~pruning)):
-            continue
-        rule = _prune(grown, statistics, targets, pruning)
-        covered = rule.holds(statistics) & remaining
-        confirmed = 2 * targets[covered & pruning].sum() > (covered & pruning).sum()
-        needed = max(min_support * len(rule.conditions), min_precision * covered.sum())
-        if confirmed and targets[covered].sum() >= needed:
-            rules.append(rule)
-            remaining &= ~covered
+        growing = remaining & ~pruning
+        starts = _best_conditions(statistics, targets, growing)[:BEAM]
+        grown = (_grow(first, statistics, targets, growing) for first in starts)
+        pruned = (_prune(conditions, statistics, targets, pruning) for conditions in grown)
+        best = max(pruned, key=partial(support, pruning=pruning), default=None)
+        if best and support(best, pruning) >= min_support:
+            rules.append(best)
+            remaining &= ~best.holds(statistics)
             failures = 0
+        else:
+            failures += 1
     return rules
 
 
-def _grow(statistics: Statistics, targets: np.ndarray, rows: np.ndarray) -> list[Condition]:
-    """Add the condition with the highest FOIL gain until only targets are covered."""
-    conditions = []
-    while targets[rows].any() and not targets[rows].all():
-        gain, _, condition = max(
-            _best_condition(name, values[rows], targets[rows], above)
-            for name, values in statistics.items()
-            for above in (True, False)
-        )
-        if gain <= 0:
-            break
-        conditions.append(condition)
-        rows = rows & condition.holds(statistics)
+def _grow(
+    first: Condition, statistics: Statistics, targets: np.ndarray, rows: np.ndarray
+) -> list[Condition]:
+    """Go on adding the best condition until only targets are covered, or none helps."""
+    conditions, better = [], [first]
+    while better:
+        conditions.append(better[0])
+        rows = rows & better[0].holds(statistics)
+        better = _best_conditions(statistics, targets, rows)
     return conditions
 
 
+def _best_conditions(
+    statistics: Statistics, targets: np.ndarray, rows: np.ndarray
+) -> list[Condition]:
+    """For each side of each statistic its best condition on `rows`, by falling FOIL gain."""
+    offers = (
+        _best_condition(name, values[rows], targets[rows], above)
+        for name, values in statistics.items()
+        for above in (True, False)
+    )
+    return [condition for gain, _, condition in sorted(offers, reverse=True) if gain > 0]
+
+
 def _best_condition(
     name: str, values: np.ndarray, targets: np.ndarray, above: bool
 ) -> tuple[float, float, Condition]:
