@@ -13,10 +13,9 @@ which are most of the data, are written once in buckets and never shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, partial
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from carrydesk.llm.corpus import doc_id, whole_text, written
 from carrydesk.llm.merges import merge_word
 from carrydesk.llm.ragged import Ragged, offsets_of
 from carrydesk.llm.tokenizer import ID_TYPE
+from carrydesk.llm.words import distinct_parts, plain_last
 
 # The pre-tokens of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -158,13 +158,20 @@ def _numbered_words(
     texts: pa.ChunkedArray, splitter: regex.Pattern
 ) -> tuple[pa.Array, list[Ragged]]:
     """The distinct words, and in runs of texts the number of the word at each position."""
-    numbers = defaultdict(count().__next__)
-    runs = []
-    for chunk in text_chunks(texts):
-        found = map(splitter.findall, chunk.to_pylist())
-        numbered = [list(map(numbers.__getitem__, words)) for words in found]
-        runs.append(Ragged.of_rows(numbered, np.int32))
-    return pa.array(list(numbers), pa.string()), runs
+    is_usual = splitter.pattern == SPLIT_PATTERN
+    parts, runs = distinct_parts(texts, cut=is_usual)
+    # Under the usual pattern a plain part is a single word, and need not be searched.
+    others, plain, places = plain_last(parts) if is_usual else (parts, parts[:0], None)
+    found = [
+        pa.array(map(splitter.findall, chunk.to_pylist()), pa.list_(pa.string()))
+        for chunk in text_chunks(others)
+    ]
+    split = pa.concat_arrays([*found, pa.ListArray.from_arrays(np.arange(len(plain) + 1), plain)])
+    coded = split.flatten().dictionary_encode()
+    words_of = Ragged(coded.indices.to_numpy(), offsets_of(split.value_lengths().to_numpy()))
+    if is_usual:
+        words_of = words_of.take(places)
+    return coded.dictionary, [words_of.take(run.values).merged(run.offsets) for run in runs]
 
 
 def _encode_distinct(
@@ -249,10 +256,11 @@ def _documents_of(tokens: pa.Table) -> pa.RecordBatch:
 
 def _compress(numbers: np.ndarray) -> bytes:
     """32-bit numbers in seven-bit groups, as few as each needs, under zstd."""
-    groups = numbers.astype(np.uint32)[:, None] >> np.arange(0, 35, 7, dtype=np.uint32)
+    shifts = np.arange(0, int(numbers.max(initial=1)).bit_length(), 7, dtype=np.uint32)
+    groups = numbers.astype(np.uint32)[:, None] >> shifts
     needed = groups > 0
     needed[:, 0] = True
-    groups = groups[needed]
+    groups = groups.ravel().compress(needed.ravel())
     return zstandard.compress((groups & 127 | (groups > 127) << 7).astype(np.uint8).tobytes(), 1)
 
 

@@ -10,11 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from carrydesk.llm.batches import release_memory, text_chunks
+from carrydesk.llm.batches import text_chunks
 from carrydesk.llm.ragged import Ragged, offsets_of
+from carrydesk.llm.words import CLOSING_MARKS, distinct_parts, plain_last
 
 # Binary columns of token ids hold little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -24,8 +24,7 @@ ID_BYTES = 4
 WORD_OPENINGS = ("Ġ", "▁")
 WORD_ENDING = "</w>"
 
-CLOSING_MARKS = '!"#$%&)*,.:;?'
-# Every kind of place at which `_cut_into_words` cuts, and the white space around such places.
+# Every kind of place at which a text is cut into words, and the white space around such places.
 PROBE = "It's a Test, isn't it.  Twice...\n\n 12,345.6\tcafé é.   (a.b),'s \r\n x \n"
 
 
@@ -78,9 +77,8 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[Ragged]:
         """The ids of one or more non-null texts, a row per text, in runs of a bounded size."""
-        distinct, coded_texts = self._coded(texts)
-        release_memory()
-        vocabulary = self._encode_words(distinct.cast(pa.string()))
+        distinct, coded_texts = distinct_parts(texts, self.by_word)
+        vocabulary = self._encode_words(distinct)
         for codes in coded_texts:
             ids = vocabulary.take(codes.values).merged(codes.offsets)
             closed = np.insert(ids.values, ids.offsets[1:], self.end_id)
@@ -90,28 +88,14 @@ class DocumentEncoder:
     def _tokenizer(self) -> Tokenizer:
         return _load(self.definition)
 
-    def _coded(self, texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, list[Ragged]]:
-        """The distinct parts that are encoded separately, and each text as indices into them."""
-        words, first_words = zip(*map(self._words, text_chunks(texts)))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        runs = np.split(coded.indices.to_numpy(), np.cumsum([len(run) for run in words]))
-        return coded.dictionary, list(map(Ragged, runs, first_words))
-
-    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        data, offsets = Ragged.of_bytes(texts)
-        is_cut = _cut_into_words(data) if self.by_word else np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return Ragged(data, cuts).as_bytes(), np.searchsorted(cuts, offsets)
-
     def _encode_words(self, words: pa.Array) -> Ragged:
-        is_plain = np.asarray(pc.match_substring_regex(words, r"^ \p{L}+$"))
+        others, plain, places = plain_last(words)
         runs = [
             Ragged.of_rows([], self.id_type),
-            *map(self._encode_apart, text_chunks(words.filter(~is_plain))),
-            *map(self._encode_together, text_chunks(words.filter(is_plain))),
+            *map(self._encode_apart, text_chunks(others)),
+            *map(self._encode_together, text_chunks(plain)),
         ]
-        return Ragged.concatenate(runs).take(np.argsort(np.argsort(is_plain, stable=True)))
+        return Ragged.concatenate(runs).take(places)
 
     def _encode_apart(self, texts: pa.Array) -> Ragged:
         found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
@@ -137,18 +121,3 @@ def _load(definition: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
-
-
-def _cut_into_words(data: np.ndarray) -> np.ndarray:
-    """Flag the bytes that start white space, and the `CLOSING_MARKS` after ASCII letters.
-
-    A run of white space is never cut. Outside ASCII, the UTF-8 of white space starts with C2 or
-    with E1 to E3, so no cut follows any such character.
-    """
-    padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
-    third, second, last, here = padded[:-3], padded[1:-2], padded[2:-1], padded[3:]
-    after_visible = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
-    is_space = (here == ord(" ")) | (here == ord("\n"))
-    is_mark = np.isin(np.arange(256), list(CLOSING_MARKS.encode())).take(here)
-    return is_space & after_visible | is_mark & after_letter

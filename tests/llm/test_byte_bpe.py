@@ -18,6 +18,8 @@ from carrydesk.sources.literals import literal_table
 from tests.llm.rows import ODD_ROWS, assert_same_bag, documents_of, ids_of, plan_of, with_clashes
 from tests.support.compare import tuples
 
+ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cn", "Cs"])
+
 
 @pytest.fixture(scope="module")
 def ranks():
@@ -31,7 +33,7 @@ def encode(ranks):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text("ab e'st\n1.=\x1c\x85\xa0") | st.text(st.characters(exclude_categories=["Cn", "Cs"])))
+@given(st.text("ab e'st\n1.=\x1c\x85\xa0") | st.text(ASSIGNED_CHARACTERS))
 def test_words_are_split_and_merged_as_by_tiktoken(ranks, encode, text):
     words = regex.findall(SPLIT_PATTERN, text)
     assert tuple(i for word in words for i in merge_word(word.encode(), ranks)) == encode(text)
@@ -79,3 +81,10 @@ def test_the_query_digests_ids_and_text(spark, sample_folder, sample_documents,
         digests = (hashlib.sha256(data).hexdigest() for data in (packed, text.encode()))
         expected.append((doc_id, len(packed) // 4, *digests))
     assert_same_bag(tuples(bpe_round_trip(spark, sample_folder)), expected)
+
+
+def test_another_pattern_is_applied_to_whole_texts(spark, ranks):
+    encoded = encode_documents(documents_of(spark, [(1, "of the,a"), (2, " b")]), ranks, r"[^,b]+")
+    words = {1: [b"of the", b"a"], 2: [b" "]}
+    expected = [(i, [t for w in own for t in merge_word(w, ranks)]) for i, own in words.items()]
+    assert sorted(tuples(encoded, "doc_id", "token_ids")) == expected
