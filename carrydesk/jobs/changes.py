@@ -7,6 +7,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from carrydesk.operators.lookup import Lookup
 from carrydesk.sources.schema import Table
 from carrydesk.sources.store import Draft
 
@@ -15,25 +16,22 @@ FOLDERS_PER_PERIOD = 8
 
 
 def upsert(
-    draft: Draft,
-    table: Table,
-    rows: DataFrame,
-    periods: Collection[int] | None,
-    replaced: DataFrame | None = None,
+    draft: Draft, table: Table, rows: DataFrame, replaced: Lookup, periods: Collection[int] | None
 ) -> None:
-    """Put `rows` in the place of the stored rows with their row key, or with one of `replaced`.
-
-    Those stored rows must all lie in `periods`. Both inputs should be cheap to read again.
-    """
-    keys = (rows if replaced is None else replaced).select(*table.row_key)
+    """Put `rows` in the place of the stored rows that are `replaced`, which lie in `periods`."""
 
     def change(held: DataFrame) -> DataFrame:
-        return held.join(keys, keys.columns, "left_anti").unionByName(rows.select(*held.columns))
+        return replaced.join(held, "left_anti").unionByName(rows.select(*held.columns))
 
     draft.rewrite(table, periods, change)
     gather(draft, table)
 
 
+def keys_of(table: Table, rows: DataFrame, row_count: int) -> Lookup:
+    """The row keys of `row_count` rows of `table` that are cheap to read again."""
+    return Lookup(rows.select(*table.row_key), table.row_key, row_count)
+
+
 def gather(draft: Draft, table: Table, limit: int = FOLDERS_PER_PERIOD) -> None:
     """Rewrite each period that lies in more than `limit` folders into one. No row changes."""
     counts = Counter(draft.folder_periods(table) if table.partitioning else ())

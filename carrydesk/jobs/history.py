@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import EPOCH, MICROSECOND
-from carrydesk.jobs.changes import upsert
+from carrydesk.jobs.changes import keys_of, upsert
 from carrydesk.jobs.ids import ids_in_order
 from carrydesk.operators.latest import first_per_key
 from carrydesk.operators.lookup import Lookup
@@ -75,7 +75,8 @@ def _write_rechained(draft: Draft, versions: DataFrame) -> DataFrame:
     if change_count:
         unnumbered = changes.where(is_new).drop(RATES.id_column)
         new = ids_in_order(draft, RATES, unnumbered, ["line_id"], new_count).rows
-        upsert(draft, RATES, changes.where(~is_new).unionByName(new), old_days, replaced=changes)
+        replaced = keys_of(RATES, changes.where(~is_new), change_count - new_count)
+        upsert(draft, RATES, changes.where(~is_new).unionByName(new), replaced, old_days)
     return changes
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carrydesk.jobs.changes import upsert
+from carrydesk.jobs.changes import keys_of, upsert
 from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.feeds import MARKET_NAME, market_directory, valid_price_lines
 from carrydesk.plans.price_history import newest_ticks
@@ -102,7 +102,7 @@ def watch_feed_health(
     )
 
     def publish(draft: Draft, changed: DataFrame) -> None:
-        changed, (days,) = measured(changed, FEED_HEALTH.partitioning.touched())
-        upsert(draft, FEED_HEALTH, changed, days)
+        changed, (count, days) = measured(changed, F.count("*"), FEED_HEALTH.partitioning.touched())
+        upsert(draft, FEED_HEALTH, changed, keys_of(FEED_HEALTH, changed, count), days)
 
     return start(output, FEED_HEALTH.name, figures, publish, every)

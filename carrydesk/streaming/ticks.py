@@ -25,7 +25,7 @@ from carrydesk.functions.clock import (
     period_start,
     shifted,
 )
-from carrydesk.jobs.changes import gather, upsert
+from carrydesk.jobs.changes import gather, keys_of, upsert
 from carrydesk.operators.latest import first_per_key
 from carrydesk.operators.lookup import Lookup
 from carrydesk.plans.alerts import wide_spreads
@@ -128,7 +128,8 @@ def build_bars(
             touched = new.select("market_id", period.alias("period"))
             earlier = _within(draft.read(_BAR_TICKS, set(hours)), period, touched)
             ticks = first_per_key(new.unionByName(earlier), TICK_KEY, "line_id")
-        upsert(draft, PRICE_BARS, checkpoint(bars(ticks, length, "window_start")), days)
+        rebuilt, (count,) = measured(bars(ticks, length, "window_start"), F.count("*"))
+        upsert(draft, PRICE_BARS, rebuilt, keys_of(PRICE_BARS, rebuilt, count), days)
         _remember(draft, _BAR_TICKS, new)
 
     return start(output, PRICE_BARS.name, lines, rebuild_touched, every)
@@ -156,8 +157,8 @@ def track_sessions(
             return
         recent = draft.read(QUOTE_SESSIONS, since(first_day))
         grown, replaced = extended_sessions(recent, new, max_pause)
-        replaced, (old_days,) = measured(replaced, days.touched())
-        upsert(draft, QUOTE_SESSIONS, grown, old_days, replaced)
+        replaced, (count, old_days) = measured(replaced, F.count("*"), days.touched())
+        upsert(draft, QUOTE_SESSIONS, grown, keys_of(QUOTE_SESSIONS, replaced, count), old_days)
         _remember(draft, _SESSION_TICKS, new)
 
     return start(output, QUOTE_SESSIONS.name, lines, extend, every)

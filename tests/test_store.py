@@ -8,7 +8,7 @@ import pytest
 
 from carrydesk.errors import ConcurrentCommit, SchemaMismatch
 from carrydesk.functions.clock import DAY, EPOCH, FIRST_INSTANT, LAST_INSTANT, utc
-from carrydesk.jobs.changes import upsert
+from carrydesk.jobs.changes import keys_of, upsert
 from carrydesk.jobs.lifecycle import compact
 from carrydesk.session import fresh_folder, shared_folder
 from carrydesk.sources.catalog import PRICES, TEXT, WHOLE
@@ -27,6 +27,10 @@ def notes(store, **texts):
     return literal_table(store.spark, rows, NOTES.schema)
 
 
+def put(draft, rows, replaced=None):
+    upsert(draft, NOTES, rows, keys_of(NOTES, replaced or rows, 4), None)
+
+
 def reopened_notes(store):
     return sorted(tuples(Store(store.spark, store.location).read(NOTES)))
 
@@ -60,11 +64,10 @@ def test_the_second_of_two_writers_is_refused(store):
 
 def test_the_latest_change_to_a_key_wins(store):
     with store.transaction() as draft:
-        upsert(draft, NOTES, notes(store, k1="a", k2="b", k3="c", k4="d"), None)
-        replaced = notes(store, k1="", k2="", k3="")
-        upsert(draft, NOTES, notes(store, k1="x", k5="new"), None, replaced)
+        put(draft, notes(store, k1="a", k2="b", k3="c", k4="d"))
+        put(draft, notes(store, k1="x", k5="new"), notes(store, k1="", k2="", k3=""))
         draft.append(NOTES, notes(store, k2="back"))
-        upsert(draft, NOTES, notes(store, k1=None), None)
+        put(draft, notes(store, k1=None))
     expected = [(1, None), (2, "back"), (4, "d"), (5, "new")]
     assert reopened_notes(store) == expected
 
