@@ -66,9 +66,9 @@ def learn_rules(
     """Rules that pick out the rows flagged in `targets`, in the order in which they apply.
 
     Rules are grown from the few best conditions on two thirds of the rows that no earlier rule
-    covers, and pruned on the other third. One qualifies if it is mostly right there, and if over
-    both parts it has `min_precision` and `min_support`, its hits less its misses per condition.
-    That with the most support is taken, so a plain cause beats a patched-up proxy.
+    covers, and pruned on the other third, where they must be mostly right. A rule's support is its
+    hits less its misses, per condition, with a miss weighed so that `min_precision` breaks even.
+    The best is taken if it has `min_support`, so a plain cause beats a patched-up proxy.
     """
     random = np.random.default_rng(0)
     remaining = np.ones(len(targets), bool)
@@ -76,8 +76,8 @@ def learn_rules(
     def support(rule: Rule, pruning: np.ndarray) -> float:
         covered = rule.holds(statistics) & remaining
         confirmed = 2 * targets[covered & pruning].sum() > (covered & pruning).sum()
-        qualifies = confirmed and targets[covered].mean() >= min_precision
-        return qualifies * (2 * targets[covered].sum() - covered.sum()) / len(rule.conditions)
+        cost = (~targets[covered]).sum() * min_precision / (1 - min_precision)
+        return confirmed * (targets[covered].sum() - cost) / len(rule.conditions)
 
     rules, failures = [], 0
     while failures < ATTEMPTS and (targets & remaining).sum() >= min_support:

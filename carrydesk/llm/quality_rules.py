@@ -24,6 +24,7 @@ from carrydesk.llm.text_counts import (
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_EXAMPLES = 20_000
+MIN_PRECISION = 0.9
 
 COUNTS = (*WORD_COUNTS, "n_lines", "n_dup_lines", *CHARACTER_COUNTS)
 
@@ -50,18 +51,22 @@ def with_counts(documents: DataFrame) -> DataFrame:
 
 
 def learn_quality_rules(
-    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    min_precision: float = MIN_PRECISION,
 ) -> list[Rule]:
     """Rules that reject what `labels` (doc_id, quality) marks with 0.
 
     They are learned from the statistics of at most `max_examples` labelled documents. Null and
-    contradictory labels are left out. Without examples of both kinds there are no rules.
+    contradictory labels are left out, and so are texts too short for their statistics to mean
+    anything. Without examples of both kinds there are no rules.
     """
     sample = with_counts(labelled_sample(documents, quality_labels(labels), max_examples))
-    examples = sample.withColumns(_statistics()).select("doc_id", "label", *STATISTICS).toArrow()
-    examples = examples.sort_by("doc_id")
+    measured = sample.where(F.col("n_words") >= MIN_WORDS).withColumns(_statistics())
+    examples = measured.select("doc_id", "label", *STATISTICS).toArrow().sort_by("doc_id")
     statistics = {name: examples[name].to_numpy() for name in STATISTICS}
-    rules = learn_rules(statistics, examples["label"].to_numpy() == 0)
+    rules = learn_rules(statistics, examples["label"].to_numpy() == 0, min_precision)
     logging.getLogger(__name__).info("learned to reject: %s", "; ".join(map(str, rules)))
     return rules
 
