@@ -1,11 +1,16 @@
 """Tables that the tests of the corpus operators share."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from carrydesk.llm.corpus import read_table
 from tests.llm.rows import ODD_ROWS, documents_of
 
+# A first example also pays for imports and for loading vocabularies, so its time says nothing.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def odd_documents(spark: SparkSession) -> DataFrame:

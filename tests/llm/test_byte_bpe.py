@@ -32,7 +32,7 @@ def encode(ranks):
     return lambda text: tuple(library.encode_ordinary(text or ""))
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.text("ab e'st\n1.=\x1c\x85\xa0") | st.text(ASSIGNED_CHARACTERS))
 def test_words_are_split_and_merged_as_by_tiktoken(ranks, encode, text):
     words = regex.findall(SPLIT_PATTERN, text)

@@ -81,7 +81,7 @@ def plain_spans(text):
     ]
 
 
-@settings(max_examples=1000, deadline=None)
+@settings(max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=40).map("".join))
 def test_strict_spans_equal_the_plain_patterns_and_always_stay(redactor, text):
     assert strict_spans(text) == plain_spans(text)
