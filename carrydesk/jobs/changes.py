@@ -36,4 +36,4 @@ def gather(draft: Draft, table: Table, limit: int = FOLDERS_PER_PERIOD) -> None:
     """Rewrite each period that lies in more than `limit` folders into one. No row changes."""
     counts = Counter(draft.folder_periods(table) if table.partitioning else ())
     if scattered := {period for period, count in counts.items() if count > limit}:
-        draft.rewrite(table, scattered, lambda rows: rows)
+        draft.unite(table, scattered)

@@ -191,6 +191,13 @@ class Draft(StoreView):
             self.listings[table.name].folders += kept
         self.add(table, rows)
 
+    def unite(self, table: Table, periods: Collection[int]) -> None:
+        """Rewrite the store's own folders of `periods` into one each. Exports stay as they are."""
+        listing = self.listings[table.name]
+        scattered = [folder for folder in listing.folders if _period(folder) in periods]
+        listing.folders = [folder for folder in listing.folders if _period(folder) not in periods]
+        self.add(table, self._scan(table, scattered))
+
 
 class Store(StoreView):
     """A store opened at its newest commit. It is meant for one writer at a time."""

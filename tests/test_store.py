@@ -8,7 +8,7 @@ import pytest
 
 from carrydesk.errors import ConcurrentCommit, SchemaMismatch
 from carrydesk.functions.clock import DAY, EPOCH, FIRST_INSTANT, LAST_INSTANT, utc
-from carrydesk.jobs.changes import keys_of, upsert
+from carrydesk.jobs.changes import gather, keys_of, upsert
 from carrydesk.jobs.lifecycle import compact
 from carrydesk.session import fresh_folder, shared_folder
 from carrydesk.sources.catalog import PRICES, TEXT, WHOLE
@@ -154,6 +154,16 @@ def test_compacting_rewrites_only_scattered_days(store):
     assert len(store.unused_folders()) == 2
 
 
+def test_gathering_appends_does_not_copy_an_exported_history(awkward, awkward_store):
+    with awkward_store.transaction() as draft:
+        for market in (1, 2):
+            tick = (-market, market, Decimal(1), EPOCH)
+            draft.add(PRICES, literal_table(draft.spark, [tick], PRICES.schema))
+        gather(draft, PRICES, limit=1)
+    assert awkward_store.folder_periods(PRICES) == [0]
+    assert awkward_store.prices.count() == awkward.prices.count() + 2
+
+
 def test_a_store_cannot_start_as_csv_files(spark, store, tmp_path):
     with pytest.raises(TypeError, match="import them"):
         Store.starting_as(CsvExport(spark, str(tmp_path)), store.location)
