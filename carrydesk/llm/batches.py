@@ -37,8 +37,9 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]
 
 
 def release_memory() -> None:
-    """Give back what Arrow has freed. Python workers outlive their tasks, and would keep it."""
+    """Give freed memory back. Python workers outlive their tasks, and would otherwise keep it."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, returns: str) -> Column:

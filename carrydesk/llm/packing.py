@@ -80,6 +80,7 @@ def pack_documents(
         raise ValueError("there must be a window and a device, and all sizes must be positive")
     if any(device_tokens % window for window in windows):
         raise ValueError("device_tokens must be a multiple of every window")
+    encoder = encoder.remembering(documents.sparkSession)
 
     def pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in gathered(batches, pool_bytes):

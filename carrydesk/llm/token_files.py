@@ -114,6 +114,7 @@ def write_token_files(
     folder = files.qualified(folder)
     if files.exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds token files already")
+    encoder = encoder.remembering(spark)
 
     def write_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, runs = TaskContext.get().partitionId(), _encoded(batches, encoder)

@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` file, with each distinct word of a batch encoded only once."""
+"""Token ids from a `tokenizers` file, without encoding a word again for every use."""
 
 from __future__ import annotations
 
@@ -10,9 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from carrydesk.llm.batches import text_chunks
+from carrydesk.llm.batches import release_memory, text_chunks
 from carrydesk.llm.ragged import Ragged, offsets_of
 from carrydesk.llm.words import CLOSING_MARKS, distinct_parts, plain_last
 
@@ -20,6 +23,10 @@ from carrydesk.llm.words import CLOSING_MARKS, distinct_parts, plain_last
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
+# A worker remembers the ids of this many bytes of words. Frequent words come early, so it keeps
+# the first that it meets.
+KNOWN_BYTES = 10 << 20
+
 # How vocabularies spell the space before a word, and the end of a word.
 WORD_OPENINGS = ("Ġ", "▁")
 WORD_ENDING = "</w>"
@@ -45,6 +52,7 @@ class DocumentEncoder:
         ends_word: Whether each id ends one.
         by_word: Whether the tokenizer encodes a word alike in any surroundings. One that adds a
             space to each input, say, does not, and is handed whole texts instead.
+        memory: A dictionary that each worker keeps from one task to the next; see `remembering`.
     """
 
     definition: str
@@ -52,6 +60,7 @@ class DocumentEncoder:
     opens_word: np.ndarray
     ends_word: np.ndarray
     by_word: bool
+    memory: Broadcast | None = None
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> DocumentEncoder:
@@ -75,31 +84,54 @@ class DocumentEncoder:
         """The narrower of 16 and 32 unsigned bits that holds every id."""
         return np.dtype("<u2" if len(self.opens_word) <= 2**16 else ID_TYPE)
 
+    def remembering(self, spark: SparkSession) -> DocumentEncoder:
+        """A copy with which a worker loads the tokenizer once and knows its earlier tasks' words.
+
+        That changes no id, so it does not matter which worker runs or reruns a task.
+        """
+        return replace(self, memory=spark.sparkContext.broadcast({}))
+
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[Ragged]:
         """The ids of one or more non-null texts, a row per text, in runs of a bounded size."""
+        memory = self.memory.value if self.memory else self._own_memory
+        if not memory:
+            memory["lexicon"] = _Lexicon(self)
         distinct, coded_texts = distinct_parts(texts, self.by_word)
-        vocabulary = self._encode_words(distinct)
+        vocabulary = memory["lexicon"].ids_of(distinct)
+        release_memory()
         for codes in coded_texts:
             ids = vocabulary.take(codes.values).merged(codes.offsets)
             closed = np.insert(ids.values, ids.offsets[1:], self.end_id)
             yield Ragged(closed, offsets_of(ids.lengths + 1))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return _load(self.definition)
-
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        others, plain, places = plain_last(words)
-        runs = [
-            Ragged.of_rows([], self.id_type),
-            *map(self._encode_apart, text_chunks(others)),
-            *map(self._encode_together, text_chunks(plain)),
-        ]
-        return Ragged.concatenate(runs).take(places)
+    def _own_memory(self) -> dict[str, _Lexicon]:
+        return {}
+
+
+class _Lexicon:
+    """A loaded tokenizer, and the ids of words that it has already encoded."""
+
+    def __init__(self, encoder: DocumentEncoder) -> None:
+        self._tokenizer, self._id_type = _load(encoder.definition), encoder.id_type
+        self._opens_word, self._ends_word = encoder.opens_word, encoder.ends_word
+        self._words, self._ids = pa.array([], pa.string()), Ragged.of_rows([], self._id_type)
+
+    def ids_of(self, words: pa.Array) -> Ragged:
+        found = pc.index_in(words, self._words)
+        others, plain, new_places = plain_last(words.filter(found.is_null()))
+        apart = map(self._encode_apart, text_chunks(others))
+        together = map(self._encode_together, text_chunks(plain))
+        ids = Ragged.concatenate([self._ids, *apart, *together])
+        places = np.array(found.fill_null(-1))
+        places[places < 0] = len(self._words) + new_places
+        if self._words.nbytes + others.nbytes + plain.nbytes <= KNOWN_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, others, plain]), ids
+        return ids.take(places)
 
     def _encode_apart(self, texts: pa.Array) -> Ragged:
         found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return Ragged.of_rows([encoding.ids for encoding in found], self.id_type)
+        return Ragged.of_rows([encoding.ids for encoding in found], self._id_type)
 
     def _encode_together(self, words: pa.Array) -> Ragged:
         """An input costs as much again as a word, so plain words go in as one text.
@@ -108,7 +140,7 @@ class DocumentEncoder:
         """
         text = Ragged.of_bytes(words).merged([0, len(words)]).as_bytes().cast(pa.string())
         ids = self._encode_apart(text).values
-        edges = np.flatnonzero(self.ends_word[ids[:-1]] | self.opens_word[ids[1:]]) + 1
+        edges = np.flatnonzero(self._ends_word[ids[:-1]] | self._opens_word[ids[1:]]) + 1
         if len(edges) != len(words) - 1:
             return self._encode_apart(words)
         return Ragged(ids, np.concatenate([[0], edges, [len(ids)]]))

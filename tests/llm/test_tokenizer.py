@@ -11,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from carrydesk.llm import tokenizer as tokenizer_module
 from carrydesk.llm.tokenizer import DocumentEncoder, vocabulary_file
+from tests.llm.rows import prose
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 FRAGMENTS = [
@@ -33,7 +35,7 @@ def assert_encoded_as_a_whole(path, texts):
 
 
 @pytest.mark.parametrize("name", FILES)
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_any_text_is_encoded_as_a_whole(name, texts):
     assert loaded(vocabulary_file(name))[0].by_word
@@ -59,3 +61,12 @@ def test_a_missing_folder_is_reported_plainly(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
         vocabulary_file(FILES[0])
+
+
+def test_remembered_words_change_no_id(spark, monkeypatch):
+    monkeypatch.setattr(tokenizer_module, "KNOWN_BYTES", 2000)
+    encoder, tokenizer = loaded(vocabulary_file(FILES[0]))
+    remembering = encoder.remembering(spark)
+    for text in (prose(seed // 2, 80) for seed in range(12)):
+        (ids,) = remembering.encode(pa.array([text]))
+        assert ids.values.tolist() == tokenizer.encode(text).ids + [2]
