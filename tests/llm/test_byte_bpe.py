@@ -2,6 +2,8 @@
 
 import hashlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -14,6 +16,7 @@ from carrydesk.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_docum
 from carrydesk.llm.merges import merge_word, read_ranks
 from carrydesk.llm.queries import bpe_round_trip
 from carrydesk.llm.tokenizer import vocabulary_file
+from carrydesk.llm.words import distinct_parts
 from carrydesk.sources.literals import literal_table
 from tests.llm.rows import ODD_ROWS, assert_same_bag, documents_of, ids_of, plan_of, with_clashes
 from tests.support.compare import tuples
@@ -39,6 +42,15 @@ def test_words_are_split_and_merged_as_by_tiktoken(ranks, encode, text):
     assert tuple(i for word in words for i in merge_word(word.encode(), ranks)) == encode(text)
 
 
+@settings(max_examples=500)
+@given(st.lists(st.text("aZ é's\n\t1.,!\x1c\x85\xa0\u2028\u3000語"), min_size=1))
+def test_no_word_reaches_across_a_cut(texts):
+    parts, (run,) = distinct_parts(pa.array(texts), cut=True)
+    for text, own in zip(texts, np.split(run.values, run.offsets[1:-1]), strict=True):
+        found = (regex.findall(SPLIT_PATTERN, part) for part in parts.take(own).to_pylist())
+        assert sum(found, []) == regex.findall(SPLIT_PATTERN, text)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, [(1, ""), (2, None)], []], ids=["odd", "blank", "none"])
 def test_rows_round_trip_in_many_small_blocks(spark, ranks, encode, configure, monkeypatch, rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 500})
@@ -74,6 +86,11 @@ def test_decoding_keeps_other_columns_and_marks_unknown_ids(spark, ranks):
     assert decoded == [(row, moment, text) for row, text in enumerate(texts)]
 
 
+def test_ids_alone_can_be_decoded(spark, ranks):
+    encoded = literal_table(spark, [([ranks[b"a"]],)], "token_ids array<int>")
+    assert tuples(decode_documents(encoded, ranks)) == [(b"a",)]
+
+
 def test_the_query_digests_ids_and_text(spark, sample_folder, sample_documents, encode):
     expected = []
     for doc_id, text in tuples(sample_documents, "doc_id", "text"):
