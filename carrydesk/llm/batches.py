@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from carrydesk.llm.ragged import Ragged, runs_within
@@ -14,6 +14,18 @@ from carrydesk.llm.ragged import Ragged, runs_within
 CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH = "4m"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has a size of its own.
+
+    Spark's default batches of texts are held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SMALL_BATCH)
+
 
 def text_chunks(texts: pa.Array | pa.ChunkedArray, rows: int = CHUNK_ROWS) -> Iterator[pa.Array]:
     """Runs of up to `rows` whole texts, each within `CHUNK_BYTES` unless it is a single text."""
@@ -47,6 +59,8 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, returns: s
 
     @F.arrow_udf(returns)
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in text_chunks(texts)])
+        results = pa.concat_arrays([function(chunk) for chunk in text_chunks(texts)])
+        release_memory()
+        return results
 
     return over_chunks(text)

@@ -5,7 +5,12 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from carrydesk.llm.batches import CHUNK_BYTES, text_chunks
+from carrydesk.llm.batches import (
+    BATCH_BYTES_SETTING,
+    CHUNK_BYTES,
+    prefer_small_batches,
+    text_chunks,
+)
 from carrydesk.llm.corpus import labelled_sample, quality_labels, whole_text
 from carrydesk.sources.literals import literal_table
 from tests.support.compare import tuples
@@ -37,3 +42,15 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The text is deliberately corrupted for the test.
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     assert tuples(broken.select(whole_text())) == [("a�b",)]
+
+
+def test_small_batches_are_asked_for_only_where_no_size_is_set(spark, configure):
+    configure({BATCH_BYTES_SETTING: "9m"})
+    prefer_small_batches(spark)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "9m"
+
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    prefer_small_batches(spark)
+    texts = spark.range(0, 1000, 1, 1).select(F.repeat(F.lit("a"), 10_000))
+    sizes = texts.mapInArrow(lambda got: (pa.record_batch({"n": [len(b)]}) for b in got), "n long")
+    assert len(tuples(sizes)) == 3
