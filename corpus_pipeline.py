@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrydesk.llm.batches import prefer_small_batches
 from carrydesk.llm.corpus import read_table, written
 from carrydesk.llm.language_id import LanguageIdentifier
 from carrydesk.llm.packing import pack_documents
@@ -24,6 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts go. Repeated rows and rows with a null id are judged by their text.
     """
+    prefer_small_batches(spark)
     rules = learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
     return apply_quality_rules(_set_aside(docs), rules).where("kept").select("row.*")
 
@@ -34,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and those without a letter go. A row is judged by its text, so one with a null or
     wrong `lang` can stay, and keeps that value.
     """
+    prefer_small_batches(spark)
     return docs.where(LanguageIdentifier.fit(docs).accepts())
 
 
@@ -43,6 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Repeated rows are copies too, and all null and empty texts are one group. A null id counts as
     the largest.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -51,6 +55,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays, and one without personal data, such as a null text, stays exactly as it is.
     """
+    prefer_small_batches(spark)
     found = Redactor.fit(planted_examples(docs)).redact(_set_aside(docs))
     changed = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
@@ -64,6 +69,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is its end id alone, and repeated rows are packed as often as they come.
     """
+    prefer_small_batches(spark)
     return scheduled_pieces(pack_documents(docs, packing_encoder()))
 
 
