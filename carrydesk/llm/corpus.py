@@ -50,9 +50,14 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """`rows` with a column for each field of `struct`, in place of any of the same name."""
+    """`rows` with a column for each field of `struct`, in place of any of the same name.
+
+    `struct` is computed once per row. Spark would copy a plain column into a later filter on one of
+    its fields, and so run its UDF twice and in two Python workers per task. It does not copy what
+    a generator gives, while filters on the other columns still reach the scan.
+    """
     name = spare_name(rows, "fields")
-    rows = rows.withColumn(name, struct)
+    rows = rows.withColumn(name, F.explode_outer(F.array(struct)))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

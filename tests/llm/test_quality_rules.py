@@ -108,3 +108,9 @@ def test_empty_tables_give_no_rules_and_no_rows(no_documents, sample_documents,
 def test_the_query_counts_every_document(spark, sample_folder, sample_documents):
     expected = [(i, *plain_counts(text)) for i, text in tuples(sample_documents, "doc_id", "text")]
     assert_same_bag(tuples(quality_rule_verdicts(spark, sample_folder), "doc_id", *BASE), expected)
+
+
+def test_a_filter_on_the_verdict_counts_once_and_other_filters_reach_the_scan(sample_documents):
+    plan = plan_of(apply_quality_rules(sample_documents, []).where("kept and doc_id > 7"))
+    assert plan.count("ArrowEvalPython") == 1
+    assert "GreaterThan(doc_id,7)" in plan
