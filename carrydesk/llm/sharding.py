@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from carrydesk.llm.corpus import constant_array, doc_id, spare_name
 from carrydesk.llm.splitters import balanced_ranges, range_key
-from carrydesk.session import shuffle_partitions
+from carrydesk.operators.numbering import number_rows
+from carrydesk.session import checkpoint, shuffle_partitions
 
 RANGES_PER_TASK = 4
 
@@ -34,16 +35,22 @@ def shard_documents(
     whole group of equal texts. A group is kept whole up to `whole_group_share` of a shard; a
     larger one may continue in the next shard.
 
-    The result does not depend on how the input is partitioned. Null and empty texts are equal and
-    weigh one byte. Rows equal in both id and text, null ids included, count as one large document
-    and take consecutive slots. With fewer documents than shards, some shards stay empty.
+    Null and empty texts are equal and weigh one byte. Rows equal in both id and text, null ids
+    included, follow one another in any order, and are cut like other copies if they are many.
+    Nothing else depends on how the input is partitioned. With fewer documents than shards, some
+    shards stay empty.
     """
     if shards < 1 or not 0 < tolerance <= 1:
         raise ValueError("shards must be positive, and tolerance above 0 and at most 1")
-    key = range_key(F.xxhash64(F.coalesce("text", F.lit(""))), doc_id())
     tasks = shuffle_partitions(documents.sparkSession)
     count = max(math.ceil(2 * shards / tolerance), RANGES_PER_TASK * tasks)
-    found = balanced_ranges(documents, key, stored_size(), count)
+    member = spare_name(documents, "member")
+    key = range_key(_text_hash(), F.col(member))
+    keyed = documents.withColumn(member, doc_id())
+    found = balanced_ranges(keyed, key, stored_size(), count)
+    if crowded := found.groups_with_repeats(2 * sum(one.size for one in found.ranges) / count):
+        keyed = _with_distinct_members(keyed, member, crowded)
+        found = balanced_ranges(keyed, key, stored_size(), count)
 
     places, filled = [], Counter()
     for one, shard in zip(found.ranges, _shards_of(found.ranges, shards, whole_group_share)):
@@ -54,12 +61,28 @@ def shard_documents(
     place = F.get(constant_array(places, "struct<shard: int, first_slot: long>"), F.col(index))
     in_range = F.row_number().over(Window.partitionBy(index).orderBy(key)) - 1
     return (
-        documents.withColumn(index, found.index_of(key))
+        keyed.withColumn(index, found.index_of(key))
         .withColumns({"shard": place["shard"], "slot": place["first_slot"] + in_range})
-        .drop(index)
+        .drop(index, member)
     )
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _with_distinct_members(rows: DataFrame, member: str, groups: Sequence[int]) -> DataFrame:
+    """Renumber `member` in the `groups`, keeping its order, so that repeated rows can be parted."""
+    chosen = _text_hash().isin(groups)
+    order = {"id": F.col(member), "copy": F.monotonically_increasing_id()}
+    copies = rows.where(chosen).select(
+        F.struct("*").dropFields(member).alias("row"),
+        *(value.alias(name) for name, value in order.items()),
+    )
+    numbered = number_rows(checkpoint(copies), list(order), "number").rows
+    return rows.where(~chosen).union(numbered.select("row.*", "number"))
+
+
 def _shards_of(ranges: Sequence[Row], shards: int, whole_group_share: float) -> Iterator[int]:
     """For each range, the shard that holds its middle byte, or that of the group it is part of."""
     total = sum(one.size for one in ranges)

@@ -43,6 +43,11 @@ class KeyRanges:
         """The lowest key in range `index`."""
         return F.get(_key_array([one.first for one in self.ranges]), index)
 
+    def groups_with_repeats(self, size: float) -> list[int]:
+        """The groups in which several rows share a range's heaviest key, and weigh over `size`."""
+        repeated = (one.top for one in self.ranges if one.heaviest > size and one.top.rows > 1)
+        return sorted({key.group for key in repeated})
+
 
 def balanced_ranges(rows: DataFrame, key: Column, size: Column, count: int) -> KeyRanges:
     """Cut the keys of `rows` into about `count` ranges of equal `size`, which must be positive.
@@ -93,6 +98,7 @@ def _measure(keys: DataFrame, starts: Sequence[Key]) -> list[Row]:
         F.max("key").alias("last"),
         F.sum("size").alias("size"),
         F.max("size").alias("heaviest"),
+        F.max(F.struct("size", "rows", "key.group")).alias("top"),
         F.sum("rows").alias("rows"),
     )
     return sorted(totals.collect())

@@ -37,6 +37,22 @@ def test_a_huge_group_is_split_and_small_ones_stay_whole(spark):
     assert_same_bag(tuples(shard_documents(documents.repartition(3), 8)), rows)
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_one_row_repeated_as_a_third_of_the_table_is_split(spark, shared_id):
+    is_copy = F.col("id") % 3 == 0
+    documents = spark.range(9000).select(
+        F.when(is_copy, shared_id).otherwise(F.col("id")).alias("doc_id"),
+        F.when(is_copy, "same").otherwise(F.col("id").cast("string")).alias("text"),
+    )
+    documents = with_clashes(documents, "_member", "row", "copy", "number", "_partition")
+    rows = tuples(shard_documents(documents, 8))
+
+    assert_same_bag((row[:-2] for row in rows), tuples(documents))
+    assert_gapless([row[-2:] for row in rows])
+    sizes = [sum(len(row[1]) + 1 for row in rows if row[-2] == shard) for shard in range(8)]
+    assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.02)
+
+
 def test_ranges_that_a_poor_sample_leaves_overfull_are_cut_again(spark, monkeypatch):
     monkeypatch.setattr(splitters, "SAMPLES_PER_RANGE", 2)
     size = F.when(F.col("id") == 77, 100_000).otherwise(F.col("id") % 97 + 1)
