@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from carrydesk.functions.clock import EPOCH, MICROSECOND
 from carrydesk.jobs.changes import keys_of, upsert
 from carrydesk.jobs.ids import ids_in_order
-from carrydesk.operators.latest import first_per_key
 from carrydesk.operators.lookup import Lookup
 from carrydesk.plans import price_history, rate_history
 from carrydesk.plans.feeds import market_directory, rate_observations, usable_ticks
@@ -41,7 +40,7 @@ def merge_observations(draft: Draft, observations: DataFrame) -> None:
     if not draft.has(UNCHAINED_MARKETS):
         draft.add(UNCHAINED_MARKETS, draft.rates.select("market_id").distinct())
     unchained, days = draft.read(UNCHAINED_MARKETS), RATES.partitioning
-    offers = checkpoint(first_per_key(observations, rate_history.VERSION_KEY, "line_id"))
+    offers = checkpoint(observations)
     reach, (market_count, repairs, first_day) = measured(
         rate_history.observed_reach(offers, unchained),
         F.count("*"),

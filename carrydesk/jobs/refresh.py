@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -52,12 +53,17 @@ def refresh(store: Store, at: datetime | None = None) -> Appended:
 
 
 def refresh_from_feeds(
-    store: Store, rate_feed: DataFrame, price_feed: DataFrame, at: datetime
+    store: Store,
+    rate_feed: DataFrame,
+    price_feed: DataFrame,
+    at: datetime,
+    directory: Lookup | None = None,
 ) -> Appended | None:
     """One scheduled run: take in the lines that arrived since the last run, then snapshot.
 
     Rates, prices, snapshot and reading position are committed together. A run that the store has
     already passed does nothing and returns None, so a schedule can simply be started again.
+    Runs between which no market is listed or delisted can share one `saved_directory`.
     """
     store.catch_up()
     arrived = F.col("loaded_at") <= instant(at)
@@ -67,14 +73,30 @@ def refresh_from_feeds(
             return None
         arrived &= F.col("loaded_at") > F.timestamp_micros(F.lit(since))
     with store.transaction() as draft:
-        prices = take_in(draft, rate_feed.where(arrived), price_feed.where(arrived))
+        prices = take_in(draft, rate_feed.where(arrived), price_feed.where(arrived), directory)
         draft.marks[_FEEDS_READ_UNTIL] = epoch_micros(at)
         return append_snapshot(draft, at, prices)
 
 
-def take_in(draft: Draft, rate_lines: DataFrame, price_lines: DataFrame) -> DataFrame:
+def replay_schedule(
+    store: Store, rate_feed: DataFrame, price_feed: DataFrame, instants: Iterable[datetime]
+) -> None:
+    """Make the runs of past `instants` one after another, resolving the markets' names once."""
+    directory = saved_directory(store.catch_up())
+    for at in instants:
+        refresh_from_feeds(store, rate_feed, price_feed, at, directory)
+
+
+def saved_directory(tables: Tables) -> Lookup:
+    """The ids behind the markets' names, computed once for several joins."""
+    return Lookup.computed(market_names(tables), *MARKET_NAME)
+
+
+def take_in(
+    draft: Draft, rate_lines: DataFrame, price_lines: DataFrame, directory: Lookup | None = None
+) -> DataFrame:
     """Merge feed lines into the rate history and the table of newest prices, and return those."""
-    directory = Lookup.computed(market_names(draft), *MARKET_NAME)
+    directory = directory or saved_directory(draft)
     run_together(
         draft.spark,
         [

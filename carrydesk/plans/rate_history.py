@@ -49,7 +49,7 @@ def versions_in_reach(history: DataFrame, reach: Lookup) -> DataFrame:
 
 
 def with_observations(history: DataFrame, offers: DataFrame) -> DataFrame:
-    """`history` with the versions that `offers`, one per market and start, add or correct.
+    """`history` with the versions that `offers`, however many per start, add or correct.
 
     Those are `is_fresh`. The lowest `line_id` wins, in whatever order lines arrive, and a version
     that came from no line beats them all. An added version has no id, end or flag yet.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrydesk.errors import RuleViolation
 from carrydesk.jobs.rebuild import rebuild_from_feeds
-from carrydesk.jobs.refresh import backfill, refresh, refresh_from_feeds
+from carrydesk.jobs.refresh import backfill, refresh, replay_schedule
 from carrydesk.operators.grid import Grid
 from carrydesk.queries import defaults
 from carrydesk.queries.workspace import DIMENSIONS, empty_store, working_store
@@ -56,9 +56,7 @@ def scheduled_refresh(
     """At each instant of `schedule`, take in what has arrived and snapshot; return all of them."""
     export = Export(spark, folder)
     store = working_store(export, *DIMENSIONS, RATES, PRICES)
-    rate_feed, price_feed = export.read(RATE_FEED), export.read(PRICE_FEED)
-    for at in schedule:
-        refresh_from_feeds(store, rate_feed, price_feed, at)
+    replay_schedule(store, export.read(RATE_FEED), export.read(PRICE_FEED), schedule)
     return _by_run(store)
 
 
