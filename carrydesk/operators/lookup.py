@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrydesk.operators.skew import probe
@@ -19,6 +19,11 @@ from carrydesk.session import broadcast_bytes, measured, shuffle_partitions
 # Lookup rows hold a few numbers and labels of at most ten characters.
 ROW_BYTES = 100
 
+# A sieve is a Bloom filter in 64-bit words, of which each takes this much room in a broadcast.
+WORD_BYTES = 32
+KEYS_PER_WORD = 2
+FEWEST_WORDS = 1024
+
 
 def broadcast_rows(spark: SparkSession) -> int:
     """How many narrow rows fit the session's limit for a broadcast; negative if it allows none."""
@@ -57,30 +62,67 @@ class Lookup:
         Small rows are broadcast. Otherwise the facts of each hot key are salted over all shuffle
         partitions, and its one lookup row is repeated in each. Finding the hot keys reads `facts`
         again, unless cheaper rows with the same keys are given as `like`.
+
+        While a partition's share of the rows is small, it is hashed and the facts stream past it.
+        A task then does not have to hold its facts in order to sort them.
         """
-        on = list(self.on)
-        if any(facts.schema[name].dataType != self.rows.schema[name].dataType for name in on):
-            raise TypeError(f"{on} must have the same types on both sides, to hash alike")
+        on = self._keys_in(facts)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), on, how)
-        salts = F.lit(shuffle_partitions(facts.sparkSession))
+        partitions = shuffle_partitions(facts.sparkSession)
+        is_hashed = self.row_count <= partitions * broadcast_rows(facts.sparkSession)
+        salts = F.lit(partitions)
         sides = [facts, self.rows]
         if facts.isStreaming:
-            # A stream cannot be sampled, so every key counts as hot.
-            sides = [side.withColumn("_salts", salts) for side in sides]
+            # A stream cannot be sampled, so every key counts as hot and goes to every partition.
+            sides, is_hashed = [side.withColumn("_salts", salts) for side in sides], False
         elif (hot := _hot_keys((facts if like is None else like).select(*on))) is not None:
             hot = F.broadcast(hot.withColumn("_salts", salts))
             sides = [_with_key_hash(side, on).join(hot, "_key", "left") for side in sides]
         else:
-            return facts.join(self.rows, on, how)
-        return _salted_join(*(side.fillna(1, "_salts") for side in sides), on, how)
+            return facts.join(_hinted(self.rows, is_hashed), on, how)
+        return _salted_join(*(side.fillna(1, "_salts") for side in sides), on, how, is_hashed)
+
+    def sieve(self, facts: DataFrame, name: str) -> DataFrame:
+        """`facts` with a flag `name` that is true for all that have a match, and for a few others.
+
+        No fact is shuffled, so this spares a join the facts that it would not find. The filter is
+        kept within the limit for a broadcast; more keys than it has room for let more others pass.
+        """
+        on = self._keys_in(facts)
+        room = broadcast_bytes(facts.sparkSession) // WORD_BYTES
+        word, bits = _sieve_place(on, max(min(self.row_count // KEYS_PER_WORD, room), FEWEST_WORDS))
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        found = facts.join(F.broadcast(words), word == F.col("_word"), "left")
+        passes = bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
+        return found.withColumn(name, passes).drop("_word", "_bits")
+
+    def _keys_in(self, facts: DataFrame) -> list[str]:
+        on = list(self.on)
+        if any(facts.schema[name].dataType != self.rows.schema[name].dataType for name in on):
+            raise TypeError(f"{on} must have the same types on both sides, to hash alike")
+        return on
+
+
+def _sieve_place(on: Sequence[str], words: int) -> tuple[Column, Column]:
+    """A key's word, and its three bits in that word, from separate parts of its hash."""
+    key = F.xxhash64(*on)
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.shiftrightunsigned(key, 18) % words, a.bitwiseOR(b).bitwiseOR(c)
+
+
+def _hinted(rows: DataFrame, is_hashed: bool) -> DataFrame:
+    return rows.hint("shuffle_hash") if is_hashed else rows
 
 
-def _salted_join(facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, rows: DataFrame, on: Sequence[str], how: str, is_hashed: bool
+) -> DataFrame:
     """Join with each key spread over its `_salts`. Even identical facts can get different ones."""
     facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
     rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return facts.join(rows, [*on, "_salt"], how).drop("_key", "_salt", "_salts")
+    return facts.join(_hinted(rows, is_hashed), [*on, "_salt"], how).drop("_key", "_salt", "_salts")
 
 
 def _with_key_hash(rows: DataFrame, on: Sequence[str]) -> DataFrame:

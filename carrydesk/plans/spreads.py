@@ -127,7 +127,10 @@ def off_market_ticks(
 ) -> DataFrame:
     """The ticks more than `tolerance_pct` from the median of their token's closes in that hour."""
     ticks = prices.withColumn("hour", period_number("last_update", HOUR))
-    ticks = checkpoint(_unsteady_hours(markets, ticks, tolerance_pct).join(ticks))
+    unsteady = _unsteady_hours(markets, ticks, tolerance_pct)
+    if not unsteady.is_small:
+        ticks = unsteady.sieve(ticks, "is_suspect").where("is_suspect").drop("is_suspect")
+    ticks = checkpoint(unsteady.join(ticks))
     median = median_of_sorted(F.sort_array(F.collect_list("close"))).cast("decimal(21,9)")
     judged_hours = (
         ticks.groupBy("token_id", "hour", "market_id")
