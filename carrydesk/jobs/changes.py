@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carrydesk.operators.lookup import Lookup
 from carrydesk.sources.schema import Table
@@ -21,12 +22,21 @@ def upsert(
     """Put `rows` in the place of the stored rows that are `replaced`, which lie in `periods`."""
 
     def change(held: DataFrame) -> DataFrame:
-        return replaced.join(held, "left_anti").unionByName(rows.select(*held.columns))
+        return _without(held, replaced).unionByName(rows.select(*held.columns))
 
     draft.rewrite(table, periods, change)
     gather(draft, table)
 
 
+def _without(held: DataFrame, replaced: Lookup) -> DataFrame:
+    """Most rows of a period stay, so only those that may be `replaced` are shuffled to find out."""
+    if replaced.is_small:
+        return replaced.join(held, "left_anti")
+    sieved, is_suspect = replaced.sieve(held, "is_suspect"), F.col("is_suspect")
+    cleared = replaced.join(sieved.where(is_suspect), "left_anti", like=held)
+    return cleared.unionByName(sieved.where(~is_suspect)).drop("is_suspect")
+
+
 def keys_of(table: Table, rows: DataFrame, row_count: int) -> Lookup:
     """The row keys of `row_count` rows of `table` that are cheap to read again."""
     return Lookup(rows.select(*table.row_key), table.row_key, row_count)

@@ -17,7 +17,7 @@ from carrydesk.plans.feeds import market_directory, rate_observations, usable_ti
 from carrydesk.plans.markets import newest_prices
 from carrydesk.session import checkpoint, measured
 from carrydesk.sources.catalog import NEWEST_PRICES, PRICES, RATE_CHANGES, RATES, UNCHAINED_MARKETS
-from carrydesk.sources.partitions import since
+from carrydesk.sources.partitions import OPEN, since
 from carrydesk.sources.store import Draft, Store
 
 
@@ -52,6 +52,7 @@ def merge_observations(draft: Draft, observations: DataFrame) -> None:
     history = rate_history.versions_in_reach(
         draft.read_traced(RATES, None if repairs else since(first_day)),
         Lookup(reach, ["market_id"], market_count),
+        {day for day in draft.folder_periods(RATES) if first_day <= day < OPEN},
     )
     changes = _write_rechained(draft, rate_history.with_observations(history, offers))
     if repairs:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -19,6 +20,7 @@ from carrydesk.operators.timeline import (
     previous,
     running_sum,
 )
+from carrydesk.sources.catalog import RATES
 
 VERSION_KEY = ["market_id", "effective_from"]
 RATE_PLACES = 6
@@ -42,10 +44,27 @@ def observed_reach(observations: DataFrame, unchained: DataFrame) -> DataFrame:
     return marked.select("market_id", settled.alias("settled"))
 
 
-def versions_in_reach(history: DataFrame, reach: Lookup) -> DataFrame:
-    """The versions that observations could change: those that outlast what is settled."""
+def versions_in_reach(history: DataFrame, reach: Lookup, days: Collection[int] = ()) -> DataFrame:
+    """The versions that observations could change: those that outlast what is settled.
+
+    One late observation has old days read for every market. Naming the `days` on which versions
+    end changes no result, but keeps those of the other markets out of the shuffle.
+    """
     is_settled = F.coalesce(F.col("effective_to") <= F.col("settled"), F.lit(False))
-    return reach.join(history).where(~is_settled).select(*history.columns)
+    near = history
+    if days and not reach.is_small:
+        near = _on_reached_days(history, reach, sorted(days))
+    return reach.join(near, like=history).where(~is_settled).select(*history.columns)
+
+
+def _on_reached_days(history: DataFrame, reach: Lookup, days: list[int]) -> DataFrame:
+    """`history` without most versions that end on one of `days` before their market's reach."""
+    first_day = RATES.partitioning.at("settled")
+    reached = F.explode(F.filter(F.lit(days), lambda day: day >= first_day)).alias("day")
+    keys = reach.rows.select("market_id", reached)
+    dated = history.withColumn("day", RATES.partitioning.of_row())
+    sieved = Lookup(keys, keys.columns, reach.row_count * len(days)).sieve(dated, "is_reached")
+    return sieved.where(F.col("is_reached") | ~F.col("day").isin(days)).select(*history.columns)
 
 
 def with_observations(history: DataFrame, offers: DataFrame) -> DataFrame:
