@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from carrydesk.functions.clock import floor_divide
 from carrydesk.operators.latest import latest_per_key
 from carrydesk.operators.skew import Probes, probe
+from carrydesk.session import checkpoint
 
 # No cut falls among this many first or last rows of a key.
 END_ROWS = 3
@@ -137,7 +138,7 @@ class Timeline:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _position: str
-    _is_sliced: bool
+    _cuts: pa.Table | None
 
     @classmethod
     def of(
@@ -157,14 +158,52 @@ class Timeline:
         """Like `of`, for a caller that has a cheaper way to sample `rows`."""
         cuts = None if probes is None else _cut_points(probes, keys, position)
         if cuts is None:
-            return cls(rows, tuple(keys), position, False)
-        return cls(_with_slice(rows, keys, position, cuts), tuple(keys), position, True)
+            return cls(rows, tuple(keys), position, None)
+        return cls(_with_slice(rows, keys, position, cuts), tuple(keys), position, cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
         return self._rows.drop(_SLICE, _IS_HOT)
 
+    @property
+    def slices(self) -> DataFrame:
+        """The `rows` with working columns that tell `with_totals` how they were cut."""
+        return self._rows
+
+    @property
+    def _is_sliced(self) -> bool:
+        return self._cuts is not None
+
+    def during(self, spans: DataFrame, start: str, end: str) -> Timeline:
+        """Add the other columns of the span of its key that each row lies in, or else nulls.
+
+        A span runs from `start` to just before `end`, and a key's spans must not overlap. They are
+        sorted in among the rows, so unlike a join this shares its shuffle with `add`.
+        """
+        keys, group = list(self._keys), list(self._keys)
+        values = [name for name in spans.columns if name not in (*keys, start, end)]
+        spans = spans.dropna(subset=[*keys, start, end])
+        if self._is_sliced:
+            group.append(_SLICE)
+            spans = _with_slice(spans, keys, end, self._cuts).withColumnRenamed(_SLICE, "_until")
+            spans = _with_slice(spans, keys, start, self._cuts)
+            spans = spans.withColumn(_SLICE, F.explode_outer(F.sequence(_SLICE, "_until")))
+        openings = spans.select(
+            *group, F.col(start).alias(self._position), F.struct(end, *values).alias("_opens")
+        )
+        in_order = Window.partitionBy(*group).orderBy(self._position, "_is_row")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        span = F.when(F.col(self._position) < F.col("_span")[end], F.col("_span"))
+        rows = (
+            self._rows.withColumn("_is_row", F.lit(True))
+            .unionByName(openings.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+            .withColumn("_span", F.last("_opens", True).over(so_far))
+            .where("_is_row")
+            .select(*self._rows.columns, *(span[name].alias(name) for name in values))
+        )
+        return replace(self, _rows=rows)
+
     def add(self, **columns: Running) -> Timeline:
         """Add columns. Later calls can use them, and all calls share one shuffle and sort."""
         rows, group = self._rows, list(self._keys)
@@ -226,6 +265,29 @@ class Timeline:
         return self._hot_rows.groupBy(*group).agg(*own).select(*group, *others)
 
 
+def with_totals(
+    slices: DataFrame, keys: Sequence[str], columns: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Checkpoint `columns` of a timeline's `slices`, and add aggregates of them over each key.
+
+    A key that was not cut lies in one task already. The cut ones are few, so their totals are
+    broadcast. Either way no row is shuffled again.
+    """
+    is_sliced = _SLICE in slices.columns
+    whole = Window.partitionBy(*keys, _SLICE) if is_sliced else Window.partitionBy(*keys)
+    rows = slices.withColumns({name: total.over(whole) for name, total in totals.items()})
+    if not is_sliced:
+        return checkpoint(rows.select(*columns, *totals))
+    rows = checkpoint(rows.select(*columns, *totals, _IS_HOT))
+    across = (total.alias(_carried_name(name)) for name, total in totals.items())
+    of_hot_keys = rows.where(_IS_HOT).groupBy(*keys).agg(*across)
+    chosen = (
+        F.when(F.col(_IS_HOT), F.col(_carried_name(name))).otherwise(F.col(name)).alias(name)
+        for name in totals
+    )
+    return rows.join(F.broadcast(of_hot_keys), list(keys), "left").select(*columns, *chosen)
+
+
 def _carried_name(name: str) -> str:
     return f"_carried_{name}"
 
