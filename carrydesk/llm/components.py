@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrydesk.operators.lookup import Lookup
-from carrydesk.session import checkpoint, task_rows
+from carrydesk.session import checkpoint, measured, task_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Neighbours are reduced before the shuffle and hubs are salted in joins, so no task has to hold
     a component or all links of a node.
     """
-    links = checkpoint(links.select("a", "b").distinct())
+    links, (link_count,) = measured(links.select("a", "b").distinct(), F.count("*"))
     passes: list[Lookup] = []
-    while link_count := links.count():
+    while link_count:
         tasks = link_count // task_rows(links.sparkSession) + 1
+        links = links.coalesce(tasks)
         moves = Lookup.computed(_lowest_neighbours(links, len(passes)).coalesce(tasks), "node")
         passes.append(moves)
-        links = checkpoint(_contracted(links, moves).coalesce(tasks))
+        links, (link_count,) = measured(_contracted(links, moves).coalesce(tasks), F.count("*"))
     if not passes:
         return links.toDF("node", "label")
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrydesk.llm.batches import map_texts, text_chunks
+from carrydesk.llm.batches import map_texts, release_memory, text_chunks
 from carrydesk.llm.corpus import doc_id, labelled_sample, middle_of, whole_text, with_fields
 from carrydesk.llm.string_kernel import KernelExpansion, Landmarks
 from carrydesk.session import checkpoint
@@ -72,12 +72,15 @@ class LanguageIdentifier:
         basis = Landmarks.of(excerpts, longest_gram)
         sums = np.zeros((len(excerpts), len(excerpts) + len(languages)))
         add_up = partial(_normal_sums, basis=basis, languages=languages)
-        for row in sample.mapInArrow(add_up, "sums binary").collect():
-            sums += np.frombuffer(row.sums).reshape(sums.shape)
+        by_task = sample.mapInArrow(add_up, "landmark long, sums array<double>")
+        for row in _totals(by_task, sums.shape[1]).collect():
+            sums[row.landmark] = row.sums
         among = [basis.kernel(batch) for batch in text_chunks(excerpts, BATCH_ROWS)]
         products, targets = np.hsplit(sums, [len(excerpts)])
         coefficients = _ridge(np.vstack(among or [products]), products, targets, ridge)
-        return cls(languages, basis.expansion(coefficients))
+        regressions = basis.expansion(coefficients)
+        release_memory()
+        return cls(languages, regressions)
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add `lang_pred` and `score`, that language's share of all positive regression values.
@@ -127,7 +130,17 @@ def _normal_sums(
         kernel = np.vstack(list(map(basis.kernel, text_chunks(batch["text"], BATCH_ROWS))))
         own = pc.index_in(batch["label"], pa.array(languages)).to_numpy()
         sums += kernel.T @ np.hstack([kernel, np.eye(len(languages))[own]])
-    yield pa.record_batch({"sums": [sums.tobytes()]})
+    rows = pa.array(list(sums), pa.list_(pa.float64()))
+    yield pa.record_batch({"landmark": np.arange(len(sums)), "sums": rows})
+
+
+def _totals(by_task: DataFrame, width: int) -> DataFrame:
+    """Each landmark's `sums`, added in the order of the tasks so that every run rounds alike."""
+    parts = F.sort_array(F.collect_list(F.struct("task", "sums")))["sums"]
+    zeros = F.array_repeat(F.lit(0.0), width)
+    total = F.aggregate(parts, zeros, lambda own, more: F.zip_with(own, more, lambda a, b: a + b))
+    numbered = by_task.withColumn("task", F.spark_partition_id())
+    return numbered.groupBy("landmark").agg(total.alias("sums")).coalesce(TRAINING_TASKS)
 
 
 def _ridge(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from carrydesk.llm.batches import map_texts
+from carrydesk.llm.batches import map_texts, release_memory
 from carrydesk.llm.boosting import BoostedTrees, Calibration, threshold_for
 from carrydesk.llm.corpus import whole_text, with_fields
 from carrydesk.llm.pii.candidates import candidates
@@ -67,7 +67,7 @@ class Redactor:
         held_out = np.array([row % 4 == 0 for row, _, _ in found], bool)
         if held_out.all() or not held_out.any():
             raise ValueError("too few of the examples have anything like personal data")
-        features = np.array([features_of(text, span) for _, text, span in found])
+        features = np.array([np.array(features_of(text, span)) for _, text, span in found])
         labels = np.array([span in examples[row][1] for row, _, span in found])
         trees = BoostedTrees.fit(features[~held_out], labels[~held_out])
 
@@ -79,6 +79,7 @@ class Redactor:
             kind: threshold_for(precision, chances[kinds == kind], labels[kinds == kind])
             for kind in KINDS
         }
+        release_memory()
         return cls(trees, calibration, thresholds)
 
     def redact(self, documents: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ SPACE = ord(" ")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 ROW_MASK = np.uint64(0xFFFF)
 SLICE = 1 << 19
+# The landmarks' bits take 32 times the room as numbers, so only this many grams' are unpacked.
+BLOCK_GRAMS = 4096
 
 
 class Spectrum(NamedTuple):
@@ -76,7 +78,11 @@ class Landmarks:
         """The kernel between each text and each landmark."""
         spectrum = Spectrum.of(texts, self.longest)
         presence, found = spectrum.presence(self.grams)
-        return presence @ self._presence(self.bits[found]) / np.outer(spectrum.norms, self.norms)
+        shared = np.zeros((len(texts), len(self.norms)))
+        for first in range(0, len(found), BLOCK_GRAMS):
+            block = slice(first, first + BLOCK_GRAMS)
+            shared += presence[:, block] @ self._presence(self.bits[found[block]])
+        return shared / np.outer(spectrum.norms, self.norms)
 
     def expansion(self, coefficients: np.ndarray) -> KernelExpansion:
         """The function `kernel(texts) @ coefficients`, for a row of coefficients per landmark."""

@@ -75,9 +75,13 @@ class DocumentEncoder:
 
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = PROBE + "".join(f"a {mark} b{mark}c" for mark in [*CLOSING_MARKS, *added])
-        (in_words,) = encoder.encode(pa.array([probe]))
         whole = tokenizer.encode(probe, add_special_tokens=False).ids
-        return replace(encoder, by_word=in_words.values[:-1].tolist() == whole)
+        # The encoder loads a tokenizer of its own, and two need not be held at once.
+        del tokenizer, vocabulary
+        (in_words,) = encoder.encode(pa.array([probe]))
+        encoder = replace(encoder, by_word=in_words.values[:-1].tolist() == whole)
+        release_memory()
+        return encoder
 
     @property
     def id_type(self) -> np.dtype:
