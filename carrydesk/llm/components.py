@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrydesk.llm.corpus import in_few_tasks
 from carrydesk.operators.lookup import Lookup
 from carrydesk.session import checkpoint, measured, task_rows
 
@@ -17,19 +22,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes on average, so even a chain of n nodes takes O(log n) passes of shrinking cost.
     Neighbours are reduced before the shuffle and hubs are salted in joins, so no task has to hold
     a component or all links of a node.
+
+    A pass takes several jobs, checkpoints and broadcasts, however few links it has. So once no
+    more than `task_rows` links are left, the task that holds them makes all remaining passes.
     """
     links, (link_count,) = measured(links.select("a", "b").distinct(), F.count("*"))
-    passes: list[Lookup] = []
-    while link_count:
-        tasks = link_count // task_rows(links.sparkSession) + 1
-        links = links.coalesce(tasks)
-        moves = Lookup.computed(_lowest_neighbours(links, len(passes)).coalesce(tasks), "node")
-        passes.append(moves)
-        links, (link_count,) = measured(_contracted(links, moves).coalesce(tasks), F.count("*"))
-    if not passes:
+    if not link_count:
         return links.toDF("node", "label")
 
-    labels = passes.pop()
+    passes: list[Lookup] = []
+    while link_count > task_rows(links.sparkSession):
+        links = in_few_tasks(links, link_count)
+        lowest = in_few_tasks(_lowest_neighbours(links, len(passes)), link_count)
+        passes.append(moves := Lookup.computed(lowest, "node"))
+        remaining = in_few_tasks(_contracted(links, moves), link_count)
+        links, (link_count,) = measured(remaining, F.count("*"))
+
+    last_moves = links.coalesce(1).mapInArrow(_last_passes, "node long, label long")
+    labels = Lookup.computed(last_moves, "node")
     for moves in reversed(passes):
         later = Lookup(labels.rows.toDF("label", "final"), ["label"], labels.row_count)
         followed = later.join(moves.rows, "left")
@@ -55,3 +65,18 @@ def _contracted(links: DataFrame, moves: Lookup) -> DataFrame:
     apart = moved.where(F.col("new_a") != F.col("new_b"))
     ordered = apart.select(F.least("new_a", "new_b"), F.greatest("new_a", "new_b"))
     return ordered.toDF("a", "b").distinct()
+
+
+def _last_passes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract one task's links until none is left. Their order changes no label."""
+    ends = ([column.to_numpy() for column in batch.columns] for batch in batches)
+    nodes, links = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    labels, random = np.arange(len(nodes)), np.random.default_rng(0)
+    while links.size:
+        heights = random.permutation(len(nodes))
+        lowest = heights.copy()
+        np.minimum.at(lowest, links, heights[links[::-1]])
+        moves = np.argsort(heights)[lowest]
+        labels, links = moves[labels], moves[links]
+        links = links[:, links[0] != links[1]]
+    yield pa.record_batch({"node": nodes, "label": nodes[labels]})

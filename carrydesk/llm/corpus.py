@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrydesk.session import fresh_folder, shuffle_partitions
+from carrydesk.session import fresh_folder, shuffle_partitions, task_rows
 
 # A sample of n is chosen among about 2n + this many rows, which is too few only with odds of 1e-20.
 SAMPLE_MARGIN = 50
@@ -82,6 +82,16 @@ def written(rows: DataFrame, purpose: str, bucket_by: str | None = None) -> Data
     return table
 
 
+def in_few_tasks(rows: DataFrame, row_count: int) -> DataFrame:
+    """`rows` in no more partitions than the work on `row_count` narrow rows needs.
+
+    Every task costs the coordinating process memory, however few rows it has, and a checkpoint
+    hands the width of its shuffle on to all who read it. This is not for the result of a shuffled
+    hash join, where a task would keep the hash tables of all its partitions until it ends.
+    """
+    return rows.coalesce(row_count // task_rows(rows.sparkSession) + 1)
+
+
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of the `doc_id`'s digits leaves `remainder`; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)

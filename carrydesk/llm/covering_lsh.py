@@ -41,6 +41,13 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     return sorted(masks)
 
 
+def mask_count(radius: int) -> int:
+    """The number of masks, and so of rows, with which the search for each fingerprint starts."""
+    if not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"radius must be 0 to {MAX_RADIUS}")
+    return len(covering_masks(radius))
+
+
 def near_links(fingerprints: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Links (a, b) that connect the distinct `fingerprint`s just as all pairs within `radius` do.
 

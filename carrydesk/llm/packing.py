@@ -120,9 +120,11 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 def _balanced_steps(sequences: DataFrame, devices: int, device_tokens: int) -> DataFrame:
     """Sort each tier by cost, cut it into steps, and deal a step to the devices back and forth."""
     costs = sequences.select("window", "cost", "sequence_key")
-    numbered = number_rows(costs, costs.columns, "sequence_id", after=-1).rows
+    counts = dict(costs.groupBy("window").count().coalesce(1).collect())
+    total = sum(counts.values())
+    numbered = number_rows(costs, costs.columns, "sequence_id", after=-1, row_count=total).rows
     tiers, first_id, first_step = [], 0, 0
-    for window, count in sorted(numbered.groupBy("window").count().collect()):
+    for window, count in sorted(counts.items()):
         per_step = devices * device_tokens // window
         tiers.append((window, per_step, first_id, first_step))
         first_id, first_step = first_id + count, first_step - (-count // per_step)

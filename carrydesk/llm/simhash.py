@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from carrydesk.llm.batches import map_texts
 from carrydesk.llm.components import connected_components
-from carrydesk.llm.corpus import doc_id, spare_name, whole_text
-from carrydesk.llm.covering_lsh import BITS, BUCKET_LIMIT, near_links
+from carrydesk.llm.corpus import doc_id, in_few_tasks, spare_name, whole_text
+from carrydesk.llm.covering_lsh import BITS, BUCKET_LIMIT, mask_count, near_links
 from carrydesk.operators.lookup import Lookup
-from carrydesk.session import checkpoint
+from carrydesk.session import checkpoint, measured
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -83,18 +83,20 @@ def _with_leaders(
 ) -> DataFrame:
     """For every row its `fingerprint`, its `own` identity and that of its group's `leader`."""
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
-    rows = checkpoint(documents.select(_identity().alias("own"), fingerprint))
-    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("own").alias("first")))
+    rows, (count,) = measured(documents.select(_identity().alias("own"), fingerprint), F.count("*"))
+    firsts = rows.groupBy("fingerprint").agg(F.min("own").alias("first"))
+    entry_count = count * mask_count(radius)
+    distinct = checkpoint(in_few_tasks(firsts, entry_count))
 
-    links = near_links(distinct, radius, bucket_limit)
+    links = in_few_tasks(near_links(distinct, radius, bucket_limit), entry_count)
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = labels.join(distinct, "fingerprint")
-    leaders = members.groupBy("label").agg(F.min("first").alias("leader"))
+    members = in_few_tasks(labels.join(distinct, "fingerprint"), count)
+    leaders = in_few_tasks(members.groupBy("label").agg(F.min("first").alias("leader")), count)
     linked = Lookup.computed(leaders, "label").join(labels)
     led = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("leader")
     )
-    return Lookup.computed(led, "fingerprint").join(rows)
+    return Lookup.computed(in_few_tasks(led, count), "fingerprint").join(rows)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -7,9 +7,13 @@ import pyarrow as pa
 
 from carrydesk.llm.components import connected_components
 from carrydesk.llm.language_id import LANDMARKS, TRAINING_TASKS, LanguageIdentifier
+from carrydesk.llm.packing import pack_documents
+from carrydesk.llm.queries import packing_encoder
+from carrydesk.llm.simhash import near_duplicate_groups
 from carrydesk.llm.string_kernel import Landmarks
 from carrydesk.sources.literals import literal_table
 from tests.llm.rows import prose
+from tests.support.compare import tuples
 from tests.support.work import work_done
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -44,3 +48,32 @@ def test_few_links_in_many_partitions_take_few_tasks(spark, configure):
     with work_done(spark) as work:
         assert connected_components(links).count() == 20
     assert work["tasks"] < 2 * 64
+
+
+def test_a_chain_that_fits_one_task_takes_no_jobs_per_pass(spark):
+    links = spark.range(0, 500, 1, 2).selectExpr("id as a", "id + 1 as b")
+    with work_done(spark) as work:
+        label_of = dict(tuples(connected_components(links)))
+    assert label_of.keys() == set(range(501)) and len(set(label_of.values())) == 1
+    assert work["jobs"] <= 4
+
+
+def test_few_near_copies_are_grouped_in_few_tasks(spark, configure):
+    configure(UNCOALESCED | {"spark.sql.shuffle.partitions": 64})
+    rows = [(number, f"{prose(0, 400)} {number}") for number in range(200)]
+    documents = literal_table(spark, rows, "doc_id long, text string").repartition(2)
+    with work_done(spark) as work:
+        groups = tuples(near_duplicate_groups(documents), "fingerprint", "component_id")
+    assert len(groups) == 200 and len(set(dict(groups).values())) < len(dict(groups))
+    assert work["tasks"] < 4 * 64
+
+
+def test_few_sequences_are_scheduled_in_few_tasks(spark, configure):
+    configure(UNCOALESCED | {"spark.sql.shuffle.partitions": 64})
+    rows = [(seed, prose(seed, 300)) for seed in range(100)]
+    documents = literal_table(spark, rows, "doc_id long, text string").repartition(2)
+    with work_done(spark) as work:
+        packing = pack_documents(documents, packing_encoder())
+        numbers = sorted(row.sequence_id for row in packing.schedule.collect())
+    assert numbers == list(range(packing.sequences.count()))
+    assert work["tasks"] < 64

@@ -13,6 +13,7 @@ from carrydesk.llm.components import connected_components
 from carrydesk.llm.covering_lsh import covering_masks, near_links
 from carrydesk.llm.queries import simhash_groups
 from carrydesk.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from carrydesk.session import TASK_ROWS_SETTING
 from carrydesk.sources.literals import literal_table
 from tests.llm.rows import ODD_ROWS, assert_same_bag, with_clashes
 from tests.support.compare import tuples
@@ -90,6 +91,17 @@ def test_components_of_a_chain_and_a_hub(spark):
         assert {other for other in label_of if label_of[other] == label} == expected[node]
 
 
+@pytest.mark.parametrize("task_rows", [150, 1000])
+def test_components_do_not_depend_on_when_one_task_takes_over(spark, configure, task_rows):
+    configure({TASK_ROWS_SETTING: task_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 64})
+    draw = random.Random(0)
+    nodes = [draw.getrandbits(64) - 2**63 for _ in range(900)]
+    links = [tuple(draw.sample(nodes, 2)) for _ in range(600)]
+    labels = tuples(connected_components(literal_table(spark, links, "a long, b long")))
+    found = {node: {other for other, its in labels if its == label} for node, label in labels}
+    assert len(found) == len(labels) and found == classes_of(itertools.chain(*links), links)
+
+
 def test_odd_rows_are_grouped_by_their_own_text(odd_documents):
     groups = tuples(near_duplicate_groups(with_clashes(odd_documents, "fingerprint", "own")))
     unsigned = [(doc_id, fingerprint % 2**64, group) for doc_id, fingerprint, group in groups]

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends, its `shuffled_rows`, its `result_bytes` and its number of `tasks`."""
+    """Once the block ends, how many `shuffled_rows`, `result_bytes`, `jobs` and `tasks` it had."""
     context, work = spark.sparkContext, Counter()
     context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
     try:
@@ -21,7 +21,8 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    jobs = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    work.update(jobs=len(jobs))
     for number in {number for job in jobs for number in job.stageIds}:
         if tracker.getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
