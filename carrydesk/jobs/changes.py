@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrydesk.operators.lookup import Lookup
+from carrydesk.operators.lookup import Facts, Lookup
 from carrydesk.sources.schema import Table
 from carrydesk.sources.store import Draft
 
@@ -33,13 +33,13 @@ def _without(held: DataFrame, replaced: Lookup) -> DataFrame:
     if replaced.is_small:
         return replaced.join(held, "left_anti")
     sieved, is_suspect = replaced.sieve(held, "is_suspect"), F.col("is_suspect")
-    cleared = replaced.join(sieved.where(is_suspect), "left_anti", like=held)
+    cleared = replaced.join(sieved.where(is_suspect), "left_anti")
     return cleared.unionByName(sieved.where(~is_suspect)).drop("is_suspect")
 
 
 def keys_of(table: Table, rows: DataFrame, row_count: int) -> Lookup:
     """The row keys of `row_count` rows of `table` that are cheap to read again."""
-    return Lookup(rows.select(*table.row_key), table.row_key, row_count)
+    return Lookup(rows.select(*table.row_key), table.row_key, row_count, Facts.ONE_PER_KEY)
 
 
 def gather(draft: Draft, table: Table, limit: int = FOLDERS_PER_PERIOD) -> None:

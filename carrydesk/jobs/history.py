@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carrydesk.functions.clock import EPOCH, MICROSECOND
 from carrydesk.jobs.changes import keys_of, upsert
 from carrydesk.jobs.ids import ids_in_order
-from carrydesk.operators.lookup import Lookup
+from carrydesk.operators.lookup import Facts, Lookup
 from carrydesk.plans import price_history, rate_history
 from carrydesk.plans.feeds import market_directory, rate_observations, usable_ticks
 from carrydesk.plans.markets import newest_prices
@@ -51,7 +51,7 @@ def merge_observations(draft: Draft, observations: DataFrame) -> None:
         return
     history = rate_history.versions_in_reach(
         draft.read_traced(RATES, None if repairs else since(first_day)),
-        Lookup(reach, ["market_id"], market_count),
+        Lookup(reach, ["market_id"], market_count, Facts.MANY),
         {day for day in draft.folder_periods(RATES) if first_day <= day < OPEN},
     )
     changes = _write_rechained(draft, rate_history.with_observations(history, offers))

@@ -16,7 +16,7 @@ from carrydesk.jobs.history import merge_newest_prices, merge_observations
 from carrydesk.jobs.ids import ids_in_order
 from carrydesk.jobs.loads import refuse_if_any
 from carrydesk.operators.grid import Grid
-from carrydesk.operators.lookup import Lookup
+from carrydesk.operators.lookup import Facts, Lookup
 from carrydesk.plans.as_of import past_snapshots
 from carrydesk.plans.audits import findings
 from carrydesk.plans.feeds import MARKET_NAME, any_of, market_names, rate_observations, usable_ticks
@@ -89,7 +89,7 @@ def replay_schedule(
 
 def saved_directory(tables: Tables) -> Lookup:
     """The ids behind the markets' names, computed once for several joins."""
-    return Lookup.computed(market_names(tables), *MARKET_NAME)
+    return Lookup.computed(market_names(tables), *MARKET_NAME, expects=Facts.MANY)
 
 
 def take_in(

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrydesk.operators.skew import probe
-from carrydesk.session import broadcast_bytes, measured, shuffle_partitions
+from carrydesk.operators.skew import probe, slice_count
+from carrydesk.session import broadcast_bytes, measured, shuffle_partitions, task_rows
 
 # Lookup rows hold a few numbers and labels of at most ten characters.
 ROW_BYTES = 100
@@ -30,6 +32,20 @@ def broadcast_rows(spark: SparkSession) -> int:
     return broadcast_bytes(spark) // ROW_BYTES
 
 
+class Facts(Enum):
+    """What a lookup expects of its facts. It changes no result, only how hot keys are found.
+
+    Attributes:
+        ANY: They are counted, and then sampled unless they are too few to split.
+        MANY: They are sampled straight away, which saves a pass over a history or a feed.
+        ONE_PER_KEY: No key can be hot, so they are read only for the join itself.
+    """
+
+    ANY = auto()
+    MANY = auto()
+    ONE_PER_KEY = auto()
+
+
 @dataclass(frozen=True)
 class Lookup:
     """At most `row_count` narrow `rows` with one or a few for each value of the columns `on`."""
@@ -37,6 +53,7 @@ class Lookup:
     rows: DataFrame
     on: Sequence[str]
     row_count: int
+    expects: Facts = Facts.ANY
 
     @classmethod
     def of(cls, rows: DataFrame, *on: str) -> Lookup:
@@ -44,10 +61,10 @@ class Lookup:
         return cls(rows, on, rows.count())
 
     @classmethod
-    def computed(cls, rows: DataFrame, *on: str) -> Lookup:
+    def computed(cls, rows: DataFrame, *on: str, expects: Facts = Facts.ANY) -> Lookup:
         """A lookup over rows that are costly to compute, and are so computed only once."""
         saved, (row_count,) = measured(rows, F.count("*"))
-        return cls(saved, on, row_count)
+        return cls(saved, on, row_count, expects)
 
     @property
     def is_small(self) -> bool:
@@ -72,11 +89,11 @@ class Lookup:
         partitions = shuffle_partitions(facts.sparkSession)
         is_hashed = self.row_count <= partitions * broadcast_rows(facts.sparkSession)
         salts = F.lit(partitions)
-        sides = [facts, self.rows]
+        sides, keys = [facts, self.rows], (facts if like is None else like).select(*on)
         if facts.isStreaming:
             # A stream cannot be sampled, so every key counts as hot and goes to every partition.
             sides, is_hashed = [side.withColumn("_salts", salts) for side in sides], False
-        elif (hot := _hot_keys((facts if like is None else like).select(*on))) is not None:
+        elif (hot := _hot_keys(keys, self.expects)) is not None:
             hot = F.broadcast(hot.withColumn("_salts", salts))
             sides = [_with_key_hash(side, on).join(hot, "_key", "left") for side in sides]
         else:
@@ -130,9 +147,20 @@ def _with_key_hash(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.withColumn("_key", F.xxhash64(*on))
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame | None:
-    if (probes := probe(keys)) is None:
+def _hot_keys(keys: DataFrame, expects: Facts) -> DataFrame | None:
+    spark = keys.sparkSession
+    # Uncounted keys are sampled as densely as the smallest table that is worth splitting.
+    assumed_count = task_rows(spark) + 1 if expects is Facts.MANY else None
+    if expects is Facts.ONE_PER_KEY or (probes := probe(keys, assumed_count)) is None:
         return None
-    counts = _with_key_hash(probes.rows, keys.columns).groupBy("_key").count()
-    hot = counts.where(F.col("count") > probes.per_slice).select("_key").toArrow()
-    return keys.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    sampled = _with_key_hash(probes.rows, keys.columns)
+    fills_slice = F.col("count") > probes.per_slice
+    if assumed_count is None:
+        hot = sampled.groupBy("_key").count().where(fills_slice).select("_key").toArrow()
+    else:
+        # Slices grow with the table, whose size shows in the rollup's total: the row without a key.
+        counts, slices = sampled.rollup("_key").count().where(fills_slice), slice_count(spark)
+        largest = counts.orderBy(F.desc("count")).limit(slices + 1).toArrow()
+        share = (pc.max(largest["count"]).as_py() or 0) // slices
+        hot = largest.drop_null().filter(pc.field("count") > share).select(["_key"])
+    return spark.createDataFrame(hot) if hot.num_rows else None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from carrydesk.session import shuffle_partitions, task_rows
 
@@ -22,6 +22,11 @@ class Probes(NamedTuple):
     per_slice: int
 
 
+def slice_count(spark: SparkSession) -> int:
+    """The most slices that a table is cut into."""
+    return min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+
+
 def probe(rows: DataFrame, row_count: int | None = None) -> Probes | None:
     """Sample `rows`, or return None if all of them fit in one slice.
 
@@ -29,8 +34,7 @@ def probe(rows: DataFrame, row_count: int | None = None) -> Probes | None:
     """
     spark = rows.sparkSession
     total = rows.count() if row_count is None else row_count
-    slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    slice_rows = max(task_rows(spark), total // slice_count)
+    slice_rows = max(task_rows(spark), total // slice_count(spark))
     if total <= slice_rows:
         return None
     per_slice = min(PROBES_PER_SLICE, slice_rows)

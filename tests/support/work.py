@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends, how many `shuffled_rows`, `result_bytes`, `jobs` and `tasks` it had."""
+    """Once the block ends: its `read_rows`, `shuffled_rows`, `result_bytes`, `jobs` and `tasks`."""
     context, work = spark.sparkContext, Counter()
     context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
     try:
@@ -27,6 +27,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             work.update(
+                read_rows=stage.inputRecords(),
                 shuffled_rows=stage.shuffleWriteRecords(),
                 result_bytes=stage.resultSize(),
                 tasks=stage.numCompleteTasks(),

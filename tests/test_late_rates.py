@@ -6,6 +6,8 @@ import pytest
 
 from carrydesk.functions.clock import EPOCH, MINUTE
 from carrydesk.jobs.history import merge_observations
+from carrydesk.jobs.ids import last_id
+from carrydesk.session import TASK_ROWS_SETTING
 from carrydesk.sources.catalog import RATES, UNCHAINED_MARKETS
 from carrydesk.sources.literals import literal_table
 from tests.support.compare import tuples
@@ -46,3 +48,14 @@ def test_versions_that_stay_are_shuffled_only_to_be_written(spark, chained, conf
         expected += [(market, start, end) for start, end in zip(times, [*times[1:], None])]
     assert sorted(tuples(chained.rates, "market_id", "effective_from", "effective_to")) == expected
     assert work["shuffled_rows"] < 1.5 * 20_000
+
+
+def test_a_late_rate_reads_its_day_four_times_at_most(spark, chained, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, TASK_ROWS_SETTING: 1000})
+    late = [(7, Decimal(1), EPOCH + 50.5 * MINUTE, 1)]
+    with chained.transaction() as draft:
+        last_id(draft, RATES)
+        with work_done(spark) as work:
+            merge_observations(draft, literal_table(spark, late, OFFER))
+    assert chained.rates.count() == 20_001
+    assert work["read_rows"] < 4.5 * 20_000

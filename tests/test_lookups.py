@@ -1,11 +1,12 @@
 """Lookups too large to broadcast leave the facts unsorted, and unshuffled where they can."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from carrydesk.operators.lookup import Lookup
+from carrydesk.operators.lookup import Facts, Lookup
 from carrydesk.plans.spreads import off_market_ticks
 from carrydesk.session import TASK_ROWS_SETTING
 from tests.support.compare import assert_same_rows, tuples
@@ -26,6 +27,29 @@ def test_facts_are_not_sorted_to_be_joined(spark, configure, capsys, how, rows_p
     assert_same_rows(joined, facts.join(names, "key", how))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(("expects", "passes"), [(Facts.MANY, 2), (Facts.ONE_PER_KEY, 1)])
+@pytest.mark.parametrize(("how", "size"), [("inner", 900), ("left_anti", 900), ("inner", 0)])
+def test_expectations_save_passes_and_keep_null_and_repeated_keys(
+    spark, expects, passes, how, size
+):
+    facts = spark.range(size).selectExpr("if(id < 300, null, if(id < 600, 0, id % 90)) as key")
+    names = spark.range(70).selectExpr("nullif(id % 60, 5) as key", "hex(id) as name")
+    lookup = Lookup.computed(names, "key", expects=expects)
+    with work_done(spark) as work:
+        joined = tuples(lookup.join(facts, how))
+    assert Counter(joined) == Counter(tuples(facts.join(names, "key", how)))
+    assert work["read_rows"] <= passes * size
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(("key", "is_hot"), [("id % 200", False), ("if(id % 5 = 0, 0, id)", True)])
+def test_uncounted_facts_are_salted_only_for_a_large_share(spark, capsys, key, is_hot):
+    lookup = Lookup(spark.range(200).toDF("key"), ["key"], 200, Facts.MANY)
+    lookup.join(spark.range(20_000).selectExpr(f"{key} as key")).explain()
+    assert ("_salt" in capsys.readouterr().out) == is_hot
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize(("keys", "most"), [(0, 0), (1000, 1500), (30_000, 50_000)])
 def test_a_sieve_passes_every_match_however_full_it_is(spark, keys, most):
