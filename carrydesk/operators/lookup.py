Shuffle only the ticks that can matter in stream_spread_alerts

Symptom: stream_spread_alerts shuffled 497 MB for 0.02 GB of input.
Evidence: Pairing neighbouring minutes moved 223 MB and joining all ticks back 69 MB, though few ticks are in an alert. Comparing a whole trigger with the stored ticks moved 47 MB.
Fix: Filter ticks before they are joined. Only minutes in which a token's price range is wide are paired, and only ticks in or near stored hours are compared with stored ones. The Bloom filters used stay within the session's broadcast limit at any size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1263 -> 1064 s, shuffle 5.12 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.35 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 252 -> 101 MB; at 6 GB of input CPU 4545 -> 3507 s, shuffle 31.06 -> 18.95 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 7.77 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 6989 -> 5071 s, shuffle 20.05 -> 17.74 GB, spill 0.00 -> 4.70 GB, read 5.64 -> 5.62 GB, longest task 603 -> 32 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -114,6 +114,12 @@ class Lookup:
         passes = bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
         return found.withColumn(name, passes).drop("_word", "_bits")
 
+    def sifted(self, facts: DataFrame) -> DataFrame:
+        """`facts` without most that have no match, if a join would have to shuffle them."""
+        if self.is_small:
+            return facts
+        return self.sieve(facts, "_passes").where("_passes").drop("_passes")
+
     def _keys_in(self, facts: DataFrame) -> list[str]:
         on = list(self.on)
         if any(facts.schema[name].dataType != self.rows.schema[name].dataType for name in on):

@@ -4,10 +4,13 @@ A market's ticks form a tree over time. The roots are periods as long as two tic
 and each node knows its lowest and highest price. A tick descends only into nodes that reach into
 its window and hold a price far from its own. But for the two at the window's edges, every such
 node yields an alert, so the work follows the number of ticks plus the number of alerts.
+
+Most of the time a token's prices agree. The ticks of such periods are left out of the trees.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 from decimal import Decimal
 from functools import reduce
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import floor_divide, micros
 from carrydesk.functions.measures import change_pct
-from carrydesk.operators.lookup import Lookup
+from carrydesk.operators.lookup import Facts, Lookup
 from carrydesk.session import measured
 
 # A node has up to 2^BRANCH_BITS children. One with no more ticks than LEAF_TICKS is a leaf.
@@ -33,7 +36,8 @@ def wide_spreads(
 ) -> DataFrame:
     """Every two ticks of one token on different markets that are close in time but not in price.
 
-    At least one of the two must be `new`. Leg 1 is the market with the lower id.
+    At least one of the two must be `new`. Leg 1 is the market with the lower id. Both inputs are
+    read more than once, so checkpoint them first if they are costly to compute.
     """
     if min_spread_pct <= 0:
         raise ValueError("min_spread_pct must be above 0")
@@ -49,14 +53,14 @@ def wide_spreads(
     def node(shift: int) -> Column:
         return F.shiftright(F.pmod("time2", F.lit(reach)), shift)
 
-    ticks, (tick_count,) = measured(
+    ticks = (
         new.withColumn("is_new", F.lit(True))
         .unionByName(earlier.withColumn("is_new", F.lit(False)))
         .withColumn("time", F.unix_micros("last_update"))
         .withColumn("period", floor_divide(F.col("time"), reach))
-        .select("token_id", *_ROOT, "price", "time"),
-        F.count("*"),
+        .select("token_id", *_ROOT, "price", "time")
     )
+    ticks, (tick_count,) = measured(_in_wide_periods(ticks, is_wide), F.count("*"))
     ticks1, ticks2 = (_as_leg(ticks, leg).drop("token_id") for leg in (1, 2))
     far_apart = is_wide("low1", "high2") | is_wide("high1", "low2")
     roots = _neighbouring_roots(ticks).where(far_apart).drop("low1", "high1")
@@ -92,6 +96,23 @@ def wide_spreads(
     )
 
 
+def _in_wide_periods(ticks: DataFrame, is_wide: Callable[[str, str], Column]) -> DataFrame:
+    """The `ticks` of any two adjacent periods in which their token's range of prices is wide.
+
+    Both ticks of an alert lie in two such periods, and no spread exceeds that from low to high.
+    """
+    period, first = F.col("period"), F.col("first_period")
+    wide = (
+        ticks.withColumn("first_period", F.explode(F.array(period - 1, period)))
+        .groupBy("token_id", "first_period")
+        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
+        .where(is_wide("low", "high"))
+        .select("token_id", F.explode(F.array(first, first + 1)).alias("period"))
+    )
+    wanted = Lookup.computed(wide.distinct(), *wide.columns, expects=Facts.MANY)
+    return wanted.join(wanted.sifted(ticks), like=ticks)
+
+
 def _neighbouring_roots(ticks: DataFrame) -> DataFrame:
     """Roots of two of a token's markets, in one period or adjacent ones, that are not both old."""
     roots = ticks.groupBy("token_id", *_ROOT).agg(*_summary(""))

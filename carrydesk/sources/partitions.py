@@ -51,6 +51,11 @@ class Partitioning:
         """An aggregate: the periods that lie between some row's `start` and `end`."""
         return F.array_distinct(F.flatten(F.collect_set(F.sequence(self.at(start), self.at(end)))))
 
+    def reaches(self, start: Column, end: Column, periods: Collection[int]) -> Column:
+        """Whether one of `periods` lies between a row's `start` and `end`."""
+        spanned = F.sequence(self.at(start), self.at(end))
+        return F.exists(spanned, lambda period: period.isin(list(periods)))
+
     def within(self, periods: Collection[int]) -> Column:
         """Whether a row lies in one of `periods`. Plain bounds let Parquet skip row groups."""
         if not periods:

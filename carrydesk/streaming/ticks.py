@@ -8,6 +8,7 @@ periods of its result that change. Its cost therefore does not grow as the strea
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
@@ -179,16 +180,18 @@ def raise_alerts(
     if max_apart > DAY:
         raise ValueError("ticks can be at most a day apart")
     period = period_number("last_update", max_apart)
+    window = shifted("last_update", -max_apart), shifted("last_update", max_apart)
 
     def alert(draft: Draft, arrived: DataFrame) -> None:
         new, (hours,) = measured(
-            _unseen(draft, _ALERT_TICKS, _distinct_ticks(arrived, tables)),
-            _HOURS.spanned(shifted("last_update", -max_apart), shifted("last_update", max_apart)),
+            _unseen(draft, _ALERT_TICKS, _distinct_ticks(arrived, tables)), _HOURS.spanned(*window)
         )
-        earlier = draft.read(_ALERT_TICKS, set(hours))
-        if draft.has(_ALERT_TICKS):
-            nearby = F.explode(F.sequence(period - 1, period + 1))
-            earlier = _within(earlier, period, new.select("token_id", nearby.alias("period")))
+        held = _held_hours(draft, _ALERT_TICKS, hours)
+        earlier = draft.read(_ALERT_TICKS, held)
+        if held:
+            nearby = F.explode(F.sequence(period - 1, period + 1)).alias("period")
+            wanted = new.where(_HOURS.reaches(*window, held)).select("token_id", nearby)
+            earlier = checkpoint(_within(earlier, period, wanted))
         _remember(draft, SPREAD_ALERTS, wide_spreads(new, earlier, max_apart, min_spread_pct))
         _remember(draft, _ALERT_TICKS, new)
 
@@ -198,7 +201,8 @@ def raise_alerts(
 def _within(ticks: DataFrame, period: Column, wanted: DataFrame) -> DataFrame:
     """The `ticks` that agree with a row of `wanted` on its columns, one of which is `period`."""
     lookup = Lookup.computed(wanted.distinct(), *wanted.columns)
-    return lookup.join(ticks.withColumn("period", period)).drop("period")
+    ticks = ticks.withColumn("period", period)
+    return lookup.join(lookup.sifted(ticks), like=ticks).drop("period")
 
 
 def _distinct_ticks(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -207,11 +211,19 @@ def _distinct_ticks(lines: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _unseen(draft: Draft, seen: Table, ticks: DataFrame) -> DataFrame:
-    """The `ticks` that the table `seen` lacks."""
+    """The `ticks` that the table `seen` lacks. Only those in hours that it holds are looked up."""
     if not draft.has(seen):
         return ticks
-    ticks = checkpoint(ticks)
-    return ticks.join(stored_rivals(draft, seen, ticks), TICK_KEY, "left_anti")
+    ticks, (hours,) = measured(ticks, _HOURS.touched())
+    is_late = _HOURS.within(_held_hours(draft, seen, hours))
+    late = ticks.where(is_late)
+    rivals = Lookup.of(late, *TICK_KEY).sifted(stored_rivals(draft, seen, late))
+    return late.join(rivals, TICK_KEY, "left_anti").unionByName(ticks.where(~is_late))
+
+
+def _held_hours(draft: Draft, seen: Table, hours: Iterable[int]) -> set[int]:
+    """Those of `hours` in which the table `seen` has ticks."""
+    return set(hours).intersection(draft.folder_periods(seen))
 
 
 def _remember(draft: Draft, table: Table, rows: DataFrame) -> None:

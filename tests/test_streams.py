@@ -20,6 +20,7 @@ from carrydesk.queries.workspace import DIMENSIONS
 from carrydesk.sources.arrivals import feed_stream, replay_in_line_order
 from carrydesk.sources.catalog import PRICE_FEED, PRICES, RATE_FEED, RATES
 from carrydesk.sources.files import Files
+from carrydesk.sources.literals import literal_table
 from carrydesk.sources.store import Store
 from carrydesk.sources.tables import Export
 from carrydesk.streaming import ingest, monitors, ticks, triggers
@@ -27,6 +28,7 @@ from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.files import opened_folders
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import write_folder, write_rows
+from tests.support.work import work_done
 
 MIDNIGHT = utc("2024-02-02")
 
@@ -265,3 +267,43 @@ def test_alerts_between_busy_markets_equal_trying_every_pair(spark):
         for (time1, price1, new1), (time2, price2, new2) in product(*legs)
         if (new1 or new2) and abs(time2 - time1) <= MINUTE and abs(price2 - price1) * 200 > price1
     )
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_ticks_of_minutes_in_which_prices_agree_are_not_shuffled(spark):
+    quotes = spark.range(24_000).selectExpr(
+        "1L as token_id",
+        "id % 2 as market_id",
+        "cast(if(id = 12000, 101, 100) as decimal(20,8)) as price",
+        "timestamp_seconds(id) as last_update",
+    )
+    with work_done(spark) as work:
+        found = tuples(wide_spreads(quotes, quotes.limit(0), MINUTE, Decimal("0.5")))
+    assert len(found) == 60
+    assert work["shuffled_rows"] < 24_000 / 4
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_ticks_with_nulls_raise_no_alert_and_copies_raise_one_each(spark):
+    low, high, later = Decimal(100), Decimal(103), MIDNIGHT + MINUTE
+    sound = [(1, 1, low, MIDNIGHT), (1, 2, high, later), (1, 2, high, later)]
+    without_token = [(None, 3, low, later), (None, 4, high, later)]
+    incomplete = [(1, None, high, later), (1, 5, None, later), (1, 6, high, None)]
+    quotes = literal_table(
+        spark,
+        [*sound, *without_token, *incomplete],
+        "token_id long, market_id long, price decimal(20,8), last_update timestamp",
+    )
+    found = wide_spreads(quotes, quotes.limit(0), MINUTE, Decimal("0.5"))
+    assert tuples(found) == [(1, 2, MIDNIGHT, later, low, high, 3)] * 2
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_late_ticks_are_looked_up_among_those_of_new_hours(awkward, store, deliver):
+    first = [price_line(1, "ORVANTH", 0)]
+    late = [price_line(2, "ORVANTH", 0, "90"), price_line(3, "KELMUTH", -1, "103")]
+    on_time = [price_line(4, "ORVANTH", 300, "200"), price_line(5, "KELMUTH", 300, "206")]
+    lines = deliver(PRICE_FEED, first, late + on_time)
+    ticks.raise_alerts(lines, awkward, store).awaitTermination()
+    found = tuples(store.read(ticks.SPREAD_ALERTS), "price1", "price2")
+    assert sorted(map(sorted, found)) == [[100, 103], [200, 206]]
