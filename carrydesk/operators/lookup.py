@@ -56,9 +56,9 @@ class Lookup:
     expects: Facts = Facts.ANY
 
     @classmethod
-    def of(cls, rows: DataFrame, *on: str) -> Lookup:
+    def of(cls, rows: DataFrame, *on: str, expects: Facts = Facts.ANY) -> Lookup:
         """A lookup over rows that are cheap to read again, such as those of a table."""
-        return cls(rows, on, rows.count())
+        return cls(rows, on, rows.count(), expects)
 
     @classmethod
     def computed(cls, rows: DataFrame, *on: str, expects: Facts = Facts.ANY) -> Lookup:

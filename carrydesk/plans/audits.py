@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carrydesk.functions.clock import end_micros
 from carrydesk.functions.rules import column_faults, failed_checks, row_faults
-from carrydesk.operators.lookup import Lookup
+from carrydesk.operators.lookup import Facts, Lookup
 from carrydesk.operators.timeline import Timeline, highest_before
 from carrydesk.plans.feeds import (
     MARKET_NAME,
@@ -19,6 +19,7 @@ from carrydesk.plans.feeds import (
     market_directory,
     with_parent_ids,
 )
+from carrydesk.session import measured
 from carrydesk.sources.catalog import STORED_TABLES
 from carrydesk.sources.schema import Table, UniqueKey
 from carrydesk.sources.tables import Tables
@@ -98,11 +99,20 @@ def several_current(lines: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def orphans(tables: Tables, table: Table, column: str) -> DataFrame:
-    """The stored rows of `table` whose `column` points to no parent row."""
-    parent = table.parents[column]
+def orphans(tables: Tables, table: Table, column: str, like: DataFrame | None = None) -> DataFrame:
+    """The stored rows of `table` whose `column` points to no parent row.
+
+    Each value is looked up once, and the rows are read again only if one is missing. The values
+    can be taken from cheaper rows that have the same ones, given as `like`.
+    """
+    parent, rows = table.parents[column], tables.read(table)
     known = tables.read(parent).select(F.col(parent.id_column).alias(column))
-    lost = Lookup.of(known, column).join(tables.read(table), "left_anti")
+    used = (rows if like is None else like).select(column).distinct()
+    unknown = Lookup.of(known, column, expects=Facts.ONE_PER_KEY).join(used, "left_anti")
+    flagged = unknown.withColumn("is_lost", F.lit(True))
+    missing = Lookup.computed(flagged, column, expects=Facts.MANY)
+    marked = missing.join(rows if missing.row_count else rows.limit(0), "left")
+    lost = marked.where(F.col("is_lost") | F.isnull(column))
     return lost.select(F.col(table.id_column).alias("row_id"), F.lit(column).alias("violation"))
 
 
@@ -154,15 +164,24 @@ def declared_rule_violations(tables: Tables) -> DataFrame:
         rows = tables.read(table)
         row_id = F.col(table.id_column).alias("row_id")
         keys = (UniqueKey("primary_key", (table.id_column,)), *table.unique_keys)
+        faults = row_faults(table, table.columns)
+        links, is_sound = _links(rows, table, faults) if table.parents else (None, False)
         found = [
-            findings(rows, [row_id], row_faults(table, table.columns)),
+            findings(rows.limit(0) if is_sound else rows, [row_id], faults),
             *(duplicate_rows(rows, table, key) for key in keys),
-            *(orphans(tables, table, column) for column in table.parents),
+            *(orphans(tables, table, column, links) for column in table.parents),
         ]
         parts.append((table, reduce(DataFrame.unionByName, found)))
     return by_table(parts)
 
 
+def _links(rows: DataFrame, table: Table, faults: Mapping[str, Column]) -> tuple[DataFrame, bool]:
+    """From one pass: the parent ids that `rows` use, and whether all are free of `faults`."""
+    links = rows.groupBy(*table.parents).agg(F.bool_or(any_of(faults)).alias("has_fault"))
+    links, (faulty_count,) = measured(links, F.count_if("has_fault"))
+    return links, not faulty_count
+
+
 def inconsistent_versions(rates: DataFrame) -> DataFrame:
     """Rate versions whose flag disagrees with their end, or that begin inside an earlier one."""
     versions = Timeline.of(rates, ["market_id"], "effective_from")

@@ -1,5 +1,6 @@
 """Reset, import, delisting, publishing and history upkeep: reruns, stops and refusals."""
 
+from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 from pathlib import Path
@@ -29,8 +30,10 @@ from carrydesk.sources.tables import CsvExport, Export
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.files import opened_folders, parquet_sizes
+from tests.support.settings import AS_IF_HUGE
 from tests.support.stops import stopped_at_commit, stopped_at_move
 from tests.support.tables import write_folder
+from tests.support.work import work_done
 
 NOON = utc("2024-01-28 12:00")
 ONE = Decimal(1)
@@ -86,6 +89,47 @@ def test_import_reports_every_broken_rule_and_refuses_if_strict(spark, store, tm
     }
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_sound_prices_are_checked_in_three_passes(spark, tmp_path):
+    contents = {
+        catalog.EXCHANGES: [(1, "A", "a", None)],
+        catalog.TOKENS: [(1, "T", "t", None)],
+        catalog.MARKETS: [(1, 1, 1, "TUSDT", 8)],
+        catalog.PRICES: [(number, 1, ONE, NOON + number * HOUR) for number in range(5000)],
+    }
+    with work_done(spark) as work:
+        assert not tuples(declared_rule_violations(Export(spark, write_folder(tmp_path, contents))))
+    assert work["read_rows"] < 3.5 * 5000
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_null_and_repeated_rows_are_each_reported(spark, configure, tmp_path, settings):
+    configure(settings)
+    # Made up: a repeated orphan with a bad price, one without an id, and rows without a market.
+    contents = {
+        catalog.TOKENS: [(1, "T", "t", None)],
+        catalog.MARKETS: [(1, None, 1, "TUSDT", 8), (None, None, 1, "TUSDC", 8)],
+        RATES: [(1, None, ONE, NOON, None, True), (2, 1, ONE, NOON, None, True)],
+        catalog.PRICES: [*[(1, 7, -ONE, NOON)] * 2, (None, 8, ONE, NOON), (2, 1, ONE, NOON)],
+    }
+    found = declared_rule_violations(Export(spark, write_folder(tmp_path, contents)))
+    assert Counter(tuples(found)) == {
+        ("markets", 1, "exchange_id"): 1,
+        ("markets", 1, "exchange_id_missing"): 1,
+        ("markets", None, "exchange_id"): 1,
+        ("markets", None, "exchange_id_missing"): 1,
+        ("markets", None, "market_id_missing"): 1,
+        ("funding_rates", 1, "market_id"): 1,
+        ("funding_rates", 1, "market_id_missing"): 1,
+        ("market_prices", 1, "market_id"): 2,
+        ("market_prices", 1, "positive_price"): 2,
+        ("market_prices", 1, "primary_key"): 1,
+        ("market_prices", 1, "price_time"): 1,
+        ("market_prices", None, "market_id"): 1,
+        ("market_prices", None, "price_id_missing"): 1,
+    }
+
+
 def as_csv_field(value):
     """A value as a database writes it: quoted text, `t` or `f`, and nothing at all for null."""
     if isinstance(value, str):
